@@ -17,8 +17,10 @@ from prevalens.sources.tables import small_table
 # Starts are warmed up on a grid of at most this many cells, each the mean and count of its points.
 _GRID_CELLS = 4_096
 _GRID_ITERATIONS = 300
-# A fit has settled once its centres move, in squares, by less than this share of a feature's variance.
-_SETTLED = 1e-4
+# A fit has settled once another move would shift its centres, in squares, by less than this share
+# of a feature's variance, and would save less than this share of its cost.
+_SETTLED_SHIFT = 1e-4
+_SETTLED_SAVING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,12 @@ class Step:
     cost: float
 
     @property
-    def shift(self) -> float:
-        return float(np.square(self.moved.centres - self.start.centres).sum())
+    def shifts(self) -> np.ndarray:
+        """The squared distance that each centre moved."""
+        return np.square(self.moved.centres - self.start.centres).sum(axis=1)
+
+    def has_settled(self, variance: float) -> bool:
+        return self.shifts.sum() <= _SETTLED_SHIFT * variance and self.sizes @ self.shifts <= _SETTLED_SAVING * self.cost
 
 
 def advance(points: DataFrame, starts: Sequence[KMeans]) -> list[Step]:
@@ -86,7 +92,7 @@ def iterate_from(points: DataFrame, start: KMeans, iterations: int) -> Step:
     """The last of ``iterations`` steps from given centres. Centres that stand still are not iterated further."""
     for _ in range(iterations):
         [step] = advance(points, [start])
-        if step.shift == 0:
+        if not step.shifts.any():
             break
         start = step.moved
     return step
@@ -110,7 +116,7 @@ def fit_kmeans(
     for iteration in range(1, max_iterations + 1):
         steps, running = advance(points, running), []
         for step in steps:
-            following = _refill(points, step, k) or (step.moved if step.shift > _SETTLED * variance else None)
+            following = _refill(points, step, k) or (None if step.has_settled(variance) else step.moved)
             if following is None or iteration == max_iterations:
                 finished.append(step)
             else:
@@ -158,7 +164,7 @@ def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarra
 
 def _converge_on_grid(means: np.ndarray, counts: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(means[:, None] - centres).sum(axis=2)
+        return sum(np.square(axis[:, None] - place) for axis, place in zip(means.T, centres.T))
 
     chosen, odds = [], counts
     while len(chosen) < k and odds.any():
@@ -166,9 +172,26 @@ def _converge_on_grid(means: np.ndarray, counts: np.ndarray, k: int, random: np.
         odds = counts * distances(means[chosen]).min(axis=1)
     centres, previous = means[chosen], None
     for _ in range(_GRID_ITERATIONS):
-        assigned = distances(centres).argmin(axis=1)
-        if np.array_equal(assigned, previous):
+        assigned = (to_centres := distances(centres)).argmin(axis=1)
+        if np.array_equal(assigned, previous) and not _exchange(assigned, to_centres, counts):
             break
         for cluster in np.unique(previous := assigned):
-            centres[cluster] = np.average(means[assigned == cluster], axis=0, weights=counts[assigned == cluster])
+            weights = counts * (assigned == cluster)
+            centres[cluster] = weights @ means / weights.sum()
     return _ascending(centres)
+
+
+def _exchange(assigned: np.ndarray, distances: np.ndarray, counts: np.ndarray) -> bool:
+    """Move the one cell whose change of cluster saves most once both centres follow, if there is one.
+
+    Rounded rates form heavy cells that hold their own centre close, which stalls plain iterations.
+    """
+    cells, sizes = np.arange(len(counts)), np.bincount(assigned, counts, distances.shape[1])
+    leaving = distances[cells, assigned] * sizes[assigned] / np.maximum(sizes[assigned] - counts, 1)
+    savings = counts[:, None] * (leaving[:, None] - distances * sizes / (sizes + counts[:, None]))
+    savings[cells, assigned] = 0
+    cell, cluster = np.unravel_index(savings.argmax(), savings.shape)
+    if savings[cell, cluster] <= 0:
+        return False
+    assigned[cell] = cluster
+    return True

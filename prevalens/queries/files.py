@@ -89,6 +89,9 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return hand_over(SURVEY_ROWS.read(spark, data_dir), f"{output_folder(spark, output_dir)}/survey_rows", single_file)
 
 
+ROUND_TRIP_SQL = "SELECT * FROM survey_rows"
+
+
 def state_statistics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the uploaded files to a cleaned CSV and a CSV of each state's mean, median and mode."""
     return file_jobs.run_state_statistics(spark, SURVEY_FILES.path(data_dir), output_folder(spark, output_dir))

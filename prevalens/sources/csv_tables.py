@@ -17,7 +17,13 @@ from prevalens.functions.csv_fields import FIELD_TYPES, type_rank, unless_missin
 from prevalens.session import run_together
 from prevalens.sources.filesystem import require_replaceable
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _EXACT = {**_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # A file whose fields may hold line breaks cannot be split between readers, so files are kept moderate.
 _RECORDS_PER_FILE = 1_000_000
@@ -29,6 +35,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` sends all rows through one writer. It is for results that a person will open.
     """
     require_replaceable(df.sparkSession, path)
+    if len(df.columns) == 1:
+        lost = F.raise_error("a null in a table of one column would be a blank line, which CSV readers skip")
+        df = df.withColumn(df.columns[0], F.coalesce(column(df.columns[0]), lost))
     writer = df.repartition(1).write if single_file else df.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
     writer.mode("overwrite").options(**_EXACT).csv(path)
 

@@ -28,7 +28,7 @@ _CHOICES = {
     "topic": ["Obesity"] * 8 + ["body WEIGHT", "Weight Status", "weightlifting", "Sleep", "", None],
     "question": ["Share with high BMI"] * 4 + [' "Overweight", adults ', "bmi", "NA", "long " * 400, "", None],
     "education": ["College graduate", "High school graduate", "Less than high school"] * 3
-    + ["COLLEGE GRADUATE ", "Some college or technical school", "Trade", "", " \t\xa0", "?!", None],
+    + ["COLLEGE GRADUATE\u2003", "Some college or technical school", "Trade", "", " \t\xa0", "?!", None],
     "income": ["$15,000 - $24,999", "Under $15,000", "Unknown", "", None],
     "race_ethnicity": ["Group-A", "Añasco", "Not Specified", None],
 }
@@ -104,14 +104,14 @@ def _survey_files() -> list[tuple]:
     texts = [
         f"{HEADER}\n{plain}\n",
         f"{HEADER}\n{plain}\n",
-        "﻿" + "\r\n".join([HEADER, *damaged]),
+        "\ufeff" + "\r\n".join([HEADER, *damaged]),
         "\n\r\n" + "\n".join([HEADER, *damaged, "", ""]),
         'Topic,"Race/Ethnicity",Income,Education,Data_Value,Question,Topic,LocationDesc,YearEnd,YearStart,,Big\n'
         "Obesity,r,i,e,29,q,second topic,Aland,2012,2011,,3000000000",
         HEADER,
         "yearstart,YearEnd,Topic \n1,2,3\n4",
         "",
-        "﻿\n\n",
+        "\ufeff\n\n",
     ]
     return [(i, "upload.csv", MONTH_END + timedelta(microseconds=i % 2), text) for i, text in enumerate(texts, start=1)]
 
