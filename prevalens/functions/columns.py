@@ -29,7 +29,7 @@ def sql_number(value: float | None) -> str:
 
 def column(value: ColumnOrName) -> Column:
     """The column of exactly this name; an expression is passed through."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def weight_of(weight: str | None) -> Column:
@@ -41,10 +41,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def is_true(condition: Column) -> Column:
     """The condition with null read as false, so that it can be negated or stored."""
     return F.coalesce(condition, F.lit(False))

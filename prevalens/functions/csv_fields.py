@@ -1,9 +1,10 @@
-"""Splitting a CSV line into fields and reading the values in them."""
+"""Splitting a CSV line into fields and reading the values in them.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+These functions take and return SQL text. They are nested several deep for every column of a file,
+and one parsed expression reaches the JVM in one call, where a ``Column`` takes a call per operator.
+"""
 
-from prevalens.functions.numbers import finite
+from prevalens.functions.columns import sql_text
 
 # The words that uploaded files use for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "NULL", "None")
@@ -11,38 +12,39 @@ MISSING_WORDS = ("", "NA", "N/A", "NaN", "NULL", "None")
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
 # A quoted or plain field and its comma. Possessive repeats keep long fields off the call stack.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_INTEGER = r"^ *+[+-]?\d++ *+\z"
+_FIELD = sql_text(r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),')
+_DECIMAL = sql_text(r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The fields of a line, quotes still on. Unlike ``from_csv`` it needs no schema, so widths may differ."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    return f"""IF(contains({line}, '"'), regexp_extract_all({line} || ',', {_FIELD}), split({line}, ','))"""
 
 
-def unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def unquote(field: str) -> str:
+    return f"""IF({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def unless_missing(text: Column) -> Column:
+def unless_missing(text: str) -> str:
     """The text, or null if it is one of the words for a missing value."""
-    return F.when(~text.isin(*MISSING_WORDS), text)
+    return f"IF({text} IN ({', '.join(map(sql_text, MISSING_WORDS))}), NULL, {text})"
 
 
-def as_int(text: Column) -> Column:
+def as_int(text: str) -> str:
     """The 32-bit integer that the text spells, else null."""
-    return text.try_cast("int")
+    return f"try_cast({text} AS int)"
 
 
-def as_double(text: Column) -> Column:
+def as_double(text: str) -> str:
     """The finite decimal number that the text spells, else null. A plain cast also takes ``1f`` and ``inf``."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = f"try_cast({text} AS double)"
+    return f"IF({text} RLIKE {_DECIMAL} AND abs({number}) < double('inf'), {number}, NULL)"
 
 
-def type_rank(text: Column) -> Column:
+def type_rank(text: str) -> str:
     """The place in :data:`FIELD_TYPES` of the narrowest type that holds the text; null for null."""
-    integer = F.when(as_int(text).isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    return F.when(~text.rlike(_DECIMAL), 3).when(text.rlike(_INTEGER), integer).when(text.isNotNull(), 2)
+    return f"""CASE WHEN {text} NOT RLIKE {_DECIMAL} THEN 3
+                    WHEN contains({text}, '.') THEN 2
+                    WHEN {as_int(text)} IS NOT NULL THEN 0
+                    WHEN try_cast({text} AS bigint) IS NOT NULL THEN 1
+                    WHEN {text} IS NOT NULL THEN 2 END"""

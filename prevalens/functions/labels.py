@@ -39,8 +39,8 @@ def equal_width_label(value: ColumnOrName, low: float | None, high: float | None
 
 def level_rank(category: ColumnOrName, levels: Sequence[str]) -> Column:
     """The place of a category in the ordered ``levels``, from 0; null for one that is not listed."""
-    place = F.array_position(F.lit(list(levels)), column(category))
-    return F.when(place > 0, place - 1).cast("int")
+    place = F.array_position(F.lit(list(levels)).cast("array<string>"), column(category))
+    return F.nullifzero(place).cast("int") - 1
 
 
 def level_name(rank: ColumnOrName, levels: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import ColumnOrName, any_of, column
+from prevalens.functions.columns import ColumnOrName, column, quoted, sql_text
 
 # From the first character that is not Unicode white space to the last. ``trim`` knows only the space.
 _WITHOUT_OUTER_SPACE = r"(?sU)\S(?:.*\S)?"
@@ -19,9 +19,9 @@ def matches(text: ColumnOrName, pattern: str, ignore_case: bool = True) -> Colum
     return column(text).rlike(f"(?iu){pattern}" if ignore_case else pattern)
 
 
-def contains_any(texts: Sequence[ColumnOrName], keywords: Sequence[str]) -> Column:
+def contains_any(texts: Sequence[str], keywords: Sequence[str]) -> Column:
     """Whether any text holds any keyword, case-sensitively. A null text does not veto a hit in another."""
-    return any_of(text.contains(keyword) for text in map(column, texts) for keyword in keywords)
+    return F.expr(" OR ".join(f"contains({quoted(text)}, {sql_text(word)})" for text in texts for word in keywords))
 
 
 def is_nonblank(text: ColumnOrName) -> Column:

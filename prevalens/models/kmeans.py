@@ -6,21 +6,25 @@ advance in the same pass, so ten starts read the points no more often than one.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, starmap, zip_longest
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import quoted, sql_number
 from prevalens.sources.tables import small_table
 
 # Starts are warmed up on a grid of at most this many cells, each the mean and count of its points.
-_GRID_CELLS = 4_096
+_GRID_CELLS = 32_768
+_GRID_STEPS = 2_048
 _GRID_ITERATIONS = 300
 # A fit has settled once another move would shift its centres, in squares, by less than this share
 # of a feature's variance, and would save less than this share of its cost.
 _SETTLED_SHIFT = 1e-4
 _SETTLED_SAVING = 1e-3
+# A start is given up if this many more savings like its last would still leave it behind the best.
+_HOPED_SAVINGS = 20
 
 
 @dataclass(frozen=True)
@@ -30,16 +34,15 @@ class KMeans:
     features: Sequence[str]
     centres: np.ndarray
 
-    def nearest_sql(self) -> str:
-        """A struct of the squared ``distance`` to the nearest centre and that ``cluster``, the lower on a tie."""
-        options = []
-        for cluster, centre in enumerate(self.centres):
-            gaps = (f"({quoted(name)} - {sql_number(value)})" for name, value in zip(self.features, centre))
-            options.append(f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS distance, {cluster} AS cluster)")
-        return options[0] if len(options) == 1 else f"least({', '.join(options)})"
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add the ``cluster`` with the nearest centre, the lower one on a tie."""
+        if len(self.centres) == 0:
+            return df.selectExpr("*", "int(NULL) AS cluster")
+        return self.assign(df).drop("_distance").withColumnRenamed("_cluster", "cluster")
 
-    def cluster(self) -> Column:
-        return F.expr(f"{self.nearest_sql()}.cluster" if len(self.centres) else "int(NULL)")
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add the nearest ``_cluster`` and the squared ``_distance`` to its centre."""
+        return _with_nearest(df, self.features, [list(map(sql_number, centre)) for centre in self.centres])
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """Each ``cluster`` with its centre in the feature columns."""
@@ -61,24 +64,43 @@ class Step:
         """The squared distance that each centre moved."""
         return np.square(self.moved.centres - self.start.centres).sum(axis=1)
 
+    @property
+    def saving(self) -> float:
+        """How much moving the centres lowers the cost, before any point changes cluster."""
+        return self.sizes @ self.shifts
+
     def has_settled(self, variance: float) -> bool:
-        return self.shifts.sum() <= _SETTLED_SHIFT * variance and self.sizes @ self.shifts <= _SETTLED_SAVING * self.cost
+        return self.shifts.sum() <= _SETTLED_SHIFT * variance and self.saving <= _SETTLED_SAVING * self.cost
+
+
+def _with_nearest(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[str]]) -> DataFrame:
+    distances = {}
+    for cluster, centre in enumerate(centres):
+        gaps = (f"({quoted(name)} - {value})" for name, value in zip(features, centre))
+        distances[f"_to{cluster}"] = " + ".join(f"{gap} * {gap}" for gap in gaps)
+    first_nearest = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(distances))
+    return (
+        df.selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
+        .selectExpr("*", f"least({', '.join(distances)}, NULL) AS _distance")
+        .selectExpr("*", f"CASE _distance {first_nearest} END AS _cluster")
+        .drop(*distances)
+    )
 
 
 def advance(points: DataFrame, starts: Sequence[KMeans]) -> list[Step]:
     """One iteration of every start, in a single pass. An empty cluster keeps its centre."""
-    features = starts[0].features
-    nearest = f"posexplode(array({', '.join(start.nearest_sql() for start in starts)})) AS (_start, _nearest)"
-    sums = (
-        points.selectExpr(*map(quoted, features), nearest)
-        .groupBy("_start", "_nearest.cluster")
-        .agg(
-            F.expr("count(*)"),
-            F.expr("sum(_nearest.distance)"),
-            F.expr(f"array({', '.join(f'avg({quoted(name)})' for name in features)})"),
-        )
-    )
-    rows = sorted(sums.collect())
+    features, k = starts[0].features, max(len(start.centres) for start in starts)
+    names = [[f"_centre{cluster}_{axis}" for axis in range(len(features))] for cluster in range(k)]
+
+    def as_row(number: int, start: KMeans) -> str:
+        values = zip_longest(chain(*names), start.centres.ravel())
+        return f"struct({number} AS _start, {', '.join(f'{sql_number(value)} AS {name}' for name, value in values)})"
+
+    # The centres enter as generated rows, not as constants, so every iteration reuses the same compiled code.
+    paired = points.selectExpr(*map(quoted, features), f"inline(array({', '.join(starmap(as_row, enumerate(starts)))}))")
+    means = ", ".join(f"avg({quoted(name)})" for name in features)
+    clusters = _with_nearest(paired, features, names).groupBy("_start", "_cluster")
+    rows = sorted(clusters.agg(*map(F.expr, ["count(*)", "sum(_distance)", f"array({means})"])).collect())
     steps = []
     for number, start in enumerate(starts):
         centres, sizes, cost = start.centres.copy(), np.zeros(len(start.centres), int), 0.0
@@ -115,8 +137,10 @@ def fit_kmeans(
     running, finished = [KMeans(features, centres) for centres in warm], []
     for iteration in range(1, max_iterations + 1):
         steps, running = advance(points, running), []
+        least_cost = min(step.cost for step in (*steps, *finished))
         for step in steps:
-            following = _refill(points, step, k) or (None if step.has_settled(variance) else step.moved)
+            is_done = step.has_settled(variance) or step.cost - _HOPED_SAVINGS * step.saving > least_cost
+            following = _refill(points, step, k) or (None if is_done else step.moved)
             if following is None or iteration == max_iterations:
                 finished.append(step)
             else:
@@ -137,9 +161,9 @@ def _refill(points: DataFrame, step: Step, k: int) -> KMeans | None:
     if len(filled.centres) == k or step.cost == 0:
         return None
     point = f"array({', '.join(f'double({quoted(name)})' for name in filled.features)})"
-    nearest = points.selectExpr(f"{point} AS point", f"{filled.nearest_sql()} AS nearest")
-    clusters = nearest.groupBy("nearest.cluster").agg(
-        F.expr("max(struct(nearest.distance, point)) AS furthest"), F.expr("min(point) < max(point) AS can_split")
+    assigned = filled.assign(points).selectExpr("_cluster", "_distance", f"{point} AS point")
+    clusters = assigned.groupBy("_cluster").agg(
+        F.expr("max(struct(_distance, point)) AS furthest"), F.expr("min(point) < max(point) AS can_split")
     )
     options = [row.furthest for row in clusters.collect() if row.can_split]
     return KMeans(filled.features, np.vstack([filled.centres, max(options).point])) if options else None
@@ -152,7 +176,7 @@ def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarra
     lows, highs, variances = points.selectExpr(*moments).first()
     if lows[0] is None:
         return np.empty((0, len(names))), np.empty(0), 0.0
-    steps = int(_GRID_CELLS ** (1 / len(names)) + 1e-9)
+    steps = min(_GRID_STEPS, int(_GRID_CELLS ** (1 / len(names)) + 1e-9))
     cell = (
         F.expr(f"least({steps - 1}, floor(({name} - {sql_number(low)}) / {sql_number(high - low or 1.0)} * {steps}))")
         for name, low, high in zip(names, lows, highs)
@@ -191,7 +215,7 @@ def _exchange(assigned: np.ndarray, distances: np.ndarray, counts: np.ndarray) -
     savings = counts[:, None] * (leaving[:, None] - distances * sizes / (sizes + counts[:, None]))
     savings[cells, assigned] = 0
     cell, cluster = np.unravel_index(savings.argmax(), savings.shape)
-    if savings[cell, cluster] <= 0:
+    if savings[cell, cluster] <= _SETTLED_SHIFT * (counts @ leaving):
         return False
     assigned[cell] = cluster
     return True

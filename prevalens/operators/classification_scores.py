@@ -33,6 +33,7 @@ class ClassCounts:
 
     pairs: DataFrame
     by: Sequence[str]
+    is_computed: bool = False
 
     @classmethod
     def of(
@@ -44,7 +45,7 @@ class ClassCounts:
 
     def computed(self) -> "ClassCounts":
         """Count now, so that several reports share one pass over the rows."""
-        return replace(self, pairs=checkpoint(self.pairs))
+        return self if self.is_computed else replace(self, pairs=checkpoint(self.pairs), is_computed=True)
 
     def metrics(self) -> DataFrame:
         """Per run: accuracy, and precision, recall and F1 weighted by the actual size of each class."""

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from prevalens.functions.columns import all_of, column, quoted
 from prevalens.functions.numbers import is_finite
 from prevalens.operators.lookup import attach
+from prevalens.sources.scratch import measure
+
+# Up to this many clusters, distances are spelled out one by one: Spark compiles those, but interprets a lambda.
+_UNROLLED_CLUSTERS = 8
 
 
 def _clustered(df: DataFrame, cluster: str, features: Sequence[str]) -> DataFrame:
@@ -41,21 +45,31 @@ def silhouette(df: DataFrame, cluster: str, features: Sequence[str], by: Sequenc
         f"{quoted(cluster)} AS _cluster",
         *(f"double({quoted(feature)}) AS _x{i}" for i, feature in enumerate(features)),
     )
-    distance = " + ".join(f"((_x{i} - c.mean{i}) * (_x{i} - c.mean{i}) + c.variance{i}) * _scale{i}" for i in axes)
-    distances = attach(points, _cluster_summaries(points, runs, axes), runs).selectExpr(
-        *map(quoted, by),
-        "size(_ids) AS clusters",
-        "int(array_position(_ids, _cluster)) AS own",
-        "_summaries.size AS sizes",
-        f"transform(_summaries, c -> {distance}) AS distances",
-    )
-    sides = distances.selectExpr(
-        *map(quoted, by),
-        "clusters",
-        "try_divide(element_at(distances, own) * element_at(sizes, own), element_at(sizes, own) - 1) AS inside",
-        "least(array_min(slice(distances, 1, own - 1)), array_min(slice(distances, own + 1, clusters))) AS outside",
+    summaries = measure(_cluster_summaries(points, runs, axes), most_clusters=F.max(F.size("_ids")))
+
+    def distance(summary: str) -> str:
+        gaps = (f"(_x{i} - {summary}.mean{i})" for i in axes)
+        return " + ".join(f"({gap} * {gap} + {summary}.variance{i}) * _scale{i}" for i, gap in enumerate(gaps))
+
+    def distance_to_other(summary: str) -> str:
+        return f"IF({summary}.id = _cluster, NULL, {distance(summary)})"
+
+    most_clusters = max(summaries.metrics["most_clusters"] or 0, 2)
+    if most_clusters <= _UNROLLED_CLUSTERS:
+        outside = f"least({', '.join(distance_to_other(f'get(_summaries, {i})') for i in range(most_clusters))})"
+    else:
+        outside = f"array_min(transform(_summaries, other -> {distance_to_other('other')}))"
+    sides = (
+        attach(points, summaries, runs)
+        .selectExpr("*", "element_at(_summaries, int(array_position(_ids, _cluster))) AS _own")
+        .selectExpr(
+            *map(quoted, by),
+            "size(_ids) AS clusters",
+            f"IF(_own.size > 1, ({distance('_own')}) * _own.size / (_own.size - 1), NULL) AS inside",
+            f"{outside} AS outside",
+        )
     )
-    score = "coalesce(try_divide(outside - inside, greatest(outside, inside)), 0)"
+    score = "IF(outside <> inside, (outside - inside) / greatest(outside, inside), 0)"
     return sides.groupBy(*map(quoted, by)).agg(
         F.expr("count(*) AS point_count"),
         F.expr("coalesce(max(clusters), 0) AS cluster_count"),

@@ -5,29 +5,38 @@ data, so a code book here is a table, and encoding is a join.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import ColumnOrName, column, quoted, sql_text, weight_of
+from prevalens.functions.labels import level_rank
 from prevalens.operators.lookup import attach
 from prevalens.operators.ranking import with_group_position
 from prevalens.operators.reshaping import category_counts
 from prevalens.sources.scratch import Measured, measure
 
+# A column with no more categories than this is encoded by an expression instead of a join.
+_LISTED_CATEGORIES = 16
+_ENTRY_OVERHEAD_BYTES = 24
+
 
 @dataclass(frozen=True)
 class Codebook:
     """The codes 0 to k-1 of each column's k categories.
 
-    ``entries`` has the columns ``column_name``, ``category``, ``row_count`` and ``code``, and
-    ``sizes`` gives each column's k.
+    ``entries`` has the columns ``column_name``, ``category``, ``row_count`` and ``code``. For each
+    column, ``summaries`` has its ``size`` k, the ``bytes`` of its entries and its ``first`` categories.
     """
 
     entries: Measured
-    sizes: Mapping[str, int]
+    summaries: Mapping[str, Row]
+
+    @property
+    def sizes(self) -> dict[str, int]:
+        return {name: summary.size for name, summary in self.summaries.items()}
 
     @classmethod
     def by_frequency(cls, df: DataFrame, columns: Sequence[str], weight: str | None = None) -> "Codebook":
@@ -42,9 +51,17 @@ class Codebook:
     @classmethod
     def from_table(cls, entries: DataFrame, columns: Sequence[str]) -> "Codebook":
         """A code book from stored ``entries``."""
-        counters = {f"size{i}": F.expr(f"count_if(column_name = {sql_text(name)})") for i, name in enumerate(columns)}
-        measured = measure(entries, **counters)
-        return cls(measured, dict(zip(columns, measured.metrics.values())))
+
+        def summary(name: str) -> Column:
+            own = f"column_name = {sql_text(name)}"
+            return F.expr(
+                f"""struct(count_if({own}) AS size,
+                    sum(IF({own}, octet_length(category) + {_ENTRY_OVERHEAD_BYTES}, 0)) AS bytes,
+                    collect_list(IF({own} AND code < {_LISTED_CATEGORIES}, struct(code, category), NULL)) AS first)"""
+            )
+
+        measured = measure(entries, summaries=F.array(*map(summary, columns)))
+        return cls(measured, dict(zip(columns, measured.metrics["summaries"])))
 
     @classmethod
     def _fit(cls, df: DataFrame, columns: Sequence[str], weight: str | None, order: Sequence[ColumnOrName]) -> "Codebook":
@@ -64,9 +81,13 @@ class Codebook:
                 "null": "NULL",
                 "error": f"raise_error(concat_ws(': ', {sql_text(f'unseen category in {name}')}, {quoted(name)}))",
             }[unknown]
-            codes = self.entries.where(F.expr(f"column_name = {sql_text(name)}"))
-            codes = codes.select(F.expr(f"category AS {quoted(name)}"), F.expr(f"code AS {quoted(output)}"))
-            df = attach(df, codes, [name]).withColumn(output, F.expr(f"coalesce({quoted(output)}, {fallback})"))
+            summary = self.summaries[name]
+            if summary.size <= _LISTED_CATEGORIES:
+                df = df.withColumn(output, level_rank(name, [category for _, category in sorted(summary.first)]))
+            else:
+                own = replace(self.entries, bytes=summary.bytes).where(F.col("column_name") == name)
+                df = attach(df, own.select(F.col("category").alias(name), F.col("code").alias(output)), [name])
+            df = df.withColumn(output, F.expr(f"coalesce({quoted(output)}, {fallback})"))
         return df
 
     def one_hot(self, df: DataFrame, columns: Sequence[str], output: str, drop_last: bool = True) -> DataFrame:
@@ -84,12 +105,15 @@ class Codebook:
         return self.encode(df, codes).withColumn(output, F.expr(f"concat({', '.join(blocks)})")).drop(*codes.values())
 
 
-def fit_class_weights(df: DataFrame, label: str, weight: str | None = None, classes: int | None = None) -> Measured:
-    """Each label's ``weight``: ``rows / (classes * rows with that label)``, so all labels count equally.
+def fit_class_weights(
+    df: DataFrame, label: str, labels: Sequence[str | int], weight: str | None = None, count_absent: bool = False
+) -> Column:
+    """A row's weight ``rows / (k * rows with its label)``, under which all ``labels`` count equally.
 
-    ``classes`` defaults to the number of labels that occur. Use :func:`attach` to weight rows.
+    k is the number of labels that occur, or with ``count_absent`` the number of all ``labels``.
     """
-    counts = df.where(column(label).isNotNull()).groupBy(column(label)).agg(F.sum(weight_of(weight)).alias("_count"))
-    measured = measure(counts, total=F.sum("_count"))
-    class_weight = F.lit(measured.metrics["total"]) / (F.col("_count") * (classes or measured.rows))
-    return measured.select(column(label), class_weight.alias("weight"))
+    totals = df.agg(*(F.sum(F.when(column(label) == value, weight_of(weight))) for value in labels)).first()
+    counts = {value: count for value, count in zip(labels, totals) if count}
+    share = sum(counts.values()) / (len(labels) if count_absent or not counts else len(counts))
+    weights = (F.when(column(label) == value, share / count) for value, count in counts.items())
+    return F.coalesce(*weights, F.lit(None).cast("double"))

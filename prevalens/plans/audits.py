@@ -78,7 +78,8 @@ def rejections(rows: DataFrame, key: str = "row_id") -> DataFrame:
     For a duplicate, ``duplicate_of`` is the key of the row kept in its place.
     """
     estimates = stage(deduplicate(standard_candidates(rows, [key]), key, "copies").withColumn("state", alnum_form("location_desc")))
-    match = [f"_{name}" for name in STANDARD_COLUMNS]
+    filled = {f"_{name}": F.coalesce(name, F.lit(default)) for name, default in GROUP_DEFAULTS.items()}
+    match = [f"_{name}" if name in GROUP_DEFAULTS else name for name in STANDARD_COLUMNS]
     # Most estimates occur once and pass the fence. Only the others have to be matched with raw rows.
     suspects = (
         with_group_fence(estimates, ["state"], "data_value", "inside")
@@ -89,8 +90,7 @@ def rejections(rows: DataFrame, key: str = "row_id") -> DataFrame:
 
     broken_rule = first_broken_rule({REJECTION_REASONS[name]: rule for name, rule in standard_rules().items()})
     judged = rows.withColumn("reason", broken_rule)
-    filled = (F.coalesce(name, F.lit(GROUP_DEFAULTS.get(name))) for name in STANDARD_COLUMNS)
-    candidates = attach(judged.where("reason IS NULL").withColumns(dict(zip(match, filled))), suspects, match)
+    candidates = attach(judged.where("reason IS NULL").withColumns(filled), suspects, match)
     is_duplicate = F.col(key) != F.col("_kept")
     dropped_later = candidates.where(is_duplicate | ~F.col("_inside")).select(
         *rows.columns,

@@ -18,14 +18,14 @@ from prevalens.models.solver_input import count_cells
 from prevalens.models.svm import CategorySvm
 from prevalens.operators.classification_scores import METRICS, ClassCounts
 from prevalens.operators.cluster_scores import cluster_profile, silhouette
-from prevalens.operators.encoding import Codebook, fit_class_weights
+from prevalens.operators.encoding import Codebook
 from prevalens.operators.features import FeatureEncoder
 from prevalens.operators.lookup import attach
 from prevalens.operators.regression_scores import actual_vs_predicted, regression_metrics
 from prevalens.operators.reshaping import concatenate
 from prevalens.operators.sampling import held_out_rows, random_split, scatter_points, train_rows
 from prevalens.plans.definitions import BANDS, GROUPS, SEED, TEST_SHARE, above_35, at_least_30, band_number
-from prevalens.plans.high_rate_classifier import PREDICTORS, HighRateClassifier
+from prevalens.plans.high_rate_classifier import PREDICTORS, HighRateClassifier, balancing_weight
 from prevalens.plans.model_run import ModelRun, Report, score_report
 from prevalens.plans.recipes import clean_standard, drop_state_outliers
 from prevalens.session import run_together
@@ -42,7 +42,7 @@ SVM_ITERATIONS = 10
 
 
 def _classifier_reports(scored_cells: DataFrame) -> dict[str, Report]:
-    counts = ClassCounts.of(held_out_rows(scored_cells), "label", "prediction", weight="rows")
+    counts = ClassCounts.of(held_out_rows(scored_cells), "label", "prediction", weight="rows").computed()
     return {
         "scores": score_report(counts.metrics, METRICS),
         "confusion_matrix": Report(counts.confusion_matrix, ["actual_class", "predicted_class"]),
@@ -53,9 +53,9 @@ def logistic_balanced(cleaned: DataFrame) -> ModelRun:
     """Flag rates above 35. The class weights come from all rows, everything else from the training rows."""
     rows = random_split(cleaned.withColumn("label", above_35()), "row_id", TEST_SHARE, SEED)
     cells = checkpoint(count_cells(rows, [*PREDICTORS, "label", "split"]))
-    weights = fit_class_weights(cells, "label", "rows", classes=2)
-    model = HighRateClassifier.fit_cells(train_rows(cells), weights)
-    return ModelRun(model, model.predict(attach(rows, weights, ["label"])), _classifier_reports(model.predict(cells)))
+    weight = balancing_weight(cells)
+    model = HighRateClassifier.fit_cells(train_rows(cells), weight)
+    return ModelRun(model, model.predict(rows.withColumn("weight", weight)), _classifier_reports(model.predict(cells)))
 
 
 def kmeans_mixed(cleaned: DataFrame) -> ModelRun:
@@ -64,7 +64,7 @@ def kmeans_mixed(cleaned: DataFrame) -> ModelRun:
     codes = ["education_code AS edu_index", "state_code AS state_index"]
     points = stage(encoder.apply(cleaned).selectExpr("row_id", "obesity_rate", *codes, *encoder.features))
     model = fit_kmeans(points, encoder.features, CLUSTERS, CLUSTER_SEED)
-    clustered = points.withColumn("cluster", model.cluster()).drop(*encoder.features)
+    clustered = model.predict(points).drop(*encoder.features)
     means = {"obesity_rate": "mean_rate", "edu_index": "mean_edu_index", "state_index": "mean_state_index"}
     reports = {
         "scores": score_report(partial(silhouette, clustered, "cluster", list(means)), ["silhouette"]),

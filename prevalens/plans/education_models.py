@@ -99,9 +99,7 @@ def kmeans_rate_restarts(table: DataFrame) -> ModelRun:
     """Three clusters of the standardised rate, the best of ten starts, numbered from the lowest centre."""
     model = fit_kmeans(table, ["rate_z"], CLUSTERS, SEED, starts=10)
     centres = model.centres[:, 0].tolist()
-    predictions = table.withColumn("cluster", model.cluster()).withColumn(
-        "center", F.get(F.lit(centres).cast("array<double>"), "cluster")
-    )
+    predictions = model.predict(table).withColumn("center", F.get(F.lit(centres).cast("array<double>"), "cluster"))
     scores = [(f"center_{i}", centres[i] if i < len(centres) else None) for i in range(CLUSTERS)]
     reports = {"scores": Report(partial(small_table, table.sparkSession, scores, "metric string, value double"), ["metric"])}
     scatter = Report(
@@ -116,7 +114,7 @@ def logistic_median_risk(table: DataFrame) -> ModelRun:
     labelled = table.withColumn("label", threshold_label("obesity_rate", median))
     cells = _label_cells(labelled)
     model = fit_logistic(train_rows(cells), FEATURES, "label", "rows", penalty=1.0)
-    counts = _held_out_counts(predict_logistic(cells, model))
+    counts = _held_out_counts(predict_logistic(cells, model)).computed()
     reports = {
         "scores": score_report(counts.metrics, ["accuracy"]),
         "confusion_matrix": Report(counts.confusion_matrix, ["actual_class", "predicted_class"]),

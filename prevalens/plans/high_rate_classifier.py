@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prevalens.models.linear import LinearModel
@@ -10,10 +10,9 @@ from prevalens.models.logistic import fit_logistic, predict_logistic
 from prevalens.models.solver_input import count_cells
 from prevalens.operators.encoding import fit_class_weights
 from prevalens.operators.features import FeatureEncoder
-from prevalens.operators.lookup import attach
 from prevalens.plans.definitions import above_35
 from prevalens.session import run_together
-from prevalens.sources.scratch import Measured, checkpoint
+from prevalens.sources.scratch import checkpoint
 from prevalens.sources.tables import small_table, write_parquet
 
 PREDICTORS = ("education", "state", "income", "race_ethnicity")
@@ -23,6 +22,11 @@ THRESHOLD = 0.4
 _MODEL_SCHEMA = "intercept double, weights array<double>, threshold double"
 
 
+def balancing_weight(cells: DataFrame) -> Column:
+    """The row weight under which the labels 0 and 1 each make up half of the counted ``rows``."""
+    return fit_class_weights(cells, "label", (0, 1), "rows", count_absent=True)
+
+
 @dataclass(frozen=True)
 class HighRateClassifier:
     """Logistic regression on the scaled frequency codes of education, state, income and group."""
@@ -35,13 +39,13 @@ class HighRateClassifier:
     def fit(cls, cleaned: DataFrame) -> "HighRateClassifier":
         """Fit on all cleaned rows, weighted so that high and other rates count equally."""
         cells = checkpoint(count_cells(cleaned.withColumn("label", above_35()), [*PREDICTORS, "label"]))
-        return cls.fit_cells(cells, fit_class_weights(cells, "label", "rows", classes=2))
+        return cls.fit_cells(cells, balancing_weight(cells))
 
     @classmethod
-    def fit_cells(cls, cells: DataFrame, class_weights: Measured) -> "HighRateClassifier":
+    def fit_cells(cls, cells: DataFrame, class_weight: Column) -> "HighRateClassifier":
         """Fit on counted ``rows`` per combination of the predictors and the ``label``."""
         encoder = FeatureEncoder.fit(cells, [], PREDICTORS, "rows")
-        weighted = attach(cells, class_weights, ["label"]).withColumn("weight", F.expr("weight * rows"))
+        weighted = cells.withColumn("weight", class_weight * F.col("rows"))
         return cls(encoder, fit_logistic(encoder.apply(weighted), encoder.features, "label", "weight"))
 
     def predict(self, cleaned: DataFrame) -> DataFrame:

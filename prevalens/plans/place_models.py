@@ -16,7 +16,7 @@ from prevalens.operators.neighbours import NeighbourIndex
 from prevalens.operators.regression_scores import regression_metrics
 from prevalens.operators.scaling import apply_scales, fit_min_max, fit_standard
 from prevalens.plans.definitions import BANDS, SEED, band_number
-from prevalens.sources.scratch import checkpoint, stage
+from prevalens.sources.scratch import checkpoint
 from prevalens.sources.tables import small_table
 
 AREA_PREDICTORS = ("no_diploma_pct", "low_income_pct", "inactive_pct", "low_produce_pct")
@@ -64,7 +64,7 @@ def area_types(areas: DataFrame, iterations: int = AREA_TYPE_ITERATIONS) -> Data
     Starting from the bands' means needs no seed, and gives each cluster number a meaning.
     """
     banded = _banded(areas)
-    points = stage(apply_scales(banded, fit_min_max(banded, AREA_PREDICTORS)).drop("area_id"))
+    points = checkpoint(apply_scales(banded, fit_min_max(banded, AREA_PREDICTORS)).drop("area_id"))
     starts = sorted(points.where("band IS NOT NULL").groupBy("band").avg(*AREA_PREDICTORS).collect())
     clusters = []
     if starts:
@@ -106,4 +106,4 @@ def cluster_state_trends(cleaned: DataFrame, k: int = TREND_CLUSTERS) -> DataFra
     )
     points = apply_scales(trends, fit_standard(trends, ["mean_rate", "yearly_slope"]), "_z")
     model = fit_kmeans(points, ["mean_rate_z", "yearly_slope_z"], k, SEED, starts=10)
-    return points.select("state", "mean_rate", "yearly_slope", model.cluster().alias("cluster"))
+    return model.predict(points).select("state", "mean_rate", "yearly_slope", "cluster")

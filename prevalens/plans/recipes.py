@@ -82,7 +82,15 @@ def finish_standard(estimates: DataFrame) -> DataFrame:
     """Give distinct candidates their cleaned names and spelling. Further columns are moved to the front."""
     others = [name for name in estimates.columns if name not in STANDARD_COLUMNS]
     renamed = estimates.select(*others, *STANDARD_COLUMNS).withColumnsRenamed(STANDARD_COLUMNS)
-    return normalise_text(renamed, alnum_form, ["state", *GROUPS])
+    return normalise_text(renamed, _standard_spelling, ["state", *GROUPS])
+
+
+def _standard_spelling(name: str) -> Column:
+    if name not in GROUP_DEFAULTS:
+        return alnum_form(name)
+    # Over half of a group's values are its default, whose normal form Spark folds into a constant.
+    default = F.lit(GROUP_DEFAULTS[name])
+    return F.when(F.equal_null(name, default), alnum_form(default)).otherwise(alnum_form(name))
 
 
 def clean_standard(rows: DataFrame, key: str | None = "row_id", within: Sequence[str] = ()) -> DataFrame:

@@ -10,13 +10,13 @@ from prevalens.operators.encoding import Codebook, fit_class_weights
 from prevalens.operators.features import FeatureEncoder
 from prevalens.operators.lookup import attach
 from prevalens.operators.scaling import apply_scales, fit_min_max, fit_standard
-from prevalens.plans.definitions import GROUPS, SEED, TEST_SHARE, band_name
+from prevalens.plans.definitions import BANDS, GROUPS, SEED, TEST_SHARE, band_name
 from prevalens.plans.high_rate_classifier import PREDICTORS
 from prevalens.plans.place_models import AREA_MEASURES
 from prevalens.plans.recipes import clean_standard
 from prevalens.plans.summaries import with_risk_labels
 from prevalens.queries.cleaning import CLEAN_STANDARD_SQL, standard_sql, stripped_sql
-from prevalens.sources.scratch import stage
+from prevalens.sources.scratch import checkpoint, stage
 from prevalens.sources.tables import AREA_FEATURES, SURVEY_FEED, SURVEY_ROWS
 
 
@@ -57,9 +57,10 @@ FROM (SELECT *, min(v) OVER () AS low, median(v) OVER () AS middle, max(v) OVER
 def alphabetical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with the alphabetical code of its location, however many locations there are."""
     rows = SURVEY_ROWS.read(spark, data_dir)
-    state = stripped_form("location_desc").alias("state")
-    codebook = Codebook.alphabetical(rows.select("location_desc").distinct().select(state), ["state"])
-    return codebook.encode(rows.select("row_id", state), {"state": "state_code"}, unknown="null")
+    # Each spelling is normalised and coded once, not once per row.
+    spellings = checkpoint(rows.select("location_desc").distinct().withColumn("state", stripped_form("location_desc")))
+    codes = Codebook.alphabetical(spellings, ["state"]).encode(spellings, {"state": "state_code"}, unknown="null")
+    return attach(rows, codes, ["location_desc"]).select("row_id", "state", "state_code")
 
 
 ALPHABETICAL_CODES_SQL = f"""
@@ -116,7 +117,7 @@ STANDARD_SCALE_SQL = _scaled_areas_sql("coalesce(({x} - avg({x}) OVER ()) / null
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each surveyed area's band and training weight, chosen so that all bands count equally."""
     banded = AREA_FEATURES.read(spark, data_dir).where(is_finite("obesity_rate")).select("area_id", band_name().alias("band"))
-    return attach(banded, fit_class_weights(banded, "band"), ["band"])
+    return banded.withColumn("weight", fit_class_weights(banded, "band", BANDS))
 
 
 CLASS_WEIGHTS_SQL = f"""

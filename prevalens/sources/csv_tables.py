@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prevalens.functions.columns import column
+from prevalens.functions.columns import column, quoted
 from prevalens.functions.csv_fields import FIELD_TYPES, type_rank, unless_missing
 from prevalens.session import run_together
 from prevalens.sources.filesystem import require_replaceable
@@ -57,12 +57,13 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Without, one more pass over the data gives each column the narrowest type that holds all its values.
     """
     raw = spark.read.options(**_DIALECT).csv(path, enforceSchema=False)
-    texts = raw.select(*(unless_missing(column(name)).alias(name) for name in raw.columns))
+    texts = raw.selectExpr(*(f"{unless_missing(name)} AS {name}" for name in map(quoted, raw.columns)))
     if schema is None:
-        ranks = texts.agg(*(F.max(type_rank(column(name))) for name in raw.columns)).first()
+        ranks = texts.selectExpr(*(f"max({type_rank(quoted(name))})" for name in raw.columns)).first()
         types = {name: "string" if rank is None else FIELD_TYPES[rank] for name, rank in zip(raw.columns, ranks)}
     else:
-        types = {item.name: item.dataType for item in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        types = {item.name: item.dataType for item in declared}
     return texts.select(*(column(name).try_cast(kind).alias(name) for name, kind in types.items()))
 
 

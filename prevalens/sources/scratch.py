@@ -18,6 +18,8 @@ from prevalens.functions.columns import quoted
 from prevalens.sources.filesystem import create_temporary
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# A table measured to be this small is kept in one partition, so that summarising it takes no shuffle.
+_ONE_PARTITION_BYTES = 1024 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -58,12 +60,6 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a table once and keep its rows as they are: cheaper than :func:`stage` for a summary."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
-
-
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table with upper bounds on its size, for choosing how to join or sort it."""
@@ -92,6 +88,7 @@ def _width_sql(item: StructField) -> str:
 
 def measure(df: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint a table, taking its rows, bytes and any further aggregates in the same pass."""
+    shared_root(df.sparkSession)
     observation = Observation()
     observed = df.observe(
         observation,
@@ -99,6 +96,13 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
         F.expr(f"coalesce(sum({' + '.join(map(_width_sql, df.schema))}), 0) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    table = checkpoint(observed)
+    table = observed.checkpoint()
     seen = observation.get
+    if 0 < seen["_bytes"] <= _ONE_PARTITION_BYTES:
+        table = table.coalesce(1)
     return Measured(table, seen["_rows"], seen["_bytes"], {name: seen[name] for name in metrics})
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a table once and keep its rows as they are: cheaper than :func:`stage` for a summary."""
+    return measure(df).table

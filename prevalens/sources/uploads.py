@@ -7,10 +7,10 @@ its own header, whether it lies on disk or is held as text in a table of uploads
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import any_of
+from prevalens.functions.columns import sql_text
 from prevalens.functions.csv_fields import (
     FIELD_TYPES,
     as_double,
@@ -38,8 +38,13 @@ REQUIRED_COLUMNS = {
     "Race/Ethnicity": "race_ethnicity",
 }
 _NUMBER_READERS = {"year_start": as_int, "year_end": as_int, "data_value": as_double}
-# A byte-order mark and blank lines, ahead of the header.
-_PREAMBLE = r"^\x{FEFF}?(?:[ \t\r]*+(?:\n|\z))*+"
+
+_REQUIRED_HEADERS = f"array({', '.join(map(sql_text, REQUIRED_COLUMNS))})"
+_IS_ACCEPTED = "NOT array_contains(positions, 0)"
+_MISSING_COLUMNS = f"array_join(filter({_REQUIRED_HEADERS}, (name, i) -> positions[i] = 0), ',')"
+_CONTENT = sql_text(r"[^ \t\r]")
+# The start of a file up to the end of its header: a byte-order mark, blank lines and one more line.
+_FILE_START = r"^\x{FEFF}?((?:[ \t\r]*+(?:\n|\z))*+[^\n]*+)"
 _BLOCK_LINES = 1_000
 
 
@@ -66,24 +71,22 @@ class CsvFiles:
     @classmethod
     def from_uploads(cls, uploads: DataFrame, file_columns: Sequence[str] = ("file_id",)) -> "CsvFiles":
         """Files held whole in the column ``csv_text``."""
-        text = F.substr("csv_text", F.length(F.regexp_extract("csv_text", _PREAMBLE, 0)) + 1)
-        files = uploads.select(*file_columns, text.alias("text"))
-        files = _with_layout(files.withColumn("line", _without_return(F.substring_index("text", "\n", 1))))
+        files = uploads.withColumn("first_lines", F.split(F.regexp_extract("csv_text", _FILE_START, 1), "\n"))
+        files = _with_layout(files.withColumn("line", F.element_at("first_lines", -1)))
+        layout = [*file_columns, "positions", "width"]
 
         # Block 0 is the header alone; every further block holds up to _BLOCK_LINES records.
-        starts = F.sequence(F.lit(2), F.size("lines") + 1, F.lit(_BLOCK_LINES))
-        record_blocks = F.transform(starts, lambda start: F.slice("lines", start, _BLOCK_LINES))
-        layout = [*file_columns, "positions", "width"]
-        blocks = files.withColumn("lines", F.split("text", "\n")).select(
-            *layout, F.posexplode(F.concat(F.array(F.array("line")), record_blocks)).alias("block_no", "block")
+        starts = f"sequence(size(first_lines) + 1, size(lines) + 1, {_BLOCK_LINES})"
+        all_blocks = f"array(array(line)) || transform({starts}, start -> slice(lines, start, {_BLOCK_LINES}))"
+        blocks = files.withColumn("lines", F.split("csv_text", "\n")).selectExpr(
+            *layout, f"posexplode({all_blocks}) AS (block_no, block)"
         )
         cores = uploads.sparkSession.sparkContext.defaultParallelism
         if uploads.rdd.getNumPartitions() < 2 * cores:
             # With so few splits the largest file would set the pace, so its blocks are dealt out.
             blocks = blocks.repartition(cores, *file_columns, "block_no")
-        lines = blocks.select(*layout, (F.col("block_no") == 0).alias("is_header"), F.explode_outer("block").alias("line"))
-        lines = lines.where(F.col("is_header") | _has_content(F.col("line")))
-        return cls(files.select(*layout), lines.withColumn("line", _without_return(F.col("line"))), file_columns)
+        lines = blocks.selectExpr(*layout, "block_no = 0 AS is_header", "explode_outer(block) AS line")
+        return cls(files.select(layout), lines.where(f"is_header OR line RLIKE {_CONTENT}"), file_columns)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> "CsvFiles":
@@ -91,71 +94,64 @@ class CsvFiles:
         file_id = F.input_file_name().alias("file_id")
         text = spark.read.text(path)
         first_lines = (
-            text.where((F.col("_metadata.file_block_start") == 0) & _has_content(F.col("value")))
+            text.where(f"_metadata.file_block_start = 0 AND value RLIKE {_CONTENT}")
             .select(file_id, "value", F.monotonically_increasing_id().alias("line_no"))
             # No scan yields a row for an empty file, but it has to be reported.
             .unionByName(small_table(spark, zip(text.inputFiles()), "file_id string"), allowMissingColumns=True)
             .groupBy("file_id")
-            .agg(F.coalesce(F.min_by("value", "line_no"), F.lit("")).alias("line"))
+            .agg(F.expr("coalesce(min_by(value, line_no), '') AS line"))
         )
         headers = measure(_with_layout(first_lines))
         # With the line break as separator, the CSV source yields whole lines without each file's header.
         records = spark.read.csv(path, "line string", header=True, sep="\n", quote="").select(file_id, "line")
         records = attach(records, headers.select("file_id", "positions", "width"), ["file_id"])
-        lines = headers.table.withColumn("is_header", F.lit(True)).unionByName(
-            records.withColumn("is_header", F.lit(False))
+        lines = records.selectExpr("*", "false AS is_header").unionByName(
+            headers.table.selectExpr("*", "true AS is_header")
         )
         return cls(headers.table.drop("line"), lines, ("file_id",))
 
     def load(self) -> DataFrame:
         """The records of all usable files as typed rows. A value that is missing or unreadable is null."""
-        records = self._fields().where(~F.col("is_header") & F.col("accepted"))
-        texts = self._required_texts(records).select(*self.file_columns, *REQUIRED_COLUMNS.values())
-        return texts.withColumns({name: read(F.col(name)) for name, read in _NUMBER_READERS.items()})
+        texts = _with_required_texts(self._fields().where("accepted AND NOT is_header"))
+        values = texts.withColumns({name: F.expr(read(name)) for name, read in _NUMBER_READERS.items()})
+        return values.select(*self.file_columns, *REQUIRED_COLUMNS.values())
 
     def unusable(self) -> DataFrame:
         """The files that :meth:`load` skips, with the ``missing_columns`` that each lacks."""
-        # Exploding an optional value filters like ``where``, but reads each header only once.
-        missing = F.when(~_is_accepted(), F.array(_missing_columns()))
-        return self.headers.select(*self.file_columns, F.explode(missing).alias("missing_columns"))
+        files = _computed_once(self.headers, missing_columns=_MISSING_COLUMNS)
+        return files.where("missing_columns <> ''").select(*self.file_columns, "missing_columns")
 
     def validate(self) -> DataFrame:
         """Per file: whether it can be used, and how many records are ragged or hold an unreadable number."""
-        is_record = ~F.col("is_header")
-        bad_number = any_of(F.isnotnull(name) & F.isnull(read(F.col(name))) for name, read in _NUMBER_READERS.items())
-        counts = (
-            self._required_texts(self._fields())
-            .groupBy(*self.file_columns, "positions", "accepted")
-            .agg(
-                F.count_if(is_record).alias("record_count"),
-                F.count_if(is_record & (F.size("fields") != F.col("width"))).alias("ragged_records"),
-                F.count_if(is_record & bad_number).alias("bad_numbers"),
-            )
-        )
-        return counts.select(
+        unreadable = (f"{name} IS NOT NULL AND {read(name)} IS NULL" for name, read in _NUMBER_READERS.items())
+        conditions = {"record_count": "true", "ragged": "size(fields) <> width", "bad": " OR ".join(unreadable)}
+        counts = (F.expr(f"count_if(NOT is_header AND ({test})) AS {name}") for name, test in conditions.items())
+        files = _with_required_texts(self._fields()).groupBy(*self.file_columns, "positions", "accepted").agg(*counts)
+        return files.selectExpr(
             *self.file_columns,
             "accepted",
-            _missing_columns().alias("missing_columns"),
+            f"{_MISSING_COLUMNS} AS missing_columns",
             "record_count",
-            "ragged_records",
-            F.when(F.col("accepted"), F.col("bad_numbers")).alias("bad_number_records"),
+            "ragged AS ragged_records",
+            "IF(accepted, bad, NULL) AS bad_number_records",
         )
 
     def infer_types(self) -> DataFrame:
         """Per file and header field: its name, its number of filled values and the narrowest type for them."""
-        is_header = F.col("is_header")
-        fields = self._fields().select(
-            *self.file_columns, "is_header", F.posexplode(F.slice("fields", 1, F.col("width"))).alias("index", "field")
-        )
-        values = fields.withColumn("text", unquote(F.col("field"))).select(
-            *self.file_columns,
-            (F.col("index") + 1).alias("position"),
-            F.when(is_header, F.col("text")).alias("column_name"),
-            F.when(~is_header, unless_missing(F.col("text"))).alias("value"),
+        values = (
+            self._fields()
+            .selectExpr(*self.file_columns, "is_header", "posexplode(slice(fields, 1, width)) AS (index, field)")
+            .selectExpr("*", f"{unquote('field')} AS text")
+            .selectExpr(
+                *self.file_columns,
+                "index + 1 AS position",
+                "IF(is_header, text, NULL) AS column_name",
+                f"IF(is_header, NULL, {unless_missing('text')}) AS value",
+            )
         )
         # The name is a key at first, because aggregating text would make Spark sort every field.
         counts = values.groupBy(*self.file_columns, "position", "column_name").agg(
-            F.count("value").alias("filled"), F.max(type_rank(F.col("value"))).alias("rank")
+            F.expr("count(value) AS filled"), F.expr(f"max({type_rank('value')}) AS rank")
         )
         return counts.groupBy(*self.file_columns, "position").agg(
             F.max("column_name").alias("column_name"),
@@ -164,40 +160,30 @@ class CsvFiles:
         )
 
     def _fields(self) -> DataFrame:
-        return _computed_once(self.lines, fields=split_fields(F.col("line")), accepted=_is_accepted())
+        return _computed_once(_without_returns(self.lines), fields=split_fields("line"), accepted=_IS_ACCEPTED)
 
-    @staticmethod
-    def _required_texts(lines: DataFrame) -> DataFrame:
-        names = REQUIRED_COLUMNS.values()
-        picked = lines.withColumns({name: F.expr(f"get(fields, positions[{i}] - 1)") for i, name in enumerate(names)})
-        texts = picked.withColumns({f"{name}_text": unquote(F.col(name)) for name in names}).drop(*names)
-        return _computed_once(texts, **{name: unless_missing(F.col(f"{name}_text")) for name in names})
 
-
-def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+def _computed_once(df: DataFrame, **columns: str) -> DataFrame:
     """Add columns through a generator, which keeps Catalyst from copying them into every later filter."""
-    return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
+    values = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return df.selectExpr("*", f"inline(array(struct({values})))")
 
-def _has_content(line: Column) -> Column:
-    return line.rlike(r"[^ \t\r]")
 
-
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _without_returns(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add ``positions`` and ``width`` for the header in ``line``, which is empty if the file has none."""
-    line = F.col("line")
-    names = F.when(line != "", F.transform(split_fields(line), unquote)).otherwise(F.array())
-    positions = F.transform(F.lit(list(REQUIRED_COLUMNS)), lambda name: F.array_position("names", name).cast("int"))
-    return files.withColumn("names", names).withColumns({"positions": positions, "width": F.size("names")}).drop("names")
-
-
-def _is_accepted() -> Column:
-    return ~F.array_contains("positions", 0)
-
-
-def _missing_columns() -> Column:
-    return F.array_join(F.filter(F.lit(list(REQUIRED_COLUMNS)), lambda _, i: F.get("positions", i) == 0), ",")
+    names = f"IF(line = '', array(), transform({split_fields('line')}, field -> {unquote('field')}))"
+    positions = f"transform({_REQUIRED_HEADERS}, name -> int(array_position(names, name)))"
+    named = _without_returns(files).selectExpr("*", f"{names} AS names")
+    return named.selectExpr("*", f"{positions} AS positions", "size(names) AS width").drop("names")
+
+
+def _with_required_texts(lines: DataFrame) -> DataFrame:
+    """Add the text of each required column, picked from ``fields``; null where it is missing."""
+    names = dict(enumerate(REQUIRED_COLUMNS.values()))
+    picked = lines.selectExpr("*", *(f"get(fields, positions[{i}] - 1) AS field{i}" for i in names))
+    texts = picked.selectExpr("*", *(f"{unquote(f'field{i}')} AS text{i}" for i in names))
+    return _computed_once(texts, **{name: unless_missing(f"text{i}") for i, name in names.items()})

@@ -7,17 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from prevalens.functions import csv_fields, labels, numbers, text
-from prevalens.functions.columns import column, sql_number, sql_text
+from prevalens.functions.columns import column, quoted, sql_number, sql_text
 from prevalens.functions.dates import utc_day
 from prevalens.functions.draws import content_key
 from prevalens.sources.tables import small_table
 
+NAME = quoted("a.b/c")
+
 
 @pytest.fixture
 def evaluate(spark):
+    """Applies a function of a column, or SQL that names the column, to a list of values."""
+
     def run(function, values, kind="double"):
-        table = small_table(spark, zip(values), f"`a.b/c` {kind}")
-        return [row[0] for row in table.select(function(column("a.b/c"))).collect()]
+        result = F.expr(function) if isinstance(function, str) else function(column("a.b/c"))
+        return [row[0] for row in small_table(spark, zip(values), f"{NAME} {kind}").select(result).collect()]
 
     return run
 
@@ -81,18 +85,18 @@ def test_content_key_tells_which_column_is_null(spark):
 
 def test_fields_keep_quoted_commas_and_plain_backslashes(evaluate):
     lines = ['1,NA,"x ""y"", z"', ',"",', "a\\,b ", '"""",","']
-    fields = evaluate(lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquote), lines, "string")
+    fields = evaluate(f"transform({csv_fields.split_fields(NAME)}, x -> {csv_fields.unquote('x')})", lines, "string")
     assert fields == [["1", "NA", 'x "y", z'], ["", "", ""], ["a\\", "b "], ['"', ","]]
 
 
 def test_only_finite_decimal_text_is_a_number(evaluate):
     texts = ["31.5", "-.5", "1e2", "31.5%", "28,4", "1f", "inf", "1e999", "0x10"]
-    assert evaluate(csv_fields.as_double, texts, "string") == [31.5, -0.5, 100.0] + [None] * 6
+    assert evaluate(csv_fields.as_double(NAME), texts, "string") == [31.5, -0.5, 100.0] + [None] * 6
 
 
 def test_type_rank_is_the_narrowest_type(evaluate):
     texts = ["-2147483648", "2147483648", "9223372036854775808", "30.0", "FY21", None]
-    assert evaluate(csv_fields.type_rank, texts, "string") == [0, 1, 2, 2, 3, None]
+    assert evaluate(csv_fields.type_rank(NAME), texts, "string") == [0, 1, 2, 2, 3, None]
 
 
 def test_sql_literals_keep_their_value(spark):
