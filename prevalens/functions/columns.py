@@ -27,6 +27,15 @@ def sql_number(value: float | None) -> str:
     return f"{value}L" if isinstance(value, int) else f"double('{float(value)!r}')"
 
 
+def sql_array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+def sql_point(names: Iterable[str]) -> str:
+    """The named columns as one array of doubles."""
+    return sql_array(f"double({quoted(name)})" for name in names)
+
+
 def column(value: ColumnOrName) -> Column:
     """The column of exactly this name; an expression is passed through."""
     return F.expr(quoted(value)) if isinstance(value, str) else value

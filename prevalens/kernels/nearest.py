@@ -1,9 +1,11 @@
 """Cutting space into boxes, and finding nearest points inside one box."""
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 
-_LEAF_POINTS = 32
+_LEAF_POINTS = 64
 _QUERIES_AT_ONCE = 1_024
 
 
@@ -51,6 +53,16 @@ class BoxTree:
         self.start, self.size, self.low, self.high = map(np.array, zip(*boxes))
         self.axis, self.cut, self.first_child = map(np.array, zip(*cuts))
 
+    def shrunk(self, boxes: np.ndarray, low: np.ndarray, high: np.ndarray) -> "BoxTree":
+        """The same tree, in which :meth:`within` goes by the given corners of the final boxes' points."""
+        tree = copy.copy(self)
+        tree.low, tree.high = self.low.copy(), self.high.copy()
+        tree.low[boxes], tree.high[boxes] = low, high
+        for box in np.flatnonzero(self.first_child >= 0)[::-1]:
+            halves = slice(self.first_child[box], self.first_child[box] + 2)
+            tree.low[box], tree.high[box] = tree.low[halves].min(axis=0), tree.high[halves].max(axis=0)
+        return tree
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The box that each point lies in."""
         box, moving = np.zeros(len(points), int), np.arange(len(points))
@@ -78,6 +90,9 @@ def nearest(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radii: np.
     Equal distances go to the smaller id.
     """
     tree = BoxTree(points, max(_LEAF_POINTS, 2 * k), k)
+    leaves = sorted(np.flatnonzero(tree.first_child < 0), key=tree.start.item)
+    corners = (end.reduceat(points[tree.members], tree.start[leaves]) for end in (np.minimum, np.maximum))
+    tree = tree.shrunk(leaves, *corners)
 
     def best_in_boxes(query, box, limits):
         point = tree.members[np.repeat(tree.start[box], tree.size[box]) + _places_in_runs(tree.size[box])]
@@ -117,12 +132,13 @@ def search_region(probes: pa.Table, training: pa.Table, k: int) -> pa.Table:
     query = rank = point = np.empty(0, int)
     distance = np.empty(0)
     if len(probes) and len(training):
-        query, rank, point, distance = nearest(
-            matrix(training["point"]), training["id"].to_numpy(), matrix(probes["point"]), probes["radius"].to_numpy(), k
-        )
+        points, queries = matrix(training["point"]), matrix(probes["point"])
+        ids, radii = training["id"].to_numpy(), probes["radius"].to_numpy()
+        query, rank, point, distance = nearest(points, ids, queries, radii, k)
     return pa.table(
         {
-            **{name: probes[name].take(query) for name in ("id", "point", "region")},
+            "id": probes["id"].take(query),
+            "point": probes["point"].take(query),
             "position": pa.array(rank + 1, pa.int32()),
             "neighbour_id": training["id"].take(point),
             "distance": distance,

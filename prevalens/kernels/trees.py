@@ -2,6 +2,10 @@
 
 A class label is given as one total per class. The gain in variance of those totals is the gain in
 Gini impurity, so classification and regression share one split rule.
+
+A tree is a dict of arrays with an entry per node: the ``feature`` it splits on, its ``first_child``
+(-1 for a leaf) and its ``mean`` label. An ordered value goes left up to the node's ``limit``, and a
+category goes left if ``node * stride + category`` is among the ``left_keys``.
 """
 
 import numpy as np
@@ -9,22 +13,28 @@ import numpy as np
 _NO_GAIN = 1e-12
 
 
-def _best_splits(node, values, counts, totals, order_by):
-    """Per node the best gain from cutting its values in two, and per cell whether it then goes left.
+def _sums_by(group: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(group, part) for part in table.T])
+
+
+def _best_cuts(node, values, counts, totals, order_by):
+    """Per node the best gain from cutting one feature's values in two, and per cell whether it then goes left.
 
     Values are taken in their own order if ``order_by`` is None, otherwise in the order of that
     label's mean, which is how sets of categories are formed.
     """
     _, first, group = np.unique(node * (values.max() + 1) + values, return_index=True, return_inverse=True)
-    sums = np.column_stack([np.bincount(group, part) for part in (counts, *totals.T)])
-    order = np.arange(len(sums)) if order_by is None else np.lexsort((sums[:, 1 + order_by] / sums[:, 0], node[first]))
+    sums = _sums_by(group, np.column_stack([counts, totals]))
+    order = np.lexsort((values[first] if order_by is None else sums[:, 1 + order_by] / sums[:, 0], node[first]))
     owner, sums = node[first][order], sums[order]
+
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     running = np.cumsum(sums, axis=0)
     left = running - (running - sums)[starts][owner]
-    right = np.add.reduceat(sums, starts)[owner] - left
+    right = _sums_by(owner, sums)[owner] - left
     gap = left[:, 1:] / left[:, :1] - right[:, 1:] / np.maximum(right[:, :1], 1)
     gain = left[:, 0] * right[:, 0] / (left[:, 0] + right[:, 0]) * (gap * gap).sum(axis=1)
+
     cut = np.lexsort((-gain, owner))[starts]
     goes_left = np.argsort(order)[group] <= cut[node]
     if order_by is not None:
@@ -33,48 +43,52 @@ def _best_splits(node, values, counts, totals, order_by):
     return gain[cut], goes_left
 
 
+def _choose_splits(node, values, counts, totals, is_categorical, features_per_split, random):
+    """Per node the best feature and its gain, and per cell whether it goes left.
+
+    Each node chooses among a random few of the features that can split it at all.
+    """
+    tried, cuts = [], []
+    for feature, categorical in enumerate(is_categorical):
+        for order_by in range(totals.shape[1]) if categorical else [None]:
+            tried.append(feature)
+            cuts.append(_best_cuts(node, values[:, feature], counts, totals, order_by))
+    tried, (gains, sides) = np.array(tried), map(np.array, zip(*cuts))
+
+    is_useless = np.array([gains[tried == feature].max(axis=0) <= _NO_GAIN for feature in np.unique(tried)])
+    draw = random.random(is_useless.shape) + is_useless
+    gains *= (draw <= np.sort(draw, axis=0)[features_per_split - 1])[tried]
+    choice = gains.argmax(axis=0)
+    return tried[choice], gains.max(axis=0), sides[choice[node], np.arange(len(node))]
+
+
 def grow_tree(values, counts, totals, is_categorical, max_depth, features_per_split, random) -> dict:
     """Grow a tree level by level on the cells with a positive count. ``values`` are integers from 0."""
     stride = int(values.max()) + 2
-    values, totals, counts = values[counts > 0], totals[counts > 0], counts[counts > 0]
-    candidates = [
-        (feature, order_by)
-        for feature, categorical in enumerate(is_categorical)
-        for order_by in (range(totals.shape[1]) if categorical else [None])
-    ]
-    candidate_feature = np.array([feature for feature, _ in candidates])
-    tree = {"feature": [], "limit": [], "first_child": [], "mean": [], "left_keys": []}
-    importance = np.zeros(len(is_categorical))
-    node, first_node = np.zeros(len(counts), int), 0
-    for depth in range(max_depth + 1):
-        nodes = np.arange(node.max() + 1)
-        gains, sides = map(np.array, zip(*(_best_splits(node, values[:, f], counts, totals, by) for f, by in candidates)))
-        # Each node chooses among a random few of the features that can split it at all.
-        draw = random.random((len(importance), len(nodes)))
-        draw += [gains[candidate_feature == f].max(axis=0) <= _NO_GAIN for f in range(len(importance))]
-        gains *= (draw <= np.sort(draw, axis=0)[features_per_split - 1])[candidate_feature]
-        choice = gains.argmax(axis=0)
-        feature, splits = candidate_feature[choice], (gains[choice, nodes] > _NO_GAIN) & (depth < max_depth)
-        importance += np.bincount(feature, gains[choice, nodes] * splits, len(importance))
-
-        cells = np.arange(len(node))
-        goes_left, value = sides[choice[node], cells], values[cells, feature[node]]
-        children = 2 * (np.cumsum(splits) - 1)
-        limit = np.full(len(nodes), -1)
-        np.maximum.at(limit, node[goes_left], value[goes_left])
-        tree["feature"].append(feature)
-        tree["limit"].append(np.where(np.array(is_categorical)[feature], -1, limit))
-        tree["left_keys"].append(np.unique(((first_node + node) * stride + value)[goes_left & splits[node]]))
-        first_node += len(nodes)
-        tree["first_child"].append(np.where(splits, first_node + children, -1))
-        tree["mean"].append((np.array([np.bincount(node, part) for part in totals.T]) / np.bincount(node, counts)).T.ravel())
-
-        stays = splits[node]
-        if not stays.any():
-            break
-        node = (children[node] + ~goes_left)[stays]
-        values, counts, totals = values[stays], counts[stays], totals[stays]
-    return {**{name: np.concatenate(levels) for name, levels in tree.items()}, "importance": importance, "stride": stride}
+    node, stays = np.zeros(len(counts), int), counts > 0
+    levels, importance, first_node = [], np.zeros(len(is_categorical)), 0
+    while stays.any():
+        node, values, counts, totals = node[stays], values[stays], counts[stays], totals[stays]
+        feature, gain, left = _choose_splits(node, values, counts, totals, is_categorical, features_per_split, random)
+        splits = (gain > _NO_GAIN) & (len(levels) < max_depth)
+        importance += np.bincount(feature, gain * splits, len(importance))
+
+        value = values[np.arange(len(node)), feature[node]]
+        limit = np.full(len(feature), -1)
+        np.maximum.at(limit, node[left], value[left])
+        child = 2 * (np.cumsum(splits) - 1)
+        levels.append(
+            {
+                "feature": feature,
+                "limit": np.where(np.take(is_categorical, feature), -1, limit),
+                "first_child": np.where(splits, first_node + len(feature) + child, -1),
+                "mean": (_sums_by(node, totals) / np.bincount(node, counts)[:, None]).ravel(),
+                "left_keys": np.unique(((first_node + node) * stride + value)[left & splits[node]]),
+            }
+        )
+        node, stays, first_node = child[node] + ~left, splits[node], first_node + len(feature)
+    nodes = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+    return {**nodes, "importance": importance, "stride": stride}
 
 
 def predict_tree(tree: dict, values: np.ndarray) -> np.ndarray:

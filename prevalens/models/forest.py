@@ -72,6 +72,7 @@ def fit_forest_classifier(
     """Predict the labels 0 to ``classes - 1``; each split chooses among the square root of the features.
 
     ``weight`` names the number of rows that each row stands for, if they are already counted.
+    A tied vote, and so a forest without rows, gives the lowest label.
     """
     task = _Task(
         totals=[f"sum(IF(_label = {i}, _rows, 0))" for i in range(classes)],
@@ -79,6 +80,7 @@ def fit_forest_classifier(
         features_per_split=math.ceil(math.sqrt(len(features))),
         decide="int(array_position(mean, array_max(mean)) - 1)",
         result_type="int",
+        without_rows=0,
         estimator=RandomForestClassifier,
     )
     return _fit(df, features, label, weight, task, settings)
@@ -92,6 +94,7 @@ def fit_forest_regressor(df: DataFrame, features: Features, label: str, settings
         features_per_split=len(features),
         decide="mean[0]",
         result_type="double",
+        without_rows=None,
         estimator=RandomForestRegressor,
     )
     return _fit(df, features, label, None, task, settings)
@@ -106,18 +109,22 @@ class _Task:
     features_per_split: int
     decide: str
     result_type: str
+    without_rows: int | None
     estimator: type
 
 
-def _fit(df: DataFrame, features: Features, label: str, weight: str | None, task: _Task, settings: ForestSettings) -> Forest:
+def _fit(
+    df: DataFrame, features: Features, label: str, weight: str | None, task: _Task, settings: ForestSettings
+) -> Forest:
     df = df.select(*map(column, features), column(label).alias("_label"), weight_of(weight).alias("_rows"))
     totals = (F.expr(f"{sql} AS _total{i}") for i, sql in enumerate(task.totals))
     cells = measure(df.groupBy(*map(column, features)).agg(*totals))
     if cells.rows == 0:
-        nothing = F.lit(None).cast(task.result_type)
-        return Forest(dict.fromkeys(features, 0.0), lambda distinct: distinct.withColumn("prediction", nothing))
+        guess = F.lit(task.without_rows).cast(task.result_type)
+        return Forest(dict.fromkeys(features, 0.0), lambda distinct: distinct.withColumn("prediction", guess))
     if cells.rows <= MODEL_CELLS.of(df):
-        return _share_out_trees(df.sparkSession, np.array(sorted(cells.table.collect()), float), features, task, settings)
+        counted = np.array(sorted(cells.table.collect()), float)
+        return _share_out_trees(df.sparkSession, counted, features, task, settings)
     return _share_out_rows(df, features, task, settings)
 
 

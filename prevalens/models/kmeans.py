@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import quoted, sql_number
+from prevalens.functions.columns import quoted, sql_array, sql_number, sql_point
 from prevalens.sources.tables import small_table
 
 # Starts are warmed up on a grid of at most this many cells, each the mean and count of its points.
@@ -52,7 +52,7 @@ class KMeans:
 
 @dataclass(frozen=True)
 class Step:
-    """One iteration: the cluster ``sizes`` and the ``cost`` under ``start``, and the centres ``moved`` to their means."""
+    """One iteration: the ``sizes`` and ``cost`` under ``start``, and the centres ``moved`` to their points' means."""
 
     start: KMeans
     moved: KMeans
@@ -97,10 +97,10 @@ def advance(points: DataFrame, starts: Sequence[KMeans]) -> list[Step]:
         return f"struct({number} AS _start, {', '.join(f'{sql_number(value)} AS {name}' for name, value in values)})"
 
     # The centres enter as generated rows, not as constants, so every iteration reuses the same compiled code.
-    paired = points.selectExpr(*map(quoted, features), f"inline(array({', '.join(starmap(as_row, enumerate(starts)))}))")
-    means = ", ".join(f"avg({quoted(name)})" for name in features)
+    paired = points.selectExpr(*map(quoted, features), f"inline({sql_array(starmap(as_row, enumerate(starts)))})")
+    means = sql_array(f"avg({quoted(name)})" for name in features)
     clusters = _with_nearest(paired, features, names).groupBy("_start", "_cluster")
-    rows = sorted(clusters.agg(*map(F.expr, ["count(*)", "sum(_distance)", f"array({means})"])).collect())
+    rows = sorted(clusters.agg(*map(F.expr, ["count(*)", "sum(_distance)", means])).collect())
     steps = []
     for number, start in enumerate(starts):
         centres, sizes, cost = start.centres.copy(), np.zeros(len(start.centres), int), 0.0
@@ -160,8 +160,7 @@ def _refill(points: DataFrame, step: Step, k: int) -> KMeans | None:
     filled = KMeans(step.start.features, step.start.centres[step.sizes > 0])
     if len(filled.centres) == k or step.cost == 0:
         return None
-    point = f"array({', '.join(f'double({quoted(name)})' for name in filled.features)})"
-    assigned = filled.assign(points).selectExpr("_cluster", "_distance", f"{point} AS point")
+    assigned = filled.assign(points).selectExpr("_cluster", "_distance", f"{sql_point(filled.features)} AS point")
     clusters = assigned.groupBy("_cluster").agg(
         F.expr("max(struct(_distance, point)) AS furthest"), F.expr("min(point) < max(point) AS can_split")
     )
@@ -172,7 +171,7 @@ def _refill(points: DataFrame, step: Step, k: int) -> KMeans | None:
 def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, float]:
     """The mean and count of the points in each grid cell, and the features' mean variance."""
     names = [quoted(name) for name in features]
-    moments = (f"array({', '.join(f'double({moment}({name}))' for name in names)})" for moment in ("min", "max", "var_pop"))
+    moments = (sql_array(f"double({moment}({name}))" for name in names) for moment in ("min", "max", "var_pop"))
     lows, highs, variances = points.selectExpr(*moments).first()
     if lows[0] is None:
         return np.empty((0, len(names))), np.empty(0), 0.0
@@ -181,7 +180,7 @@ def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarra
         F.expr(f"least({steps - 1}, floor(({name} - {sql_number(low)}) / {sql_number(high - low or 1.0)} * {steps}))")
         for name, low, high in zip(names, lows, highs)
     )
-    mean = F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS mean")
+    mean = F.expr(sql_array(f"avg({name})" for name in names)).alias("mean")
     rows = sorted(points.groupBy(*cell).agg(mean, F.expr("count(*) AS size")).collect())
     return np.array([row.mean for row in rows]), np.array([row.size for row in rows], float), float(np.mean(variances))
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column, quoted, sql_number
+from prevalens.functions.columns import column, quoted, sql_array, sql_number
 from prevalens.operators.lookup import attach
 from prevalens.sources.scratch import Measured, measure
 from prevalens.sources.tables import small_table
@@ -38,9 +38,9 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> Lin
     """The unpenalised fit on finite columns. A constant feature weighs 0, and collinear ones share a weight."""
     names = [quoted(name) for name in (*features, label)]
     means, varies, covariances = df.selectExpr(
-        f"array({', '.join(f'avg({name})' for name in names)})",
-        f"array({', '.join(f'min({name}) < max({name})' for name in names[:-1])})",
-        f"array({', '.join(f'covar_pop({row}, {other})' for row in names[:-1] for other in names)})",
+        sql_array(f"avg({name})" for name in names),
+        sql_array(f"min({name}) < max({name})" for name in names[:-1]),
+        sql_array(f"covar_pop({name}, {other})" for name in names[:-1] for other in names),
     ).first()
     if means[-1] is None:
         return LinearModel(None, dict.fromkeys(features, 0.0), is_unique=False)
@@ -54,12 +54,21 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> Lin
     return LinearModel(intercept, dict(zip(features, weights.tolist())), is_unique=bool(rank == len(features)))
 
 
+def level_aggregates(label: str) -> list[Column]:
+    return [F.count("*").alias("row_count"), F.avg(column(label)).alias("mean")]
+
+
+def baseline_level(category: str) -> Column:
+    """Picks from :func:`level_aggregates` the rarest ``level``, the last by code point on a tie, and its ``mean``."""
+    return F.expr(f"max(struct(-row_count AS rarity, {quoted(category)} AS level, mean))")
+
+
 @dataclass(frozen=True)
 class LevelMeans:
     """Least squares on the indicators of one category, which predicts each level's mean.
 
-    ``levels`` has the category, ``row_count`` and ``mean``. The rarest level (the last by code
-    point on a tie) is the baseline: it has no indicator, and its mean is the intercept.
+    ``levels`` has the category, ``row_count`` and ``mean``. The rarest level is the baseline: it
+    has no indicator, and its mean is the intercept.
     """
 
     levels: Measured
@@ -67,12 +76,11 @@ class LevelMeans:
 
     @classmethod
     def fit(cls, df: DataFrame, category: str, label: str) -> "LevelMeans":
-        levels = df.groupBy(column(category)).agg(F.count("*").alias("row_count"), F.avg(column(label)).alias("mean"))
-        return cls.from_table(levels, category)
+        return cls.from_table(df.groupBy(column(category)).agg(*level_aggregates(label)), category)
 
     @classmethod
     def from_table(cls, levels: DataFrame, category: str) -> "LevelMeans":
-        baseline = F.expr(f"max(struct(-row_count AS rarity, {quoted(category)} AS level, mean))")
+        baseline = baseline_level(category)
         return cls(measure(levels, baseline=baseline["level"], intercept=baseline["mean"]), category)
 
     @property

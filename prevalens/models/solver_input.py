@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column, quoted, weight_of
+from prevalens.functions.columns import column, quoted, sql_point, weight_of
 from prevalens.sources.scratch import Measured, measure
 
 # Every iteration is a Spark job, so a task should have enough cells to outweigh its start-up.
@@ -20,8 +20,7 @@ def count_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_feature_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
-    return df.withColumn("features", array_to_vector(values))
+    return df.withColumn("features", array_to_vector(F.expr(sql_point(features))))
 
 
 def as_categories(df: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -36,9 +35,15 @@ def binary_cases(df: DataFrame, features: Sequence[str], label: str, weight: str
 
     The metrics are the ``total`` and the ``positive`` weight, and the ``lowest`` and ``highest`` label.
     """
-    cases = df.select(*map(column, features), column(label).cast("int").alias("label"), weight_of(weight).alias("weight"))
+    cases = df.select(
+        *map(column, features), column(label).cast("int").alias("label"), weight_of(weight).alias("weight")
+    )
     return measure(
-        cases, total=F.sum("weight"), positive=F.expr("sum(weight * label)"), lowest=F.min("label"), highest=F.max("label")
+        cases,
+        total=F.sum("weight"),
+        positive=F.expr("sum(weight * label)"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column, quoted, sql_number, weight_of
+from prevalens.functions.columns import column, sql_array, sql_number, weight_of
 from prevalens.functions.labels import threshold_label
 from prevalens.limits import MODEL_CELLS
 from prevalens.models.linear import LinearModel
@@ -23,7 +23,9 @@ from prevalens.sources.scratch import measure
 _SEARCH_STEPS = 120
 
 
-def fit_svm(df: DataFrame, features: Sequence[str], label: str, weight: str | None = None, cost: float = 1.0) -> LinearModel:
+def fit_svm(
+    df: DataFrame, features: Sequence[str], label: str, weight: str | None = None, cost: float = 1.0
+) -> LinearModel:
     """Minimise ``sum(w * w) / 2 + cost * summed hinge loss`` for rows with both of the labels 0 and 1.
 
     MLlib's solver needs hundreds of jobs to settle on this cornered loss, so a single feature
@@ -69,10 +71,17 @@ class PairwiseSvm:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, features: Sequence[str], label: str, classes: int, weight: str | None = None, cost: float = 1.0
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        label: str,
+        classes: int,
+        weight: str | None = None,
+        cost: float = 1.0,
     ) -> "PairwiseSvm":
         """Fit on labels 0 to ``classes - 1``. A pair that lacks one of its classes gets a null margin."""
-        counts = df.groupBy(*map(column, features), column(label).alias("_class")).agg(F.sum(weight_of(weight)).alias("_rows"))
+        groups = df.groupBy(*map(column, features), column(label).alias("_class"))
+        counts = groups.agg(F.sum(weight_of(weight)).alias("_rows"))
         cells = measure(counts, **{f"cells{i}": F.expr(f"count_if(_class = {i})") for i in range(classes)})
         seen = [i for i in range(classes) if cells.metrics[f"cells{i}"]]
 
@@ -87,12 +96,12 @@ class PairwiseSvm:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``margin_<i><j>`` for each pair, and the ``prediction``: most votes, the lowest class on a tie."""
-        margins = {pair: "margin_" + ("_" if pair[1] > 9 else "").join(map(str, pair)) for pair in self.machines}
+        margins = {(low, high): f"margin_{low}{high}" for low, high in self.machines}
         tallies = []
         for label in self.seen:
             wins = (f"{name} {'>' if label == pair[1] else '<='} 0" for pair, name in margins.items() if label in pair)
             tallies.append(f"struct(-({' + '.join(f'IF({win}, 1, 0)' for win in wins)}) AS rank, {label} AS label)")
-        winner = f"array_min(array({', '.join(tallies)})).label" if tallies else "int(NULL)"
+        winner = f"array_min({sql_array(tallies)}).label" if tallies else "int(NULL)"
         scored = df.withColumns({name: self.machines[pair].score() for pair, name in margins.items()})
         return scored.withColumn("prediction", F.expr(winner))
 
@@ -129,9 +138,8 @@ class CategorySvm:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``margin``, in which an unseen category weighs 0, and the ``prediction``: 1 if it is positive."""
         codes = {name: f"_code{i}" for i, name in enumerate(self.weights)}
-        terms = (
-            f"coalesce(get(array({', '.join(map(sql_number, self.weights[name]))}), {quoted(code)}), 0)"
-            for name, code in codes.items()
-        )
-        scored = self.codebook.encode(df, codes).withColumn("margin", F.expr(" + ".join([sql_number(self.intercept), *terms])))
+        weights = {name: sql_array(map(sql_number, values)) for name, values in self.weights.items()}
+        terms = (f"coalesce(get({weights[name]}, {code}), 0)" for name, code in codes.items())
+        margin = F.expr(" + ".join([sql_number(self.intercept), *terms]))
+        scored = self.codebook.encode(df, codes).withColumn("margin", margin)
         return scored.drop(*codes.values()).withColumn("prediction", threshold_label("margin", 0.0))

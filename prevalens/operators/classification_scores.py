@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column, quoted, weight_of
+from prevalens.functions.columns import column, quoted, sql_array, weight_of
 from prevalens.sources.scratch import checkpoint
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
@@ -67,7 +67,7 @@ class ClassCounts:
             for line, average in averages.items()
         )
         classes = self._class_scores()
-        runs = classes.groupBy(*self.by).agg(F.expr(f"array({', '.join(lines)}) AS lines"), F.sum("support").alias("support"))
+        runs = classes.groupBy(*self.by).agg(F.expr(f"{sql_array(lines)} AS lines"), F.expr("sum(support) AS support"))
         return classes.selectExpr(*self.by, "string(class) AS line", *_CLASS_SCORES, "support").unionByName(
             runs.where("support > 0").select(*self.by, F.inline("lines"), "support")
         )
@@ -108,4 +108,5 @@ class ClassCounts:
         )
 
     def _class_scores(self) -> DataFrame:
-        return self._class_totals(self._judged()).selectExpr("*", *(f"{sql} AS {name}" for name, sql in _CLASS_SCORES.items()))
+        scores = (f"{sql} AS {name}" for name, sql in _CLASS_SCORES.items())
+        return self._class_totals(self._judged()).selectExpr("*", *scores)

@@ -24,7 +24,10 @@ def cluster_profile(df: DataFrame, cluster: str, means: Mapping[str, str], by: S
     clusters = (
         _clustered(df, cluster, list(means))
         .groupBy(*runs, column(cluster))
-        .agg(F.count("*").alias("point_count"), *(F.avg(column(feature)).alias(name) for feature, name in means.items()))
+        .agg(
+            F.count("*").alias("point_count"),
+            *(F.avg(column(feature)).alias(name) for feature, name in means.items()),
+        )
     )
     share = F.col("point_count") / F.sum("point_count").over(Window.partitionBy(*runs))
     return clusters.select(*runs, column(cluster), "point_count", share.alias("share"), *map(column, means.values()))

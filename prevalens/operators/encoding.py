@@ -64,9 +64,12 @@ class Codebook:
         return cls(measured, dict(zip(columns, measured.metrics["summaries"])))
 
     @classmethod
-    def _fit(cls, df: DataFrame, columns: Sequence[str], weight: str | None, order: Sequence[ColumnOrName]) -> "Codebook":
+    def _fit(
+        cls, df: DataFrame, columns: Sequence[str], weight: str | None, order: Sequence[ColumnOrName]
+    ) -> "Codebook":
         ranked = with_group_position(category_counts(df, columns, weight), ["column_name"], order)
-        return cls.from_table(ranked.selectExpr("column_name", "category", "row_count", "int(position - 1) AS code"), columns)
+        entries = ranked.selectExpr("column_name", "category", "row_count", "int(position - 1) AS code")
+        return cls.from_table(entries, columns)
 
     def encode(
         self, df: DataFrame, outputs: Mapping[str, str], unknown: Literal["next", "null", "error"] = "next"
@@ -100,8 +103,10 @@ class Codebook:
         blocks = []
         for name, code in codes.items():
             width = max(self.sizes[name] - drop_last, 0)
-            before, after = f"least({code}, {width})", f"{width - 1} - {code}"
-            blocks += [f"array_repeat(0D, {before})", f"array_repeat(1D, int({code} < {width}))", f"array_repeat(0D, {after})"]
+            zeros_before = f"array_repeat(0D, least({code}, {width}))"
+            own_indicator = f"array_repeat(1D, int({code} < {width}))"
+            zeros_after = f"array_repeat(0D, {width - 1} - {code})"
+            blocks += [zeros_before, own_indicator, zeros_after]
         return self.encode(df, codes).withColumn(output, F.expr(f"concat({', '.join(blocks)})")).drop(*codes.values())
 
 

@@ -32,7 +32,8 @@ class FeatureEncoder:
             lambda: Codebook.by_frequency(df, categorical, weight),
             lambda: fit_min_max(df, numeric) if numeric else {},
         )
-        return cls(codebook, scales | {name: Scale.min_max(0, max(size - 1, 0)) for name, size in codebook.sizes.items()})
+        code_scales = {name: Scale.min_max(0, max(size - 1, 0)) for name, size in codebook.sizes.items()}
+        return cls(codebook, scales | code_scales)
 
     @property
     def features(self) -> list[str]:
@@ -47,7 +48,7 @@ class FeatureEncoder:
     def apply(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for each category, the :attr:`features`, and the row's ``unseen_count``."""
         codes = {name: f"{name}_code" for name in self.codebook.sizes}
-        scaled = {feature: scale(codes.get(name, name)) for feature, (name, scale) in zip(self.features, self.scales.items())}
+        scaled = dict(zip(self.features, (scale(codes.get(name, name)) for name, scale in self.scales.items())))
         unseen = " + ".join(f"int({quoted(codes[name])} = {size})" for name, size in self.codebook.sizes.items())
         return self.codebook.encode(df, codes).withColumns({**scaled, "unseen_count": F.expr(unseen)})
 

@@ -43,7 +43,9 @@ def _inside_median_fence(measure: str, median: Column, iqr: Column, reach: float
 
 def with_group_fence(df: DataFrame, keys: Sequence[str], measure: str, name: str, reach: float = REACH) -> DataFrame:
     """Add the flag ``name``: whether the measure is within ``reach * iqr`` of its group's median."""
-    statistics = group_statistics(df, keys, measure).selectExpr(*map(quoted, keys), "median AS _median", "q3 - q1 AS _iqr")
+    statistics = group_statistics(df, keys, measure).selectExpr(
+        *map(quoted, keys), "median AS _median", "q3 - q1 AS _iqr"
+    )
     inside = _inside_median_fence(measure, F.col("_median"), F.col("_iqr"), reach)
     return attach(df, statistics, keys).withColumn(name, inside).drop("_median", "_iqr")
 

@@ -8,17 +8,16 @@ beyond it.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from prevalens.functions.columns import column, quoted
+from prevalens.functions.columns import column, sql_array, sql_point
 from prevalens.functions.draws import uniform
 from prevalens.kernels.nearest import BoxTree, boxes_within, matrix, nearest, search_region
 from prevalens.limits import GROUP_ROWS, REGION_ROWS
@@ -28,17 +27,11 @@ from prevalens.sources.scratch import measure, stage
 # Region borders are placed on a sample of bounded size; it has no bearing on which rows are searched.
 _SAMPLE_PER_REGION = 256
 _SAMPLE_POINTS = 1_000_000
-# The approximate search looks across a border by this share of the typical distance to a k-th neighbour.
-_APPROXIMATE_REACH = 0.75
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Training rows, prepared for finding the ``k`` nearest by Euclidean distance.
-
-    Equal distances go to the smaller training key. Searches return the query's key, ``position``
-    (from 1), ``neighbour_id``, ``distance`` and the neighbour's ``label``.
-    """
+    """Training rows, prepared for finding the ``k`` nearest by Euclidean distance."""
 
     training: DataFrame
     features: Sequence[str]
@@ -46,48 +39,55 @@ class NeighbourIndex:
     regions: "_Regions | None"
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], key: str, k: int, label: str | None = None) -> "NeighbourIndex":
-        """Index rows whose features are all finite. ``key`` is unique."""
-        points = df.select(column(key).alias("id"), _point(features), (column(label) if label else F.lit(0)).alias("label"))
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], key: str, k: int, label: str | None = None
+    ) -> "NeighbourIndex":
+        """Index rows whose features are all finite. ``key`` is unique, and equal distances go to the smaller."""
+        labels = column(label) if label else F.lit(0)
+        points = df.select(column(key).alias("id"), _point(features), labels.alias("label"))
         # Of equal points only the k smallest keys can be anyone's neighbours. Spark applies this
         # limit before the shuffle, so a feature vector shared by most rows costs k rows per task.
-        copy_no = F.row_number().over(Window.partitionBy(*(F.get("point", i) for i in range(len(features)))).orderBy("id"))
-        distinct = measure(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no"))
+        copies = Window.partitionBy(*(F.get("point", i) for i in range(len(features)))).orderBy("id")
+        distinct = measure(points.withColumn("copy", F.row_number().over(copies)).where(f"copy <= {k}").drop("copy"))
         if distinct.rows <= REGION_ROWS.of(df):
             return cls(distinct.table.withColumn("region", F.lit(0)), features, k, None)
         regions = _Regions.fit(distinct.table, distinct.rows, k)
-        return cls(stage(distinct.table.withColumn("region", regions.home())), features, k, regions)
+        training = stage(distinct.table.withColumn("region", regions.home()))
+        return cls(training, features, k, regions.shrunk_to(training))
 
-    def search(self, queries: DataFrame, key: str) -> DataFrame:
-        """The exact neighbours of every query."""
-        probes = self._probes(queries, key)
-        if self.regions is None:
-            return self._result(self._search(probes.withColumn("region", F.lit(0))), key)
-        at_home = stage(self._search(probes.withColumn("region", self.regions.home())))
-        bounds = at_home.where(F.col("position") == self.k).withColumnRenamed("distance", "radius")
-        beyond = F.array_remove(self.regions.within_radius(), F.col("region"))
-        abroad = self._search(bounds.select("id", "point", "radius", F.explode(beyond).alias("region")))
-        return self._result(self._merged(at_home.unionByName(abroad)), key)
-
-    def search_approximately(self, queries: DataFrame, key: str) -> DataFrame:
-        """Nearly all true neighbours, in one pass over the training rows instead of two.
-
-        A query visits its own region and those that begin close by. Only a neighbour further
-        beyond a border is missed, and the next nearest point takes its place.
+    def search(self, queries: DataFrame, key: str, recall: float = 1.0) -> DataFrame:
+        """Each query's ``key`` with the ``position``, ``neighbour_id``, ``distance`` and ``label`` of its neighbours.
+
+        By default they are exact. With a ``recall`` below 1, the first pass also visits the regions
+        that begin close by, and if that proves the answer for at least this share of the queries,
+        the second pass is left out. The other queries then may miss a neighbour beyond a border.
         """
+        probes = queries.select(column(key).alias("id"), _point(self.features), F.lit(math.inf).alias("radius"))
         if self.regions is None:
-            return self.search(queries, key)
-        probes = self._probes(queries, key).withColumn("region", F.explode(self.regions.close_by(self.k)))
-        return self._result(self._merged(self._search(probes)), key)
+            found = self._search(probes.withColumn("region", F.lit(0)))
+        else:
+            found = self._search_across_regions(probes, recall)
+        return found.select(F.col("id").alias(key), "position", "neighbour_id", "distance", "label")
 
-    def _probes(self, queries: DataFrame, key: str) -> DataFrame:
-        return queries.select(column(key).alias("id"), _point(self.features), F.lit(math.inf).alias("radius"))
+    def _search_across_regions(self, probes: DataFrame, recall: float) -> DataFrame:
+        is_exact = recall >= 1
+        visited = F.array(self.regions.home()) if is_exact else self.regions.close_by(self.k)
+        found = self._search(probes.withColumn("region", F.explode(visited)))
+        found = stage(found if is_exact else self._merged(found))
+
+        bounds = found.where(F.col("position") == self.k).selectExpr("id", "point", "distance AS radius")
+        unvisited = bounds.withColumn("regions", F.array_except(self.regions.within_radius(), visited))
+        checked = measure(unvisited, proven=F.count_if(F.size("regions") == 0))
+        if checked.metrics["proven"] >= recall * checked.rows:
+            return found
+        beyond = self._search(checked.table.selectExpr("id", "point", "radius", "explode(regions) AS region"))
+        return self._merged(found.unionByName(beyond))
 
     def _search(self, probes: DataFrame) -> DataFrame:
         probes, training = _share_out(probes, self.training)
         probe_types, training_types = dict(probes.dtypes), dict(training.dtypes)
         schema = StructType.fromDDL(
-            f"id {probe_types['id']}, point array<double>, region int, position int, "
+            f"id {probe_types['id']}, point array<double>, position int, "
             f"neighbour_id {training_types['id']}, distance double, label {training_types['label']}"
         )
         k, arrow_schema = self.k, to_arrow_schema(schema)
@@ -98,16 +98,12 @@ class NeighbourIndex:
         position = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
         return candidates.withColumn("position", position).where(F.col("position") <= self.k)
 
-    @staticmethod
-    def _result(found: DataFrame, key: str) -> DataFrame:
-        return found.select(F.col("id").alias(key), "position", "neighbour_id", "distance", "label")
-
 
 @dataclass(frozen=True)
 class _Regions:
     """A partition of space in which every region holds at least k training points."""
 
-    tree: Broadcast
+    tree: BoxTree
     sample: np.ndarray
     sampled_share: float
 
@@ -116,15 +112,21 @@ class _Regions:
         count = math.ceil(rows / REGION_ROWS.of(points))
         share = min(1.0, min(_SAMPLE_POINTS, count * max(_SAMPLE_PER_REGION, 4 * k)) / rows)
         sample = matrix(points.where(uniform("id", seed=0) < share).select("point").toArrow()["point"])
-        tree = BoxTree(sample, math.ceil(len(sample) / count), k)
-        return cls(points.sparkSession.sparkContext.broadcast(tree), sample, share)
+        return cls(BoxTree(sample, math.ceil(len(sample) / count), k), sample, share)
+
+    def shrunk_to(self, training: DataFrame) -> "_Regions":
+        """Limit each region to the extent of its points, so that a far-off query reaches only a few."""
+        axes = [f"point[{i}]" for i in range(self.sample.shape[1])]
+        corners = (F.expr(sql_array(f"{end}({axis})" for axis in axes)) for end in ("min", "max"))
+        region, low, high = training.groupBy("region").agg(*corners).toArrow().columns
+        return replace(self, tree=self.tree.shrunk(region.to_numpy(), matrix(low), matrix(high)))
 
     def home(self) -> Column:
         tree = self.tree
 
         @F.arrow_udf("int")
         def home_region(points: pa.Array) -> pa.Array:
-            return pa.array(tree.value.home(matrix(points)), pa.int32())
+            return pa.array(tree.home(matrix(points)), pa.int32())
 
         return home_region("point")
 
@@ -133,30 +135,31 @@ class _Regions:
 
         @F.arrow_udf("array<int>")
         def regions_within(points: pa.Array, radii: pa.Array) -> pa.Array:
-            return boxes_within(tree.value, matrix(points), radii.to_numpy())
+            return boxes_within(tree, matrix(points), radii.to_numpy())
 
         return regions_within("point", "radius")
 
     def close_by(self, k: int) -> Column:
-        tree, reach = self.tree, self._typical_distances(k) * _APPROXIMATE_REACH
+        """A point's own region and those within the distance at which a k-th neighbour is typically found there."""
+        tree, reach = self.tree, self._typical_distances(k)
 
         @F.arrow_udf("array<int>")
         def regions_close_by(points: pa.Array) -> pa.Array:
             places = matrix(points)
-            return boxes_within(tree.value, places, reach[tree.value.home(places)])
+            return boxes_within(tree, places, reach[tree.home(places)])
 
-        return regions_close_by("point")
+        return F.array_union(F.array(self.home()), regions_close_by("point"))
 
     def _typical_distances(self, k: int) -> np.ndarray:
         """Per region, the mean distance to a k-th neighbour in the sample, scaled to the full density."""
-        tree, sample = self.tree.value, self.sample
+        tree, sample = self.tree, self.sample
         query, rank, _, distance = nearest(sample, np.arange(len(sample)), sample, np.full(len(sample), np.inf), k + 1)
         totals = np.bincount(tree.home(sample[query[rank == k]]), distance[rank == k], minlength=len(tree.size))
         return totals / tree.size * self.sampled_share ** (1 / sample.shape[1])
 
 
 def _point(features: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)}) AS point")
+    return F.expr(f"{sql_point(features)} AS point")
 
 
 def _share_out(probes: DataFrame, training: DataFrame) -> tuple[DataFrame, DataFrame]:

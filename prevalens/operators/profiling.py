@@ -1,13 +1,12 @@
 """Describing a table: counts, missing values, summary statistics and the numbers behind charts."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from prevalens.functions.columns import column, quoted, sql_number, sql_text
+from prevalens.functions.columns import column, quoted, sql_array, sql_number, sql_text
 from prevalens.functions.labels import level_rank
 from prevalens.functions.numbers import TOLERANCE, finite, is_finite
 from prevalens.operators.fences import REACH, inside_quartile_fence
@@ -72,7 +71,8 @@ def describe_numeric(
         }
         for name in columns
     }
-    return aggregate_columns(df.select(*(finite(column(name).cast("double")).alias(name) for name in columns)), summaries)
+    values = df.select(*(finite(column(name).cast("double")).alias(name) for name in columns))
+    return aggregate_columns(values, summaries)
 
 
 def boxplot(df: DataFrame, measure: str, reach: float = REACH, quartiles: OrderStatistics | None = None) -> DataFrame:
@@ -120,21 +120,23 @@ def group_trend(df: DataFrame, time: str, category: str, measure: str, levels: S
 
     Rows with another category, no period or no measure are left out.
     """
-    rows = df.select(column(time), level_rank(category, levels).alias("_rank"), finite(measure).alias("_value")).dropna()
+    rows = df.select(
+        column(time), level_rank(category, levels).alias("_rank"), finite(measure).alias("_value")
+    ).dropna()
     cells = (
         f"struct({sql_text(level)} AS {quoted(category)}, {rank} AS level_rank, "
         f"count_if(_rank = {rank}) AS row_count, avg(_value) FILTER (WHERE _rank = {rank}) AS mean)"
         for rank, level in enumerate(levels)
     )
-    periods = rows.groupBy(column(time)).agg(F.expr(f"array({', '.join(cells)}) AS _cells"))
+    periods = rows.groupBy(column(time)).agg(F.expr(f"{sql_array(cells)} AS _cells"))
     return periods.select(column(time), F.inline("_cells"))
 
 
 def ranked_group_means(df: DataFrame, key: str, measure: str) -> DataFrame:
     """Each non-null key's ``row_count``, ``mean`` and ``position``, highest mean first.
 
-    Means that differ only by the rounding error of their sums tie, and ties go by key.
+    Means that agree to nine decimals tie, whatever the rounding error of their sums, and ties go by key.
     """
     rows = df.where(column(key).isNotNull() & is_finite(measure))
     means = rows.groupBy(column(key)).agg(F.count("*").alias("row_count"), F.avg(column(measure)).alias("mean"))
-    return with_position(means, [F.round("mean", round(-math.log10(TOLERANCE))).desc(), key])
+    return with_position(means, [F.round("mean", 9).desc(), key])

@@ -68,12 +68,18 @@ def order_statistics(
 ) -> dict[str, OrderStatistics]:
     """Find the values at ``ranks(count)`` in columns that are all doubles or all integers, in shared passes."""
     stacked = ", ".join(f"{i}, {quoted(name)}" for i, name in enumerate(columns))
-    values = df.selectExpr(f"stack({len(columns)}, {stacked}) AS (column_no, value)").where(is_finite(F.expr("double(value)")))
+    values = df.selectExpr(f"stack({len(columns)}, {stacked}) AS (column_no, value)")
+    values = values.where(is_finite(F.expr("double(value)")))
     cells = _count_cells(values, "column_no", _COARSE_CELL)
     results = [OrderStatistics(sum(cell.count for cell in cells[i]), {}) for i in range(len(columns))]
 
     # A search is a column, a rank in it, the cells still in question and the rank among those.
-    searches = [(i, rank, cells[i], rank) for i, found in enumerate(results) if found.count for rank in ranks(found.count)]
+    searches = [
+        (column_no, rank, cells[column_no], rank)
+        for column_no, found in enumerate(results)
+        if found.count
+        for rank in ranks(found.count)
+    ]
     while searches:
         unfinished = []
         for column_no, rank, candidates, offset in searches:

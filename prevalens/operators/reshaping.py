@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import ColumnOrName, column, quoted, sql_text, weight_of
+from prevalens.functions.columns import ColumnOrName, column, quoted, sql_array, sql_text, weight_of
 
 
 def concatenate(tables: Iterable[DataFrame]) -> DataFrame:
@@ -34,7 +34,7 @@ def aggregate_columns(df: DataFrame, aggregates: Mapping[str, Mapping[str, str]]
         for name, results in aggregates.items()
     )
     groups = [quoted(key) for key in by]
-    return df.groupBy(*groups).agg(F.expr(f"array({', '.join(rows)}) AS _rows")).select(*groups, F.inline("_rows"))
+    return df.groupBy(*groups).agg(F.expr(f"{sql_array(rows)} AS _rows")).select(*groups, F.inline("_rows"))
 
 
 def category_counts(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -43,7 +43,8 @@ def category_counts(df: DataFrame, columns: Sequence[str], weight: str | None =
     categories = df.select(
         weight_of(weight).alias("rows"), F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, category)")
     )
-    return categories.where("category IS NOT NULL").groupBy("column_name", "category").agg(F.sum("rows").alias("row_count"))
+    groups = categories.where("category IS NOT NULL").groupBy("column_name", "category")
+    return groups.agg(F.sum("rows").alias("row_count"))
 
 
 def crosstab(df: DataFrame, rows: str, columns: Column | str, values: Sequence[str | int]) -> DataFrame:

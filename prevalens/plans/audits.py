@@ -64,12 +64,14 @@ def funnel(rows: DataFrame) -> DataFrame:
     )
     lines = []
     for (recipe, tests), (distinct, fenced) in zip(filters.items(), last_stages):
-        stages = {"input": passing.total_rows, **{name: passing[name] for name in tests}, "distinct": distinct, "fence": fenced}
+        filtered = {name: passing[name] for name in tests}
+        stages = {"input": passing.total_rows, **filtered, "distinct": distinct, "fence": fenced}
         before = passing.total_rows
         for number, (name, left) in enumerate(stages.items()):
             lines.append((recipe, number, name, left, before - left))
             before = left
-    return small_table(rows.sparkSession, lines, "recipe string, stage_no int, stage string, rows_left bigint, rows_dropped bigint")
+    schema = "recipe string, stage_no int, stage string, rows_left bigint, rows_dropped bigint"
+    return small_table(rows.sparkSession, lines, schema)
 
 
 def rejections(rows: DataFrame, key: str = "row_id") -> DataFrame:
@@ -77,7 +79,8 @@ def rejections(rows: DataFrame, key: str = "row_id") -> DataFrame:
 
     For a duplicate, ``duplicate_of`` is the key of the row kept in its place.
     """
-    estimates = stage(deduplicate(standard_candidates(rows, [key]), key, "copies").withColumn("state", alnum_form("location_desc")))
+    distinct = deduplicate(standard_candidates(rows, [key]), key, "copies")
+    estimates = stage(distinct.withColumn("state", alnum_form("location_desc")))
     filled = {f"_{name}": F.coalesce(name, F.lit(default)) for name, default in GROUP_DEFAULTS.items()}
     match = [f"_{name}" if name in GROUP_DEFAULTS else name for name in STANDARD_COLUMNS]
     # Most estimates occur once and pass the fence. Only the others have to be matched with raw rows.
@@ -108,7 +111,9 @@ def spellings(rows: DataFrame) -> DataFrame:
 
 def question_selection(rows: DataFrame) -> DataFrame:
     """Each pair of topic and question with its mean valid value, and which selection rules would pool it."""
-    pairs = rows.groupBy("topic", "question").agg(F.count("*").alias("row_count"), F.avg(valid_value()).alias("mean_value"))
+    pairs = rows.groupBy("topic", "question").agg(
+        F.count("*").alias("row_count"), F.avg(valid_value()).alias("mean_value")
+    )
     return pairs.withColumns({"pattern_match": is_true(has_weight_topic()), "keyword_match": is_true(has_keyword())})
 
 

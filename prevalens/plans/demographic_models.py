@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from prevalens.functions.labels import level_name
 from prevalens.models.forest import Forest, ForestSettings, fit_forest_classifier
 from prevalens.models.kmeans import fit_kmeans
-from prevalens.models.linear import LevelMeans
+from prevalens.models.linear import LevelMeans, baseline_level, level_aggregates
 from prevalens.models.solver_input import count_cells
 from prevalens.models.svm import CategorySvm
 from prevalens.operators.classification_scores import METRICS, ClassCounts
@@ -69,6 +69,7 @@ def kmeans_mixed(cleaned: DataFrame) -> ModelRun:
     reports = {
         "scores": score_report(partial(silhouette, clustered, "cluster", list(means)), ["silhouette"]),
         "cluster_profile": Report(partial(cluster_profile, clustered, "cluster", means), ["cluster"]),
+        "centres": Report(partial(model.centre_table, cleaned.sparkSession), ["cluster"]),
     }
 
     def scatter() -> DataFrame:
@@ -84,7 +85,9 @@ def linear_education_levels(cleaned: DataFrame) -> ModelRun:
     predictions = model.predict(rows)
     held_out = held_out_rows(predictions)
     reports = {
-        "scores": score_report(partial(regression_metrics, held_out, "obesity_rate", "prediction"), ["rmse", "mae", "r2"]),
+        "scores": score_report(
+            partial(regression_metrics, held_out, "obesity_rate", "prediction"), ["rmse", "mae", "r2"]
+        ),
         "coefficients": Report(model.coefficients, ["term"]),
         "actual_vs_predicted": Report(
             partial(actual_vs_predicted, held_out, "education", "obesity_rate", "prediction"), ["education"]
@@ -93,6 +96,22 @@ def linear_education_levels(cleaned: DataFrame) -> ModelRun:
     return ModelRun(model, predictions, reports)
 
 
+def score_education_levels_per_file(cleaned: DataFrame) -> DataFrame:
+    """The test errors of :func:`linear_education_levels` for every ``file_id``, each fitted on its own rows.
+
+    All files are fitted in one aggregation, not one job each. A file gets a row if it has both
+    training and test rows.
+    """
+    rows = random_split(cleaned, "row_id", LINEAR_TEST_SHARE, SEED)
+    keys = ["file_id", "education"]
+    levels = measure(train_rows(rows).groupBy(keys).agg(*level_aggregates("obesity_rate")))
+    intercepts = levels.table.groupBy("file_id").agg(baseline_level("education")["mean"].alias("intercept"))
+    tested = attach(attach(held_out_rows(rows), levels.select(*keys, "mean"), keys), intercepts, ["file_id"])
+    predictions = tested.withColumn("prediction", F.coalesce("mean", "intercept"))
+    scores = regression_metrics(predictions, "obesity_rate", "prediction", by=["file_id"])
+    return scores.withColumnRenamed("row_count", "test_rows")
+
+
 @dataclass(frozen=True)
 class BandForest:
     """A forest that tells the rate bands apart by education, income and group, with the codes it was fitted on."""
@@ -120,7 +139,8 @@ class BandForest:
 
 def band_importances(cleaned: DataFrame) -> DataFrame:
     """Education, income and group, ranked by their worth to a forest fitted on all rows."""
-    return BandForest.fit(checkpoint(count_cells(cleaned.withColumn("label", band_number()), [*GROUPS, "label"]))).importances()
+    cells = count_cells(cleaned.withColumn("label", band_number()), [*GROUPS, "label"])
+    return BandForest.fit(checkpoint(cells)).importances()
 
 
 def forest_rate_band(cleaned: DataFrame) -> ModelRun:
@@ -165,10 +185,7 @@ def run_demographic_suite(rows: DataFrame, output_dir: str, models: Sequence[str
     spark = rows.sparkSession
     standard = stage(clean_standard(rows))
 
-    def fit_all(names: Sequence[str], prepare: Callable[[], DataFrame]) -> list[DataFrame]:
-        if not names:
-            return []
-        table = prepare()
+    def fit_all(names: Sequence[str], table: DataFrame) -> list[DataFrame]:
         input_rows = F.lit(table.count()).cast("bigint").alias("input_rows")
 
         def run(name: str) -> DataFrame:
@@ -180,9 +197,11 @@ def run_demographic_suite(rows: DataFrame, output_dir: str, models: Sequence[str
     def fenced() -> DataFrame:
         return stage(hand_over(drop_state_outliers(standard), f"{output_dir}/cleaned").select(*MODEL_COLUMNS))
 
+    fenced_models = [name for name in models if name in FENCED_MODELS]
+    other_models = [name for name in models if name not in FENCED_MODELS]
     on_fenced, on_standard = run_together(
         spark,
-        partial(fit_all, [name for name in models if name in FENCED_MODELS], fenced),
-        partial(fit_all, [name for name in models if name not in FENCED_MODELS], lambda: standard.select(*MODEL_COLUMNS)),
+        lambda: fit_all(fenced_models, fenced()) if fenced_models else [],
+        lambda: fit_all(other_models, standard.select(*MODEL_COLUMNS)),
     )
     return concatenate(on_fenced + on_standard)

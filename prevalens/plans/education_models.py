@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prevalens.functions.columns import sql_array
 from prevalens.functions.labels import equal_width_label, threshold_label
 from prevalens.models.forest import ForestSettings, fit_forest_regressor
 from prevalens.models.kmeans import fit_kmeans
@@ -25,7 +26,15 @@ from prevalens.operators.neighbours import NeighbourIndex
 from prevalens.operators.quantiles import exact_quantiles
 from prevalens.operators.regression_scores import regression_metrics
 from prevalens.operators.reshaping import concatenate, to_long
-from prevalens.operators.sampling import TEST, TRAIN, fit_exact_split, held_out_rows, scatter_points, train_rows, with_split
+from prevalens.operators.sampling import (
+    TEST,
+    TRAIN,
+    fit_exact_split,
+    held_out_rows,
+    scatter_points,
+    train_rows,
+    with_split,
+)
 from prevalens.operators.scaling import fit_standard
 from prevalens.plans.definitions import SEED, TEST_SHARE
 from prevalens.plans.model_run import ModelRun, Report, score_report
@@ -101,11 +110,12 @@ def kmeans_rate_restarts(table: DataFrame) -> ModelRun:
     centres = model.centres[:, 0].tolist()
     predictions = model.predict(table).withColumn("center", F.get(F.lit(centres).cast("array<double>"), "cluster"))
     scores = [(f"center_{i}", centres[i] if i < len(centres) else None) for i in range(CLUSTERS)]
-    reports = {"scores": Report(partial(small_table, table.sparkSession, scores, "metric string, value double"), ["metric"])}
-    scatter = Report(
-        lambda: scatter_points(predictions, "rate_z", "row_id", ["cluster"], "row_id").drop("row_id"), ["cluster", "draw_no"]
-    )
-    return ModelRun(model, predictions, reports, scatter)
+    report = Report(partial(small_table, table.sparkSession, scores, "metric string, value double"), ["metric"])
+
+    def scatter() -> DataFrame:
+        return scatter_points(predictions, "rate_z", "row_id", ["cluster"], "row_id").drop("row_id")
+
+    return ModelRun(model, predictions, {"scores": report}, Report(scatter, ["cluster", "draw_no"]))
 
 
 def logistic_median_risk(table: DataFrame) -> ModelRun:
@@ -152,11 +162,12 @@ def knn_accuracy_sweep(table: DataFrame, ks: Sequence[int] = range(1, 10)) -> Da
 
     def line(place: int, k: int) -> str:
         sizes = [f"coalesce({rows_in(side)}, 0) AS {side}_rows" for side in (TRAIN, TEST)]
-        scores = [f"{rows_in(side, f'votes[{place}] = label')} / {rows_in(side)} AS {side}_accuracy" for side in (TRAIN, TEST)]
+        is_right = f"votes[{place}] = label"
+        scores = [f"{rows_in(side, is_right)} / {rows_in(side)} AS {side}_accuracy" for side in (TRAIN, TEST)]
         return f"struct({k} AS k, {', '.join(sizes + scores)})"
 
-    lines = ", ".join(line(place, k) for place, k in enumerate(ks))
-    return votes.selectExpr(f"array({lines}) AS lines").select(F.inline("lines"))
+    lines = sql_array(line(place, k) for place, k in enumerate(ks))
+    return votes.selectExpr(f"{lines} AS lines").select(F.inline("lines"))
 
 
 def svm_rate_category(table: DataFrame) -> ModelRun:
@@ -203,6 +214,8 @@ def run_education_suite(rows: DataFrame, output_dir: str, models: Sequence[str]
         scores = MODELS[name](table).with_scatter().publish(f"{output_dir}/{name}")["scores"]
         held_out = 0 if MODELS[name] is kmeans_rate_restarts else sizes.get(TEST, 0)
         fitted_on = sum(sizes.values()) - held_out
-        return scores.selectExpr(f"'{name}' AS model", "metric", f"{fitted_on}L AS train_rows", f"{held_out}L AS test_rows", "value")
+        return scores.selectExpr(
+            f"'{name}' AS model", "metric", f"{fitted_on}L AS train_rows", f"{held_out}L AS test_rows", "value"
+        )
 
     return concatenate(run_together(rows.sparkSession, *(partial(run, name) for name in models)))

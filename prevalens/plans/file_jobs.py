@@ -61,7 +61,7 @@ def run_state_statistics(spark: SparkSession, input_path: str, output_dir: str)
 
 @dataclass(frozen=True)
 class Export:
-    """What :func:`run_train_test_export` wrote, and the rates scaled to 0..1 before the fence, which it does not save."""
+    """What :func:`run_train_test_export` wrote, and the unsaved rates scaled to 0..1 before the fence."""
 
     cleaned: DataFrame
     train: DataFrame
@@ -86,16 +86,19 @@ def run_train_test_export(spark: SparkSession, input_path: str, output_dir: str,
         lambda: hand_over(missing_profile(selected), f"{output_dir}/missing_values"),
         lambda: stage(clean_standard_with_keys(selected)),
     )
-    scales, fenced = run_together(spark, lambda: fit_min_max(standard, ["obesity_rate"]), lambda: drop_state_outliers(standard))
+    scales, fenced = run_together(
+        spark, partial(fit_min_max, standard, ["obesity_rate"]), partial(drop_state_outliers, standard)
+    )
     scaled_rates = apply_scales(standard.select("obesity_rate"), scales, "_scaled")
-    log.info("First rates with their value scaled to 0..1: %s", [tuple(row) for row in scaled_rates.take(_PREVIEW_ROWS)])
+    log.info("First rates and their scaled values: %s", [tuple(row) for row in scaled_rates.take(_PREVIEW_ROWS)])
 
     rows = random_split(fenced, "row_id", TEST_SHARE, SEED)
     parts = {"cleaned": rows, "train": train_rows(rows), "test": held_out_rows(rows)}
-    written = run_together(
-        spark,
-        *(partial(hand_over, part.drop("row_id", "split"), f"{output_dir}/{name}", single_file) for name, part in parts.items()),
-    )
+
+    def write(name: str) -> DataFrame:
+        return hand_over(parts[name].drop("row_id", "split"), f"{output_dir}/{name}", single_file)
+
+    written = run_together(spark, *(partial(write, name) for name in parts))
     return Export(*written, missing_values, scaled_rates)
 
 
@@ -126,5 +129,6 @@ def model_cleaned_rows(cleaned: DataFrame, model: str, output_dir: str) -> DataF
 
 
 def run_upload_model(spark: SparkSession, input_path: str, model: str, output_dir: str) -> DataFrame:
-    """From an upload to a fitted model in one call: load, clean by the standard recipe, and :func:`model_cleaned_rows`."""
-    return model_cleaned_rows(clean_standard_with_keys(load_survey_files(spark, input_path, output_dir)), model, output_dir)
+    """From an upload to a fitted model: load, clean by the standard recipe, and :func:`model_cleaned_rows`."""
+    cleaned = clean_standard_with_keys(load_survey_files(spark, input_path, output_dir))
+    return model_cleaned_rows(cleaned, model, output_dir)

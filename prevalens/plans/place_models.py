@@ -32,7 +32,8 @@ def _complete(areas: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _banded(areas: DataFrame) -> DataFrame:
     """Areas with all predictors, and the number of their ``band``: null if the area was not surveyed."""
-    return _complete(areas, AREA_PREDICTORS).select("area_id", *AREA_PREDICTORS, band_number(finite("obesity_rate")).alias("band"))
+    band = band_number(finite("obesity_rate"))
+    return _complete(areas, AREA_PREDICTORS).select("area_id", *AREA_PREDICTORS, band.alias("band"))
 
 
 def _surveyed_index(areas: DataFrame, k: int) -> tuple[NeighbourIndex, DataFrame]:
@@ -52,10 +53,10 @@ def predict_area_bands(areas: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     )
 
 
-def similar_areas(areas: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """About the ``k`` most similar surveyed areas of every unsurveyed area, with their true distances."""
+def similar_areas(areas: DataFrame, k: int = NEIGHBOURS, recall: float = 0.9) -> DataFrame:
+    """``k`` similar surveyed areas for every unsurveyed area: the very nearest for at least the share ``recall``."""
     index, unsurveyed = _surveyed_index(areas, k)
-    return index.search_approximately(unsurveyed, "area_id").drop("label")
+    return index.search(unsurveyed, "area_id", recall).drop("label")
 
 
 def area_types(areas: DataFrame, iterations: int = AREA_TYPE_ITERATIONS) -> DataFrame:
@@ -69,7 +70,8 @@ def area_types(areas: DataFrame, iterations: int = AREA_TYPE_ITERATIONS) -> Data
     clusters = []
     if starts:
         last = iterate_from(points, KMeans(AREA_PREDICTORS, np.array([row[1:] for row in starts])), iterations)
-        clusters = [(row.band, size, *centre) for row, size, centre in zip(starts, last.sizes.tolist(), last.moved.centres.tolist())]
+        ends = zip(starts, last.sizes.tolist(), last.moved.centres.tolist())
+        clusters = [(start.band, size, *centre) for start, size, centre in ends]
     schema = ", ".join(["cluster int", "row_count bigint", *(f"{name} double" for name in AREA_PREDICTORS)])
     return small_table(areas.sparkSession, clusters, schema)
 
@@ -90,7 +92,8 @@ def education_and_activity_fit(areas: DataFrame) -> DataFrame:
     }
     quality = regression_metrics(rows.withColumn("fitted", model.score()), "obesity_rate", "fitted")
     is_unique = F.lit(model.is_unique)
-    return quality.select("row_count", *(F.when(is_unique, value).cast("double").alias(name) for name, value in results.items()))
+    reported = (F.when(is_unique, value).cast("double").alias(name) for name, value in results.items())
+    return quality.select("row_count", *reported)
 
 
 def cluster_state_trends(cleaned: DataFrame, k: int = TREND_CLUSTERS) -> DataFrame:

@@ -62,7 +62,8 @@ def basic_estimates(rows: DataFrame, key: str | None = "row_id") -> DataFrame:
     """:func:`clean_basic` before its fence."""
     columns = [*filter(None, [key]), *BASIC_COLUMNS]
     distinct = deduplicate(apply_rules(rows, basic_rules()).select(columns), key)
-    return normalise_text(distinct.select(columns).withColumnsRenamed(BASIC_COLUMNS), stripped_form, ["state", "education_level"])
+    renamed = distinct.select(columns).withColumnsRenamed(BASIC_COLUMNS)
+    return normalise_text(renamed, stripped_form, ["state", "education_level"])
 
 
 def clean_basic(rows: DataFrame, key: str | None = "row_id", columns: Sequence[str] = ("*",)) -> DataFrame:

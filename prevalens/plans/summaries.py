@@ -26,7 +26,8 @@ def rate_statistics(cleaned: DataFrame, keys: Sequence[str] = ("state",)) -> Dat
 
 def education_trend(basic: DataFrame) -> DataFrame:
     """The mean rate for every year and each of the four education levels, empty cells included."""
-    return group_trend(basic, "year", "education_level", "obesity_rate", EDUCATION_LEVELS).withColumnRenamed("mean", "mean_rate")
+    trend = group_trend(basic, "year", "education_level", "obesity_rate", EDUCATION_LEVELS)
+    return trend.withColumnRenamed("mean", "mean_rate")
 
 
 def state_ranking(cleaned: DataFrame) -> DataFrame:

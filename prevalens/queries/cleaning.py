@@ -64,8 +64,8 @@ def standard_sql(source: str, key: str) -> str:
 def state_fence_sql(rows: str) -> str:
     """``rows`` with the flag ``in_state``."""
     return f"""
-    SELECT *, abs(obesity_rate - median(obesity_rate) OVER own) <= 1e-9
-              + 1.5 * (quantile_disc(obesity_rate, 0.75) OVER own - quantile_disc(obesity_rate, 0.25) OVER own) AS in_state
+    SELECT *, abs(obesity_rate - median(obesity_rate) OVER own) <= 1e-9 + 1.5 * (
+                  quantile_disc(obesity_rate, 0.75) OVER own - quantile_disc(obesity_rate, 0.25) OVER own) AS in_state
     FROM ({rows}) WINDOW own AS (PARTITION BY state)"""
 
 
@@ -102,7 +102,8 @@ def distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISTINCT_ESTIMATES_SQL = """
 SELECT row_id, copies FROM (
-    SELECT min(row_id) AS row_id, count(*) AS copies, if(isnan(data_value), NULL, data_value), * EXCLUDE (row_id, data_value)
+    SELECT min(row_id) AS row_id, count(*) AS copies,
+           if(isnan(data_value), NULL, data_value), * EXCLUDE (row_id, data_value)
     FROM survey_rows GROUP BY ALL)"""
 
 

@@ -32,7 +32,8 @@ def _class_counts(spark: SparkSession, data_dir: str) -> ClassCounts:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and R-squared of every regression run."""
-    return regression_scores.regression_metrics(SCORED_RATES.read(spark, data_dir), "obesity_rate", "predicted_rate", _RUN)
+    log = SCORED_RATES.read(spark, data_dir)
+    return regression_scores.regression_metrics(log, "obesity_rate", "predicted_rate", _RUN)
 
 
 REGRESSION_METRICS_SQL = f"""
@@ -75,7 +76,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONFUSION_MATRIX_SQL = f"""
 WITH classes AS ({_CLASSES_SQL}),
-square AS (SELECT run_id, a.class AS actual_class, p.class AS predicted_class FROM classes a JOIN classes p USING (run_id))
+square AS (
+    SELECT run_id, a.class AS actual_class, p.class AS predicted_class FROM classes a JOIN classes p USING (run_id))
 SELECT run_id, actual_class, predicted_class, count(score_id) AS row_count
 FROM square LEFT JOIN scored_classes USING (run_id, actual_class, predicted_class) GROUP BY ALL"""
 
@@ -121,7 +123,9 @@ to_cluster AS (
            avg({" + ".join(f"(p.{name} - q.{name}) ** 2" for name in _CLUSTER_MEANS)}) AS distance
     FROM points p JOIN points q ON p.run_id = q.run_id AND p.point_id <> q.point_id
     GROUP BY p.point_id, p.cluster_no, q.cluster_no),
-sides AS (SELECT point_id, min(distance) FILTER (own) AS a, min(distance) FILTER (NOT own) AS b FROM to_cluster GROUP BY point_id)
+sides AS (
+    SELECT point_id, min(distance) FILTER (own) AS a, min(distance) FILTER (NOT own) AS b
+    FROM to_cluster GROUP BY point_id)
 SELECT run_id, count(*) AS point_count, count(DISTINCT cluster_no)::int AS cluster_count,
        if(cluster_count > 1, avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)), NULL) AS silhouette
 FROM points LEFT JOIN sides USING (point_id) GROUP BY run_id"""
@@ -140,5 +144,6 @@ FROM ({_POINTS_SQL}) GROUP BY run_id, cluster_no"""
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 200 random points per cluster for a scatter chart, with jitter on the education axis."""
-    points = SCORED_CLUSTERS.read(spark, data_dir).where(F.isnotnull("cluster_no") & is_finite("edu_index") & is_finite("obesity_rate"))
-    return scatter_points(points, "edu_index", "obesity_rate", ["run_id", "cluster_no"], "point_id", size=200, jitter=0.1)
+    can_be_drawn = F.isnotnull("cluster_no") & is_finite("edu_index") & is_finite("obesity_rate")
+    points = SCORED_CLUSTERS.read(spark, data_dir).where(can_be_drawn)
+    return scatter_points(points, "edu_index", "obesity_rate", [*_RUN, "cluster_no"], "point_id", size=200, jitter=0.1)

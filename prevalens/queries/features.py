@@ -90,9 +90,10 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Codebook.by_frequency(cleaned, GROUPS).one_hot(cleaned, GROUPS, "features").select("row_id", "features")
 
 
+_INDICATORS_SQL = "[(level = {0})::double FOR level IN array_pop_back({0}_levels)]"
 ONE_HOT_FEATURES_SQL = f"""
 WITH codes AS ({FREQUENCY_CODES_SQL})
-SELECT row_id, {" || ".join(f"[(level = {name})::double FOR level IN array_pop_back({name}_levels)]" for name in GROUPS)} AS features
+SELECT row_id, {" || ".join(map(_INDICATORS_SQL.format, GROUPS))} AS features
 FROM (SELECT *, {", ".join(map(_levels_sql, GROUPS))} FROM ({CLEAN_STANDARD_SQL}))"""
 
 
@@ -102,7 +103,9 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_scales(areas, fit_min_max(areas, AREA_MEASURES))
 
 
-MINMAX_SCALE_SQL = _scaled_areas_sql("coalesce(({x} - min({x}) OVER ()) / nullif(max({x}) OVER () - min({x}) OVER (), 0), 0.5)")
+MINMAX_SCALE_SQL = _scaled_areas_sql(
+    "coalesce(({x} - min({x}) OVER ()) / nullif(max({x}) OVER () - min({x}) OVER (), 0), 0.5)"
+)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +119,8 @@ STANDARD_SCALE_SQL = _scaled_areas_sql("coalesce(({x} - avg({x}) OVER ()) / null
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each surveyed area's band and training weight, chosen so that all bands count equally."""
-    banded = AREA_FEATURES.read(spark, data_dir).where(is_finite("obesity_rate")).select("area_id", band_name().alias("band"))
+    surveyed = AREA_FEATURES.read(spark, data_dir).where(is_finite("obesity_rate"))
+    banded = surveyed.select("area_id", band_name().alias("band"))
     return banded.withColumn("weight", fit_class_weights(banded, "band", BANDS))
 
 
@@ -133,7 +137,9 @@ def fit_apply_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoder.apply(records).select("record_id", F.array(*encoder.features).alias("features"), "unseen_count")
 
 
-_SCALED_CODE_SQL = "coalesce(coalesce(list_position({0}_levels, {0}) - 1, len({0}_levels)) / nullif(len({0}_levels) - 1, 0), 0.5)"
+_SCALED_CODE_SQL = (
+    "coalesce(coalesce(list_position({0}_levels, {0}) - 1, len({0}_levels)) / nullif(len({0}_levels) - 1, 0), 0.5)"
+)
 FIT_APPLY_FEATURES_SQL = f"""
 WITH archive AS ({CLEAN_STANDARD_SQL}), codes AS ({FREQUENCY_CODES_SQL})
 SELECT row_id AS record_id,

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from prevalens.plans import file_jobs
+from prevalens.plans.demographic_models import score_education_levels_per_file
+from prevalens.plans.recipes import clean_standard_with_keys
 from prevalens.queries.cleaning import (
     STANDARD_COLUMNS_SQL,
     basic_estimates_sql,
@@ -13,7 +15,7 @@ from prevalens.queries.cleaning import (
 )
 from prevalens.queries.profiles import rate_statistics_sql
 from prevalens.sources.csv_tables import hand_over
-from prevalens.sources.scratch import output_folder
+from prevalens.sources.scratch import output_folder, stage
 from prevalens.sources.tables import SURVEY_FILES, SURVEY_ROWS
 from prevalens.sources.uploads import REQUIRED_COLUMNS, CsvFiles
 
@@ -21,6 +23,9 @@ _INTEGER_SQL = "regexp_full_match({0}, ' *[+-]?[0-9]+ *')"
 _DECIMAL_SQL = "regexp_full_match({0}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
 _YEAR_SQL = f"if({_INTEGER_SQL}, try_cast({{0}} AS int), NULL)"
 _VALUE_SQL = f"if({_DECIMAL_SQL} AND isfinite(try_cast({{0}} AS double)), try_cast({{0}} AS double), NULL)"
+_REQUIRED_FIELDS_SQL = ", ".join(
+    f"fields[list_position(names, '{header}')] AS {name}" for header, name in REQUIRED_COLUMNS.items()
+)
 # Defines ``headers`` with each file's column names, and ``records`` with each record's fields, null where missing.
 _PARSED_SQL = rf"""
 WITH lines AS (
@@ -40,7 +45,7 @@ records AS (
     SELECT file_id, [if(field IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'None'), NULL, field) FOR field IN fields] AS fields
     FROM split WHERE line_no > 1),
 texts AS (
-    SELECT *, {", ".join(f"fields[list_position(names, '{header}')] AS {name}" for header, name in REQUIRED_COLUMNS.items())}
+    SELECT *, {_REQUIRED_FIELDS_SQL}
     FROM headers LEFT JOIN records USING (file_id))"""
 
 
@@ -51,7 +56,8 @@ def survey_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 SURVEY_CSV_LOAD_SQL = f"""{_PARSED_SQL}
 SELECT file_id, {_YEAR_SQL.format("year_start")} AS year_start, {_YEAR_SQL.format("year_end")} AS year_end,
-       location_desc, topic, question, {_VALUE_SQL.format("data_value")} AS data_value, education, income, race_ethnicity
+       location_desc, topic, question, {_VALUE_SQL.format("data_value")} AS data_value,
+       education, income, race_ethnicity
 FROM texts WHERE lacking = [] AND fields IS NOT NULL"""
 
 
@@ -78,13 +84,17 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_TYPE_INFERENCE_SQL = f"""{_PARSED_SQL}
 SELECT file_id, position::int AS position, names[position] AS column_name, count(field) AS filled_count,
        CASE WHEN count(field) = 0 OR NOT bool_and({_DECIMAL_SQL.format("field")}) THEN 'string'
-            WHEN NOT bool_and({_INTEGER_SQL.format("field")}) OR count(try_cast(field AS bigint)) < count(field) THEN 'double'
+            WHEN NOT bool_and({_INTEGER_SQL.format("field")}) THEN 'double'
+            WHEN count(try_cast(field AS bigint)) < count(field) THEN 'double'
             WHEN count(try_cast(field AS int)) < count(field) THEN 'bigint' ELSE 'int' END AS inferred_type
-FROM (SELECT *, fields[position] AS field FROM (SELECT file_id, names, fields, generate_subscripts(names, 1) AS position FROM texts))
+FROM (SELECT *, fields[position] AS field
+      FROM (SELECT file_id, names, fields, generate_subscripts(names, 1) AS position FROM texts))
 GROUP BY file_id, position, names"""
 
 
-def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False) -> DataFrame:
+def csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export the raw survey to the CSV folder ``survey_rows``, and return it as read back, without any loss."""
     return hand_over(SURVEY_ROWS.read(spark, data_dir), f"{output_folder(spark, output_dir)}/survey_rows", single_file)
 
@@ -105,12 +115,14 @@ UPLOAD_STATE_STATISTICS_SQL = rate_statistics_sql(
 
 def train_test_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the uploaded files to cleaned, training and test CSV folders. Returns the rows of the last two."""
-    return file_jobs.run_train_test_export(spark, SURVEY_FILES.path(data_dir), output_folder(spark, output_dir)).both_sides()
+    export = file_jobs.run_train_test_export(spark, SURVEY_FILES.path(data_dir), output_folder(spark, output_dir))
+    return export.both_sides()
 
 
 # The rows that the export shares between its two sides; which side a row takes cannot be stated in SQL.
 EXPORTED_ROWS_SQL = f"""
-SELECT * EXCLUDE (row_id, in_state) FROM ({state_fence_sql(standard_sql(f"({SURVEY_CSV_LOAD_SQL})", "file_id"))}) WHERE in_state"""
+SELECT * EXCLUDE (row_id, in_state)
+FROM ({state_fence_sql(standard_sql(f"({SURVEY_CSV_LOAD_SQL})", "file_id"))}) WHERE in_state"""
 
 
 def upload_clean_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,12 +131,22 @@ def upload_clean_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 CLEANED_UPLOADS_SQL = f"""
-SELECT file_id, {STANDARD_COLUMNS_SQL} FROM (SELECT DISTINCT * FROM ({candidates_sql(f"({SURVEY_CSV_LOAD_SQL})", "file_id")}))"""
+SELECT file_id, {STANDARD_COLUMNS_SQL}
+FROM (SELECT DISTINCT * FROM ({candidates_sql(f"({SURVEY_CSV_LOAD_SQL})", "file_id")}))"""
+
+
+def upload_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every uploaded file on its own, how well the education level predicts its held-out rates."""
+    records = CsvFiles.from_uploads(SURVEY_FILES.read(spark, data_dir)).load()
+    cleaned = clean_standard_with_keys(records, within=["file_id"])
+    return score_education_levels_per_file(stage(cleaned.select("file_id", "row_id", "education", "obesity_rate")))
 
 
-def upload_model_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "logistic_balanced") -> DataFrame:
+def upload_model_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "logistic_balanced"
+) -> DataFrame:
     """Clean the uploaded records, fit the named demographic model, and report its scores and chart data.
 
-    This query pools all uploads. :func:`prevalens.plans.file_jobs.run_upload_model` takes the path of a single file as well.
+    This query pools all uploads. For a single file, give its path to :func:`file_jobs.run_upload_model`.
     """
     return file_jobs.run_upload_model(spark, SURVEY_FILES.path(data_dir), model, output_folder(spark, output_dir))

@@ -15,7 +15,8 @@ from prevalens.sources.tables import AREA_FEATURES, SURVEY_FEED, SURVEY_ROWS
 
 
 def _education_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return education_models.encode_and_split(clean_basic(SURVEY_ROWS.read(spark, data_dir), columns=education_models.MODEL_COLUMNS))
+    cleaned = clean_basic(SURVEY_ROWS.read(spark, data_dir), columns=education_models.MODEL_COLUMNS)
+    return education_models.encode_and_split(cleaned)
 
 
 def _standard_rates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -64,7 +65,8 @@ def knn_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_rate_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the rate category by a vote of pairwise support vector machines. Reports test accuracy."""
     run = education_models.svm_rate_category(_education_table(spark, data_dir))
-    return _deliver(run, output_dir, "education_code", "label", "split", "margin_01", "margin_02", "margin_12", "prediction")
+    margins = ["margin_01", "margin_02", "margin_12"]
+    return _deliver(run, output_dir, "education_code", "label", "split", *margins, "prediction")
 
 
 def forest_rate_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +99,7 @@ def linear_education_levels(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def forest_rate_band(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict the rate band from education, income and group by a random forest. Reports test scores and importances."""
+    """Predict the band from education, income and group by a random forest. Reports test scores and importances."""
     run = demographic_models.forest_rate_band(_standard_rates(spark, data_dir, *GROUPS))
     return _deliver(run, output_dir, *GROUPS, "band", "split", "prediction")
 
@@ -122,7 +124,8 @@ LINEAR_COEFFICIENTS_SQL = f"""
 SELECT if(is_baseline, 'intercept', 'education=' || education) AS term,
        if(is_baseline, mean, mean - baseline_mean) AS coefficient, row_count
 FROM (SELECT *, row_number() OVER rarest = 1 AS is_baseline, first(mean) OVER rarest AS baseline_mean
-      FROM (SELECT education, count(*) AS row_count, avg(obesity_rate) AS mean FROM ({CLEAN_STANDARD_SQL}) GROUP BY education)
+      FROM (SELECT education, count(*) AS row_count, avg(obesity_rate) AS mean
+            FROM ({CLEAN_STANDARD_SQL}) GROUP BY education)
       WINDOW rarest AS (ORDER BY row_count, education DESC))"""
 
 
@@ -137,10 +140,11 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the high-rate classifier on the archive, save it to ``classifier``, and score the feed from the saved copy."""
+    """Fit the high-rate classifier on the archive, save it to ``classifier``, and score the feed from that copy."""
     folder = f"{output_folder(spark, output_dir)}/classifier"
     HighRateClassifier.fit(clean_standard(SURVEY_ROWS.read(spark, data_dir))).save(spark, folder)
-    scored = HighRateClassifier.load(spark, folder).predict(clean_standard(SURVEY_FEED.read(spark, data_dir), "record_id"))
+    records = clean_standard(SURVEY_FEED.read(spark, data_dir), "record_id")
+    scored = HighRateClassifier.load(spark, folder).predict(records)
     return scored.select("record_id", above_35().alias("label"), "probability", "prediction")
 
 

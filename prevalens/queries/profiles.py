@@ -91,10 +91,11 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCHEMA_PROFILE_SQL = """
 SELECT position, column_name, data_type, filled_count, (SELECT count(*) FROM survey_rows) AS total_rows
-FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM (SELECT * REPLACE (if(isnan(data_value), NULL, data_value) AS data_value) FROM survey_rows))
+FROM (UNPIVOT (SELECT count(COLUMNS(*))
+               FROM (SELECT * REPLACE (if(isnan(data_value), NULL, data_value) AS data_value) FROM survey_rows))
       ON COLUMNS(*) INTO NAME column_name VALUE filled_count)
 JOIN (SELECT column_name, ordinal_position::int AS position,
-             CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type
+             replace(replace(lower(data_type), 'integer', 'int'), 'varchar', 'string') AS data_type
       FROM information_schema.columns WHERE table_name = 'survey_rows') USING (column_name)"""
 
 
@@ -138,7 +139,9 @@ def rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histogram(SURVEY_ROWS.read(spark, data_dir).where(has_valid_value()), "data_value")
 
 
-RATE_HISTOGRAM_SQL = _histogram_sql("SELECT data_value FROM survey_rows WHERE isfinite(data_value) AND data_value BETWEEN 0 AND 100")
+RATE_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT data_value FROM survey_rows WHERE isfinite(data_value) AND data_value BETWEEN 0 AND 100"
+)
 
 
 def rate_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +205,8 @@ def top_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_ESTIMATES_SQL = f"""
-SELECT (row_number() OVER (ORDER BY obesity_rate DESC, row_id))::int AS position, row_id, year, state, education, obesity_rate
+SELECT (row_number() OVER (ORDER BY obesity_rate DESC, row_id))::int AS position,
+       row_id, year, state, education, obesity_rate
 FROM ({CLEAN_ROBUST_SQL}) QUALIFY position <= 20"""
 
 
@@ -256,7 +260,8 @@ def state_band_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATE_BAND_CROSSTAB_SQL = f"""
 SELECT state, count(*) FILTER (obesity_rate < 30) AS low,
-       count(*) FILTER (obesity_rate >= 30 AND obesity_rate < 35) AS medium, count(*) FILTER (obesity_rate >= 35) AS high
+       count(*) FILTER (obesity_rate >= 30 AND obesity_rate < 35) AS medium,
+       count(*) FILTER (obesity_rate >= 35) AS high
 FROM ({CLEAN_STANDARD_SQL}) GROUP BY state"""
 
 
@@ -276,5 +281,7 @@ box AS (
     FROM ({_boxplot_sql("SELECT obesity_rate FROM complete")}) WHERE value_count > 0)
 SELECT 'summary' AS section, item, statistic, value
 FROM summary UNPIVOT INCLUDE NULLS (value FOR statistic IN (count, mean, std, min, q1, median, q3, max))
-UNION ALL SELECT 'histogram', bin::varchar, 'count', row_count FROM ({_histogram_sql("SELECT obesity_rate FROM complete")})
-UNION ALL SELECT 'boxplot', 'obesity_rate', statistic, value FROM (UNPIVOT box ON COLUMNS(*) INTO NAME statistic VALUE value)"""
+UNION ALL
+SELECT 'histogram', bin::varchar, 'count', row_count FROM ({_histogram_sql("SELECT obesity_rate FROM complete")})
+UNION ALL
+SELECT 'boxplot', 'obesity_rate', statistic, value FROM (UNPIVOT box ON COLUMNS(*) INTO NAME statistic VALUE value)"""

@@ -3,12 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from prevalens.plans.definitions import EDUCATION_LEVELS
-from prevalens.queries.cleaning import CLEAN_STANDARD_SQL, KEYWORD_SQL, WEIGHT_TOPIC_SQL, alnum_sql, standard_sql, stripped_sql
+from prevalens.queries.cleaning import (
+    CLEAN_STANDARD_SQL,
+    KEYWORD_SQL,
+    WEIGHT_TOPIC_SQL,
+    alnum_sql,
+    standard_sql,
+    stripped_sql,
+)
 from prevalens.queries.files import SURVEY_CSV_LOAD_SQL
 from prevalens.queries.profiles import rate_statistics_sql
 from prevalens.sources.scratch import output_folder
 from prevalens.sources.tables import SCORED_CLASSES, SURVEY_FEED, SURVEY_FILES, SURVEY_ROWS
-from prevalens.streaming.feed import clean_feed, score_feed, track_daily_quality, track_education_trend, track_state_statistics
+from prevalens.streaming.feed import (
+    clean_feed,
+    score_feed,
+    track_daily_quality,
+    track_education_trend,
+    track_state_statistics,
+)
 from prevalens.streaming.scores import track_classifier_accuracy
 from prevalens.streaming.uploads import ingest_uploads, summarise_ingest
 
@@ -22,7 +35,8 @@ _UTC_DAY_SQL = "make_timestamp(epoch_us({0}))::date"
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each upload into a stored typed table exactly once, and summarise the table by day and survey year."""
-    return summarise_ingest(ingest_uploads(SURVEY_FILES.stream(spark, data_dir), output_folder(spark, output_dir)).catch_up())
+    job = ingest_uploads(SURVEY_FILES.stream(spark, data_dir), output_folder(spark, output_dir))
+    return summarise_ingest(job.catch_up())
 
 
 INGEST_SUMMARY_SQL = f"""
@@ -63,7 +77,8 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 FEED_DAILY_QUALITY_SQL = f"""
-SELECT {_UTC_DAY_SQL.format("published_at")} AS published_date, count(*) AS deliveries, count(DISTINCT record_id) AS records,
+SELECT {_UTC_DAY_SQL.format("published_at")} AS published_date,
+       count(*) AS deliveries, count(DISTINCT record_id) AS records,
        count(DISTINCT record_id) FILTER (epoch_us(received_at) - epoch_us(published_at) > 86400e6) AS late_records,
        count(DISTINCT record_id) FILTER (location_desc IS NULL) AS missing_state,
        count(DISTINCT record_id) FILTER (data_value IS NULL OR isnan(data_value)) AS missing_value,
@@ -83,16 +98,19 @@ SELECT record_id, education, actual_rate, predicted_rate
 FROM (SELECT record_id, {alnum_sql("coalesce(education, 'Not Reported')")} AS education,
              if(data_value BETWEEN 0 AND 100, data_value, NULL) AS actual_rate
       FROM ({_RECORDS_SQL}) WHERE {KEYWORD_SQL})
-LEFT JOIN (SELECT education, avg(obesity_rate) AS predicted_rate FROM ({CLEAN_STANDARD_SQL}) GROUP BY education) USING (education)"""
+LEFT JOIN (SELECT education, avg(obesity_rate) AS predicted_rate FROM ({CLEAN_STANDARD_SQL}) GROUP BY education)
+USING (education)"""
 
 
 def stream_classifier_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track every classifier run's daily accuracy as its scored cases are logged."""
-    return track_classifier_accuracy(SCORED_CLASSES.stream(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    log = SCORED_CLASSES.stream(spark, data_dir)
+    return track_classifier_accuracy(log, output_folder(spark, output_dir)).catch_up()
 
 
 DAILY_ACCURACY_SQL = f"""
 SELECT run_id, {_UTC_DAY_SQL.format("scored_at")} AS scored_date, count(*) AS row_count,
-       count(actual_class = predicted_class) AS judged_rows, count(*) FILTER (actual_class = predicted_class) AS correct_rows,
+       count(actual_class = predicted_class) AS judged_rows,
+       count(*) FILTER (actual_class = predicted_class) AS correct_rows,
        correct_rows / nullif(judged_rows, 0) AS accuracy
 FROM scored_classes GROUP BY run_id, scored_date"""

@@ -1,7 +1,7 @@
 """A stored Parquet table that takes appends or upserts one named batch at a time."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -59,9 +59,9 @@ class BatchTable:
         self._write(version, name, rows)
         return True
 
-    def read(self) -> DataFrame:
-        """The table as of its last complete batch."""
-        rows = self._scan(_since_snapshot(self._parts()))
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of its last complete batch. ``restrict`` may drop keys before their rows are merged."""
+        rows = restrict(self._scan(_since_snapshot(self._parts())))
         if self.keys:
             values = [name for name in self.schema.names if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(

@@ -73,7 +73,9 @@ def hand_over(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
-def write_reports(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
     """Build the reports side by side, write each to ``<folder>/<its name>``, and return the written tables."""
 
     def deliver(name: str) -> DataFrame:

@@ -23,12 +23,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(glob) or ())
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    filesystem, marker = _open(spark, f"{folder}/_SUCCESS")
-    return filesystem.exists(marker)
-
-
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over anything but the output of an earlier Spark write.
 

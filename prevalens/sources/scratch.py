@@ -27,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="prevalens-")
     if context.getCheckpointDir() is None:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import sql_text
+from prevalens.functions.columns import sql_array, sql_text
 from prevalens.functions.csv_fields import (
     FIELD_TYPES,
     as_double,
@@ -39,7 +39,7 @@ REQUIRED_COLUMNS = {
 }
 _NUMBER_READERS = {"year_start": as_int, "year_end": as_int, "data_value": as_double}
 
-_REQUIRED_HEADERS = f"array({', '.join(map(sql_text, REQUIRED_COLUMNS))})"
+_REQUIRED_HEADERS = sql_array(map(sql_text, REQUIRED_COLUMNS))
 _IS_ACCEPTED = "NOT array_contains(positions, 0)"
 _MISSING_COLUMNS = f"array_join(filter({_REQUIRED_HEADERS}, (name, i) -> positions[i] = 0), ',')"
 _CONTENT = sql_text(r"[^ \t\r]")

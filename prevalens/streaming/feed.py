@@ -67,7 +67,7 @@ def track_state_statistics(feed: DataFrame, folder: str) -> StreamJob:
     def refresh(changed_counts: DataFrame, batch_id: int) -> None:
         commit_batch(counts, changed_counts, batch_id)
         changed_states = counts.read_batches([str(batch_id)]).selectExpr("state", "true AS changed").distinct()
-        affected = attach(counts.read(), changed_states, ["state"]).where("changed").drop("changed")
+        affected = counts.read(lambda stored: attach(stored, changed_states, ["state"]).where("changed"))
         statistics.commit(str(batch_id), rate_statistics_of_counts(affected, ["state"]))
 
     return StreamJob(spark, folder, updates.writeStream.outputMode("update").foreachBatch(refresh), statistics.read)
@@ -112,7 +112,8 @@ def score_feed(feed: DataFrame, archive: DataFrame, folder: str) -> StreamJob:
     spark = feed.sparkSession
     stored = BatchTable(spark, f"{folder}/model", StructType.fromDDL(_MODEL_SCHEMA))
     if not stored.batch_names():
-        stored.commit("fit", LevelMeans.fit(clean_standard(archive, key=None), "education", "obesity_rate").levels.table)
+        fitted = LevelMeans.fit(clean_standard(archive, key=None), "education", "obesity_rate")
+        stored.commit("fit", fitted.levels.table)
     model = LevelMeans.from_table(stored.read(), "education")
     scored = BatchTable(spark, f"{folder}/table", StructType.fromDDL(_SCORED_SCHEMA))
 
@@ -121,5 +122,7 @@ def score_feed(feed: DataFrame, archive: DataFrame, folder: str) -> StreamJob:
         scored.commit(str(batch_id), model.predict(checkpoint(records), "predicted_rate", unseen_is_null=True))
 
     selected = feed.where(has_keyword()).fillna(GROUP_DEFAULTS)
-    records = selected.select("record_id", alnum_form("education").alias("education"), valid_value().alias("actual_rate"))
+    records = selected.select(
+        "record_id", alnum_form("education").alias("education"), valid_value().alias("actual_rate")
+    )
     return StreamJob(spark, folder, _once_per_record(records).writeStream.foreachBatch(score), scored.read)

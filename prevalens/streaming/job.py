@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,7 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from prevalens.sources.batch_table import BatchTable
 
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -65,5 +68,5 @@ def upsert_job(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob
     """Keep a streaming aggregate in ``<folder>/table``, writing only the groups that a batch changes."""
     spark = totals.sparkSession
     table = BatchTable(spark, f"{folder}/table", totals.schema, keys)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: commit_batch(table, rows, batch_id))
+    writer = totals.writeStream.outputMode("update").foreachBatch(partial(commit_batch, table))
     return StreamJob(spark, folder, writer, table.read)

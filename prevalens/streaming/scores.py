@@ -11,6 +11,9 @@ def track_classifier_accuracy(log: DataFrame, folder: str) -> StreamJob:
     """Keep each run's accuracy per UTC day, over the cases whose actual and predicted class are both known."""
     is_correct = F.col("actual_class") == F.col("predicted_class")
     days = log.groupBy("run_id", utc_day("scored_at").alias("scored_date")).agg(
-        F.count("*").alias("row_count"), F.count(is_correct).alias("judged_rows"), F.count_if(is_correct).alias("correct_rows")
+        F.count("*").alias("row_count"),
+        F.count(is_correct).alias("judged_rows"),
+        F.count_if(is_correct).alias("correct_rows"),
     )
-    return upsert_job(days.withColumn("accuracy", F.try_divide("correct_rows", "judged_rows")), ["run_id", "scored_date"], folder)
+    scores = days.withColumn("accuracy", F.try_divide("correct_rows", "judged_rows"))
+    return upsert_job(scores, ["run_id", "scored_date"], folder)

@@ -32,7 +32,8 @@ def ingest_uploads(uploads: DataFrame, folder: str) -> StreamJob:
         records.commit(str(batch_id), files.load())
         unusable.commit(str(batch_id), files.unusable())
 
-    new_files = uploads.select("file_id", utc_day("uploaded_at").alias("upload_date"), "csv_text").dropDuplicates(["file_id"])
+    dated = uploads.select("file_id", utc_day("uploaded_at").alias("upload_date"), "csv_text")
+    new_files = dated.dropDuplicates(["file_id"])
     return StreamJob(spark, folder, new_files.writeStream.foreachBatch(load), records.read)
 
 
@@ -44,5 +45,7 @@ def read_unusable_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def summarise_ingest(records: DataFrame) -> DataFrame:
     """What was loaded, per day of upload and survey year."""
     return records.groupBy("upload_date", "year_start").agg(
-        F.count_distinct("file_id").alias("file_count"), F.count("*").alias("row_count"), F.avg("data_value").alias("mean_value")
+        F.count_distinct("file_id").alias("file_count"),
+        F.count("*").alias("row_count"),
+        F.avg("data_value").alias("mean_value"),
     )

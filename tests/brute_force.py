@@ -23,7 +23,9 @@ def frequency_codes(fitted_on: pd.Series, values: pd.Series) -> np.ndarray:
 
 
 def scaled_codes(fitted_on: pd.DataFrame, rows: pd.DataFrame, columns) -> np.ndarray:
-    return np.column_stack([frequency_codes(fitted_on[name], rows[name]) / (fitted_on[name].nunique() - 1) for name in columns])
+    return np.column_stack(
+        [frequency_codes(fitted_on[name], rows[name]) / (fitted_on[name].nunique() - 1) for name in columns]
+    )
 
 
 def with_intercept(features) -> np.ndarray:

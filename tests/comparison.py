@@ -40,7 +40,10 @@ def _same(left, right) -> bool:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(item.name, f"[{item.type.value_type}]" if pa.types.is_list(item.type) else str(item.type)) for item in table.schema]
+    return [
+        (item.name, f"[{item.type.value_type}]" if pa.types.is_list(item.type) else str(item.type))
+        for item in table.schema
+    ]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from tests.odd_tables import write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
@@ -16,7 +17,9 @@ def spark():
         # Far from UTC, so that a day computed in the session's time zone shows up as wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("prevalens-tests", settings)
+    # Started elsewhere, Spark's Python workers cannot import this package, just as on a bare cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("prevalens-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

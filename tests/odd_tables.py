@@ -76,7 +76,7 @@ def _survey_rows(rng: random.Random) -> list[dict]:
 def _survey_feed(rng: random.Random, archive: list[dict]) -> list[dict]:
     estimates = _estimates(rng, 200) + archive[:40] + [estimate(location_desc="New", education="Doctorate")]
     estimates += [estimate(data_value=0.0), estimate(data_value=-0.0)]
-    delays = [timedelta(0), timedelta(microseconds=1), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(30)]
+    delays = [timedelta(days, microseconds=micros) for days, micros in [(0, 0), (0, 1), (1, 0), (1, 1), (30, 0)]]
     records = []
     for i, row in enumerate(estimates):
         published = MONTH_END - timedelta(hours=rng.choice([0, 0, 5, 13, 24, 800]))
@@ -87,7 +87,9 @@ def _survey_feed(rng: random.Random, archive: list[dict]) -> list[dict]:
 
 
 def _survey_files() -> list[tuple]:
-    plain = "\n".join(f"20{10 + i % 14},2020,S{i % 3},Obesity,BMI,{25 + i % 17}.5,Level {i % 4},," for i in range(2_100))
+    plain = "\n".join(
+        f"20{10 + i % 14},2020,S{i % 3},Obesity,BMI,{25 + i % 17}.5,Level {i % 4},," for i in range(2_100)
+    )
     damaged = [
         '2015,2015," Aland ",Obesity,"a ""b"", c",30.0,College graduate,"$1,000",back\\slash\\',
         '"2015","2015","NA","Obesity","","31","N/A","NULL","None"',
@@ -140,7 +142,9 @@ def _scored_rates(rng: random.Random) -> list[tuple]:
 
 
 def _scored_clusters(rng: random.Random) -> list[tuple]:
-    points = [(1, rng.gauss(30 + i % 3, 2), float(i % 3), float(rng.randrange(40)), [0, 4, 9][i % 3]) for i in range(700)]
+    points = [
+        (1, rng.gauss(30 + i % 3, 2), float(i % 3), float(rng.randrange(40)), [0, 4, 9][i % 3]) for i in range(700)
+    ]
     points += [(1, 80.0, 1.0, 1.0, 11), (1, nan, 1.0, 1.0, 0), (1, 30.0, 1.0, None, 0), (1, 30.0, 1.0, 1.0, None)]
     points += [(2, 30.1, 1.0, 2.0, i % 2) for i in range(13)] + [(2, 47.3, 1.0, 2.0, 2)]
     points += [(3, float(i), 1.0, 2.0, 5) for i in range(4)] + [(4, 1.0, 1.0, 1.0, 0), (5, None, None, None, None)]

@@ -90,4 +90,8 @@ def test_each_file_is_read_by_its_own_header(spark):
     ]
     lacking = "YearEnd,LocationDesc,Question,Data_Value,Education,Income,Race/Ethnicity"
     assert files.unusable().collect() == [(2, lacking)]
-    assert sorted(files.validate().collect()) == [(0, True, "", 1, 1, 1), (1, True, "", 1, 1, 0), (2, False, lacking, 1, 0, None)]
+    assert sorted(files.validate().collect()) == [
+        (0, True, "", 1, 1, 1),
+        (1, True, "", 1, 1, 0),
+        (2, False, lacking, 1, 0, None),
+    ]

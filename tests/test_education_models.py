@@ -90,7 +90,8 @@ def test_median_risk_is_the_penalised_logistic_fit(fitted, cleaned):
     train, test = sides(rows)
     assert (rows.label == (cleaned.obesity_rate > cleaned.obesity_rate.median())).all()
     intercept, slope = brute_force.newton_logistic(train.education_code, train.label, penalty=1.0)
-    np.testing.assert_allclose(rows.probability, brute_force.sigmoid(intercept + slope * rows.education_code), atol=1e-4)
+    expected = brute_force.sigmoid(intercept + slope * rows.education_code)
+    np.testing.assert_allclose(rows.probability, expected, atol=1e-4)
     assert (rows.prediction == (rows.probability > 0.5)).all()
     assert read_scores(folder) == pytest.approx({"accuracy": accuracy(test)})
     assert read_report(folder, "confusion_matrix").row_count.sum() == len(test)

@@ -103,12 +103,11 @@ def test_a_saved_encoder_gives_the_same_features(spark, letters, tmp_path):
     loaded = FeatureEncoder.load(spark, str(tmp_path))
     new = small_table(spark, [("q", 10), ("c", 0)], "letter string, x int")
     assert loaded.features == encoder.features == ["x_scaled", "letter_scaled"]
-    assert sorted(loaded.apply(new).select(*loaded.features, "unseen_count").collect()) == [(0, 1 / 3, 0), (2, 4 / 3, 1)]
+    encoded = loaded.apply(new).select(*loaded.features, "unseen_count")
+    assert sorted(encoded.collect()) == [(0, 1 / 3, 0), (2, 4 / 3, 1)]
 
 
 def test_rows_equal_only_after_normalising_both_stay(spark):
     rows = small_table(spark, [(3, "A", None), (1, "A", None), (2, " a", None)], "id int, name string, note string")
-    assert sorted(normalise_text(deduplicate(rows, "id", "copies"), stripped_form).select("id", "name", "copies").collect()) == [
-        (1, "a", 2),
-        (2, "a", 1),
-    ]
+    cleaned = normalise_text(deduplicate(rows, "id", "copies"), stripped_form)
+    assert sorted(cleaned.select("id", "name", "copies").collect()) == [(1, "a", 2), (2, "a", 1)]

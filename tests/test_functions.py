@@ -50,7 +50,8 @@ def test_alnum_form_deletes_without_replacing(evaluate):
 
 
 def test_pattern_ignores_case_and_keywords_do_not(spark):
-    rows = small_table(spark, [("body WEIGHT", None), (None, "high BMI"), ("bmi", "x")], "topic string, question string")
+    texts = [("body WEIGHT", None), (None, "high BMI"), ("bmi", "x")]
+    rows = small_table(spark, texts, "topic string, question string")
     assert rows.where(text.matches("topic", "Weight|Obesity")).collect() == [("body WEIGHT", None)]
     assert rows.where(text.matches("topic", "Weight", ignore_case=False)).collect() == []
     assert rows.where(text.contains_any(["topic", "question"], ["BMI", "."])).collect() == [(None, "high BMI")]

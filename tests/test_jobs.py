@@ -3,6 +3,7 @@
 import pytest
 
 from prevalens import cli
+from prevalens.operators.sampling import random_split
 from prevalens.plans import file_jobs
 from prevalens.plans.demographic_models import MODELS
 from prevalens.queries import cleaning, files, profiles
@@ -53,10 +54,26 @@ def test_one_cleaned_upload_can_be_modelled_later(spark, medium_dir, tmp_path):
     file_id = int(cleaned.file_id.mode()[0])
     upload = file_jobs.read_cleaned_upload(spark, str(tmp_path), file_id)
     report = frame(file_jobs.model_cleaned_rows(upload, "kmeans_mixed", str(tmp_path)))
-    assert set(report.report) == {"scores", "cluster_profile", "scatter"}
+    assert set(report.report) == {"scores", "cluster_profile", "centres", "scatter"}
     assert report.value[report.statistic == "point_count"].sum() == (cleaned.file_id == file_id).sum()
 
 
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_scoring_all_uploads_at_once_equals_fitting_each_alone(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    files.upload_clean_job(spark, data_dir, str(tmp_path))
+    rows = frame(random_split(spark.read.parquet(str(tmp_path / "cleaned_uploads")), "row_id", 0.3, 42))
+    expected = {}
+    for file_id, upload in rows.groupby("file_id"):
+        train, test = upload[upload.split == "train"], upload[upload.split == "test"]
+        if len(train) and len(test):
+            levels = train.groupby("education").obesity_rate
+            baseline = levels.mean()[levels.size()[::-1].idxmin()]
+            errors = test.obesity_rate - test.education.map(levels.mean()).fillna(baseline)
+            expected[file_id] = pytest.approx((len(test), errors.pow(2).mean() ** 0.5, errors.abs().mean()))
+    assert {line.file_id: line[1:4] for line in files.upload_linear_scores(spark, data_dir).collect()} == expected
+
+
 def test_an_unknown_model_is_refused_with_the_choices(spark, tmp_path):
     with pytest.raises(ValueError, match=", ".join(MODELS)):
         file_jobs.model_cleaned_rows(spark.range(1), "boosting", str(tmp_path))
@@ -64,7 +81,8 @@ def test_an_unknown_model_is_refused_with_the_choices(spark, tmp_path):
 
 @pytest.mark.parametrize("model", ["logistic_balanced", "svm_high_rate", "forest_rate_band"])
 def test_upload_classifiers_beat_chance_on_held_out_rows(spark, medium_dir, model):
-    report = frame(files.upload_model_job(spark, medium_dir, model=model)).set_index(["report", "item"]).value.sort_index()
+    lines = frame(files.upload_model_job(spark, medium_dir, model=model))
+    report = lines.set_index(["report", "item"]).value.sort_index()
     pairs = report["confusion_matrix"]
     matrix = pairs.set_axis(pairs.index.str.split("/", expand=True)).unstack().to_numpy()
     assert report["scores"]["accuracy"] == pytest.approx(matrix.trace() / matrix.sum())
@@ -82,7 +100,8 @@ def test_upload_model_job_copes_with_damaged_files(spark, odd_dir, tmp_path):
 def test_exploration_delivers_every_report(spark, odd_dir, tmp_path):
     profiles.exploration_job(spark, odd_dir, str(tmp_path))
     missing = read_report(tmp_path, "missing_values").set_index("column_name").missing_count
-    assert missing.to_dict() == sql_frame(cleaning.CLEAN_BASIC_SQL, odd_dir).drop(columns="row_id").isna().sum().to_dict()
+    cleaned = sql_frame(cleaning.CLEAN_BASIC_SQL, odd_dir).drop(columns="row_id")
+    assert missing.to_dict() == cleaned.isna().sum().to_dict()
     assert len(read_report(tmp_path, "education_trend")) == len(run_sql(profiles.EDUCATION_TREND_SQL, odd_dir))
     assert len(read_report(tmp_path, "state_ranking")) == len(run_sql(profiles.STATE_RANKING_SQL, odd_dir))
 

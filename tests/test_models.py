@@ -23,7 +23,8 @@ def points(spark, values):
 
 
 def test_least_squares_recovers_a_plane_far_from_the_origin(spark):
-    rows = spark.range(50).selectExpr("1e6 + sin(id) AS a", "cos(id) / 1e3 AS b").selectExpr("*", "2 * (a - 1e6) - 500 * b AS y")
+    features = spark.range(50).selectExpr("1e6 + sin(id) AS a", "cos(id) / 1e3 AS b")
+    rows = features.selectExpr("*", "2 * (a - 1e6) - 500 * b AS y")
     model = fit_least_squares(rows, ["a", "b"], "y")
     assert model.is_unique and (model.intercept, *model.weights.values()) == pytest.approx((-2e6, 2, -500))
 
@@ -38,7 +39,8 @@ def test_least_squares_still_fits_when_the_weights_are_not_unique(spark, second)
 
 
 def test_an_unseen_level_gets_the_mean_of_the_baseline(spark):
-    model = LevelMeans.fit(small_table(spark, [("a", 1.0), ("a", 3.0), ("b", 5.0), ("c", 9.0)], "level string, y double"), "level", "y")
+    rows = small_table(spark, [("a", 1.0), ("a", 3.0), ("b", 5.0), ("c", 9.0)], "level string, y double")
+    model = LevelMeans.fit(rows, "level", "y")
     assert sorted(model.coefficients().collect()) == [("intercept", 9, 1), ("level=a", -7, 2), ("level=b", -4, 1)]
     assert dict(model.predict(small_table(spark, zip("aq"), "level string")).collect()) == {"a": 2, "q": 9}
 
@@ -64,7 +66,8 @@ def test_a_pair_that_lacks_a_class_has_no_margin_and_no_vote(spark):
 
 
 def test_machine_on_several_features_is_near_the_least_cost(spark):
-    rows = spark.range(60).selectExpr("sin(id) AS a", "cos(3 * id) AS b", "int(sin(id) + cos(3 * id) + sin(7 * id) > 0) AS label")
+    features = spark.range(60).selectExpr("sin(id) AS a", "cos(3 * id) AS b", "sin(7 * id) AS noise")
+    rows = features.selectExpr("*", "int(a + b + noise > 0) AS label")
     model = fit_svm(rows, ["a", "b"], "label")
     scored = frame(rows.withColumn("margin", model.score()))
     cost = brute_force.hinge_loss(scored.margin, scored.label == 1) + sum(w * w for w in model.weights.values()) / 2
@@ -72,10 +75,11 @@ def test_machine_on_several_features_is_near_the_least_cost(spark):
 
 
 def test_an_unseen_category_adds_nothing_to_the_margin(spark):
-    rows = spark.range(60).selectExpr("IF(id % 3 = 0, 'rare', '') AS kind", "'same' AS other", "int(id % 3 > 0) AS label")
+    rows = spark.range(60).selectExpr("IF(id % 3 = 0, 'rare', '') AS kind", "'x' AS other", "int(id % 3 > 0) AS label")
     model = CategorySvm.fit(rows, ["kind", "other"], "label")
     assert model.predict(rows).where("prediction <> label").isEmpty()
-    assert model.predict(small_table(spark, [("new", "new")], "kind string, other string")).first().margin == model.intercept
+    unseen = small_table(spark, [("new", "new")], "kind string, other string")
+    assert model.predict(unseen).first().margin == model.intercept
 
 
 @pytest.mark.parametrize("model_cells", [5_000, 0], ids=["trees shared out", "rows shared out"])

@@ -11,6 +11,7 @@ from prevalens.models.knn import with_votes
 from prevalens.operators.neighbours import NeighbourIndex
 from prevalens.sources.tables import small_table
 from tests.brute_force import nearest_rows
+from tests.comparison import frame
 
 
 def awkward_points(random: np.random.Generator, count: int, axes: int) -> np.ndarray:
@@ -20,11 +21,17 @@ def awkward_points(random: np.random.Generator, count: int, axes: int) -> np.nda
     return np.stack(kinds)[random.choice(4, count, p=[0.4, 0.25, 0.3, 0.05]), np.arange(count)]
 
 
+def numbered_table(spark, points: np.ndarray):
+    schema = ", ".join(["id int", *(f"x{i} double" for i in range(points.shape[1]))])
+    return small_table(spark, [(i, *point) for i, point in enumerate(points)], schema)
+
+
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(st.integers(0, 10**6), st.integers(1, 400), st.integers(1, 4), st.integers(1, 9))
 def test_search_within_a_region_is_exact(seed, count, axes, k):
     random = np.random.default_rng(seed)
-    points, queries, ids = awkward_points(random, count, axes), awkward_points(random, 30, axes), random.permutation(count)
+    points, queries = awkward_points(random, count, axes), awkward_points(random, 30, axes)
+    ids = random.permutation(count)
     query, _, point, distance = nearest(points, ids, queries, np.full(30, np.inf), k)
     for number, place in enumerate(queries):
         expected, distances = nearest_rows(points, ids, place, k)
@@ -43,10 +50,8 @@ def test_boxes_are_even_although_most_points_share_a_coordinate():
 def test_search_across_regions_and_shares_is_exact(spark, large_data_plans, axes):
     random = np.random.default_rng(axes)
     points, queries = awkward_points(random, 500, axes), awkward_points(random, 150, axes)
-    features = [f"x{i}" for i in range(axes)]
-    schema = ", ".join(["id int", *(f"{name} double" for name in features)])
-    training, asked = (small_table(spark, [(i, *row) for i, row in enumerate(rows)], schema) for rows in (points, queries))
-    found = NeighbourIndex.fit(training, features, "id", 4).search(asked, "id").drop("label")
+    training, asked = (numbered_table(spark, rows) for rows in (points, queries))
+    found = NeighbourIndex.fit(training, training.columns[1:], "id", 4).search(asked, "id").drop("label")
     assert sorted(found.collect()) == [
         (number, position, *pair)
         for number, place in enumerate(queries)
@@ -54,9 +59,24 @@ def test_search_across_regions_and_shares_is_exact(spark, large_data_plans, axes
     ]
 
 
+@pytest.mark.parametrize("shift", [0.0, 40.0], ids=["queries among the points", "queries far away"])
+def test_approximate_search_keeps_its_promised_recall(spark, set_limit, shift):
+    set_limit(limits.REGION_ROWS, 1_000)
+    random = np.random.default_rng(3)
+    points, queries = random.normal(size=(8_000, 2)), random.normal(size=(300, 2)) + [shift, 0]
+    training, asked = (numbered_table(spark, rows) for rows in (points, queries))
+    found = frame(NeighbourIndex.fit(training, ["x0", "x1"], "id", 5).search(asked, "id", recall=0.9))
+    answers = found.sort_values("position").groupby("id").neighbour_id.agg(list)
+    assert answers.map(len).tolist() == [5] * 300
+    true_answers = [nearest_rows(points, np.arange(8_000), place, 5)[0].tolist() for place in queries]
+    assert np.mean([answer == truth for answer, truth in zip(answers, true_answers)]) >= 0.9
+
+
 @pytest.mark.parametrize("region_rows", [2, 1_000])
 def test_a_tied_vote_goes_to_the_lowest_label(spark, set_limit, region_rows):
     set_limit(limits.REGION_ROWS, region_rows)
-    training = small_table(spark, [(i, i, label) for i, label in enumerate([2, 1, 2, 1, 0, 0, 0, 0, 0])], "id int, x int, label int")
+    labels = [2, 1, 2, 1, 0, 0, 0, 0, 0]
+    training = small_table(spark, [(i, i, label) for i, label in enumerate(labels)], "id int, x int, label int")
     index = NeighbourIndex.fit(training, ["x"], "id", 4, "label")
-    assert with_votes(small_table(spark, [(0,), (0,)], "x int"), index, [1, 2, 3, 4]).collect() == [(0, [2, 1, 2, 1])] * 2
+    asked = small_table(spark, [(0,), (0,)], "x int")
+    assert with_votes(asked, index, [1, 2, 3, 4]).collect() == [(0, [2, 1, 2, 1])] * 2

@@ -72,9 +72,12 @@ def test_a_band_without_areas_gives_no_cluster(spark, tmp_path):
 
 def test_state_trends_are_clustered_at_nearly_the_least_cost(spark, data_dir):
     result = frame(models.state_trend_clusters(spark, data_dir)).set_index("state").sort_index()
-    states = {state: rows for state, rows in sql_frame(CLEAN_ROBUST_SQL, data_dir).groupby("state") if rows.year.nunique() > 1}
+    cleaned = sql_frame(CLEAN_ROBUST_SQL, data_dir)
+    states = {state: rows for state, rows in cleaned.groupby("state") if rows.year.nunique() > 1}
     assert result.index.tolist() == list(states)
-    trends = np.array([(rows.obesity_rate.mean(), np.polyfit(rows.year, rows.obesity_rate, 1)[0]) for rows in states.values()])
+    trends = np.array(
+        [(rows.obesity_rate.mean(), np.polyfit(rows.year, rows.obesity_rate, 1)[0]) for rows in states.values()]
+    )
     np.testing.assert_allclose(result[["mean_rate", "yearly_slope"]], trends, atol=1e-9)
     points = (trends - trends.mean(axis=0)) / trends.std(axis=0)
     assert brute_force.cluster_cost(points, result.cluster) <= 1.05 * brute_force.least_cluster_cost(points, 3)

@@ -38,6 +38,9 @@ def test_counted_rows_score_like_the_rows_themselves(classified):
 
 
 def test_silhouette_with_a_cluster_of_one_point(spark):
-    rows = spark.range(90).selectExpr("IF(id = 0, 5, int(id % 3)) AS prediction", "id % 3 * 2 + sin(id) AS x", "100 * cos(id) AS y")
+    rows = spark.range(90).selectExpr(
+        "IF(id = 0, 5, int(id % 3)) AS prediction", "id % 3 * 2 + sin(id) AS x", "100 * cos(id) AS y"
+    )
     scaled = with_feature_vector(apply_scales(rows, fit_min_max(rows, ["x", "y"])), ["x", "y"])
-    assert silhouette(rows, "prediction", ["x", "y"]).first() == pytest.approx((90, 4, ClusteringEvaluator().evaluate(scaled)))
+    expected = ClusteringEvaluator().evaluate(scaled)
+    assert silhouette(rows, "prediction", ["x", "y"]).first() == pytest.approx((90, 4, expected))

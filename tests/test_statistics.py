@@ -40,7 +40,7 @@ def skewed(spark):
 
 
 @settings(max_examples=25, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.one_of(st.none(), st.sampled_from([math.nan, math.inf, 1.0]), st.floats(-1e300, 1e300)), max_size=40))
+@given(st.lists(st.sampled_from([None, math.nan, math.inf, 1.0]) | st.floats(-1e300, 1e300), max_size=40))
 @example([1e9 + step * 2.0**-23 for step in range(9)])
 @example([2.0**-exponent for exponent in range(8, 120, 4)])
 def test_exact_quantiles_equal_numpy(spark, values):
@@ -55,7 +55,8 @@ def test_exact_quantiles_of_many_close_values(spark):
     values = spark.range(300_000).selectExpr("1e6 + sin(id) / 1e3 AS x", "id AS n")
     found = exact_quantiles(values, ["x", "n"])
     for name, expected in frame(values).items():
-        assert [found[name].quantile(p) for p in QUARTILES] == pytest.approx(expected.quantile(QUARTILES).tolist(), rel=1e-15)
+        quartiles = [found[name].quantile(p) for p in QUARTILES]
+        assert quartiles == pytest.approx(expected.quantile(QUARTILES).tolist(), rel=1e-15)
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "empty_dir"])
@@ -73,7 +74,8 @@ def test_sketched_quartiles_are_values_near_the_true_rank(spark, request, folder
 
 
 def test_sketches_stay_within_their_rank_error_per_group(spark):
-    rows = spark.range(0, 400_000, numPartitions=8).selectExpr("id % 2 AS side", "double(id DIV 2 * 7919 % 200000 + 1) AS x")
+    shuffled_ranks = "double(id DIV 2 * 7919 % 200000 + 1)"
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr("id % 2 AS side", f"{shuffled_ranks} AS x")
     lines = approximate_quartiles(rows, ["x"], by=["side"]).collect()
     assert len(lines) == 2
     for line in lines:
@@ -122,7 +124,9 @@ def test_histogram_of_one_value_is_one_unit_wide(spark):
 
 
 def test_describe_equals_pandas_on_awkward_column_names(spark):
-    table = pd.DataFrame({"No. of cases": [1, 2, 3, 4], "it's `x`": [0.5, math.nan, 2.5, 9.0], "Race/Ethnicity": list("abcd")})
+    table = pd.DataFrame(
+        {"No. of cases": [1, 2, 3, 4], "it's `x`": [0.5, math.nan, 2.5, 9.0], "Race/Ethnicity": list("abcd")}
+    )
     rows = small_table(spark, table.itertuples(index=False), "a int, b double, c string").toDF(*table.columns)
     described = frame(profiling.describe_numeric(rows)).set_index("column_name")
     np.testing.assert_allclose(described, table.describe().T.loc[described.index])

@@ -48,7 +48,9 @@ def test_a_batch_is_appended_once(spark, table):
     assert table().read().collect() == [("x", 1), ("x", 1)]
 
 
-@pytest.mark.parametrize(("is_summed", "expected"), [(False, {"0": 6, "1": 5, None: 6}), (True, {"0": 12, "1": 9, None: 21})])
+@pytest.mark.parametrize(
+    ("is_summed", "expected"), [(False, {"0": 6, "1": 5, None: 6}), (True, {"0": 12, "1": 9, None: 21})]
+)
 def test_upserts_merge_by_key_across_snapshots(spark, table, is_summed, expected):
     totals = table(keys=["key"], merge={"amount": F.sum("amount")} if is_summed else {}, snapshot_every=2)
     for number in range(7):
@@ -82,8 +84,9 @@ def test_merging_in_any_order_twice_or_in_parts_gives_the_same_table(spark, odd_
 def test_a_stopped_merge_leaves_the_table_readable_and_resumes(spark, odd_dir, tmp_path):
     store, feed = EstimateStore(spark, str(tmp_path / "stopped")), SURVEY_FEED.read(spark, odd_dir)
     is_early = F.expr("received_at < timestamp '2025-02-01 00:00:00Z'")
+    fails_later = F.when(is_early, F.col("income")).otherwise(F.raise_error("stopped"))
     with pytest.raises(PySparkException, match="stopped"):
-        store.merge_feed(feed.withColumn("income", F.when(is_early, F.col("income")).otherwise(F.raise_error("stopped"))))
+        store.merge_feed(feed.withColumn("income", fails_later))
     early_months = EstimateStore(spark, str(tmp_path / "early"))
     early_months.merge_feed(feed.where(is_early))
     assert_same_rows(store.read(), early_months.read())

@@ -58,7 +58,8 @@ def test_an_upload_delivered_again_is_loaded_and_reported_once(spark, deliver, t
 
 def test_resumed_scoring_keeps_its_first_model(spark, deliver, tmp_path):
     def catch_up(data_dir):
-        job = score_feed(SURVEY_FEED.stream(spark, data_dir), SURVEY_ROWS.read(spark, data_dir), str(tmp_path / "output"))
+        feed, archive = SURVEY_FEED.stream(spark, data_dir), SURVEY_ROWS.read(spark, data_dir)
+        job = score_feed(feed, archive, str(tmp_path / "output"))
         return {row.record_id: row.predicted_rate for row in job.catch_up().collect()}
 
     deliver(SURVEY_ROWS, [estimate(row_id=1, data_value=20.0)])
