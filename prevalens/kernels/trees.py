@@ -17,30 +17,30 @@ def _sums_by(group: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.column_stack([np.bincount(group, part) for part in table.T])
 
 
-def _best_cuts(node, values, counts, totals, order_by):
-    """Per node the best gain from cutting one feature's values in two, and per cell whether it then goes left.
+def _best_cuts(node, values, counts, totals, is_categorical):
+    """Yield per node the best gain from cutting one feature's values in two, and per cell whether it goes left.
 
-    Values are taken in their own order if ``order_by`` is None, otherwise in the order of that
-    label's mean, which is how sets of categories are formed.
+    Ordered values are tried in their own order. Sets of categories are formed by trying them in
+    the order of each label's mean in turn.
     """
     _, first, group = np.unique(node * (values.max() + 1) + values, return_index=True, return_inverse=True)
-    sums = _sums_by(group, np.column_stack([counts, totals]))
-    order = np.lexsort((values[first] if order_by is None else sums[:, 1 + order_by] / sums[:, 0], node[first]))
-    owner, sums = node[first][order], sums[order]
-
+    owner, sums = node[first], _sums_by(group, np.column_stack([counts, totals]))
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    running = np.cumsum(sums, axis=0)
-    left = running - (running - sums)[starts][owner]
-    right = _sums_by(owner, sums)[owner] - left
-    gap = left[:, 1:] / left[:, :1] - right[:, 1:] / np.maximum(right[:, :1], 1)
-    gain = left[:, 0] * right[:, 0] / (left[:, 0] + right[:, 0]) * (gap * gap).sum(axis=1)
-
-    cut = np.lexsort((-gain, owner))[starts]
-    goes_left = np.argsort(order)[group] <= cut[node]
-    if order_by is not None:
-        # Categories that a node has not seen go right, so the larger side is put there.
-        goes_left ^= (left[cut, 0] > right[cut, 0])[node]
-    return gain[cut], goes_left
+    node_sums = _sums_by(owner, sums)
+    earlier_nodes = np.cumsum(node_sums, axis=0) - node_sums
+
+    for sort_key in (sums[:, 1:] / sums[:, :1]).T if is_categorical else [values[first]]:
+        order = np.lexsort((sort_key, owner))
+        left = np.cumsum(sums[order], axis=0) - earlier_nodes[owner]
+        right = node_sums[owner] - left
+        gap = left[:, 1:] / left[:, :1] - right[:, 1:] / np.maximum(right[:, :1], 1)
+        gain = left[:, 0] * right[:, 0] / (left[:, 0] + right[:, 0]) * (gap * gap).sum(axis=1)
+        cut = np.lexsort((-gain, owner))[starts]
+        goes_left = np.argsort(order)[group] <= cut[node]
+        if is_categorical:
+            # Categories that a node has not seen go right, so the larger side is put there.
+            goes_left ^= (left[cut, 0] > right[cut, 0])[node]
+        yield gain[cut], goes_left
 
 
 def _choose_splits(node, values, counts, totals, is_categorical, features_per_split, random):
@@ -48,12 +48,12 @@ def _choose_splits(node, values, counts, totals, is_categorical, features_per_sp
 
     Each node chooses among a random few of the features that can split it at all.
     """
-    tried, cuts = [], []
-    for feature, categorical in enumerate(is_categorical):
-        for order_by in range(totals.shape[1]) if categorical else [None]:
-            tried.append(feature)
-            cuts.append(_best_cuts(node, values[:, feature], counts, totals, order_by))
-    tried, (gains, sides) = np.array(tried), map(np.array, zip(*cuts))
+    cuts = [
+        (feature, *cut)
+        for feature, categorical in enumerate(is_categorical)
+        for cut in _best_cuts(node, values[:, feature], counts, totals, categorical)
+    ]
+    tried, gains, sides = map(np.array, zip(*cuts))
 
     is_useless = np.array([gains[tried == feature].max(axis=0) <= _NO_GAIN for feature in np.unique(tried)])
     draw = random.random(is_useless.shape) + is_useless

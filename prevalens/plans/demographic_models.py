@@ -34,6 +34,8 @@ from prevalens.sources.scratch import checkpoint, measure, stage
 
 # The columns of the standard recipe that these models use.
 MODEL_COLUMNS = ("row_id", "state", "obesity_rate", *GROUPS)
+
+# The settings of the models, where they differ from or add to the shared test share and seed.
 CLUSTERS = 3
 CLUSTER_SEED = 1
 LINEAR_TEST_SHARE = 0.3

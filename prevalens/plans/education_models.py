@@ -47,8 +47,11 @@ from prevalens.sources.tables import small_table
 # The columns of the basic recipe that these models use.
 MODEL_COLUMNS = ("row_id", "obesity_rate", "education_level")
 FEATURES = ["education_code"]
+
+# The settings of the models: rate categories, clusters and their starts, neighbours, and the forest.
 CATEGORIES = 3
 CLUSTERS = 3
+STARTS = 10
 NEIGHBOURS = 5
 FOREST = ForestSettings(trees=100, max_depth=None, seed=SEED)
 
@@ -106,7 +109,7 @@ def linear_education_code(table: DataFrame) -> ModelRun:
 
 def kmeans_rate_restarts(table: DataFrame) -> ModelRun:
     """Three clusters of the standardised rate, the best of ten starts, numbered from the lowest centre."""
-    model = fit_kmeans(table, ["rate_z"], CLUSTERS, SEED, starts=10)
+    model = fit_kmeans(table, ["rate_z"], CLUSTERS, SEED, STARTS)
     centres = model.centres[:, 0].tolist()
     predictions = model.predict(table).withColumn("center", F.get(F.lit(centres).cast("array<double>"), "cluster"))
     scores = [(f"center_{i}", centres[i] if i < len(centres) else None) for i in range(CLUSTERS)]

@@ -1,6 +1,5 @@
 """The stored table of cleaned estimates, kept current by merging deliveries instead of cleaning everything again."""
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +42,10 @@ class EstimateStore:
         """
         month = F.trunc(utc_day("received_at"), "month")
         digest = F.sum(F.xxhash64("record_id").cast("decimal(38, 0)"))
+        candidates = standard_candidates(feed, ["record_id", "received_at"])
         for first_day, content in sorted(feed.groupBy(month).agg(digest).collect()):
-            self._merge_month(feed.where(_received_in(first_day)), f"{first_day:%Y-%m}", f"{int(content) % 2**64:016x}")
+            deliveries = candidates.where(_received_in(first_day)).drop("received_at")
+            self._merge_month(deliveries, f"{first_day:%Y-%m}", f"{int(content) % 2**64:016x}")
 
     def read(self) -> DataFrame:
         """The cleaned estimates with their ``origin``, the smallest id there as ``source_id``, and their ``copies``."""
@@ -57,9 +58,10 @@ class EstimateStore:
         return finish_standard(estimates)
 
     def _merge_month(self, deliveries: DataFrame, month: str, content: str) -> None:
+        """Commit a batch named after the month and a digest of its record ids, so that equal content is skipped."""
         # A replay repeats the time of first receipt, so all copies of a record fall in one month.
-        records = deduplicate(standard_candidates(deliveries, ["record_id"]))
-        earlier: Sequence[str] = [name for name in self._table.batch_names() if name.startswith(month)]
+        records = deduplicate(deliveries)
+        earlier = [name for name in self._table.batch_names() if name.startswith(month)]
         if earlier:
             records = records.join(self._table.read_batches(earlier).select("record_id"), "record_id", "anti")
         changes = records.selectExpr("*", "bigint(NULL) AS row_id", "1L AS copies")

@@ -16,7 +16,7 @@ from prevalens.sources.scratch import checkpoint
 from prevalens.sources.tables import small_table, write_parquet
 
 PREDICTORS = ("education", "state", "income", "race_ethnicity")
-# The probability above which a rate is flagged; below one half, because missing a high rate costs more.
+# The probability above which a rate is flagged. Below one half, it favours recall over precision.
 THRESHOLD = 0.4
 
 _MODEL_SCHEMA = "intercept double, weights array<double>, threshold double"

@@ -18,7 +18,7 @@ def stripped_sql(text: str) -> str:
 
 
 def alnum_sql(text: str) -> str:
-    return f"trim(lower(regexp_replace({text}, '[^[:alnum:] ]', '', 'g')))"
+    return f"trim(lower(regexp_replace({text}, '[^a-zA-Z0-9 ]', '', 'g')))"
 
 
 def candidates_sql(source: str, ids: str) -> str:

@@ -114,6 +114,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SCALED_AXIS_SQL = "coalesce(({0} - min({0}) OVER run) / nullif(max({0}) OVER run - min({0}) OVER run, 0), 0.5) AS {0}"
+# The definition taken literally, point against point, so it suits small tables only.
 CLUSTER_SILHOUETTE_SQL = f"""
 WITH points AS (
     SELECT run_id, point_id, cluster_no, {", ".join(map(_SCALED_AXIS_SQL.format, _CLUSTER_MEANS))}

@@ -153,6 +153,7 @@ def knn_area_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_models.predict_area_bands(AREA_FEATURES.read(spark, data_dir))
 
 
+# The definition taken literally, area against area, so it suits small tables only.
 NEAREST_AREA_BANDS_SQL = f"""
 WITH areas AS (
     SELECT *, coalesce(isfinite(obesity_rate), false) AS surveyed

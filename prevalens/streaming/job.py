@@ -47,7 +47,11 @@ class StreamJob:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A stream copies them when it starts."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition opens its own store, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:
