@@ -132,9 +132,15 @@ def search_region(probes: pa.Table, training: pa.Table, k: int) -> pa.Table:
     query = rank = point = np.empty(0, int)
     distance = np.empty(0)
     if len(probes) and len(training):
-        points, queries = matrix(training["point"]), matrix(probes["point"])
-        ids, radii = training["id"].to_numpy(), probes["radius"].to_numpy()
-        query, rank, point, distance = nearest(points, ids, queries, radii, k)
+        # Equal probes are searched once, and each then takes the answer of its kind.
+        asked = np.column_stack([matrix(probes["point"]), probes["radius"].to_numpy()])
+        kinds, kind = np.unique(asked, axis=0, return_inverse=True)
+        points, ids = matrix(training["point"]), training["id"].to_numpy()
+        answered, *answers = nearest(points, ids, kinds[:, :-1], kinds[:, -1], k)
+        sizes = np.bincount(answered, minlength=len(kinds))[kind]
+        query = np.repeat(np.arange(len(probes)), sizes)
+        places = np.repeat(np.searchsorted(answered, kind), sizes) + _places_in_runs(sizes)
+        rank, point, distance = (part[places] for part in answers)
     return pa.table(
         {
             "id": probes["id"].take(query),

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import column, quoted, sql_array, weight_of
+from prevalens.operators.ranking import with_share
 from prevalens.sources.scratch import checkpoint
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
@@ -87,10 +88,8 @@ class ClassCounts:
 
     def predicted_distribution(self) -> DataFrame:
         """The rows that each run puts in each class it has seen, whether or not the actual class is known."""
-        share = F.try_divide("predicted", F.sum("predicted").over(Window.partitionBy(*self.by)))
-        return self._class_totals(self.pairs).select(
-            *self.by, F.col("class").alias("class_no"), F.col("predicted").alias("predicted_rows"), share.alias("share")
-        )
+        classes = with_share(self._class_totals(self.pairs), self.by, "predicted")
+        return classes.selectExpr(*self.by, "class AS class_no", "predicted AS predicted_rows", "share")
 
     def _judged(self) -> DataFrame:
         return self.pairs.where("actual_class IS NOT NULL AND predicted_class IS NOT NULL")

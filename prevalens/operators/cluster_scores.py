@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import all_of, column, quoted
+from prevalens.functions.columns import all_of, column, quoted, sql_array
 from prevalens.functions.numbers import is_finite
 from prevalens.operators.lookup import attach
+from prevalens.operators.ranking import with_share
 from prevalens.sources.scratch import measure
 
-# Up to this many clusters, distances are spelled out one by one: Spark compiles those, but interprets a lambda.
-_UNROLLED_CLUSTERS = 8
+# Up to this many clusters times features, distances are spelled out. Spark compiles those but
+# interprets a lambda, while the JVM in turn refuses to compile a method that is too long.
+_UNROLLED_TERMS = 18
 
 
 def _clustered(df: DataFrame, cluster: str, features: Sequence[str]) -> DataFrame:
@@ -29,8 +31,8 @@ def cluster_profile(df: DataFrame, cluster: str, means: Mapping[str, str], by: S
             *(F.avg(column(feature)).alias(name) for feature, name in means.items()),
         )
     )
-    share = F.col("point_count") / F.sum("point_count").over(Window.partitionBy(*runs))
-    return clusters.select(*runs, column(cluster), "point_count", share.alias("share"), *map(column, means.values()))
+    profile = with_share(clusters, runs, "point_count")
+    return profile.select(*runs, column(cluster), "point_count", "share", *map(column, means.values()))
 
 
 def silhouette(df: DataFrame, cluster: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -50,27 +52,23 @@ def silhouette(df: DataFrame, cluster: str, features: Sequence[str], by: Sequenc
     )
     summaries = measure(_cluster_summaries(points, runs, axes), most_clusters=F.max(F.size("_ids")))
 
-    def distance(summary: str) -> str:
-        gaps = (f"(_x{i} - {summary}.mean{i})" for i in axes)
-        return " + ".join(f"({gap} * {gap} + {summary}.variance{i}) * _scale{i}" for i, gap in enumerate(gaps))
+    def distance(place: str) -> str:
+        terms = (f"pow(_x{i} - get(_means{i}, {place}), 2) * _scale{i}" for i in axes)
+        return f"{' + '.join(terms)} + get(_variances, {place})"
 
-    def distance_to_other(summary: str) -> str:
-        return f"IF({summary}.id = _cluster, NULL, {distance(summary)})"
-
-    most_clusters = max(summaries.metrics["most_clusters"] or 0, 2)
-    if most_clusters <= _UNROLLED_CLUSTERS:
-        outside = f"least({', '.join(distance_to_other(f'get(_summaries, {i})') for i in range(most_clusters))})"
+    places = range(summaries.metrics["most_clusters"] or 1)
+    if len(places) * len(axes) <= _UNROLLED_TERMS:
+        distances = sql_array(distance(str(place)) for place in places)
     else:
-        outside = f"array_min(transform(_summaries, other -> {distance_to_other('other')}))"
-    sides = (
-        attach(points, summaries, runs)
-        .selectExpr("*", "element_at(_summaries, int(array_position(_ids, _cluster))) AS _own")
-        .selectExpr(
-            *map(quoted, by),
-            "size(_ids) AS clusters",
-            f"IF(_own.size > 1, ({distance('_own')}) * _own.size / (_own.size - 1), NULL) AS inside",
-            f"{outside} AS outside",
-        )
+        distances = f"transform(_ids, (id, place) -> {distance('place')})"
+    compared = attach(points, summaries, runs).selectExpr(
+        "*", f"{distances} AS distances", "size(_ids) AS clusters", "int(array_position(_ids, _cluster)) - 1 AS own"
+    )
+    sides = compared.selectExpr(
+        *map(quoted, by),
+        "clusters",
+        "get(distances, own) * get(_own_factors, own) AS inside",
+        "least(array_min(slice(distances, 1, own)), array_min(slice(distances, own + 2, clusters))) AS outside",
     )
     score = "IF(outside <> inside, (outside - inside) / greatest(outside, inside), 0)"
     return sides.groupBy(*map(quoted, by)).agg(
@@ -81,7 +79,11 @@ def silhouette(df: DataFrame, cluster: str, features: Sequence[str], by: Sequenc
 
 
 def _cluster_summaries(points: DataFrame, runs: Sequence[str], axes: range) -> DataFrame:
-    """Per run: the size, means and variances of its k clusters, and each axis's factor for squared distances."""
+    """Per run, each axis's ``_scale`` for squared distances, and arrays with an entry for each of its k clusters.
+
+    These are the ``_ids``, the ``_means`` on each axis, the scaled ``_variances``, and the
+    ``_own_factors`` that leave a point itself out of its mean distance to its own cluster.
+    """
     groups = [quoted(name) for name in runs]
     moments = ["count(*) AS size"]
     for i in axes:
@@ -101,5 +103,12 @@ def _cluster_summaries(points: DataFrame, runs: Sequence[str], axes: range) -> D
             F.expr(f"collect_list(struct(_cluster AS id, size, {summary})) AS _summaries"),
             *(F.expr(f"coalesce(try_divide(1, pow(max(high{i}) - min(low{i}), 2)), 0) AS _scale{i}") for i in axes),
         )
-        .selectExpr("*", "_summaries.id AS _ids")
+        .selectExpr(
+            *groups,
+            *(f"_scale{i}" for i in axes),
+            *(f"_summaries.mean{i} AS _means{i}" for i in axes),
+            "_summaries.id AS _ids",
+            f"transform(_summaries, c -> {' + '.join(f'c.variance{i} * _scale{i}' for i in axes)}) AS _variances",
+            "transform(_summaries, c -> try_divide(c.size, c.size - 1)) AS _own_factors",
+        )
     )

@@ -32,7 +32,16 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str = "pos
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int, name: str = "position") -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1. Each task keeps only its own best."""
     order = [column(key) for key in order]
-    return df.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    best = df.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
+
+
+def with_share(totals: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Add each row's ``share`` of its group's ``amount``, to a table with one row per class or cluster."""
+    if keys:
+        return totals.withColumn("share", F.try_divide(amount, F.sum(amount).over(Window.partitionBy(*keys))))
+    measured = measure(totals, total=F.sum(amount))
+    return measured.table.withColumn("share", F.try_divide(amount, F.lit(measured.metrics["total"])))
 
 
 def with_group_position(

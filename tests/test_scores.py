@@ -37,10 +37,11 @@ def test_counted_rows_score_like_the_rows_themselves(classified):
     )
 
 
-def test_silhouette_with_a_cluster_of_one_point(spark):
+@pytest.mark.parametrize("k", [3, 20])
+def test_silhouette_with_a_cluster_of_one_point(spark, k):
     rows = spark.range(90).selectExpr(
-        "IF(id = 0, 5, int(id % 3)) AS prediction", "id % 3 * 2 + sin(id) AS x", "100 * cos(id) AS y"
+        f"IF(id = 0, 50, int(id % {k})) AS prediction", f"id % {k} * 2 + sin(id) AS x", "100 * cos(id) AS y"
     )
     scaled = with_feature_vector(apply_scales(rows, fit_min_max(rows, ["x", "y"])), ["x", "y"])
     expected = ClusteringEvaluator().evaluate(scaled)
-    assert silhouette(rows, "prediction", ["x", "y"]).first() == pytest.approx((90, 4, expected))
+    assert silhouette(rows, "prediction", ["x", "y"]).first() == pytest.approx((90, k + 1, expected))
