@@ -59,7 +59,7 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean a CSV file, fit one model and write its scores and chart data."""
-    return file_jobs.run_upload_model(spark, args.input, args.model, args.output)
+    return file_jobs.run_upload_model(spark, args.input, args.model, args.output, args.file_id)
 
 
 def _education_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,7 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     file_job("export", _export).add_argument("--single-file", action="store_true", help="one CSV file per output")
     file_job("clean-uploads", _clean_uploads)
     file_job("explore", _explore)
-    file_job("model", _model).add_argument("--model", required=True, choices=demographic_models.MODELS)
+    model = file_job("model", _model)
+    model.add_argument("--model", required=True, choices=demographic_models.MODELS)
+    model.add_argument("--file-id", type=int, help="the one file to use from a table of uploads")
     for name, run, choices in [
         ("education-models", _education_models, list(education_models.MODELS)),
         ("demographic-models", _demographic_models, list(demographic_models.MODELS)),

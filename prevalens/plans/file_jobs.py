@@ -128,7 +128,14 @@ def model_cleaned_rows(cleaned: DataFrame, model: str, output_dir: str) -> DataF
     return run.as_one_table(run.publish(f"{output_dir}/{model}")).select(F.lit(model).alias("model"), "*")
 
 
-def run_upload_model(spark: SparkSession, input_path: str, model: str, output_dir: str) -> DataFrame:
-    """From an upload to a fitted model: load, clean by the standard recipe, and :func:`model_cleaned_rows`."""
-    cleaned = clean_standard_with_keys(load_survey_files(spark, input_path, output_dir))
-    return model_cleaned_rows(cleaned, model, output_dir)
+def run_upload_model(
+    spark: SparkSession, input_path: str, model: str, output_dir: str, file_id: int | None = None
+) -> DataFrame:
+    """From an upload to a fitted model: load, clean by the standard recipe, and :func:`model_cleaned_rows`.
+
+    ``file_id`` picks one file from a table of uploads. Without it, all files at ``input_path`` are pooled.
+    """
+    records = load_survey_files(spark, input_path, output_dir)
+    if file_id is not None:
+        records = records.where(F.col("file_id") == file_id)
+    return model_cleaned_rows(clean_standard_with_keys(records), model, output_dir)

@@ -147,6 +147,6 @@ def upload_model_job(
 ) -> DataFrame:
     """Clean the uploaded records, fit the named demographic model, and report its scores and chart data.
 
-    This query pools all uploads. For a single file, give its path to :func:`file_jobs.run_upload_model`.
+    This query pools all uploads. For a single file, give its path or id to :func:`file_jobs.run_upload_model`.
     """
     return file_jobs.run_upload_model(spark, SURVEY_FILES.path(data_dir), model, output_folder(spark, output_dir))

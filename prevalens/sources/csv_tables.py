@@ -38,6 +38,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     if len(df.columns) == 1:
         lost = F.raise_error("a null in a table of one column would be a blank line, which CSV readers skip")
         df = df.withColumn(df.columns[0], F.coalesce(column(df.columns[0]), lost))
+    if df.isLocal():
+        df = df.coalesce(1)
     writer = df.repartition(1).write if single_file else df.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
     writer.mode("overwrite").options(**_EXACT).csv(path)
 

@@ -4,6 +4,7 @@ Whatever is read more than once is written there first. Unlike a cache, it survi
 executors and holds none of their memory after the job.
 """
 
+import logging
 import tempfile
 import uuid
 from dataclasses import dataclass, field, replace
@@ -21,6 +22,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # A table measured to be this small is kept in one partition, so that summarising it takes no shuffle.
 _ONE_PARTITION_BYTES = 1024 * 1024
 
+log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may do without the setting."""
@@ -49,7 +52,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The given folder, or without one a new scratch folder."""
-    return output_dir or scratch_path(spark, "output")
+    if output_dir is None:
+        output_dir = scratch_path(spark, "output")
+        log.info("Outputs go to %s and are kept until the application ends", output_dir)
+    return output_dir
 
 
 def stage(df: DataFrame) -> DataFrame:

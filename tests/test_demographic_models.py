@@ -86,6 +86,21 @@ def test_logistic_coefficients_are_converged(spark, data_dir, standard):
     assert coefficients == pytest.approx(dict(zip(["intercept", *PREDICTORS], archive_fit(standard))), abs=2e-4)
 
 
+def test_a_column_with_one_value_weighs_nothing(spark, tmp_path):
+    rates = {"a": [20.0, 30.0, 31.0, 40.0], "b": [25.0, 41.0, 42.0]}
+    rows = [estimate(row_id=int(rate), income=income, data_value=rate) for income in rates for rate in rates[income]]
+    data_dir = write_tables(tmp_path, survey_rows=rows)
+    coefficients = dict(models.logistic_coefficients(spark, data_dir).collect())
+    assert coefficients.pop("income") == pytest.approx(np.log(6), abs=1e-4)
+    assert coefficients.pop("intercept") == pytest.approx(np.log(4 / 9), abs=1e-4)
+    assert set(coefficients.values()) == {0.0}
+    assert models.forest_feature_importances(spark, data_dir).collect() == [
+        ("income", 1.0, 1),
+        ("education", 0.0, 2),
+        ("race_ethnicity", 0.0, 3),
+    ]
+
+
 def test_saved_classifier_scores_the_feed_as_the_archive_fit_does(spark, data_dir, standard):
     scored = frame(models.saved_model_scoring(spark, data_dir)).set_index("record_id").sort_index()
     feed = sql_frame(standard_sql("survey_feed", "record_id"), data_dir).set_index("row_id").sort_index()

@@ -49,7 +49,7 @@ def test_export_shares_the_cleaned_rows_between_two_sides(spark, request, folder
     assert_same_rows(files.train_test_export_job(spark, data_dir, str(tmp_path)), first_run)
 
 
-def test_one_cleaned_upload_can_be_modelled_later(spark, medium_dir, tmp_path):
+def test_one_upload_can_be_modelled_directly_or_from_its_stored_rows(spark, medium_dir, tmp_path):
     cleaned = frame(files.upload_clean_job(spark, medium_dir, str(tmp_path)))
     file_id = int(cleaned.file_id.mode()[0])
     upload = file_jobs.read_cleaned_upload(spark, str(tmp_path), file_id)
@@ -57,6 +57,10 @@ def test_one_cleaned_upload_can_be_modelled_later(spark, medium_dir, tmp_path):
     assert set(report.report) == {"scores", "cluster_profile", "centres", "scatter"}
     assert report.value[report.statistic == "point_count"].sum() == (cleaned.file_id == file_id).sum()
 
+    stored = file_jobs.model_cleaned_rows(upload, "linear_education_levels", str(tmp_path))
+    uploads, output = SURVEY_FILES.path(medium_dir), str(tmp_path / "direct")
+    assert_same_rows(file_jobs.run_upload_model(spark, uploads, "linear_education_levels", output, file_id), stored)
+
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_scoring_all_uploads_at_once_equals_fitting_each_alone(spark, request, folder, tmp_path):
