@@ -104,6 +104,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="prevalens", description="Clean, profile and model survey estimates.")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default 20)")
+    parser.add_argument("--log-level", default="ERROR", help="the level of Spark's own log (default ERROR)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -148,4 +149,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("prevalens").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args).show(args.show, truncate=60)
+    spark = SparkSession.getActiveSession() or build_session()
+    spark.sparkContext.setLogLevel(args.log_level)
+    args.run(spark, args).show(args.show, truncate=60)

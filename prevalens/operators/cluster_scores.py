@@ -43,14 +43,12 @@ def silhouette(df: DataFrame, cluster: str, features: Sequence[str], by: Sequenc
     A point alone in its cluster scores 0, and a run with a single cluster has no score.
     """
     axes = range(len(features))
-    runs = [*by, "_run"]
     points = _clustered(df, cluster, features).selectExpr(
         *map(quoted, by),
-        "0 AS _run",
         f"{quoted(cluster)} AS _cluster",
         *(f"double({quoted(feature)}) AS _x{i}" for i, feature in enumerate(features)),
     )
-    summaries = measure(_cluster_summaries(points, runs, axes), most_clusters=F.max(F.size("_ids")))
+    summaries = measure(_cluster_summaries(points, by, axes), most_clusters=F.max(F.size("_ids")))
 
     def distance(place: str) -> str:
         terms = (f"pow(_x{i} - get(_means{i}, {place}), 2) * _scale{i}" for i in axes)
@@ -61,7 +59,7 @@ def silhouette(df: DataFrame, cluster: str, features: Sequence[str], by: Sequenc
         distances = sql_array(distance(str(place)) for place in places)
     else:
         distances = f"transform(_ids, (id, place) -> {distance('place')})"
-    compared = attach(points, summaries, runs).selectExpr(
+    compared = attach(points, summaries, by).selectExpr(
         "*", f"{distances} AS distances", "size(_ids) AS clusters", "int(array_position(_ids, _cluster)) - 1 AS own"
     )
     sides = compared.selectExpr(

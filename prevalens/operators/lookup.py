@@ -21,9 +21,13 @@ def attach(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str]) -
     Null keys match each other, and a row without a match gets nulls. The lookup is measured first.
     A small one is broadcast, so the rows stay where they are. Of a large one only the entries of
     hot keys are broadcast, and the remaining rows, now evenly spread, go through a shuffle join.
+    A lookup without keys is a single row; like an empty one, it needs no join.
     """
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
+    if not keys or lookup.rows == 0:
+        entry = lookup.table.drop(*keys).select(F.struct("*")).scalar()
+        return rows.withColumn("_entry", entry).select("*", "_entry.*").drop("_entry")
     if lookup.bytes <= BROADCAST_BYTES.of(rows):
         return _join(rows, lookup.table, keys, "left", "broadcast")
 

@@ -48,9 +48,11 @@ class NeighbourIndex:
         # Of equal points only the k smallest keys can be anyone's neighbours. Spark applies this
         # limit before the shuffle, so a feature vector shared by most rows costs k rows per task.
         copies = Window.partitionBy(*(F.get("point", i) for i in range(len(features)))).orderBy("id")
-        distinct = measure(points.withColumn("copy", F.row_number().over(copies)).where(f"copy <= {k}").drop("copy"))
+        first_copies = points.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).drop("copy")
+        distinct = measure(first_copies.withColumn("region", F.lit(0)))
         if distinct.rows <= REGION_ROWS.of(df):
-            return cls(distinct.table.withColumn("region", F.lit(0)), features, k, None)
+            # The points fill no more than one region, so there are no borders to place or cross.
+            return cls(distinct.table, features, k, None)
         regions = _Regions.fit(distinct.table, distinct.rows, k)
         training = stage(distinct.table.withColumn("region", regions.home()))
         return cls(training, features, k, regions.shrunk_to(training))

@@ -67,7 +67,9 @@ def encode_and_split(basic: DataFrame) -> DataFrame:
 
 
 def standardise_rate(basic: DataFrame) -> DataFrame:
-    return basic.withColumn("rate_z", fit_standard(basic, ["obesity_rate"])["obesity_rate"]("obesity_rate"))
+    """Add ``rate_z``: the rate's distance from the mean, in population standard deviations."""
+    scale = fit_standard(basic, ["obesity_rate"])["obesity_rate"]
+    return basic.withColumn("rate_z", scale("obesity_rate"))
 
 
 def _with_rate_category(table: DataFrame) -> DataFrame:

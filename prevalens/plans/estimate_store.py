@@ -47,6 +47,10 @@ class EstimateStore:
             deliveries = candidates.where(_received_in(first_day)).drop("received_at")
             self._merge_month(deliveries, f"{first_day:%Y-%m}", f"{int(content) % 2**64:016x}")
 
+    def compact(self) -> None:
+        """Settle all merges now, in one pass over the table. Until then, every read applies them."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The cleaned estimates with their ``origin``, the smallest id there as ``source_id``, and their ``copies``."""
         estimates = self._table.read().selectExpr(

@@ -30,8 +30,7 @@ class BatchTable:
 
     Without ``keys`` batches are appended. With ``keys`` they are upserts, and reading merges the
     rows of a key: by the aggregate that ``merge`` gives for a column, else by taking that of the
-    latest batch. After ``snapshot_every`` upserts the merged table is stored, and reading
-    starts from there.
+    latest batch. After ``snapshot_every`` upserts the table is compacted.
     """
 
     spark: SparkSession
@@ -52,17 +51,23 @@ class BatchTable:
         parts = self._parts()
         if any(part.name == name for part in parts):
             return False
-        version = parts[-1].version + 1 if parts else 0
         if self.keys and len(_since_snapshot(parts)) > self.snapshot_every:
-            self._write(version, _SNAPSHOT, self.read())
-            version += 1
-        self._write(version, name, rows)
+            self.compact()
+            parts = self._parts()
+        self._write_after(parts, name, rows)
         return True
 
+    def compact(self) -> None:
+        """Store the table as it now reads, so that reading is a plain scan until the next batch."""
+        parts = self._parts()
+        if parts and parts[-1].name != _SNAPSHOT:
+            self._write_after(parts, _SNAPSHOT, self.read())
+
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as of its last complete batch. ``restrict`` may drop keys before their rows are merged."""
-        rows = restrict(self._scan(_since_snapshot(self._parts())))
-        if self.keys:
+        parts = _since_snapshot(self._parts())
+        rows = restrict(self._scan(parts))
+        if self.keys and any(part.name != _SNAPSHOT for part in parts):
             values = [name for name in self.schema.names if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(
                 *(self.merge.get(name, F.max_by(name, _VERSION)).alias(name) for name in values)
@@ -82,7 +87,8 @@ class BatchTable:
         stored = StructType([*self.schema, StructField(_VERSION, LongType())])
         return self.spark.read.schema(stored).parquet(*(part.path for part in parts))
 
-    def _write(self, version: int, name: str, rows: DataFrame) -> None:
+    def _write_after(self, parts: Sequence[_Part], name: str, rows: DataFrame) -> None:
+        version = parts[-1].version + 1 if parts else 0
         writer = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(_VERSION)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.path}/{version:010d}.{name}.{uuid.uuid4().hex[:8]}"

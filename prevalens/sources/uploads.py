@@ -102,7 +102,8 @@ class CsvFiles:
             .agg(F.expr("coalesce(min_by(value, line_no), '') AS line"))
         )
         headers = measure(_with_layout(first_lines))
-        # With the line break as separator, the CSV source yields whole lines without each file's header.
+        # With the line break as separator, the CSV source yields whole lines without each file's
+        # header. It logs a harmless warning that this header is not called "line".
         records = spark.read.csv(path, "line string", header=True, sep="\n", quote="").select(file_id, "line")
         records = attach(records, headers.select("file_id", "positions", "width"), ["file_id"])
         lines = records.selectExpr("*", "false AS is_header").unionByName(

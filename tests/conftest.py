@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Any join that loses its keys fails instead of comparing all pairs.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that a day computed in the session's time zone shows up as wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

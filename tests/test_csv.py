@@ -65,7 +65,7 @@ def test_files_on_disk_read_like_the_same_files_in_a_table(spark, odd_dir, tmp_p
     assert_same_rows(numbered, view(CsvFiles.open(spark, SURVEY_FILES.path(odd_dir))))
 
 
-def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
+def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path, large_data_plans):
     path = tmp_path / "large.csv"
     path.write_text("\n".join([HEADER, *(f"{year},1,A,B,C,1.5,D,E,F" for year in range(2_000))]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 4_096)

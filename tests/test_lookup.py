@@ -29,6 +29,14 @@ def test_small_lookup_is_broadcast_and_moves_no_rows(rows, lookup):
     assert_same_rows(joined, plain_join(rows, lookup))
 
 
+def test_a_single_or_empty_entry_is_added_without_a_join(rows, lookup):
+    single = attach(rows, lookup.where("key = 3").drop("key"), [])
+    empty = attach(rows, lookup.limit(0), ["key"])
+    assert "Join" not in plan_of(single) + plan_of(empty)
+    assert_same_rows(single, rows.withColumn("entry", F.lit("entry 3")))
+    assert_same_rows(empty, plain_join(rows, lookup.limit(0)))
+
+
 def test_large_lookup_is_not_broadcast(rows, lookup, set_limit):
     set_limit(limits.BROADCAST_BYTES, 10_000)
     joined = attach(rows, lookup, ["key"])

@@ -46,8 +46,9 @@ def test_boxes_are_even_although_most_points_share_a_coordinate():
     assert 5 <= sizes.min() and sizes.max() <= 100
 
 
-@pytest.mark.parametrize("axes", [1, 3])
-def test_search_across_regions_and_shares_is_exact(spark, large_data_plans, axes):
+@pytest.mark.parametrize(("axes", "region_rows"), [(1, 20), (3, 20), (2, 1_000)])
+def test_search_across_regions_and_shares_is_exact(spark, large_data_plans, set_limit, axes, region_rows):
+    set_limit(limits.REGION_ROWS, region_rows)
     random = np.random.default_rng(axes)
     points, queries = awkward_points(random, 500, axes), awkward_points(random, 150, axes)
     training, asked = (numbered_table(spark, rows) for rows in (points, queries))

@@ -13,6 +13,7 @@ from prevalens.sources.batch_table import BatchTable
 from prevalens.sources.scratch import measure, shared_root, stage
 from prevalens.sources.tables import SURVEY_FEED, SURVEY_ROWS, small_table
 from tests.comparison import assert_same_rows, run_sql
+from tests.plans import plan_of
 
 SCHEMA = "key string, amount bigint"
 
@@ -75,10 +76,14 @@ def test_merging_in_any_order_twice_or_in_parts_gives_the_same_table(spark, odd_
     store.merge_feed(feed.where("received_at >= timestamp '2025-02-01 00:00:00Z'"))
     store.load_archive(SURVEY_ROWS.read(spark, odd_dir))
     store.merge_feed(feed.where("record_id < 100"))
+    store.compact()
     store.merge_feed(feed)
     store.merge_feed(feed)
     store.load_archive(SURVEY_ROWS.read(spark, odd_dir))
     assert_same_rows(store.read(), run_sql(INCREMENTAL_CLEAN_MERGE_SQL, odd_dir))
+    store.compact()
+    assert "Exchange" not in plan_of(store.read())
+    assert_same_rows(store.read(), run_sql(INCREMENTAL_CLEAN_MERGE_SQL, odd_dir))
 
 
 def test_a_stopped_merge_leaves_the_table_readable_and_resumes(spark, odd_dir, tmp_path):
