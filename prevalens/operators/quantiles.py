@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import quoted, sql_number
+from prevalens.functions.columns import quoted, sql_array, sql_number
 from prevalens.functions.numbers import finite, is_finite
 from prevalens.operators.reshaping import aggregate_columns
 
@@ -67,8 +67,7 @@ def order_statistics(
     df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
 ) -> dict[str, OrderStatistics]:
     """Find the values at ``ranks(count)`` in columns that are all doubles or all integers, in shared passes."""
-    stacked = ", ".join(f"{i}, {quoted(name)}" for i, name in enumerate(columns))
-    values = df.selectExpr(f"stack({len(columns)}, {stacked}) AS (column_no, value)")
+    values = df.selectExpr(f"posexplode({sql_array(map(quoted, columns))}) AS (column_no, value)")
     values = values.where(is_finite(F.expr("double(value)")))
     cells = _count_cells(values, "column_no", _COARSE_CELL)
     results = [OrderStatistics(sum(cell.count for cell in cells[i]), {}) for i in range(len(columns))]

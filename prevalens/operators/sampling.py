@@ -54,7 +54,8 @@ def held_out_rows(df: DataFrame) -> DataFrame:
 def sample_per_group(df: DataFrame, groups: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows from each group, or all of a smaller one, adding ``draw_no`` and ``series_rows``.
 
-    Spark applies the rank limit before the shuffle, so each task sends at most ``size`` rows per group.
+    Spark applies a rank limit of up to 1,000 (``spark.sql.optimizer.windowGroupLimitThreshold``)
+    before the shuffle, so each task sends at most ``size`` rows per group.
     """
     names = [quoted(name) for name in groups]
     shuffled = Window.partitionBy(*names).orderBy(shuffle_order(key, seed), column(key))
