@@ -9,19 +9,20 @@ from prevalens.functions.columns import quoted
 from prevalens.limits import BROADCAST_BYTES, GROUP_ROWS
 from prevalens.sources.scratch import Measured, measure
 
-# At most this many keys are treated as hot, which leaves every other key under a thousandth of the rows.
-_HOT_KEYS = 1_000
 # A key at the limit of one task shows up this often among the rows inspected for hot keys.
 _SIGHTINGS = 200
+# Hot keys are told apart by a hash with this many values, which bounds the table of them at 16 MiB.
+_KEY_CLASSES = 2**20
 
 
 def attach(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows``.
 
     Null keys match each other, and a row without a match gets nulls. The lookup is measured first.
-    A small one is broadcast, so the rows stay where they are. Of a large one only the entries of
-    hot keys are broadcast, and the remaining rows, now evenly spread, go through a shuffle join.
-    A lookup without keys is a single row; like an empty one, it needs no join.
+    A small one is broadcast, so the rows stay where they are. A large one is joined by one shuffle,
+    in which the rows of every hot key are spread over as many tasks as they need; finding those keys
+    takes one more pass over the key columns. A lookup without keys is a single row; like an empty
+    one, it needs no join.
     """
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
@@ -29,29 +30,36 @@ def attach(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str]) -
         entry = lookup.table.drop(*keys).select(F.struct("*")).scalar()
         return rows.withColumn("_entry", entry).select("*", "_entry.*").drop("_entry")
     if lookup.bytes <= BROADCAST_BYTES.of(rows):
-        return _join(rows, lookup.table, keys, "left", "broadcast")
-
-    hot_keys = _find_hot_keys(rows, keys)
-    if hot_keys.rows == 0:
-        return _join(rows, lookup.table, keys, "left", "merge")
-    hot_entries = _join(lookup.table, hot_keys.table, keys, "semi", "broadcast")
-    hot_rows = _join(rows, hot_keys.table, keys, "semi", "broadcast")
-    other_rows = _join(rows, hot_keys.table, keys, "anti", "broadcast")
-    return _join(hot_rows, hot_entries, keys, "left", "broadcast").unionByName(
-        _join(other_rows, lookup.table, keys, "left", "merge")
-    )
-
-
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
-    """Keys with too many rows for one task. The estimate only picks a row's route, not its result."""
-    limit = GROUP_ROWS.of(rows)
+        return _join(rows, lookup.table, keys, "broadcast")
+    return _salted_join(rows, lookup.table, keys)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat a hot key's entry once per salt, and deal its rows to the salts by their input partition."""
+    key_class = F.pmod(F.xxhash64(*(F.col(quoted(key)).cast(rows.schema[key].dataType) for key in keys)), _KEY_CLASSES)
+    hot = _count_salts(rows.select(key_class.alias("_class"), *map(quoted, keys)))
+    if hot.rows == 0:
+        return _join(rows, lookup, keys, "merge")
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        return _join(df.withColumn("_class", key_class), hot.table, ["_class"], "broadcast").drop("_class")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = with_salts(rows).withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    repeated = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return _join(dealt, repeated, [*keys, "_salt"], "merge").drop("_salt")
+
+
+def _count_salts(keys: DataFrame) -> Measured:
+    """How many tasks the hottest key of each class needs. The estimate only picks a row's route, not its result."""
+    limit = GROUP_ROWS.of(keys)
     share = min(1.0, _SIGHTINGS / limit)
-    names = [quoted(key) for key in keys]
-    seen = rows.select(*names).sample(share, seed=0).groupBy(*names).agg(F.count("*").alias("_seen"))
-    return measure(seen.where(F.col("_seen") >= limit * share).orderBy(F.desc("_seen")).limit(_HOT_KEYS).drop("_seen"))
+    tasks = F.ceil(F.count("*") / (limit * share)).cast("int").alias("_salts")
+    seen = keys.sample(share, seed=0).groupBy(*map(quoted, keys.columns)).agg(tasks)
+    return measure(seen.where("_salts > 1").groupBy("_class").agg(F.max("_salts").alias("_salts")))
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], strategy: str) -> DataFrame:
     aliases = {key: f"_key{i}" for i, key in enumerate(keys)}
     same_keys = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases).hint(strategy), same_keys, how).drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases).hint(strategy), same_keys, "left").drop(*aliases.values())

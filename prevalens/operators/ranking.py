@@ -16,12 +16,17 @@ _ROW_BITS = 33
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
-    """Number all rows from 1 in the given order, which must leave no ties.
+    """Number all rows from 1 in the given order, which must leave no ties."""
+    return with_row_number(df.orderBy(*map(column, order)), name)
 
-    A range sort numbers the rows of each partition. The partition sizes, one number each, then
-    say where each partition starts.
+
+def with_row_number(df: DataFrame, name: str) -> DataFrame:
+    """Store a table and number its rows from 1, without gaps, in the order that they have.
+
+    Each partition numbers its own rows. The partition sizes, one number each, then say where each
+    partition starts.
     """
-    numbered = stage(df.orderBy(*map(column, order)).withColumn("_place", F.monotonically_increasing_id()))
+    numbered = stage(df.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
