@@ -60,14 +60,18 @@ def train_block_labeller(sample: Sequence[str]) -> BiLstm:
     return train([Example(_features(blocks), np.float32(labels)) for blocks, labels in labelled + plain + generated])
 
 
+def label_blocks(labeller: BiLstm, pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
+    """For each block of each page, whether it belongs to the article."""
+    lengths = np.array([len(blocks) for blocks in pages])
+    logits = labeller.logits(_features(list(chain(*pages))), lengths) if lengths.any() else np.empty(0)
+    return np.split(logits > 0, np.cumsum(lengths)[:-1])
+
+
 def main_texts(labeller: BiLstm, pages: Sequence[str]) -> list[str]:
     """The article of each page: its blocks in page order, joined by blank lines."""
     parsed = list(map(leaf_blocks, pages))
-    lengths = np.array([len(blocks) for blocks in parsed])
-    if not lengths.any():
-        return [""] * len(pages)
-    chosen = np.split(labeller.logits(_features(list(chain(*parsed))), lengths) > 0, np.cumsum(lengths))
-    return ["\n\n".join(block.text for block in compress(blocks, flags)) for blocks, flags in zip(parsed, chosen)]
+    articles = map(compress, parsed, label_blocks(labeller, parsed))
+    return ["\n\n".join(block.text for block in article) for article in articles]
 
 
 def extract_main_text(
