@@ -65,7 +65,8 @@ class Signals:
         self.symbol_ends = self._share(last == SYMBOL)
         self.doubled_marks = self._share((last == before_last) & ((last == EXCLAMATION) | (last == SYMBOL)))
         self.sentence_ends = self._share((before_last == SMALL) & ((last == FULL_STOP) | (last == EXCLAMATION)))
-        self.distinct_words = self._count_distinct(hashes, np.ones(len(hashes), bool))
+        # A text's vocabulary grows about as the square root of its length, and levels off in very long ones.
+        self.variety = self._count_distinct(hashes, np.ones(len(hashes), bool)) / np.sqrt(self.words.clip(1, 10_000))
         third = follows & np.roll(follows, 1)
         trigrams = mix(mix(np.roll(hashes, 2)) + np.roll(hashes, 1)) + hashes
         self.echo = self._share(third) - self._count_distinct(trigrams, third) / (self.words + _PRIOR_WORDS)
@@ -107,9 +108,9 @@ LABELLERS = (
     Labeller("shouting", JUNK, lambda s: s.shouted > 0.35),
     Labeller("stutter", JUNK, lambda s: s.stutter > 0.25),
     Labeller("repeated phrases", JUNK, lambda s: s.echo > 0.35),
-    Labeller("narrow vocabulary", JUNK, lambda s: (s.words >= 20) & (s.distinct_words < 2 * np.minimum(s.words, 10_000) ** 0.5)),
-    Labeller("no function words", JUNK, lambda s: (s.words >= 50) & (s.function_words < 0.02)),
-    Labeller("function words", GOOD, lambda s: (s.function_words > 0.12) & (s.function_words < 0.6) & (s.stutter < 0.1)),
+    Labeller("narrow vocabulary", JUNK, lambda s: (s.words >= 20) & (s.variety < 2)),
+    Labeller("no trace of prose", JUNK, lambda s: (s.words >= 50) & (s.function_words + s.sentence_ends < 0.02)),
+    Labeller("function words", GOOD, lambda s: (s.function_words > 0.12) & (s.stutter < 0.1)),
     Labeller("sentences", GOOD, lambda s: (s.sentence_ends > 0.02) & (s.sentence_ends < 0.25)),
     Labeller("plain letters", GOOD, lambda s: (s.byte_shares[:, SMALL] > 0.5) & (s.byte_shares[:, SYMBOL] < 0.01)),
     Labeller("varied wording", GOOD, lambda s: (s.words >= 20) & (s.echo < 0.1) & (s.wordless < 0.1)),
