@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from prevalens.functions.columns import column
 from prevalens.llm.bpe_encoder import Decoder, Encoder
 from prevalens.llm.bytewise import small_batches
-from prevalens.llm.corpus import document_bytes
+from prevalens.llm.corpus import document_bytes, id_of
 
 _TEXTS_AT_ONCE = 256
 
@@ -62,5 +62,5 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], id_col: str = "doc_id
             for batch in pa.table(whole).to_batches(_TEXTS_AT_ONCE):
                 yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoder.decode_texts(batch["ids"])})
 
-    lists = encoded.select(column(id_col).cast("long").alias("doc_id"), column(ids_col).cast("array<long>").alias("ids"))
+    lists = encoded.select(id_of(id_col), column(ids_col).cast("array<long>").alias("ids"))
     return lists.mapInArrow(run, "doc_id long, decoded binary")

@@ -22,6 +22,7 @@ import regex
 from prevalens.llm.bytewise import ranges
 
 # The split pattern of the GPT-2 family of tokenizers. No token crosses the border of a match.
+# What is a letter or a number follows the Unicode version of the installed ``regex`` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which no white-space character begins in UTF-8. A space before one always starts a match.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -67,15 +68,15 @@ class Encoder:
         """The ids of one match of the split pattern, given as Latin-1."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        walk, longest, leading, compatible = self.trie.longest_prefix, self.longest, self._leading_tokens, self._compatible
+        walk, leading, compatible = self.trie.longest_prefix, self._leading_tokens, self._compatible
         ids, dead_ends = [None], set()
-        start, limit = 0, longest
+        start, limit = 0, self.longest
         while start < len(piece):
             ahead = piece[start : start + limit]
             for token, size in leading[ahead[: walk(ahead)]]:
                 if start + size not in dead_ends and compatible[ids[-1], token]:
                     ids.append(token)
-                    start, limit = start + size, longest
+                    start, limit = start + size, self.longest
                     break
             else:
                 dead_ends.add(start)
@@ -91,8 +92,8 @@ class Encoder:
         spaces = np.flatnonzero(raw[:-1] == ord(" "))
         is_cut[spaces[_STARTS_VISIBLE[raw[spaces + 1]]]] = is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        segments = segments.dictionary_encode()
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
         packed = list(map(self._packed.__getitem__, segments.dictionary.to_numpy(zero_copy_only=False)))
         counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4

@@ -20,6 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def id_of(id_col: str) -> Column:
+    return column(id_col).cast("long").alias("doc_id")
+
+
 def text_of(text_col: str) -> Column:
     return F.coalesce(column(text_col).cast("string"), F.lit(""))
 
@@ -30,7 +34,7 @@ def bytes_of(text_col: str) -> Column:
 
 def identity_of(id_col: str, text_col: str) -> list[Column]:
     """The ``DOCUMENT`` columns of a row."""
-    return [column(id_col).cast("long").alias("doc_id"), F.xxhash64(text_of(text_col)).alias("text_hash")]
+    return [id_of(id_col), F.xxhash64(text_of(text_col)).alias("text_hash")]
 
 
 def document_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -41,7 +45,7 @@ def document_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def join_by_document(left: DataFrame, right: DataFrame, how: str, *more_keys: str) -> DataFrame:
     """Join on the ``DOCUMENT`` columns and any further keys. Null ids match each other."""
     names = {key: f"_right_{key}" for key in (*DOCUMENT, *more_keys)}
-    same = [F.col(key).eqNullSafe(F.col(name)) if key == "doc_id" else F.col(key) == F.col(name) for key, name in names.items()]
+    same = [F.expr(f"{key} {'<=>' if key == 'doc_id' else '='} {name}") for key, name in names.items()]
     return left.join(right.withColumnsRenamed(names), same, how).drop(*names.values())
 
 
@@ -91,7 +95,8 @@ def keep_one_row_each(docs: DataFrame, verdicts: DataFrame, id_col: str, text_co
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Add the ``DOCUMENT`` columns; the others go by their position meanwhile, so that no names clash."""
-    return docs.select(*identity_of(id_col, text_col), "*").toDF(*DOCUMENT, *(f"_{i}" for i in range(len(docs.columns))))
+    numbered = (f"_{i}" for i in range(len(docs.columns)))
+    return docs.select(*identity_of(id_col, text_col), "*").toDF(*DOCUMENT, *numbered)
 
 
 def _unkeyed(rows: DataFrame, docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ Texts are never shuffled, and a text with very many copies sends one row per inp
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -102,13 +103,13 @@ class DigestIndex:
     version: int = 0
 
     @classmethod
-    def empty(cls, spark: SparkSession, expected_texts: int) -> "DigestIndex":
+    def empty(cls, spark: SparkSession, expected_texts: int) -> Self:
         """An index with enough buckets for ``expected_texts``. The filters start small and grow as needed."""
         buckets = max(4 * spark.sparkContext.defaultParallelism, -(-expected_texts // BUCKET_TEXTS))
         return cls(spark.createDataFrame([], _BUCKET_SCHEMA).limit(0), buckets)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "DigestIndex":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(spark.read.parquet(f"{path}/buckets"), *spark.read.parquet(f"{path}/settings").first())
 
     def save(self, path: str) -> None:
@@ -117,14 +118,14 @@ class DigestIndex:
         settings = [F.lit(self.buckets).alias("buckets"), F.lit(self.version).alias("version")]
         self.table.sparkSession.range(1, numPartitions=1).select(*settings).write.parquet(f"{path}/settings")
 
-    def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple["DigestIndex", DataFrame]:
+    def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[Self, DataFrame]:
         """Add documents. Returns the new index and verdicts as those of :func:`exact_duplicates`.
 
         A text that is already live keeps its row, even against a smaller id.
         """
         return self._insert(_digests(docs, id_col, text_col))
 
-    def delete(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> "DigestIndex":
+    def delete(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Self:
         """Forget the texts of these documents with all their copies. Texts that are not live are ignored."""
         return self._changed(_digests(docs, id_col, text_col).select("digest").distinct(), _Bucket.delete)
 
@@ -132,7 +133,7 @@ class DigestIndex:
         """Each row's ``doc_id`` with the ``keep_id`` and ``group_size`` of its text: nulls if it is not live."""
         return self._find(_digests(docs, id_col, text_col)).select("doc_id", "keep_id", "group_size")
 
-    def _insert(self, rows: DataFrame) -> tuple["DigestIndex", DataFrame]:
+    def _insert(self, rows: DataFrame) -> tuple[Self, DataFrame]:
         arrivals = rows.groupBy("digest", "part").agg(
             F.min("doc_id").alias("keep_id"),
             F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("keep_row"),
@@ -149,7 +150,7 @@ class DigestIndex:
             "text_hash",
         )
 
-    def _changed(self, changes: DataFrame, apply: Callable[[_Bucket, pa.Table], None]) -> "DigestIndex":
+    def _changed(self, changes: DataFrame, apply: Callable[[_Bucket, pa.Table], None]) -> Self:
         def change(key: tuple, rows: pa.Table, stored: pa.Table) -> pa.Table:
             bucket = _Bucket(stored)
             apply(bucket, rows)
@@ -168,7 +169,8 @@ class DigestIndex:
         return rows.join(verified.hint("merge"), ["digest", "part"], "left")
 
     def _by_bucket(self, rows: DataFrame) -> GroupedData:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(self.buckets)).cast("int")).groupBy("bucket")
+        bucket = F.pmod(F.xxhash64("digest"), F.lit(self.buckets)).cast("int")
+        return rows.withColumn("bucket", bucket).groupBy("bucket")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -91,7 +91,7 @@ def leaf_blocks(page: str) -> list[Block]:
     Markup may be broken: a stray end tag is ignored, and an end tag closes all that is open inside it.
     """
     reader = _Reader()
-    parts = _MARKUP.split(page.removeprefix("﻿"))
+    parts = _MARKUP.split(page.removeprefix("\ufeff"))
     reader.add_text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:

@@ -68,7 +68,8 @@ class _Vocabulary:
 
     def by_frequency(self, texts: DataFrame) -> "_Vocabulary":
         """The same words, numbered from the rarest in all ``texts`` to the most frequent."""
-        counts = dict(texts.mapInArrow(self.count_batches, "word long, count long").groupBy("word").sum("count").collect())
+        per_task = texts.mapInArrow(self.count_batches, "word long, count long")
+        counts = dict(per_task.groupBy("word").sum("count").collect())
         return _Vocabulary(self.hashes[sorted(range(len(self.hashes)), key=lambda word: counts.get(word, 0))])
 
 
@@ -122,7 +123,8 @@ class _Scanner:
         self.names = [(label, vocabulary.find(hashes)[1]) for label, hashes in names]
         self.labels = [label for label, _ in notices]
         self.stride = max((len(hashes) for _, hashes in notices), default=1)
-        self.join = _NoticeJoin([vocabulary.find(hashes)[1] for _, hashes in notices], len(vocabulary.hashes), threshold)
+        word_lists = [vocabulary.find(hashes)[1] for _, hashes in notices]
+        self.join = _NoticeJoin(word_lists, len(vocabulary.hashes), threshold)
 
     def scan_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -151,13 +153,14 @@ class _Scanner:
 
     def _matches(self, spans: Spans, places: np.ndarray, words: np.ndarray) -> list[list[tuple]]:
         # A block is named after its first word in the batch. A word lies in its own block and the one before.
-        positions = places - spans.bounds[spans.owners()[places]]
+        owners = spans.owners()
+        positions = places - spans.bounds[owners[places]]
         own, later = places - positions % self.stride, positions >= self.stride
         blocks, notices, shares = self.join.matches(
             np.concatenate([own, own[later] - self.stride]), np.concatenate([words, words[later]])
         )
         found = [[] for _ in spans.counts()]
-        for block, text, notice, share in zip(blocks, np.searchsorted(spans.bounds, blocks, "right") - 1, notices, shares):
+        for block, text, notice, share in zip(blocks, owners[blocks], notices, shares):
             found[text].append((self.labels[notice], block - spans.bounds[text], share))
         return found
 

@@ -82,7 +82,8 @@ def extract_main_text(
     Null or empty HTML, or a page without an article, gives an empty text. Every row is handled alone,
     so ids and addresses may be null or repeated. Nothing is shuffled.
     """
-    chosen = pages.select(*(column(name).alias(f"_{i}") for i, name in enumerate(keep)), bytes_of(html_col).alias("data"))
+    carried = [column(name).alias(f"_{i}") for i, name in enumerate(keep)]
+    chosen = pages.select(*carried, bytes_of(html_col).alias("data"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1 << 21):

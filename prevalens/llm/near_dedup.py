@@ -81,8 +81,19 @@ def _grouped(
     repeated = equal_sets.agg(F.min("row").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = attach(rows, repeated, ["set_digest"]).withColumn("node", F.coalesce("node", "row"))
 
-    nodes = rows.where("node = row AND n_shingles > 0")
-    members = store(_stars(nodes).withColumn("weight", F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / BLOCK_SHINGLES)))
+    components = _components(texts, rows.where("node = row AND n_shingles > 0"), hasher, threshold, block_nodes)
+    rows = _labelled(rows.select(*DOCUMENT, "n_shingles", "row", "node"), components)
+    first_row = F.min_by("row", F.struct(F.isnull("doc_id"), *DOCUMENT, "row")).alias("first_row")
+    groups = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"), first_row, F.count("*").alias("n"))
+    return attach(rows, groups.where("n > 1").drop("n"), ["component"]).withColumns(
+        {"component_id": F.coalesce("component_id", "doc_id"), "first_row": F.coalesce("first_row", "row")}
+    )
+
+
+def _components(texts: DataFrame, nodes: DataFrame, hasher: MinHasher, threshold: float, block_nodes: int) -> Measured:
+    """Confirm links among the candidates, cell by cell, and connect them."""
+    share_of_block = F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / BLOCK_SHINGLES)
+    members = store(_stars(nodes).withColumn("weight", share_of_block))
     sets = store(_whole_sets(texts, nodes.join(members, "node", "semi"), hasher))
     link = partial(_link_cell, hasher.sketch_cutoff(threshold), Fraction(threshold).limit_denominator(10**6))
 
@@ -90,19 +101,13 @@ def _grouped(
         blocks = cells.join(sets.hint("merge"), "node").groupBy("star", "left_block", "right_block")
         return blocks.applyInArrow(lambda cell: link(cell), "a long, b long")
 
-    large = measure(members.groupBy("star").agg(_blocks("weight").alias("blocks")).where("blocks > 1"))
+    large = measure(members.groupBy("star").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 1"))
     members = attach(members, large, ["star"]).fillna({"blocks": 1})
     components = connected_components(links_in(_blocks_with_centre(members)))
     if large.rows:
         more = links_in(_outsiders_against_all(_labelled(members.where("blocks > 1"), components)))
         components = connected_components(more.union(components.table))
-
-    rows = _labelled(rows.select(*DOCUMENT, "n_shingles", "row", "node"), components)
-    first_row = F.min_by("row", F.struct(F.isnull("doc_id"), *DOCUMENT, "row")).alias("first_row")
-    groups = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"), first_row, F.count("*").alias("n"))
-    return attach(rows, groups.where("n > 1").drop("n"), ["component"]).withColumns(
-        {"component_id": F.coalesce("component_id", "doc_id"), "first_row": F.coalesce("first_row", "row")}
-    )
+    return components
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
@@ -123,10 +128,6 @@ def _labelled(rows: DataFrame, components: Measured) -> DataFrame:
     return attach(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
-def _blocks(weight: Column | str) -> Column:
-    return F.ceil(F.sum(weight))
-
-
 def _own_block(count: str) -> Column:
     return F.pmod(F.xxhash64("star", "node"), F.col(count))
 
@@ -153,8 +154,9 @@ def _outsiders_against_all(members: DataFrame) -> DataFrame:
     members = attach(members, divided, ["star"]).where("outsider_blocks > 0")
 
     def side(rows: DataFrame, left_block: Column, right_block: Column, on_left: bool) -> DataFrame:
-        placed = rows.select("star", "node", "component", left_block.alias("left_block"), right_block.alias("right_block"))
-        return placed.withColumns({"on_left": F.lit(on_left), "on_right": F.lit(not on_left)})
+        cell = ["star", left_block.alias("left_block"), right_block.alias("right_block")]
+        sides = {"on_left": F.lit(on_left), "on_right": F.lit(not on_left)}
+        return rows.select(*cell, "node", "component").withColumns(sides)
 
     outsiders = members.where("component != largest")
     return side(outsiders, _own_block("outsider_blocks"), F.explode(_all_blocks("blocks")), True).union(

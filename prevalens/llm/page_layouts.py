@@ -24,7 +24,7 @@ _WORDING = {
 _BEFORE = ["notice", "header", "menu", "advert", "sidebar"]
 _AFTER = ["comments", "advert", "sidebar", "form", "menu", "footer", "notice"]
 # Put before the text of an article block, and taken off again once the page has been parsed.
-_MARK = ""
+_MARK = "\ue000"
 
 
 class PageMaker:
@@ -42,7 +42,8 @@ class PageMaker:
         """The blocks of a new page, and whether each belongs to its article."""
         marked = self.random.choice([0.0, 0.7, 1.0, 1.0, 1.0])
         share = self.random.choice([0.0, 0.3, 0.6, 0.6, 0.9])
-        before, after = ("".join(self._furniture(r, marked) for r in roles if self._chance(share)) for roles in (_BEFORE, _AFTER))
+        before = "".join(self._furniture(role, marked) for role in _BEFORE if self._chance(share))
+        after = "".join(self._furniture(role, marked) for role in _AFTER if self._chance(share))
         middle = self._article(marked)
         if self._chance(0.3):
             middle = self._wrapped("main", middle + self._furniture(self.random.choice(_AFTER), 1.0), marked)
@@ -79,14 +80,16 @@ class PageMaker:
         if self._chance(0.5):
             parts.append(self._leaf(self.random.choice(_WORDING[role]), ["div", "p", "h2", "h3"]))
         if role == "menu" or self._chance(0.3):
-            parts.append(f"<ul>{''.join(f'<li><a>{self._text(1, 3)}</a>' for _ in range(self.random.randint(2, 7)))}</ul>")
+            links = "".join(f"<li><a>{self._text(1, 3)}</a>" for _ in range(self.random.randint(2, 7)))
+            parts.append(f"<ul>{links}</ul>")
         if role == "header" and is_marked and self._chance(0.5):
             parts.append(self._leaf(self._text(1, 6), ["h1"]))
         if not parts or role == "comments" or self._chance(0.3):
             longest = self.random.choice([12, 40, 150]) if is_marked else 15
             for _ in range(self.random.randint(1, 4 if role == "comments" else 1)):
                 text = self._leaf(self._text(2, longest), ["", "", "div", "p", "p"])
-                parts.append(f"<article>{text}</article>" if is_marked and role != "form" and self._chance(0.1) else text)
+                is_teaser = is_marked and role != "form" and self._chance(0.1)
+                parts.append(f"<article>{text}</article>" if is_teaser else text)
         return self._wrapped(role, self._nested("".join(parts)), float(is_marked))
 
     def _wrapped(self, role: str, content: str, marked: float) -> str:

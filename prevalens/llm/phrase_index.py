@@ -88,7 +88,7 @@ class PhraseIndex:
 
     def _by_rarity(self, phrases: DataFrame) -> Measured:
         """A row per word of each phrase that can occur, with the ``rarity`` of its term from 0 for the rarest."""
-        words = phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+        words = phrases.selectExpr("phrase_id", "size(words) AS length", "posexplode(words) AS (offset, word)")
         terms = measure(words.select("phrase_id", "length", "offset", _term("word")))
         frequencies = measure(self._lists(terms).groupBy("term").count())
         phrase = Window.partitionBy("phrase_id")

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column
 from prevalens.llm.bytewise import slices, small_batches
-from prevalens.llm.corpus import DOCUMENT, bytes_of, document_bytes, join_by_document, store
+from prevalens.llm.corpus import DOCUMENT, bytes_of, document_bytes, id_of, join_by_document, store
 from prevalens.llm.quality_signals import FEATURE_COUNT, GOOD, JUNK, LABELLERS, Labeller, Signals, votes
 
 # The most documents that the scorer is fitted on. The labellers' accuracies always come from all documents.
@@ -46,7 +45,8 @@ class LabelModel:
         """Alternate posterior labels and re-estimated rates until they settle, given how often each pattern occurs."""
         for_good = np.array([labeller.vote == GOOD for labeller in labellers])
         rightly, wrongly = np.array([_PRIOR_RATES[labeller.vote] for labeller in labellers]).T
-        prior = model = cls(labellers, _PRIOR_GOOD_SHARE, np.where(for_good, rightly, wrongly), np.where(for_good, wrongly, rightly))
+        on_good, on_junk = np.where(for_good, rightly, wrongly), np.where(for_good, wrongly, rightly)
+        prior = model = cls(labellers, _PRIOR_GOOD_SHARE, on_good, on_junk)
 
         def rates(weights: np.ndarray, believed: np.ndarray) -> np.ndarray:
             return (weights @ (patterns != 0) + _PRIOR_TEXTS * believed) / (weights.sum() + _PRIOR_TEXTS)
@@ -121,9 +121,9 @@ def fit_quality_model(
 
     drawn = ballots.distinct().orderBy(F.xxhash64(*DOCUMENT)).limit(training_rows)
     chosen = join_by_document(texts, F.broadcast(drawn), "inner").dropDuplicates(list(DOCUMENT))
-    examples = sorted(chosen.mapInArrow(_examples, "features binary, votes binary").toArrow().to_pylist(), key=lambda row: row["features"])
-    features = _matrix([row["features"] for row in examples], np.float32, FEATURE_COUNT)
-    targets = labels.posterior(_matrix([row["votes"] for row in examples], np.int8, len(labellers)))
+    examples = sorted(chosen.mapInArrow(_examples, "features binary, votes binary").collect())
+    features = _matrix([row.features for row in examples], np.float32, FEATURE_COUNT)
+    targets = labels.posterior(_matrix([row.votes for row in examples], np.int8, len(labellers)))
     return QualityModel(labels, *_fit_scorer(features, targets))
 
 
@@ -134,7 +134,7 @@ def score_quality(
 
     A null, empty or blank text scores 0. Every row is judged alone, whatever its id.
     """
-    scored = docs.select(column(id_col).cast("long").alias("doc_id"), _score(model, text_col).alias("score"))
+    scored = docs.select(id_of(id_col), _score(model, text_col).alias("score"))
     return scored.withColumn("kept", F.col("score") >= cutoff)
 
 

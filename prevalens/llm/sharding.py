@@ -14,8 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column
-from prevalens.llm.corpus import bytes_of, store, text_of
+from prevalens.llm.corpus import bytes_of, id_of, store, text_of
 from prevalens.operators.ranking import with_position
 from prevalens.sources.filesystem import find
 
@@ -64,7 +63,7 @@ class SlotMap:
 
     def slot_of(self, id_col: str = "doc_id", text_col: str = "text") -> Column:
         family = F.pmod(F.xxhash64(text_of(text_col)), F.lit(len(self.owners) // self.family_slots))
-        member = F.pmod(F.xxhash64(column(id_col).cast("long")), F.lit(self.family_slots))
+        member = F.pmod(F.xxhash64(id_of(id_col)), F.lit(self.family_slots))
         return (family * self.family_slots + member).cast("int")
 
     def shard_of(self, slot: Column) -> Column:
@@ -150,7 +149,7 @@ def balance_shards(
     current = SlotMap.load(spark, map_path) or SlotMap.initial(shards, family_slots=max(16, 2 * shards))
     records = store(
         docs.select(
-            column(id_col).cast("long").alias("doc_id"),
+            id_of(id_col),
             record_size(text_col).alias("size"),
             F.crc32(bytes_of(text_col)).alias("text_crc32"),
             current.slot_of(id_col, text_col).alias("virtual_slot"),

@@ -51,7 +51,7 @@ ODD_ROWS = [
     (-(2**63), prose(5, 80)),
     (2**63 - 1, prose(5, 80).replace(" ", "\n ")),
     (7, prose(6, 120_000)),
-    (8, "\0\x1f 日本語のテキスト 😀 İstanbul ǅ   end"),
+    (8, "\0\x1f 日本語のテキスト\u00a0😀 İstanbul ǅ \u2028 end"),
 ]
 
 

@@ -12,7 +12,7 @@ from prevalens.llm.bpe_encoder import SPLIT_PATTERN, Decoder, Encoder
 from prevalens.sources.tables import small_table
 from tests.llm.samples import ODD_ROWS, documents, in_order, rows_of
 
-SEAMS = st.text(" \t\n\r\x1c\x85\xa0   　'stl1²éжの…!\0", max_size=30)
+SEAMS = st.text(" \t\n\r\x1c\x85\xa0\u1680\u2003\u2028\u3000'stl1²éжの…!\0", max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +30,11 @@ def test_ids_equal_tiktokens(encoder, expected_ids, texts):
 @pytest.mark.parametrize("seed", range(20))
 def test_backtracking_reproduces_the_merges_of_any_vocabulary(seed):
     rng = random.Random(seed)
-    tokens = [bytes([byte]) for byte in range(256)] + [bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(60)]
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(60)]
     ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
-    merging, encoder = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), Encoder(ranks)
+    merging = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = Encoder(ranks)
     for piece in ("".join(rng.choices("abc", k=rng.randint(1, 60))) for _ in range(200)):
         assert encoder.encode_piece(piece) == merging.encode_ordinary(piece)
 
@@ -51,5 +53,6 @@ def test_odd_rows_make_the_round_trip(spark, ranks, expected_ids, rows):
 
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark, ranks):
-    lists = small_table(spark, enumerate([[ranks[b"a"]], [], None, [None], [-1], [0, 10**6]]), "doc_id long, ids array<int>")
+    ids = [[ranks[b"a"]], [], None, [None], [-1], [0, 10**6]]
+    lists = small_table(spark, enumerate(ids), "doc_id long, ids array<int>")
     assert [row.decoded for row in sorted(bpe.decode(lists, ranks).collect())] == [b"a", b"", None, None, None, None]

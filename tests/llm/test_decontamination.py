@@ -32,16 +32,17 @@ def check(spark, path, rows, items, size=10):
     assert rows_of(report, "*") == in_order((*row, row[2] > 0) for row in brute_force.contamination(rows, items, size))
 
 
-@pytest.mark.parametrize(("rows", "items"), [(ODD_ROWS, ITEMS), ([], ITEMS), (ODD_ROWS, [])], ids=["odd", "empty", "no items"])
+@pytest.mark.parametrize(
+    ("rows", "items"), [(ODD_ROWS, ITEMS), ([], ITEMS), (ODD_ROWS, [])], ids=["odd", "empty", "no items"]
+)
 def test_odd_rows_and_items(spark, tmp_path, rows, items):
     check(spark, tmp_path, rows, items)
 
 
 def test_texts_of_two_frequent_words_are_searched_exactly_without_broadcasts(spark, tmp_path, large_data_plans):
     rng = random.Random(0)
-    rows, items = (
-        [(i, " ".join(rng.choices("aab", k=rng.randrange(most)))) for i in range(count)] for count, most in [(80, 40), (12, 12)]
-    )
+    rows = [(i, " ".join(rng.choices("aab", k=rng.randrange(40)))) for i in range(80)]
+    items = [(i, " ".join(rng.choices("aab", k=rng.randrange(12)))) for i in range(12)]
     check(spark, tmp_path, rows, [item for item in items if len(item[1]) > 6], size=6)
 
 

@@ -42,7 +42,8 @@ def test_index_follows_insertions_and_deletions_across_a_save(spark, tmp_path):
 
 
 def test_false_hits_of_overflowed_filters_are_neither_copies_nor_deleted(spark):
-    stored, others = (spark.range(first, first + 60_000).selectExpr("id AS doc_id", "string(id) AS text") for first in (0, 10**6))
+    stored = spark.range(60_000).selectExpr("id AS doc_id", "string(id) AS text")
+    others = stored.selectExpr("doc_id", "'other ' || text AS text")
     index, verdicts = DigestIndex.empty(spark, 0).insert(stored)
     assert verdicts.where("kept AND keep_id = doc_id AND group_size = 1").count() == 60_000
     assert index.lookup(others).where("keep_id IS NOT NULL").isEmpty()

@@ -19,7 +19,8 @@ def test_filters_lose_no_matching_block(spark, percent):
         loss = rng.choice([0, 0.1, 0.4])
         return " ".join(word for word in rng.choice(NOTICES)[1].split() if rng.random() >= loss)
 
-    rows = [(i, " ".join(f"{prose(i + j, rng.randrange(70))} {damaged_notice()}" for j in range(3))) for i in range(150)]
+    texts = (" ".join(f"{prose(i + j, rng.randrange(70))} {damaged_notice()}" for j in range(3)) for i in range(150))
+    rows = list(enumerate(texts))
     found = {row.doc_id: row for row in scan_licenses(documents(spark, rows), threshold=percent / 100).collect()}
     for doc_id, text in rows:
         expected = brute_force.matching_blocks(text, NOTICES, percent)

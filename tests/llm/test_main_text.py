@@ -37,7 +37,7 @@ def labeller(spark):
         ('<title>t</title><script>x="</p>"</script ><style>p{}</style><!-- <p>c --><p title="a>b">x < y', ["x < y"]),
         ("a<div>b</span></li><div hidden><p>c</div>d</div>e<svg><text>f</text></svg>g<svg/>h", ["a", "b", "d", "egh"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><p>d<script>never closed", ["a", "b", "c", "d"]),
-        ("﻿<!DOCTYPE html><?xml x?><p>cut <a href='", ["cut"]),
+        ("\ufeff<!DOCTYPE html><?xml x?><p>cut <a href='", ["cut"]),
     ],
 )
 def test_blocks_hold_the_visible_text_only(page, texts):
@@ -100,7 +100,8 @@ def test_odd_pages_are_extracted_one_by_one(spark, labeller):
         (3, "u", "just some text 😀", "just some text 😀"),
         (3, "v", long_page, "\n\n".join(paragraphs)),
     ]
-    pages = small_table(spark, [case[:3] for case in cases], SCHEMA).selectExpr("*", "1 AS text", "2 AS data", "3 AS _0")
+    pages = small_table(spark, [case[:3] for case in cases], SCHEMA)
+    pages = pages.selectExpr("*", "1 AS text", "2 AS data", "3 AS _0")
     expected = in_order((page_id, url, text, len(text)) for page_id, url, _, text in cases)
     assert rows_of(extract_main_text(pages, labeller), "*") == expected
     assert extract_main_text(pages.limit(0), labeller).isEmpty()

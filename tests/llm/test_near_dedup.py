@@ -25,7 +25,8 @@ def test_odd_sketches_estimate_high_similarities_and_pass_pairs_at_the_threshold
     def distances(shared: int) -> np.ndarray:
         unions = rng.integers(2**64, size=(500, 200), dtype=np.uint64)
         size = 100 + shared // 2
-        left, right = (hasher.odd_sketches(hasher.samples(list(side))) for side in (unions[:, :size], unions[:, -size:]))
+        sides = list(unions[:, :size]), list(unions[:, -size:])
+        left, right = (hasher.odd_sketches(hasher.samples(sets)) for sets in sides)
         return np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=1)
 
     estimates = 1 + 512 / (4 * 252) * np.log(1 - 2 * distances(190) / 512)
@@ -45,7 +46,8 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     def run(first: int, last: int) -> str:
         return " ".join(f"w{i}" for i in range(first, last + 1))
 
-    texts = [run(0, 100), run(0, 80), run(0, 64), run(0, 51), run(1_000, 1_100), run(1_000, 1_079), "É a", "é A", "x", "X"]
+    texts = [run(0, 100), run(0, 80), run(0, 64), run(0, 51), run(1_000, 1_100), run(1_000, 1_079)]
+    texts += ["É a", "é A", "x", "X"]
     assert [group[2] for group in check(spark, list(enumerate(texts)))] == [0, 0, 0, 3, 4, 5, 6, 7, 8, 8]
 
 

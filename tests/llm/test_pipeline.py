@@ -19,7 +19,9 @@ PLANTED = [
 ODD_SURVIVORS = [ODD_ROWS[place] for place in (3, 4, 6, 7, 8, 11, 13, 14)]
 
 
-@pytest.mark.parametrize(("rows", "survivors"), [(CLEAN + PLANTED + ODD_ROWS, CLEAN + ODD_SURVIVORS), ([], [])], ids=["planted", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "survivors"), [(CLEAN + PLANTED + ODD_ROWS, CLEAN + ODD_SURVIVORS), ([], [])], ids=["planted", "empty"]
+)
 def test_clean_documents_and_no_others_are_encoded(spark, tmp_path, expected_ids, rows, survivors):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     small_table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
