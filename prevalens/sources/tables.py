@@ -25,10 +25,12 @@ class Table:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
-        """The table as a stream of its files; a backlog is taken in batches of about ``batch_bytes``."""
+        """The table as a stream of its files, however old; a backlog is taken in batches of about ``batch_bytes``."""
         # The file source accepts a single file only when its path is written as a pattern.
         pattern = f"{escape_glob(str(data_dir))}/{self.name}[.]parquet"
-        return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        # By default the source skips a file dated a week before the newest, which is what a backfill looks like.
+        options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+        return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
 
 
 # One published estimate for a place, period, question and group: typed, but not cleaned.

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as uploads, estimates and scores arrive.
 
-Estimates for old years come weeks late and replays may come at any time, so no job has a
-watermark: nothing is dropped for being late. The price is state that grows with the number of
-distinct records, which is why it is kept small per record and lives in RocksDB, not on the heap.
+Estimates for old years come weeks late, replays may come at any time, and a backfill brings files
+with old dates. So no job has a watermark, and the source remembers every file that it has read.
+The price is state that grows with the number of distinct records, which is why it is kept small
+per record and lives in RocksDB, not on the heap.
 """

@@ -1,5 +1,8 @@
 """Batch boundaries, arrival order, stops and restarts do not change a stream's result."""
 
+import os
+import time
+
 import pytest
 
 from prevalens.queries import streams
@@ -25,16 +28,17 @@ STREAMS = {
 def deliver(tmp_path):
     """Adds a file of rows to a table in a fresh data folder, and returns that folder."""
 
-    def add(table, rows) -> str:
+    def add(table, rows, days_old: int = 0) -> str:
         folder = tmp_path / "data" / f"{table.name}.parquet"
-        write_table(folder / f"delivery-{len(list(folder.glob('*')))}.parquet", table, rows)
+        write_table(path := folder / f"delivery {len(list(folder.glob('*')))}.parquet", table, rows)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
         return str(folder.parent)
 
     return add
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_result_is_right_after_every_delivery_and_a_lost_commit(spark, deliver, tmp_path, query):
+def test_result_is_right_after_a_lost_commit_and_a_backdated_delivery(spark, deliver, tmp_path, query):
     table, sql = STREAMS[query]
     rows, output = odd_rows()[table.name], tmp_path / "output"
     deliver(SURVEY_ROWS, odd_rows()["survey_rows"])
@@ -45,7 +49,7 @@ def test_result_is_right_after_every_delivery_and_a_lost_commit(spark, deliver,
     # A stop after the batch was stored but before the stream noted that, so that it is delivered again.
     for note in (output / "progress" / "commits").iterdir():
         note.unlink()
-    deliver(table, rows[::2])
+    deliver(table, rows[::2], days_old=40)
     assert_same_rows(query(spark, data_dir, str(output)), run_sql(sql, data_dir))
 
 
