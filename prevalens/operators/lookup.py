@@ -51,12 +51,12 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _count_salts(keys: DataFrame) -> Measured:
-    """How many tasks the hottest key of each class needs. The estimate only picks a row's route, not its result."""
+    """Enough salts for half-full tasks, by class of hot key. The estimate picks a row's route, not its result."""
     limit = GROUP_ROWS.of(keys)
     share = min(1.0, _SIGHTINGS / limit)
-    tasks = F.ceil(F.count("*") / (limit * share)).cast("int").alias("_salts")
-    seen = keys.sample(share, seed=0).groupBy(*map(quoted, keys.columns)).agg(tasks)
-    return measure(seen.where("_salts > 1").groupBy("_class").agg(F.max("_salts").alias("_salts")))
+    seen = keys.sample(share, seed=0).groupBy(*map(quoted, keys.columns))
+    loads = seen.agg((F.count("*") / (limit * share)).alias("_load")).where("_load > 1")
+    return measure(loads.groupBy("_class").agg(F.ceil(2 * F.max("_load")).cast("int").alias("_salts")))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], strategy: str) -> DataFrame:

@@ -60,6 +60,18 @@ def set_limit(spark):
         spark.conf.unset(limit.key)
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep a shuffle's partitions apart, as on large data, where Spark would merge these tiny ones."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "101"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def large_data_plans(set_limit):
     """Limits so low that a few rows take the plans meant for very large tables."""

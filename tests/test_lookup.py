@@ -44,10 +44,11 @@ def test_large_lookup_is_not_broadcast(rows, lookup, set_limit):
     assert_same_rows(joined, plain_join(rows, lookup))
 
 
-def test_hot_keys_of_a_large_lookup_stay_spread_over_tasks(spark, rows, lookup, set_limit):
+def test_hot_keys_of_a_large_lookup_stay_spread_over_tasks(spark, rows, lookup, set_limit, many_tasks):
     set_limit(limits.BROADCAST_BYTES, 10_000)
     set_limit(limits.GROUP_ROWS, 1_000)
     joined = attach(rows.repartition(6, "id"), lookup, ["key"])
+    assert plan_of(joined).count("Range (0, 9000") == 1
     assert_same_rows(joined, plain_join(rows, lookup))
     per_task = joined.groupBy("key", F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 1_000
