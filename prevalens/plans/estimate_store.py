@@ -65,7 +65,7 @@ class EstimateStore:
         """Commit a batch named after the month and a digest of its record ids, so that equal content is skipped."""
         # A replay repeats the time of first receipt, so all copies of a record fall in one month.
         records = deduplicate(deliveries)
-        earlier = [name for name in self._table.batch_names() if name.startswith(month)]
+        earlier = self._table.batch_names(month)
         if earlier:
             records = records.join(self._table.read_batches(earlier).select("record_id"), "record_id", "anti")
         changes = records.selectExpr("*", "bigint(NULL) AS row_id", "1L AS copies")

@@ -220,6 +220,7 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str, output_dir: str
     store = EstimateStore(spark, f"{output_folder(spark, output_dir)}/estimates")
     store.load_archive(SURVEY_ROWS.read(spark, data_dir))
     store.merge_feed(SURVEY_FEED.read(spark, data_dir))
+    store.compact()
     return store.read()
 
 

@@ -1,7 +1,9 @@
 """A stored Parquet table that takes appends or upserts one named batch at a time."""
 
+import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -9,28 +11,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from prevalens.sources.filesystem import find
+from prevalens.sources.filesystem import escape_glob, exists, find, publish_text, read_text
 
 _VERSION = "_version"
-_SNAPSHOT = "snapshot"
+_BUCKET = "_bucket"
 
 
 class _Part(NamedTuple):
-    version: int
-    name: str
-    path: str
+    """A ``folder`` in the table that stands for a number of ``batches``, with the ``buckets`` that it has rows in."""
+
+    folder: str
+    batches: int
+    is_merged: bool
+    buckets: list[int]
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A table with one writer, whose batches each appear whole or not at all.
 
-    Every batch goes to a new folder and counts once Spark has marked that write as complete.
-    Nothing stored is rewritten, so a batch costs only its own size and a stop harms nothing.
+    Every write goes to a new folder, and counts once a new numbered manifest lists it. Nothing stored
+    is changed, so a stop harms nothing, and no step lists the table's history. Whenever ``merge_every``
+    parts of one size have gathered they are merged into one. So a read opens a number of parts, and a
+    row is rewritten a number of times, that grows only with the logarithm of the number of batches.
 
-    Without ``keys`` batches are appended. With ``keys`` they are upserts, and reading merges the
-    rows of a key: by the aggregate that ``merge`` gives for a column, else by taking that of the
-    latest batch. After ``snapshot_every`` upserts the table is compacted.
+    Without ``keys`` batches are appended. With ``keys`` they are upserts, and the rows of a key are
+    merged: by the aggregate that ``merge`` gives for a column, else by taking that of the latest batch.
+    ``bucket`` is a small number computed from the keys, by which parts are divided for partial reads.
     """
 
     spark: SparkSession
@@ -38,62 +45,110 @@ class BatchTable:
     schema: StructType
     keys: Sequence[str] = ()
     merge: Mapping[str, Column] = field(default_factory=dict)
-    snapshot_every: int = 24
+    merge_every: int = 8
+    bucket: Column | None = None
 
-    def batch_names(self) -> list[str]:
-        """The complete batches, oldest first."""
-        return [part.name for part in self._parts() if part.name != _SNAPSHOT]
+    def batch_names(self, prefix: str = "") -> list[str]:
+        """The complete batches whose names begin with ``prefix``, oldest first."""
+        return [part.folder.split("/")[1] for part in self._batches(f"{prefix}*")]
 
     def commit(self, name: str, rows: DataFrame) -> bool:
         """Add a batch. If one of this name is already there, do nothing and return false."""
-        if name == _SNAPSHOT or not name.replace("-", "").isalnum():
+        if not name.replace("-", "").isalnum():
             raise ValueError(f"cannot name a batch {name!r}: use letters, digits and hyphens")
-        parts = self._parts()
-        if any(part.name == name for part in parts):
+        if self._batches(name):
             return False
-        if self.keys and len(_since_snapshot(parts)) > self.snapshot_every:
-            self.compact()
-            parts = self._parts()
-        self._write_after(parts, name, rows)
+        parts = self._publish(self._parts(), f"batches/{name}", rows, batches=1, is_merged=False)
+        while len(parts) >= self.merge_every and parts[-self.merge_every].batches <= parts[-1].batches:
+            parts = self._merge_last(parts, self.merge_every)
         return True
 
     def compact(self) -> None:
         """Store the table as it now reads, so that reading is a plain scan until the next batch."""
         parts = self._parts()
-        if parts and parts[-1].name != _SNAPSHOT:
-            self._write_after(parts, _SNAPSHOT, self.read())
-
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table as of its last complete batch. ``restrict`` may drop keys before their rows are merged."""
-        parts = _since_snapshot(self._parts())
-        rows = restrict(self._scan(parts))
-        if self.keys and any(part.name != _SNAPSHOT for part in parts):
+        if _need_merging(parts):
+            self._merge_last(parts, len(parts))
+
+    def read(
+        self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table, or the given ``buckets`` of it. ``restrict`` may drop keys before their rows are merged."""
+        parts = self._parts()
+        return self._merged(restrict(self._scan(parts, buckets)), parts)
+
+    def read_batches(self, names: Sequence[str]) -> DataFrame:
+        """The rows that the named batches brought, unmerged."""
+        return self._scan([part for name in names for part in self._batches(name)]).drop(_VERSION)
+
+    def buckets_of(self, name: str) -> list[int]:
+        """The buckets that the named batch brought rows to."""
+        return [bucket for part in self._batches(name) for bucket in part.buckets]
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
+
+    def _version(self) -> int:
+        """The number of manifests. They are numbered from 1 without gaps, so a bisection finds the last."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._manifest(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _parts(self, version: int | None = None) -> list[_Part]:
+        version = version or self._version()
+        return [_Part(*part) for part in json.loads(read_text(self.spark, self._manifest(version)))] if version else []
+
+    def _batches(self, pattern: str) -> list[_Part]:
+        """Of all attempts to write batches with such names, those that their manifests confirm."""
+        attempts = ["/".join(path.split("/")[-3:]) for path in find(self.spark, self.path, f"batches/{pattern}/*")]
+        versions = sorted({int(folder.split("/")[2].partition(".")[0]) for folder in attempts})
+        newest = (self._parts(version)[-1] for version in versions if exists(self.spark, self._manifest(version)))
+        return [part for part in newest if part.folder in attempts]
+
+    def _scan(self, parts: Sequence[_Part], buckets: Collection[int] | None = None) -> DataFrame:
+        folders = [part.folder for part in parts]
+        if self.bucket is not None:
+            folders = [
+                f"{part.folder}/{_BUCKET}={bucket}"
+                for part in parts
+                for bucket in part.buckets
+                if buckets is None or bucket in buckets
+            ]
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(_VERSION, LongType())]))
+        return reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
+
+    def _merged(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        if self.keys and _need_merging(parts):
             values = [name for name in self.schema.names if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(
                 *(self.merge.get(name, F.max_by(name, _VERSION)).alias(name) for name in values)
             )
         return rows.select(*self.schema.names)
 
-    def read_batches(self, names: Sequence[str]) -> DataFrame:
-        """The rows that the named batches brought, unmerged."""
-        return self._scan([part for part in self._parts() if part.name in names]).drop(_VERSION)
-
-    def _parts(self) -> list[_Part]:
-        folders = [marker.removesuffix("/_SUCCESS") for marker in find(self.spark, self.path, "*.*.*/_SUCCESS")]
-        labels = [folder.rpartition("/")[2].split(".") for folder in folders]
-        return [_Part(int(version), name, folder) for (version, name, _), folder in zip(labels, folders)]
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        stored = StructType([*self.schema, StructField(_VERSION, LongType())])
-        return self.spark.read.schema(stored).parquet(*(part.path for part in parts))
-
-    def _write_after(self, parts: Sequence[_Part], name: str, rows: DataFrame) -> None:
-        version = parts[-1].version + 1 if parts else 0
-        writer = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(_VERSION)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{version:010d}.{name}.{uuid.uuid4().hex[:8]}"
-        )
-
-
-def _since_snapshot(parts: Sequence[_Part]) -> Sequence[_Part]:
-    return parts[max((i for i, part in enumerate(parts) if part.name == _SNAPSHOT), default=0) :]
+    def _merge_last(self, parts: list[_Part], count: int) -> list[_Part]:
+        kept, last = parts[:-count], parts[-count:]
+        rows = self._merged(self._scan(last), last)
+        return self._publish(kept, "merged", rows, sum(part.batches for part in last), is_merged=True)
+
+    def _publish(self, kept: list[_Part], place: str, rows: DataFrame, batches: int, is_merged: bool) -> list[_Part]:
+        """Write ``rows`` as a new part, and a manifest that lists it after the ``kept`` ones."""
+        version = self._version() + 1
+        folder = f"{place}/{version:010d}.{uuid.uuid4().hex[:8]}"
+        rows = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(_VERSION))
+        if self.bucket is None:
+            rows.write.parquet(f"{self.path}/{folder}")
+        else:
+            divided = rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+            divided.write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        buckets = [int(path.rpartition("=")[2]) for path in find(self.spark, self.path, f"{folder}/{_BUCKET}=*")]
+        parts = [*kept, _Part(folder, batches, is_merged, buckets)]
+        publish_text(self.spark, self._manifest(version), json.dumps(parts))
+        return parts
+
+
+def _need_merging(parts: Sequence[_Part]) -> bool:
+    return len(parts) > 1 or not all(part.is_merged for part in parts)

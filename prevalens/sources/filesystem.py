@@ -1,8 +1,10 @@
-"""Folder listings on any file system that Spark can read (local, HDFS, object stores)."""
+"""Folder listings and small files on any file system that Spark can read (local, HDFS, object stores)."""
 
 import re
+import uuid
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What a Spark write leaves in its folder: data files, partition folders, markers and checksums.
 _SPARK_OUTPUT = re.compile(r"\.?part-\d+-.*|\w+=.*|\.?_SUCCESS.*|_temporary|\.spark-staging-.*")
@@ -23,6 +25,35 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(glob) or ())
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a scan, empty ones too. The names stay in the JVM, which has listed them."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _open(spark, path)
+    return filesystem.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _open(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    filesystem, location = _open(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(path)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over anything but the output of an earlier Spark write.
 

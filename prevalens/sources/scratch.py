@@ -29,25 +29,24 @@ def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="prevalens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root is None and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return root or tempfile.gettempdir()
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
+def session_folder(spark: SparkSession) -> str:
+    """A new folder that is removed when the application ends. Unless they have a place, checkpoints go there too."""
     folder = f"{shared_root(spark).rstrip('/')}/prevalens-{uuid.uuid4().hex}"
     create_temporary(spark, folder)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
     return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in shared storage that lasts as long as the application."""
-    return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{session_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -94,7 +93,8 @@ def _width_sql(item: StructField) -> str:
 
 def measure(df: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint a table, taking its rows, bytes and any further aggregates in the same pass."""
-    shared_root(df.sparkSession)
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        session_folder(df.sparkSession)
     observation = Observation()
     observed = df.observe(
         observation,

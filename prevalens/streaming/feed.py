@@ -28,6 +28,7 @@ from prevalens.streaming.job import StreamJob, commit_batch, upsert_job
 
 LATE_AFTER_HOURS = 24
 
+_STATE_BUCKETS = 32
 _STATISTICS_SCHEMA = "state string, row_count bigint, mean_rate double, median_rate double, mode_rate double"
 _MODEL_SCHEMA = "education string, row_count bigint, mean double"
 _SCORED_SCHEMA = "record_id bigint, education string, actual_rate double, predicted_rate double"
@@ -54,20 +55,23 @@ def track_state_statistics(feed: DataFrame, folder: str) -> StreamJob:
     """Keep each state's mean, exact median and mode in ``<folder>/table``.
 
     The stream maintains a count per state and rate, which spreads a large state over all tasks.
-    Each batch then recomputes the statistics of just the states that it touched.
+    The counts are stored in buckets by a hash of the state. Each batch reads just the buckets, and
+    recomputes the statistics of just the states, that it touched.
     """
     spark = feed.sparkSession
     records = feed.where(has_weight_topic() & F.isnotnull("location_desc") & has_valid_value()).select(
         "record_id", stripped_form("location_desc").alias("state"), "data_value"
     )
     updates = value_counts(_once_per_record(records), ["state"], "data_value")
-    counts = BatchTable(spark, f"{folder}/rate_counts", updates.schema, ["state", "value"])
+    bucket = F.pmod(F.xxhash64("state"), F.lit(_STATE_BUCKETS))
+    counts = BatchTable(spark, f"{folder}/rate_counts", updates.schema, ["state", "value"], bucket=bucket)
     statistics = BatchTable(spark, f"{folder}/table", StructType.fromDDL(_STATISTICS_SCHEMA), ["state"])
 
     def refresh(changed_counts: DataFrame, batch_id: int) -> None:
         commit_batch(counts, changed_counts, batch_id)
         changed_states = counts.read_batches([str(batch_id)]).selectExpr("state", "true AS changed").distinct()
-        affected = counts.read(lambda stored: attach(stored, changed_states, ["state"]).where("changed"))
+        touched = counts.buckets_of(str(batch_id))
+        affected = counts.read(lambda stored: attach(stored, changed_states, ["state"]).where("changed"), touched)
         statistics.commit(str(batch_id), rate_statistics_of_counts(affected, ["state"]))
 
     return StreamJob(spark, folder, updates.writeStream.outputMode("update").foreachBatch(refresh), statistics.read)

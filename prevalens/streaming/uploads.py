@@ -1,15 +1,20 @@
 """Loading CSV uploads as they arrive."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prevalens.functions.dates import utc_day
+from prevalens.operators.lookup import attach
 from prevalens.sources.batch_table import BatchTable
-from prevalens.sources.scratch import checkpoint
+from prevalens.sources.filesystem import escape_glob
+from prevalens.sources.scratch import measure
 from prevalens.sources.uploads import CsvFiles
 from prevalens.streaming.job import StreamJob
 
+_PLACE = ("_metadata.file_path AS source", "_metadata.row_index AS row_no")
 _FILE_SCHEMA = "file_id bigint, upload_date date"
 _RECORD_SCHEMA = (
     f"{_FILE_SCHEMA}, year_start int, year_end int, location_desc string, topic string, question string, "
@@ -22,18 +27,26 @@ def _unusable_table(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def ingest_uploads(uploads: DataFrame, folder: str) -> StreamJob:
-    """Append the typed records of each ``file_id`` once to ``<folder>/table``, and list the unusable files."""
+    """Append the typed records of each ``file_id`` once to ``<folder>/table``, and list the unusable files.
+
+    ``uploads`` is a stream of Parquet files. Only the ids and their places go through the stream's
+    state. The texts of the new ones are then read from those places and parsed in the same task.
+    """
     spark = uploads.sparkSession
     records = BatchTable(spark, f"{folder}/table", StructType.fromDDL(_RECORD_SCHEMA))
     unusable = _unusable_table(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        files = CsvFiles.from_uploads(checkpoint(batch), ["file_id", "upload_date"])
+        new = measure(batch.withColumn("is_new", F.lit(True)), sources=F.collect_set("source"))
+        sources = (escape_glob(unquote(source)) for source in sorted(new.metrics["sources"]))
+        delivered = spark.read.schema(uploads.schema).parquet(*sources).selectExpr("*", *_PLACE)
+        texts = attach(delivered, new, ["file_id", "source", "row_no"]).where("is_new")
+        dated = texts.withColumn("upload_date", utc_day("uploaded_at"))
+        files = CsvFiles.from_uploads(dated, ["file_id", "upload_date"])
         records.commit(str(batch_id), files.load())
         unusable.commit(str(batch_id), files.unusable())
 
-    dated = uploads.select("file_id", utc_day("uploaded_at").alias("upload_date"), "csv_text")
-    new_files = dated.dropDuplicates(["file_id"])
+    new_files = uploads.selectExpr("file_id", *_PLACE).dropDuplicates(["file_id"])
     return StreamJob(spark, folder, new_files.writeStream.foreachBatch(load), records.read)
 
 

@@ -1,6 +1,7 @@
 """Scratch space, the batch table, and merging deliveries into the stored estimates."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from prevalens.plans.estimate_store import EstimateStore
 from prevalens.queries.cleaning import INCREMENTAL_CLEAN_MERGE_SQL
+from prevalens.sources import batch_table
 from prevalens.sources.batch_table import BatchTable
-from prevalens.sources.scratch import measure, shared_root, stage
+from prevalens.sources.scratch import measure, session_folder, shared_root, stage
 from prevalens.sources.tables import SURVEY_FEED, SURVEY_ROWS, small_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.plans import plan_of
@@ -30,8 +32,18 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in stage(spark.range(5)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_checkpoints_without_a_place_go_to_the_folder_that_is_removed_at_exit(spark, tmp_path):
+    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.checkpoint.dir": str(tmp_path)}
+    session = Mock(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsparkSession=spark._jsparkSession)
+    folder = session_folder(session)
+    assert folder.startswith(f"{tmp_path}/prevalens-")
+    context.setCheckpointDir.assert_called_once_with(f"{folder}/checkpoints")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
 
@@ -52,8 +64,8 @@ def test_a_batch_is_appended_once(spark, table):
 @pytest.mark.parametrize(
     ("is_summed", "expected"), [(False, {"0": 6, "1": 5, None: 6}), (True, {"0": 12, "1": 9, None: 21})]
 )
-def test_upserts_merge_by_key_across_snapshots(spark, table, is_summed, expected):
-    totals = table(keys=["key"], merge={"amount": F.sum("amount")} if is_summed else {}, snapshot_every=2)
+def test_upserts_merge_by_key_across_merged_parts(spark, table, is_summed, expected):
+    totals = table(keys=["key"], merge={"amount": F.sum("amount")} if is_summed else {}, merge_every=2)
     for number in range(7):
         totals.commit(str(number), small_table(spark, [(str(number % 2), number), (None, number)], SCHEMA))
     assert dict(totals.read().collect()) == expected
@@ -61,11 +73,32 @@ def test_upserts_merge_by_key_across_snapshots(spark, table, is_summed, expected
     assert len({path.rpartition("/")[0] for path in totals.read().inputFiles()}) <= 3
 
 
+def test_fifty_commits_list_and_read_a_bounded_number_of_paths(spark, table, monkeypatch):
+    listed, find = [], batch_table.find
+    monkeypatch.setattr(batch_table, "find", lambda *where: listed.extend(found := find(*where)) or found)
+    for number in range(50):
+        listed.clear()
+        table().commit(str(number), small_table(spark, [("x", number)], SCHEMA))
+        assert len({path.rpartition("/")[0] for path in table().read().inputFiles()}) <= 12
+        assert not listed
+    assert not table().commit("3", small_table(spark, [("x", -1)], SCHEMA)) and len(listed) == 1
+    assert sorted(row.amount for row in table().read().collect()) == list(range(50))
+
+
+def test_a_read_of_some_buckets_opens_no_others(spark, table):
+    totals = table(keys=["key"], bucket=F.length("key"), merge_every=2)
+    for number, keys in enumerate([["a", "bb", "ccc"], [], ["dd"]]):
+        totals.commit(str(number), small_table(spark, [(key, number) for key in keys], SCHEMA))
+    touched = totals.read(buckets=totals.buckets_of("2"))
+    assert dict(touched.collect()) == {"bb": 0, "dd": 2}
+    assert all("_bucket=2" in path for path in touched.inputFiles())
+
+
 def test_a_half_written_batch_is_invisible_and_can_be_retried(spark, table, tmp_path):
     table().commit("a", small_table(spark, [("x", 1)], SCHEMA))
     table().commit("b", small_table(spark, [("y", 2)], SCHEMA))
-    # A stop after the data files were moved into place, but before the write was marked complete.
-    next(tmp_path.glob("table/*.b.*/_SUCCESS")).unlink()
+    # A stop after the data files were moved into place, but before a manifest listed them.
+    max(tmp_path.glob("table/manifests/*.json")).unlink()
     assert table().read().collect() == [("x", 1)]
     assert table().commit("b", small_table(spark, [("y", 2)], SCHEMA))
     assert sorted(table().read().collect()) == [("x", 1), ("y", 2)]
