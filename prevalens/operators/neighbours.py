@@ -8,25 +8,26 @@ beyond it.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from prevalens.functions.columns import column, sql_array, sql_point
 from prevalens.functions.draws import uniform
-from prevalens.kernels.nearest import BoxTree, boxes_within, matrix, nearest, search_region
+from prevalens.kernels.nearest import BoxTree, boxes_within, matrix, search_region
 from prevalens.limits import GROUP_ROWS, REGION_ROWS
 from prevalens.operators.lookup import attach
-from prevalens.sources.scratch import measure, stage
+from prevalens.sources.scratch import Measured, measure, stage
 
-# Region borders are placed on a sample of bounded size; it has no bearing on which rows are searched.
+# As in a range sort, borders are placed on a sample of bounded size; it has no bearing on which rows are searched.
 _SAMPLE_PER_REGION = 256
 _SAMPLE_POINTS = 1_000_000
+_CELL = ("region", "share", "piece")
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,10 @@ class NeighbourIndex:
     """Training rows, prepared for finding the ``k`` nearest by Euclidean distance."""
 
     training: DataFrame
+    regions: "_Regions"
+    pieces: Measured
     features: Sequence[str]
     k: int
-    regions: "_Regions | None"
 
     @classmethod
     def fit(
@@ -49,79 +51,96 @@ class NeighbourIndex:
         # limit before the shuffle, so a feature vector shared by most rows costs k rows per task.
         copies = Window.partitionBy(*(F.get("point", i) for i in range(len(features)))).orderBy("id")
         first_copies = points.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).drop("copy")
-        distinct = measure(first_copies.withColumn("region", F.lit(0)))
-        if distinct.rows <= REGION_ROWS.of(df):
-            # The points fill no more than one region, so there are no borders to place or cross.
-            return cls(distinct.table, features, k, None)
-        regions = _Regions.fit(distinct.table, distinct.rows, k)
-        training = stage(distinct.table.withColumn("region", regions.home()))
-        return cls(training, features, k, regions.shrunk_to(training))
+        distinct = measure(first_copies)
+        regions = _Regions.fit(distinct, len(features), k)
+        return cls(*regions.settle(distinct.table), features, k)
 
     def search(self, queries: DataFrame, key: str, recall: float = 1.0) -> DataFrame:
         """Each query's ``key`` with the ``position``, ``neighbour_id``, ``distance`` and ``label`` of its neighbours.
 
-        By default they are exact. With a ``recall`` below 1, the first pass also visits the regions
-        that begin close by, and if that proves the answer for at least this share of the queries,
-        the second pass is left out. The other queries then may miss a neighbour beyond a border.
+        By default they are exact. With a ``recall`` below 1, the queries of which only the last neighbour
+        is in doubt are spared the second pass, provided that this share of all pairs is certain even so.
         """
         probes = queries.select(column(key).alias("id"), _point(self.features), F.lit(math.inf).alias("radius"))
-        if self.regions is None:
-            found = self._search(probes.withColumn("region", F.lit(0)))
-        else:
-            found = self._search_across_regions(probes, recall)
+        found = stage(self._merged(self._search(probes.withColumn("region", self.regions.home()))))
+
+        last, in_doubt = F.col("position") == self.k, F.size(self.regions.others_within("distance")) > 0
+        bounds = measure(
+            found.where(F.col("position") >= self.k - (recall < 1)).withColumn("in_doubt", in_doubt),
+            queries=F.count_if(last),
+            doubts=F.count_if(last & F.col("in_doubt")),
+            earlier_doubts=F.count_if(~last & F.col("in_doubt")),
+        )
+        count, doubts, earlier_doubts = bounds.metrics.values()
+        spare_last = doubts - earlier_doubts <= (1 - recall) * self.k * count
+        if earlier_doubts if spare_last else doubts:
+            doubtful = bounds.table.where(F.col("in_doubt") & (F.col("position") == self.k - spare_last))
+            beyond = F.explode(self.regions.others_within("radius")).alias("region")
+            more = self._search(doubtful.select("id", "point", "radius", beyond))
+            found = self._merged(found.drop("radius").unionByName(more))
         return found.select(F.col("id").alias(key), "position", "neighbour_id", "distance", "label")
 
-    def _search_across_regions(self, probes: DataFrame, recall: float) -> DataFrame:
-        is_exact = recall >= 1
-        visited = F.array(self.regions.home()) if is_exact else self.regions.close_by(self.k)
-        found = self._search(probes.withColumn("region", F.explode(visited)))
-        found = stage(found if is_exact else self._merged(found))
+    def _search(self, probes: DataFrame) -> DataFrame:
+        """Search each probe in its ``region``.
 
-        bounds = found.where(F.col("position") == self.k).selectExpr("id", "point", "distance AS radius")
-        unvisited = bounds.withColumn("regions", F.array_except(self.regions.within_radius(), visited))
-        checked = measure(unvisited, proven=F.count_if(F.size("regions") == 0))
-        if checked.metrics["proven"] >= recall * checked.rows:
-            return found
-        beyond = self._search(checked.table.selectExpr("id", "point", "radius", "explode(regions) AS region"))
-        return self._merged(found.unionByName(beyond))
+        A crowded region's probes are split into shares, and an overfull region's points into pieces.
+        Each share meets each piece in a task of its own.
+        """
+        probes = measure(probes).table
+        asked = probes.groupBy("region").agg(F.ceil(F.count("*") / GROUP_ROWS.of(probes)).alias("shares"))
+        grid = measure(attach(asked, self.pieces, ["region"]), cells=F.expr("sum(shares * pieces)"))
 
-    def _search(self, probes: DataFrame) -> DataFrame:
-        probes, training = _share_out(probes, self.training)
-        probe_types, training_types = dict(probes.dtypes), dict(training.dtypes)
+        def dealt(rows: DataFrame, own: str, every: str) -> GroupedData:
+            placed = attach(rows, grid, ["region"]).selectExpr(
+                "*", f"pmod(xxhash64(id), {own}s) AS {own}", f"explode(sequence(0L, {every}s - 1)) AS {every}"
+            )
+            return placed.repartition(grid.metrics["cells"] or 1, *_CELL).groupBy(*_CELL)
+
+        probe_types, training_types = dict(probes.dtypes), dict(self.training.dtypes)
         schema = StructType.fromDDL(
             f"id {probe_types['id']}, point array<double>, position int, "
             f"neighbour_id {training_types['id']}, distance double, label {training_types['label']}"
         )
         k, arrow_schema = self.k, to_arrow_schema(schema)
-        regions = probes.groupBy("region", "share").cogroup(training.groupBy("region", "share"))
-        return regions.applyInArrow(lambda sent, resident: search_region(sent, resident, k).cast(arrow_schema), schema)
+        cells = dealt(probes, "share", "piece").cogroup(dealt(self.training, "piece", "share"))
+        return cells.applyInArrow(lambda sent, resident: search_region(sent, resident, k).cast(arrow_schema), schema)
 
     def _merged(self, candidates: DataFrame) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-        return candidates.withColumn("position", position).where(F.col("position") <= self.k)
+        """Each query's k best candidates, with the distance of the last as ``radius``."""
+        query = Window.partitionBy("id")
+        ranked = candidates.withColumn("position", F.row_number().over(query.orderBy("distance", "neighbour_id")))
+        return ranked.where(F.col("position") <= self.k).withColumn("radius", F.max("distance").over(query))
 
 
 @dataclass(frozen=True)
 class _Regions:
-    """A partition of space in which every region holds at least k training points."""
+    """A partition of space in which every region holds at least k training points, if there are that many."""
 
     tree: BoxTree
-    sample: np.ndarray
-    sampled_share: float
 
     @classmethod
-    def fit(cls, points: DataFrame, rows: int, k: int) -> "_Regions":
-        count = math.ceil(rows / REGION_ROWS.of(points))
-        share = min(1.0, min(_SAMPLE_POINTS, count * max(_SAMPLE_PER_REGION, 4 * k)) / rows)
-        sample = matrix(points.where(uniform("id", seed=0) < share).select("point").toArrow()["point"])
-        return cls(BoxTree(sample, math.ceil(len(sample) / count), k), sample, share)
-
-    def shrunk_to(self, training: DataFrame) -> "_Regions":
-        """Limit each region to the extent of its points, so that a far-off query reaches only a few."""
-        axes = [f"point[{i}]" for i in range(self.sample.shape[1])]
-        corners = (F.expr(sql_array(f"{end}({axis})" for axis in axes)) for end in ("min", "max"))
-        region, low, high = training.groupBy("region").agg(*corners).toArrow().columns
-        return replace(self, tree=self.tree.shrunk(region.to_numpy(), matrix(low), matrix(high)))
+    def fit(cls, points: Measured, axes: int, k: int) -> "_Regions":
+        """Aim at a region for every core, and at more if they would exceed their size."""
+        cores = points.table.sparkSession.sparkContext.defaultParallelism
+        count = max(cores, math.ceil(points.rows / REGION_ROWS.of(points.table)))
+        share = min(_SAMPLE_POINTS, count * max(_SAMPLE_PER_REGION, 4 * k)) / max(points.rows, 1)
+        drawn = points.table.where(uniform("id", seed=0) < share).select("point").toArrow()["point"]
+        sample = matrix(drawn) if len(drawn) else np.empty((0, axes))
+        return cls(BoxTree(sample, math.ceil(len(sample) / count), k))
+
+    def settle(self, points: DataFrame) -> tuple[DataFrame, "_Regions", Measured]:
+        """Store the points with their ``region``, and tell how many ``pieces`` each region must be cut into.
+
+        The regions that are returned end at their outermost points, so that a far-off query reaches only a few.
+        """
+        training = stage(points.withColumn("region", self.home()))
+        axes = [f"point[{i}]" for i in range(self.tree.low.shape[1])]
+        corners = (F.expr(f"{sql_array(f'{end}({axis})' for axis in axes)} AS {end}") for end in ("min", "max"))
+        pieces = F.ceil(F.count("*") / (2 * REGION_ROWS.of(points))).alias("pieces")
+        extents = measure(training.groupBy("region").agg(*corners, pieces))
+        region, low, high, _ = extents.table.toArrow().columns
+        tree = self.tree.shrunk(region.to_numpy(), matrix(low), matrix(high)) if extents.rows else self.tree
+        return training, _Regions(tree), extents.select("region", "pieces")
 
     def home(self) -> Column:
         tree = self.tree
@@ -132,46 +151,16 @@ class _Regions:
 
         return home_region("point")
 
-    def within_radius(self) -> Column:
+    def others_within(self, radius: str) -> Column:
+        """The regions, besides a point's own, that come within the given distance of it."""
         tree = self.tree
 
         @F.arrow_udf("array<int>")
         def regions_within(points: pa.Array, radii: pa.Array) -> pa.Array:
             return boxes_within(tree, matrix(points), radii.to_numpy())
 
-        return regions_within("point", "radius")
-
-    def close_by(self, k: int) -> Column:
-        """A point's own region and those within the distance at which a k-th neighbour is typically found there."""
-        tree, reach = self.tree, self._typical_distances(k)
-
-        @F.arrow_udf("array<int>")
-        def regions_close_by(points: pa.Array) -> pa.Array:
-            places = matrix(points)
-            return boxes_within(tree, places, reach[tree.home(places)])
-
-        return F.array_union(F.array(self.home()), regions_close_by("point"))
-
-    def _typical_distances(self, k: int) -> np.ndarray:
-        """Per region, the mean distance to a k-th neighbour in the sample, scaled to the full density."""
-        tree, sample = self.tree, self.sample
-        query, rank, _, distance = nearest(sample, np.arange(len(sample)), sample, np.full(len(sample), np.inf), k + 1)
-        totals = np.bincount(tree.home(sample[query[rank == k]]), distance[rank == k], minlength=len(tree.size))
-        return totals / tree.size * self.sampled_share ** (1 / sample.shape[1])
+        return F.array_remove(regions_within("point", radius), self.home())
 
 
 def _point(features: Sequence[str]) -> Column:
     return F.expr(f"{sql_point(features)} AS point")
-
-
-def _share_out(probes: DataFrame, training: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the probes of a crowded region into shares, each with its own copy of the region's points."""
-    limit = GROUP_ROWS.of(probes)
-    measured = measure(probes)
-    if measured.rows <= limit:
-        return measured.table.withColumn("share", F.lit(0)), training.withColumn("share", F.lit(0))
-    shares = measure(measured.table.groupBy("region").agg(F.ceil(F.count("*") / limit).alias("shares")))
-    return (
-        attach(measured.table, shares, ["region"]).withColumn("share", F.expr("pmod(xxhash64(id), shares)")),
-        attach(training, shares, ["region"]).withColumn("share", F.expr("explode(sequence(0L, shares - 1))")),
-    )

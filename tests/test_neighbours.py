@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from prevalens import limits
 from prevalens.kernels.nearest import BoxTree, nearest
 from prevalens.models.knn import with_votes
+from prevalens.operators import neighbours
 from prevalens.operators.neighbours import NeighbourIndex
 from prevalens.sources.tables import small_table
 from tests.brute_force import nearest_rows
@@ -60,6 +61,23 @@ def test_search_across_regions_and_shares_is_exact(spark, large_data_plans, set_
     ]
 
 
+def test_a_small_table_is_shared_out_too(spark):
+    training = numbered_table(spark, np.random.default_rng(1).normal(size=(2_000, 2)))
+    index = NeighbourIndex.fit(training, ["x0", "x1"], "id", 5)
+    assert index.pieces.rows >= spark.sparkContext.defaultParallelism
+
+
+def test_a_region_that_the_sample_left_too_large_is_searched_in_pieces(spark, set_limit, monkeypatch):
+    set_limit(limits.REGION_ROWS, 30)
+    monkeypatch.setattr(neighbours, "_SAMPLE_POINTS", 8)
+    points = np.random.default_rng(2).normal(size=(400, 2))
+    training = numbered_table(spark, points)
+    index = NeighbourIndex.fit(training, ["x0", "x1"], "id", 3)
+    assert frame(index.pieces.table).pieces.max() > 1
+    answers = frame(index.search(training, "id")).sort_values("position").groupby("id").neighbour_id.agg(list)
+    assert answers.tolist() == [nearest_rows(points, np.arange(400), place, 3)[0].tolist() for place in points]
+
+
 @pytest.mark.parametrize("shift", [0.0, 40.0], ids=["queries among the points", "queries far away"])
 def test_approximate_search_keeps_its_promised_recall(spark, set_limit, shift):
     set_limit(limits.REGION_ROWS, 1_000)
