@@ -58,7 +58,7 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Clean a CSV file, fit one model and write its scores and chart data."""
+    """Clean each CSV file, fit one model to it and write its scores and chart data."""
     return file_jobs.run_upload_model(spark, args.input, args.model, args.output, args.file_id)
 
 
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     file_job("explore", _explore)
     model = file_job("model", _model)
     model.add_argument("--model", required=True, choices=demographic_models.MODELS)
-    model.add_argument("--file-id", type=int, help="the one file to use from a table of uploads")
+    model.add_argument("--file-id", help="only this file: its number in a table of uploads, or its name in a folder")
     for name, run, choices in [
         ("education-models", _education_models, list(education_models.MODELS)),
         ("demographic-models", _demographic_models, list(demographic_models.MODELS)),

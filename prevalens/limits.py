@@ -23,7 +23,5 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.prevalens.broadcastBytes", 32 * 1024 * 1024)
 # The most rows of a single key that one task is given; larger groups are split.
 GROUP_ROWS = Limit("spark.prevalens.groupRows", 250_000)
-# The most distinct feature combinations that a model is fitted on in memory.
-MODEL_CELLS = Limit("spark.prevalens.modelCells", 5_000)
 # The number of training points aimed at for one region of a neighbour search.
 REGION_ROWS = Limit("spark.prevalens.regionRows", 32_000)

@@ -1,49 +1,40 @@
-"""Random forests on coded features.
+"""Random forests on categorical features, grown by MLlib on the training rows where they lie.
 
-One aggregation reduces the rows to cells. If these are few, as with demographic groups, the trees
-are shared out over the executors, and each tree draws its bootstrap sample from the counts. That
-takes one job, where MLlib takes one per level. If the cells are too many for one task, MLlib's
-forest, which shares out the rows instead, is used.
+Every category has a bin of its own, however many there are. The rows are partitioned and sorted by
+their key first, so the bootstrap draws the same rows on every run and on every cluster.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column, weight_of
-from prevalens.kernels.trees import grow_tree, predict_tree, resample_classes, resample_measure
-from prevalens.limits import MODEL_CELLS
+from prevalens.functions.columns import column
 from prevalens.models.solver_input import as_categories
+from prevalens.operators.encoding import Codebook
 from prevalens.operators.lookup import attach
 from prevalens.sources.scratch import measure
 from prevalens.sources.tables import small_table
 
-# Integer columns that count from 0, each mapped to its number of categories, or to None if it is ordered.
-Features = Mapping[str, int | None]
-
-_TREE_SCHEMA = (
-    "feature array<bigint>, limit array<bigint>, first_child array<bigint>, mean array<double>, "
-    "left_keys array<bigint>, importance array<double>, stride bigint"
-)
-_MLLIB_MAX_DEPTH = 30
-_MLLIB_BINS = 32
-_MLLIB_PARTS = 64
+# MLlib's deepest tree, which has room for a billion leaves.
+FULL_DEPTH = 30
+# With this many bins MLlib tries every subset of up to five categories; larger sets are ordered first.
+_LEAST_BINS = 32
+# A task passes each of its rows down every tree at every level, and is given about this many such passes.
+_PASSES_PER_TASK = 2_000_000
+# Each task reports statistics for all open nodes, so beyond this number tasks grow instead of multiplying.
+_MOST_TASKS = 20_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Without ``max_depth`` the trees are fully grown."""
-
     trees: int
-    max_depth: int | None
+    max_depth: int
     seed: int
 
 
@@ -55,131 +46,76 @@ class Forest:
     _predict_cells: Callable[[DataFrame], DataFrame]
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add the ``prediction``. The trees are walked once per distinct combination of features."""
+        """Add the ``prediction``. The trees are walked once per distinct combination of features, seen or not."""
         features = list(self.importances)
         return attach(df, self._predict_cells(df.select(*map(column, features)).distinct()), features)
 
-    def ranked_importances(self, spark: SparkSession, names: Sequence[str] | None = None) -> DataFrame:
-        """Each ``feature``, under its own or a given name, with its ``importance`` and ``position``, highest first."""
-        ranked = sorted(zip(names or self.importances, self.importances.values()), key=lambda item: (-item[1], item[0]))
+    def ranked_importances(self, spark: SparkSession) -> DataFrame:
+        """Each ``feature`` with its ``importance`` and ``position``, highest first."""
+        ranked = sorted(self.importances.items(), key=lambda item: (-item[1], item[0]))
         rows = [(*item, position) for position, item in enumerate(ranked, start=1)]
         return small_table(spark, rows, "feature string, importance double, position int")
 
 
 def fit_forest_classifier(
-    df: DataFrame, features: Features, label: str, classes: int, settings: ForestSettings, weight: str | None = None
+    df: DataFrame, features: Sequence[str], label: str, key: str, settings: ForestSettings
 ) -> Forest:
-    """Predict the labels 0 to ``classes - 1``; each split chooses among the square root of the features.
+    """Predict labels that count from 0; each split chooses among the square root of the features.
 
-    ``weight`` names the number of rows that each row stands for, if they are already counted.
     A tied vote, and so a forest without rows, gives the lowest label.
     """
-    task = _Task(
-        totals=[f"sum(IF(_label = {i}, _rows, 0))" for i in range(classes)],
-        resample=resample_classes,
-        features_per_split=math.ceil(math.sqrt(len(features))),
-        decide="int(array_position(mean, array_max(mean)) - 1)",
-        result_type="int",
-        without_rows=0,
-        estimator=RandomForestClassifier,
-    )
-    return _fit(df, features, label, weight, task, settings)
-
-
-def fit_forest_regressor(df: DataFrame, features: Features, label: str, settings: ForestSettings) -> Forest:
-    """Predict a number; each split chooses among all features."""
-    task = _Task(
-        totals=[f"{moment}(_label)" for moment in ("count", "avg", "stddev_pop", "min", "max")],
-        resample=resample_measure,
-        features_per_split=len(features),
-        decide="mean[0]",
-        result_type="double",
-        without_rows=None,
-        estimator=RandomForestRegressor,
-    )
-    return _fit(df, features, label, None, task, settings)
-
+    estimator = RandomForestClassifier(featureSubsetStrategy="sqrt")
+    return _fit(estimator, df, features, label, key, settings, "int", F.lit(0))
 
-@dataclass(frozen=True)
-class _Task:
-    """What differs between classification and regression."""
 
-    totals: Sequence[str]
-    resample: Callable
-    features_per_split: int
-    decide: str
-    result_type: str
-    without_rows: int | None
-    estimator: type
+def fit_forest_regressor(
+    df: DataFrame, features: Sequence[str], label: str, key: str, settings: ForestSettings
+) -> Forest:
+    """Predict a number, or null if there were no rows; each split chooses among all features."""
+    estimator = RandomForestRegressor(featureSubsetStrategy="all")
+    return _fit(estimator, df, features, label, key, settings, "double", F.lit(None))
 
 
 def _fit(
-    df: DataFrame, features: Features, label: str, weight: str | None, task: _Task, settings: ForestSettings
-) -> Forest:
-    df = df.select(*map(column, features), column(label).alias("_label"), weight_of(weight).alias("_rows"))
-    totals = (F.expr(f"{sql} AS _total{i}") for i, sql in enumerate(task.totals))
-    cells = measure(df.groupBy(*map(column, features)).agg(*totals))
-    if cells.rows == 0:
-        guess = F.lit(task.without_rows).cast(task.result_type)
-        return Forest(dict.fromkeys(features, 0.0), lambda distinct: distinct.withColumn("prediction", guess))
-    if cells.rows <= MODEL_CELLS.of(df):
-        counted = np.array(sorted(cells.table.collect()), float)
-        return _share_out_trees(df.sparkSession, counted, features, task, settings)
-    return _share_out_rows(df, features, task, settings)
-
-
-def _share_out_trees(
-    spark: SparkSession, cells: np.ndarray, features: Features, task: _Task, settings: ForestSettings
+    estimator: RandomForestClassifier | RandomForestRegressor,
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    key: str,
+    settings: ForestSettings,
+    result_type: str,
+    without_rows: Column,
 ) -> Forest:
-    values, totals = cells[:, : len(features)].astype(int), cells[:, len(features) :]
-    is_categorical = [size is not None for size in features.values()]
-    max_depth = len(cells) if settings.max_depth is None else settings.max_depth
-    resample, features_per_split, seed = task.resample, task.features_per_split, settings.seed
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree_no in (number for batch in batches for number in batch["id"].to_pylist()):
-            random = np.random.default_rng([seed, tree_no])
-            tree = grow_tree(values, *resample(totals, random), is_categorical, max_depth, features_per_split, random)
-            yield pa.RecordBatch.from_pylist([tree])
-
-    tasks = min(settings.trees, spark.sparkContext.defaultParallelism)
-    grown = spark.range(0, settings.trees, numPartitions=tasks).mapInArrow(grow, _TREE_SCHEMA)
-    trees = grown.toArrow().to_pandas().to_dict("records")
-    shares = [tree["importance"] / tree["importance"].sum() for tree in trees if tree["importance"].any()]
-    importances = np.mean(shares, axis=0) if shares else np.zeros(len(features))
-    forest = spark.sparkContext.broadcast(trees)
-
-    @F.arrow_udf("array<double>")
-    def mean_of_trees(*columns: pa.Array) -> pa.Array:
-        rows = np.column_stack([codes.to_numpy() for codes in columns])
-        return pa.array(list(sum(predict_tree(tree, rows) for tree in forest.value) / len(forest.value)))
-
-    def predict_cells(distinct: DataFrame) -> DataFrame:
-        means = distinct.withColumn("mean", mean_of_trees(*map(column, features)))
-        return means.withColumn("prediction", F.expr(task.decide)).drop("mean")
-
-    return Forest(dict(zip(features, importances.tolist())), predict_cells)
-
-
-def _share_out_rows(df: DataFrame, features: Features, task: _Task, settings: ForestSettings) -> Forest:
-    # MLlib's bootstrap keeps or drops a weighted row as a whole, so counted rows are cut into parts.
-    parts = f"least(_rows, {_MLLIB_PARTS})"
-    cases = df.selectExpr("*", f"_rows / {parts} AS _weight", f"explode(sequence(1, {parts})) AS _part")
-    sizes = {name: size for name, size in features.items() if size is not None}
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = task.estimator(
+    texts = {f"_category{i}": column(name).cast("string") for i, name in enumerate(features)}
+    codes = {name: f"{name}_code" for name in texts}
+    chosen = df.withColumns(texts).select(column(key).alias("_key"), column(label).alias("_label"), *texts)
+    rows = measure(chosen)
+    if rows.rows == 0:
+        guess = without_rows.cast(result_type)
+        return Forest(dict.fromkeys(features, 0.0), lambda cells: cells.withColumn("prediction", guess))
+
+    codebook = Codebook.by_frequency(rows.table, list(texts))
+    assembler = VectorAssembler(inputCols=list(codes.values()), outputCol="features")
+
+    def vectors(table: DataFrame) -> DataFrame:
+        sizes = {code: codebook.sizes[name] for name, code in codes.items()}
+        return assembler.transform(as_categories(codebook.encode(table, codes), sizes))
+
+    tasks = min(math.ceil(rows.rows * settings.trees / _PASSES_PER_TASK), _MOST_TASKS)
+    training = vectors(rows.table).repartition(tasks, "_key").sortWithinPartitions("_key", "_label", *codes.values())
+    model = estimator.setParams(
         labelCol="_label",
-        weightCol="_weight",
         numTrees=settings.trees,
-        maxDepth=_MLLIB_MAX_DEPTH if settings.max_depth is None else settings.max_depth,
-        maxBins=max([_MLLIB_BINS, *sizes.values()]),
-        featureSubsetStrategy=str(task.features_per_split),
+        maxDepth=settings.max_depth,
+        maxBins=max(_LEAST_BINS, *codebook.sizes.values()),
         seed=settings.seed,
         cacheNodeIds=True,
-    ).fit(assembler.transform(as_categories(cases, sizes)))
+    ).fit(training)
+    # With two classes the training summary holds the session, which cannot be sent to tasks. A copy has none.
+    model = model.copy()
 
-    def predict_cells(distinct: DataFrame) -> DataFrame:
-        predicted = model.transform(assembler.transform(distinct))
-        return predicted.select(*map(column, features), F.col("prediction").cast(task.result_type))
+    def predict_cells(cells: DataFrame) -> DataFrame:
+        predicted = model.transform(vectors(cells.withColumns(texts)))
+        return predicted.select(*map(column, features), F.col("prediction").cast(result_type))
 
     return Forest(dict(zip(features, model.featureImportances.toArray().tolist())), predict_cells)

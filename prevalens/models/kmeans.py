@@ -1,48 +1,52 @@
 """k-means with restarts or with given starting centres, neither of which MLlib's ``KMeans`` offers.
 
-An iteration is one aggregation over the points, which returns a few sums per cluster. All starts
-advance in the same pass, so ten starts read the points no more often than one.
+Rows are reduced once to distinct points with weights. Drawing a seed, an iteration and the search
+for a point that would be better off elsewhere are each one aggregation over those points, which
+returns a few numbers per cluster. All starts advance in the same pass.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, starmap, zip_longest
+from itertools import chain, zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import quoted, sql_array, sql_number, sql_point
+from prevalens.functions.draws import uniform
+from prevalens.models.solver_input import count_cells
+from prevalens.sources.scratch import checkpoint
 from prevalens.sources.tables import small_table
 
-# Starts are warmed up on a grid of at most this many cells, each the mean and count of its points.
-_GRID_CELLS = 32_768
-_GRID_STEPS = 2_048
-_GRID_ITERATIONS = 300
-# A fit has settled once another move would shift its centres, in squares, by less than this share
+# A start has settled once another move would shift its centres, in squares, by less than this share
 # of a feature's variance, and would save less than this share of its cost.
 _SETTLED_SHIFT = 1e-4
 _SETTLED_SAVING = 1e-3
-# A start is given up if this many more savings like its last would still leave it behind the best.
-_HOPED_SAVINGS = 20
+# A single point changes cluster only to save at least this share of the cost.
+_EXCHANGE_SAVING = 1e-4
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class KMeans:
-    """Cluster centres, one row of ``centres`` per cluster, over finite ``features``."""
+    """Cluster centres, one row of ``centres`` per cluster, over finite ``features``.
+
+    ``unsettled_starts`` counts the starts of the fit that were still moving when their iterations ran out.
+    """
 
     features: Sequence[str]
     centres: np.ndarray
+    unsettled_starts: int = 0
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``cluster`` with the nearest centre, the lower one on a tie."""
         if len(self.centres) == 0:
             return df.selectExpr("*", "int(NULL) AS cluster")
-        return self.assign(df).drop("_distance").withColumnRenamed("_cluster", "cluster")
-
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add the nearest ``_cluster`` and the squared ``_distance`` to its centre."""
-        return _with_nearest(df, self.features, [list(map(sql_number, centre)) for centre in self.centres])
+        assigned = _with_nearest(df, self.features, [list(map(sql_number, centre)) for centre in self.centres])
+        return assigned.selectExpr(*map(quoted, df.columns), "_cluster AS cluster")
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """Each ``cluster`` with its centre in the feature columns."""
@@ -69,49 +73,54 @@ class Step:
         """How much moving the centres lowers the cost, before any point changes cluster."""
         return self.sizes @ self.shifts
 
-    def has_settled(self, variance: float) -> bool:
+    @property
+    def has_settled(self) -> bool:
+        centres, rows = self.moved.centres, self.sizes.sum()
+        between = self.sizes @ np.square(centres - self.sizes @ centres / rows).sum(axis=1)
+        variance = (self.cost - self.saving + between) / rows / centres.shape[1]
         return self.shifts.sum() <= _SETTLED_SHIFT * variance and self.saving <= _SETTLED_SAVING * self.cost
 
 
-def _with_nearest(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[str]]) -> DataFrame:
-    distances = {}
-    for cluster, centre in enumerate(centres):
-        gaps = (f"({quoted(name)} - {value})" for name, value in zip(features, centre))
-        distances[f"_to{cluster}"] = " + ".join(f"{gap} * {gap}" for gap in gaps)
-    first_nearest = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(distances))
-    return (
-        df.selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
-        .selectExpr("*", f"least({', '.join(distances)}, NULL) AS _distance")
-        .selectExpr("*", f"CASE _distance {first_nearest} END AS _cluster")
-        .drop(*distances)
-    )
+def weighted_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The distinct points with their number of ``rows``, stored for many passes."""
+    return checkpoint(count_cells(df, features))
 
 
-def advance(points: DataFrame, starts: Sequence[KMeans]) -> list[Step]:
-    """One iteration of every start, in a single pass. An empty cluster keeps its centre."""
-    features, k = starts[0].features, max(len(start.centres) for start in starts)
-    names = [[f"_centre{cluster}_{axis}" for axis in range(len(features))] for cluster in range(k)]
+def fit_kmeans(
+    df: DataFrame, features: Sequence[str], k: int, seed: int, starts: int = 10, max_iterations: int = 300
+) -> KMeans:
+    """The cheapest of several k-means++ starts. Fewer than ``k`` distinct points give one cluster each."""
+    points = weighted_points(df, features)
+    seeds = _draw_starts(points, features, k, seed, starts)
+    return cheapest_fit(points, seeds, max_iterations) if len(seeds[0].centres) else seeds[0]
 
-    def as_row(number: int, start: KMeans) -> str:
-        values = zip_longest(chain(*names), start.centres.ravel())
-        return f"struct({number} AS _start, {', '.join(f'{sql_number(value)} AS {name}' for name, value in values)})"
 
-    # The centres enter as generated rows, not as constants, so every iteration reuses the same compiled code.
-    paired = points.selectExpr(*map(quoted, features), f"inline({sql_array(starmap(as_row, enumerate(starts)))})")
-    means = sql_array(f"avg({quoted(name)})" for name in features)
-    clusters = _with_nearest(paired, features, names).groupBy("_start", "_cluster")
-    rows = sorted(clusters.agg(*map(F.expr, ["count(*)", "sum(_distance)", means])).collect())
-    steps = []
-    for number, start in enumerate(starts):
-        centres, sizes, cost = start.centres.copy(), np.zeros(len(start.centres), int), 0.0
-        for _, cluster, size, distance, mean in (row for row in rows if row[0] == number):
-            centres[cluster], sizes[cluster], cost = mean, size, cost + distance
-        steps.append(Step(start, KMeans(features, centres), sizes, cost))
-    return steps
+def cheapest_fit(points: DataFrame, starts: Sequence[KMeans], max_iterations: int = 300) -> KMeans:
+    """Run every start on :func:`weighted_points` until it settles; give the cheapest, with its centres ascending.
+
+    Rounded rates form heavy points that hold their own centre close, which stalls plain iterations.
+    So a settled start goes on if moving a single point to another cluster pays.
+    """
+    running, settled, finished = list(starts), [], []
+    for _ in range(max_iterations):
+        steps = advance(points, running)
+        settled += [step for step in steps if step.has_settled]
+        running = [step.moved for step in steps if not step.has_settled]
+        if not running:
+            finished += settled
+            running, settled = _exchanges(points, settled), []
+        if not running:
+            break
+    else:
+        log.warning("%d of %d k-means starts did not settle in %d passes", len(running), len(starts), max_iterations)
+        finished += settled + advance(points, running)
+    best = min(finished, key=lambda step: step.cost)
+    centres = best.start.centres[best.sizes > 0]
+    return KMeans(best.start.features, centres[np.lexsort(centres.T[::-1])], len(running))
 
 
 def iterate_from(points: DataFrame, start: KMeans, iterations: int) -> Step:
-    """The last of ``iterations`` steps from given centres. Centres that stand still are not iterated further."""
+    """The last of ``iterations`` steps on :func:`weighted_points`. Centres that stand still are not iterated."""
     for _ in range(iterations):
         [step] = advance(points, [start])
         if not step.shifts.any():
@@ -120,101 +129,88 @@ def iterate_from(points: DataFrame, start: KMeans, iterations: int) -> Step:
     return step
 
 
-def fit_kmeans(
-    points: DataFrame, features: Sequence[str], k: int, seed: int, starts: int = 10, max_iterations: int = 50
-) -> KMeans:
-    """The cheapest of several k-means++ starts, with the clusters in ascending order of centre.
+def advance(points: DataFrame, starts: Sequence[KMeans]) -> list[Step]:
+    """One iteration of every start, in a single pass. An empty cluster keeps its centre."""
+    features = starts[0].features
+    means = sql_array(f"sum(rows * {quoted(name)}) / sum(rows)" for name in features)
+    clusters = _paired(points, starts).groupBy("_start", "_cluster")
+    rows = sorted(clusters.agg(*map(F.expr, ["sum(rows)", "sum(rows * _distance)", means])).collect())
+    steps = []
+    for number, start in enumerate(starts):
+        centres, sizes, cost = start.centres.copy(), np.zeros(len(start.centres), int), 0.0
+        for _, cluster, size, distance, mean in (row for row in rows if row[0] == number):
+            # The mean of points that all lie on their centre could differ from it by a rounding error.
+            centres[cluster], sizes[cluster], cost = mean if distance else centres[cluster], size, cost + distance
+        steps.append(Step(start, KMeans(features, centres), sizes, cost))
+    return steps
 
-    Each start first converges on a grid summary of all points, which leaves only a few iterations
-    on the points themselves. Fewer than ``k`` distinct points give one cluster each.
-    """
-    means, counts, variance = _grid_summary(points, features)
-    if len(counts) == 0:
-        return KMeans(features, means)
-    random = np.random.default_rng(seed)
-    warm = np.unique([_converge_on_grid(means, counts, k, random) for _ in range(starts)], axis=0)
-
-    running, finished = [KMeans(features, centres) for centres in warm], []
-    for iteration in range(1, max_iterations + 1):
-        steps, running = advance(points, running), []
-        least_cost = min(step.cost for step in (*steps, *finished))
-        for step in steps:
-            is_done = step.has_settled(variance) or step.cost - _HOPED_SAVINGS * step.saving > least_cost
-            following = _refill(points, step, k) or (None if is_done else step.moved)
-            if following is None or iteration == max_iterations:
-                finished.append(step)
-            else:
-                running.append(following)
-        if not running:
+
+def _draw_starts(points: DataFrame, features: Sequence[str], k: int, seed: int, count: int) -> list[KMeans]:
+    """Draw each next centre with odds of weight times squared distance, by a race of hashed waiting times."""
+    starts = [KMeans(features, np.empty((0, len(features))))] * count
+    point = F.expr(sql_point(features))
+    unseeded = points.selectExpr("*", f"explode(sequence(0, {count - 1})) AS _start", "1D AS _distance")
+    for drawn in range(k):
+        paired = _paired(points, starts) if drawn else unseeded
+        wait = -F.log1p(-uniform(F.struct("_start", F.lit(drawn), point), seed)) / F.expr("rows * _distance")
+        for number, winner in paired.where("_distance > 0").groupBy("_start").agg(F.min_by(point, wait)).collect():
+            starts[number] = KMeans(features, np.vstack([starts[number].centres, winner]))
+        if len(starts[0].centres) == drawn:
             break
-    best = min(finished, key=lambda step: step.cost)
-    return KMeans(features, _ascending(best.start.centres[best.sizes > 0]))
+    return starts
+
+
+def _exchanges(points: DataFrame, steps: Sequence[Step]) -> list[KMeans]:
+    """New starts for the steps in which moving one point saves enough once both centres follow it."""
+    k = len(steps[0].sizes)
+    if k < 2:
+        return []
+    sizes = [{f"_size{i}": float(size) for i, size in enumerate(step.sizes)} for step in steps]
+    own = f"get({sql_array(sizes[0])}, _cluster)"
+    joining = (f"IF(_cluster = {i}, NULL, _to{i} * _size{i} / (_size{i} + rows))" for i in range(k))
+    saving = f"rows * (try_divide(_distance * {own}, {own} - rows) - least({', '.join(joining)}))"
+    move = f"struct({saving} AS saving, {sql_point(steps[0].start.features)} AS point, rows, _cluster)"
+    best = _paired(points, [step.start for step in steps], sizes).groupBy("_start").agg(F.expr(f"max({move})"))
+    moved = (_exchanged(steps[number], *move[1:]) for number, move in sorted(best.collect()) if move.saving is not None)
+    return [start for start in moved if start is not None]
+
+
+def _exchanged(step: Step, point: Sequence[float], weight: int, source: int) -> KMeans | None:
+    centres, sizes = step.moved.centres.copy(), step.sizes
+    distances = np.square(centres - point).sum(axis=1)
+    joining = np.where(np.arange(len(sizes)) == source, np.inf, distances * sizes / (sizes + weight))
+    target = joining.argmin()
+    saving = weight * (distances[source] * sizes[source] / (sizes[source] - weight) - joining[target])
+    if saving <= (_EXCHANGE_SAVING * step.cost if sizes[target] else 0):
+        return None
+    centres[source] += (centres[source] - point) * weight / (sizes[source] - weight)
+    centres[target] += (point - centres[target]) * weight / (sizes[target] + weight)
+    return KMeans(step.start.features, centres)
 
 
-def _ascending(centres: np.ndarray) -> np.ndarray:
-    return centres[np.lexsort(centres.T[::-1])]
+def _paired(points: DataFrame, starts: Sequence[KMeans], extras: Sequence[Mapping[str, float]] = ()) -> DataFrame:
+    """Each point once per ``_start``, with that start's nearest centre and ``extras``."""
+    features, k = starts[0].features, max(len(start.centres) for start in starts)
+    names = [[f"_centre{cluster}_{axis}" for axis in range(len(features))] for cluster in range(k)]
 
+    def as_row(number: int) -> str:
+        values = dict(zip_longest(chain(*names), starts[number].centres.ravel()), **(extras[number] if extras else {}))
+        return f"struct({number} AS _start, {', '.join(f'{sql_number(v)} AS {name}' for name, v in values.items())})"
 
-def _refill(points: DataFrame, step: Step, k: int) -> KMeans | None:
-    """If fewer than ``k`` clusters have points, start a new one at the point furthest from all centres."""
-    filled = KMeans(step.start.features, step.start.centres[step.sizes > 0])
-    if len(filled.centres) == k or step.cost == 0:
-        return None
-    assigned = filled.assign(points).selectExpr("_cluster", "_distance", f"{sql_point(filled.features)} AS point")
-    clusters = assigned.groupBy("_cluster").agg(
-        F.expr("max(struct(_distance, point)) AS furthest"), F.expr("min(point) < max(point) AS can_split")
-    )
-    options = [row.furthest for row in clusters.collect() if row.can_split]
-    return KMeans(filled.features, np.vstack([filled.centres, max(options).point])) if options else None
-
-
-def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, float]:
-    """The mean and count of the points in each grid cell, and the features' mean variance."""
-    names = [quoted(name) for name in features]
-    moments = (sql_array(f"double({moment}({name}))" for name in names) for moment in ("min", "max", "var_pop"))
-    lows, highs, variances = points.selectExpr(*moments).first()
-    if lows[0] is None:
-        return np.empty((0, len(names))), np.empty(0), 0.0
-    steps = min(_GRID_STEPS, int(_GRID_CELLS ** (1 / len(names)) + 1e-9))
-    cell = (
-        F.expr(f"least({steps - 1}, floor(({name} - {sql_number(low)}) / {sql_number(high - low or 1.0)} * {steps}))")
-        for name, low, high in zip(names, lows, highs)
-    )
-    mean = F.expr(sql_array(f"avg({name})" for name in names)).alias("mean")
-    rows = sorted(points.groupBy(*cell).agg(mean, F.expr("count(*) AS size")).collect())
-    return np.array([row.mean for row in rows]), np.array([row.size for row in rows], float), float(np.mean(variances))
-
-
-def _converge_on_grid(means: np.ndarray, counts: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum(np.square(axis[:, None] - place) for axis, place in zip(means.T, centres.T))
-
-    chosen, odds = [], counts
-    while len(chosen) < k and odds.any():
-        chosen.append(random.choice(len(means), p=odds / odds.sum()))
-        odds = counts * distances(means[chosen]).min(axis=1)
-    centres, previous = means[chosen], None
-    for _ in range(_GRID_ITERATIONS):
-        assigned = (to_centres := distances(centres)).argmin(axis=1)
-        if np.array_equal(assigned, previous) and not _exchange(assigned, to_centres, counts):
-            break
-        for cluster in np.unique(previous := assigned):
-            weights = counts * (assigned == cluster)
-            centres[cluster] = weights @ means / weights.sum()
-    return _ascending(centres)
-
+    # The centres enter as generated rows, not as constants, so every iteration reuses the same compiled code.
+    paired = points.selectExpr("*", f"inline({sql_array(map(as_row, range(len(starts))))})")
+    return _with_nearest(paired, features, names)
 
-def _exchange(assigned: np.ndarray, distances: np.ndarray, counts: np.ndarray) -> bool:
-    """Move the one cell whose change of cluster saves most once both centres follow, if there is one.
 
-    Rounded rates form heavy cells that hold their own centre close, which stalls plain iterations.
-    """
-    cells, sizes = np.arange(len(counts)), np.bincount(assigned, counts, distances.shape[1])
-    leaving = distances[cells, assigned] * sizes[assigned] / np.maximum(sizes[assigned] - counts, 1)
-    savings = counts[:, None] * (leaving[:, None] - distances * sizes / (sizes + counts[:, None]))
-    savings[cells, assigned] = 0
-    cell, cluster = np.unravel_index(savings.argmax(), savings.shape)
-    if savings[cell, cluster] <= _SETTLED_SHIFT * (counts @ leaving):
-        return False
-    assigned[cell] = cluster
-    return True
+def _with_nearest(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[str]]) -> DataFrame:
+    """Add the squared distance ``_to<i>`` each centre, the nearest ``_cluster`` and the ``_distance`` to it."""
+    distances = {}
+    for cluster, centre in enumerate(centres):
+        gaps = (f"({quoted(name)} - {value})" for name, value in zip(features, centre))
+        distances[f"_to{cluster}"] = " + ".join(f"{gap} * {gap}" for gap in gaps)
+    first_nearest = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(distances))
+    return (
+        df.selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
+        .selectExpr("*", f"least({', '.join(distances)}, NULL) AS _distance")
+        .selectExpr("*", f"CASE _distance {first_nearest} END AS _cluster")
+    )

@@ -11,55 +11,90 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column, sql_array, sql_number, weight_of
+from prevalens.functions.columns import column, quoted, sql_array, sql_number, weight_of
 from prevalens.functions.labels import threshold_label
-from prevalens.limits import MODEL_CELLS
 from prevalens.models.linear import LinearModel
-from prevalens.models.solver_input import as_categories, binary_cases, packed, with_feature_vector
+from prevalens.models.solver_input import as_categories, binary_cases, packed
 from prevalens.operators.encoding import Codebook
+from prevalens.operators.lookup import attach
 from prevalens.session import run_together
-from prevalens.sources.scratch import measure
+from prevalens.sources.scratch import Measured, measure
+from prevalens.sources.tables import small_table
 
-_SEARCH_STEPS = 120
+# The number of candidate solutions that one pass over the cells evaluates.
+_CANDIDATES = 32
+_INTERIOR_STEPS = 100
 
 
 def fit_svm(
-    df: DataFrame, features: Sequence[str], label: str, weight: str | None = None, cost: float = 1.0
+    df: DataFrame, features: Sequence[str], label: str, weight: str | None = None, cost: float = 1.0, gap: float = 1e-7
 ) -> LinearModel:
     """Minimise ``sum(w * w) / 2 + cost * summed hinge loss`` for rows with both of the labels 0 and 1.
 
-    MLlib's solver needs hundreds of jobs to settle on this cornered loss, so a single feature
-    with a bounded number of cells is solved exactly instead.
+    MLlib's solver stalls on this cornered loss, so cutting planes are used. Each aggregation over
+    ``df``, which should be stored, gives the loss and its slope at a batch of candidates. Those planes
+    all lie below the loss, so the minimum over them is a lower bound. The search ends when the best
+    candidate is within the relative ``gap`` of that bound.
     """
-    cases = binary_cases(df, features, label, weight)
-    if len(features) == 1 and cases.rows <= MODEL_CELLS.of(df):
-        values, labels, weights = np.array(sorted(cases.table.collect()), float).T
-        intercept, slope = _solve_one_feature(values, 2 * labels - 1, cost * weights)
-        return LinearModel(intercept, {features[0]: slope})
-    solver = LinearSVC(weightCol="weight", regParam=1 / (cost * cases.metrics["total"]), standardization=False)
-    model = solver.fit(with_feature_vector(packed(cases), features))
-    return LinearModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
-
-
-def _solve_one_feature(values: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """For a given slope the best intercept is a weighted quantile; what remains is convex in the slope."""
-
-    def best_intercept(slope: float) -> float:
-        corners = signs - slope * values
-        order = np.argsort(corners)
-        passed, positive = np.cumsum(weights[order]), weights[signs > 0].sum()
-        return corners[order][[np.searchsorted(passed[:-1], positive, side) for side in ("left", "right")]].mean()
-
-    def loss(slope: float) -> float:
-        return slope * slope / 2 + weights @ np.maximum(0, 1 - signs * (best_intercept(slope) + slope * values))
-
-    high = np.sqrt(2 * loss(0.0))
-    low = -high
-    for _ in range(_SEARCH_STEPS):
-        left, right = (2 * low + high) / 3, (low + 2 * high) / 3
-        low, high = (low, right) if loss(left) <= loss(right) else (left, high)
-    slope = min(0.0, (low + high) / 2, key=loss)
-    return float(best_intercept(slope)), float(slope)
+    signed = [f"(2 * double({quoted(label)}) - 1) * {term}" for term in (*map(quoted, features), "1")]
+    cases = df.select(weight_of(weight).alias("weight"), *(F.expr(f"{sql} AS x{i}") for i, sql in enumerate(signed)))
+    random, is_weight = np.random.default_rng(0), np.arange(len(signed)) < len(features)
+
+    # The machines that always answer 0 or always 1 bound the intercept from both sides, and count all rows.
+    candidates = np.outer([-1.0, 1.0], ~is_weight)
+    planes = _loss_planes(cases, candidates)
+    total = planes[:, -1].sum()
+    curvature = is_weight / (cost * total)
+    while True:
+        losses = planes[:, -1] - (planes[:, :-1] * candidates).sum(axis=1)
+        costs = np.square(candidates) @ curvature / 2 + losses / total
+        best = candidates[costs.argmin()]
+        lowest, bound = _minimise_over(np.unique(np.vstack([planes, 0 * planes[0]]), axis=0) / total, curvature)
+        if costs.min() - bound <= gap * costs.min() or (candidates == lowest).all(axis=1).any():
+            return LinearModel(float(best[-1]), dict(zip(features, best[:-1].tolist())))
+        # Next: the minimum of the planes, and points around the best so far at ever smaller distances.
+        reach = np.geomspace(1, 1e-3, _CANDIDATES - 1)[:, None] * (lowest - best)
+        batch = np.vstack([lowest, best + reach * random.normal(1, 1, reach.shape)])
+        candidates, planes = np.vstack([candidates, batch]), np.vstack([planes, _loss_planes(cases, batch)])
+
+
+def _loss_planes(cases: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    """Per candidate, over the cases inside its margin: the weighted sum of each signed feature, then of 1."""
+    axes = range(candidates.shape[1])
+    rows = (
+        f"struct({number} AS candidate, {', '.join(f'{sql_number(values[i])} AS w{i}' for i in axes)})"
+        for number, values in enumerate(candidates)
+    )
+    paired = cases.selectExpr("*", f"inline({sql_array(rows)})")
+    inside = paired.where(f"{' + '.join(f'w{i} * x{i}' for i in axes)} < 1").groupBy("candidate")
+    planes = np.zeros((len(candidates), len(axes) + 1))
+    for number, *sums in inside.agg(*(F.expr(f"sum(weight * x{i})") for i in axes), F.sum("weight")).collect():
+        planes[number] = sums
+    return planes
+
+
+def _minimise_over(planes: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, float]:
+    """Minimise the penalty plus the highest plane, by an interior-point method. Gives the point and a lower bound."""
+    sides, heights = np.column_stack([planes[:, :-1], np.ones(len(planes))]), planes[:, -1]
+    hessian, is_height = np.diag([*curvature, 0]), np.arange(sides.shape[1]) == len(curvature)
+    point, prices = (heights.max() + 1) * is_height, np.full(len(planes), 1 / len(planes))
+    slacks = sides @ point - heights
+    for _ in range(_INTERIOR_STEPS):
+        value = point @ hessian @ point / 2 + point[-1]
+        if slacks @ prices <= 1e-10 * value:
+            break
+        aims = 0.2 * (slacks @ prices) / len(planes) / slacks
+        matrix = hessian + sides.T @ (sides * (prices / slacks)[:, None])
+        unit = 1 / np.sqrt(matrix.diagonal())
+        descent = aims @ sides - hessian @ point - is_height
+        move = unit * np.linalg.lstsq(matrix * np.outer(unit, unit), unit * descent)[0]
+        slack_move = sides @ move
+        price_move = aims - prices - prices * slack_move / slacks
+        length = 0.99 / max(0.99, (-slack_move / slacks).max(), (-price_move / prices).max())
+        point, slacks, prices = point + length * move, slacks + length * slack_move, prices + length * price_move
+    # The dual value of these prices, which no candidate can undercut.
+    *pulls, intercept_pull, height = prices @ planes / prices.sum()
+    return point[:-1], height - (np.square(pulls) / curvature[:-1]).sum() / 2 - abs(intercept_pull * point[-2])
 
 
 @dataclass(frozen=True)
@@ -138,8 +173,10 @@ class CategorySvm:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``margin``, in which an unseen category weighs 0, and the ``prediction``: 1 if it is positive."""
         codes = {name: f"_code{i}" for i, name in enumerate(self.weights)}
-        weights = {name: sql_array(map(sql_number, values)) for name, values in self.weights.items()}
-        terms = (f"coalesce(get({weights[name]}, {code}), 0)" for name, code in codes.items())
-        margin = F.expr(" + ".join([sql_number(self.intercept), *terms]))
-        scored = self.codebook.encode(df, codes).withColumn("margin", margin)
-        return scored.drop(*codes.values()).withColumn("prediction", threshold_label("margin", 0.0))
+        terms = [f"{code}_weight" for code in codes.values()]
+        scored = self.codebook.encode(df, codes)
+        for code, term, values in zip(codes.values(), terms, self.weights.values()):
+            table = small_table(df.sparkSession, enumerate(values), f"{code} int, {term} double")
+            scored = attach(scored, Measured(table, len(values), 16 * len(values)), [code]).drop(code)
+        margin = F.expr(" + ".join([sql_number(self.intercept), *(f"coalesce({term}, 0)" for term in terms)]))
+        return scored.withColumn("margin", margin).drop(*terms).withColumn("prediction", threshold_label("margin", 0.0))

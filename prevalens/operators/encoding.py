@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import ColumnOrName, column, quoted, sql_text, weight_of
+from prevalens.functions.columns import ColumnOrName, column, quoted, sql_text
 from prevalens.functions.labels import level_rank
 from prevalens.operators.lookup import attach
 from prevalens.operators.ranking import with_group_position
@@ -110,15 +110,10 @@ class Codebook:
         return self.encode(df, codes).withColumn(output, F.expr(f"concat({', '.join(blocks)})")).drop(*codes.values())
 
 
-def fit_class_weights(
-    df: DataFrame, label: str, labels: Sequence[str | int], weight: str | None = None, count_absent: bool = False
-) -> Column:
-    """A row's weight ``rows / (k * rows with its label)``, under which all ``labels`` count equally.
-
-    k is the number of labels that occur, or with ``count_absent`` the number of all ``labels``.
-    """
-    totals = df.agg(*(F.sum(F.when(column(label) == value, weight_of(weight))) for value in labels)).first()
+def fit_class_weights(df: DataFrame, label: str, labels: Sequence[str | int]) -> Column:
+    """A row's weight ``rows / (k * rows with its label)``, under which the k ``labels`` that occur count equally."""
+    totals = df.agg(*(F.count_if(column(label) == value) for value in labels)).first()
     counts = {value: count for value, count in zip(labels, totals) if count}
-    share = sum(counts.values()) / (len(labels) if count_absent or not counts else len(counts))
+    share = sum(counts.values()) / max(len(counts), 1)
     weights = (F.when(column(label) == value, share / count) for value, count in counts.items())
     return F.coalesce(*weights, F.lit(None).cast("double"))

@@ -51,6 +51,28 @@ def _quartile_sql(quartiles: OrderStatistics) -> dict[str, str]:
     return {name: sql_number(quartiles.quantile(p)) for name, p in zip(QUARTILE_NAMES, QUARTILES)}
 
 
+def content_profile(df: DataFrame) -> DataFrame:
+    """Each column's position, type and counts, and the range and mean of its numbers or the length of its text."""
+
+    def summary(position: int, name: str, kind: str) -> dict[str, str]:
+        value = "double(NULL)" if kind == "string" else f"double({name})"
+        number = f"IF(abs({value}) < double('inf'), {value}, NULL)"
+        return {
+            "position": str(position),
+            "data_type": sql_text(kind),
+            "total_rows": "count(*)",
+            "filled_count": f"count({name})",
+            "min_value": f"min({number})",
+            "max_value": f"max({number})",
+            "mean_value": f"avg({number})",
+            "text_length": f"coalesce(sum(length({name})), 0)" if kind == "string" else "bigint(NULL)",
+        }
+
+    columns = enumerate(df.dtypes, start=1)
+    profile = aggregate_columns(df, {name: summary(position, quoted(name), kind) for position, (name, kind) in columns})
+    return profile.select("position", *profile.drop("position").columns)
+
+
 def describe_numeric(
     df: DataFrame, columns: Sequence[str] | None = None, quartiles: Mapping[str, OrderStatistics] | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here each pass counts
 the values in a bounded number of ordered cells, and the next pass looks only inside the cells that
 hold a wanted rank. Every pass narrows the search about sixteen thousand times, so rounded
-percentages take two passes, and a trillion continuous values about four.
+percentages take one or two passes, and a trillion continuous values about four.
 """
 
 import math
@@ -17,15 +17,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import quoted, sql_array, sql_number
+from prevalens.functions.columns import quoted, sql_array, sql_number, weight_of
 from prevalens.functions.numbers import finite, is_finite
 from prevalens.operators.reshaping import aggregate_columns
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q1", "median_value", "q3")
 
-# The first pass knows no range, so its cells widen with the value: under 200,000 cover all doubles.
-_COARSE_CELL = "floor(signum(value) * log1p(abs(double(value))) * 128)"
+# The first pass knows no range, so its cells widen with the value: under 750,000 cover all doubles.
+_COARSE_CELL = "floor(signum(value) * log1p(abs(double(value))) * 512)"
 _FINE_CELLS = 16_384
 
 
@@ -52,22 +52,26 @@ class OrderStatistics:
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES, weight: str | None = None
 ) -> dict[str, OrderStatistics]:
-    """For each column, what is needed to state the given quantiles of its finite values."""
+    """For each column, what is needed to state the given quantiles of its finite values.
+
+    ``weight`` names the number of rows that each row stands for, if they are already counted.
+    """
 
     def ranks(count: int) -> set[int]:
         return {nearest(p * (count - 1)) for p in probabilities for nearest in (math.floor, math.ceil)}
 
-    doubles = df.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
-    return order_statistics(doubles, columns, ranks)
+    doubles = df.withColumns({name: F.expr(f"double({quoted(name)})") for name in columns})
+    return order_statistics(doubles, columns, ranks, weight)
 
 
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
+    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]], weight: str | None = None
 ) -> dict[str, OrderStatistics]:
     """Find the values at ``ranks(count)`` in columns that are all doubles or all integers, in shared passes."""
-    values = df.selectExpr(f"posexplode({sql_array(map(quoted, columns))}) AS (column_no, value)")
+    pairs = F.expr(f"posexplode({sql_array(map(quoted, columns))}) AS (column_no, value)")
+    values = df.select(pairs, weight_of(weight).alias("rows"))
     values = values.where(is_finite(F.expr("double(value)")))
     cells = _count_cells(values, "column_no", _COARSE_CELL)
     results = [OrderStatistics(sum(cell.count for cell in cells[i]), {}) for i in range(len(columns))]
@@ -109,13 +113,13 @@ def _subdivide(values: DataFrame, cells: set[tuple[int, _Cell]]) -> dict[tuple[i
         low, high = sql_number(cell.low), sql_number(cell.high)
         searches.append(f"WHEN column_no = {column_no} AND value >= {low} AND value <= {high} THEN {search}")
         fine_cells.append(f"WHEN {search} THEN floor((value - {low}) / ({high} - {low}) * {_FINE_CELLS})")
-    inside = values.selectExpr("value", f"CASE {' '.join(searches)} END AS search").where("search IS NOT NULL")
+    inside = values.selectExpr("*", f"CASE {' '.join(searches)} END AS search").where("search IS NOT NULL")
     parts = _count_cells(inside, "search", f"CASE search {' '.join(fine_cells)} END")
     return {name: parts[search] for search, name in enumerate(wanted)}
 
 
 def _count_cells(values: DataFrame, search: str, cell_sql: str) -> dict[int, list[_Cell]]:
-    counts = values.groupBy(search, F.expr(cell_sql).alias("cell")).agg(F.min("value"), F.max("value"), F.count("*"))
+    counts = values.groupBy(search, F.expr(cell_sql).alias("cell")).agg(F.min("value"), F.max("value"), F.sum("rows"))
     cells = defaultdict(list)
     for search_no, _, *cell in sorted(zip(*counts.toArrow().to_pydict().values())):
         cells[search_no].append(_Cell(*cell))

@@ -4,7 +4,6 @@ Each model reads its input more than once, so the input should be staged.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,19 +12,18 @@ from pyspark.sql import functions as F
 from prevalens.functions.labels import level_name
 from prevalens.models.forest import Forest, ForestSettings, fit_forest_classifier
 from prevalens.models.kmeans import fit_kmeans
-from prevalens.models.linear import LevelMeans, baseline_level, level_aggregates
+from prevalens.models.linear import LevelMeans
 from prevalens.models.solver_input import count_cells
 from prevalens.models.svm import CategorySvm
 from prevalens.operators.classification_scores import METRICS, ClassCounts
 from prevalens.operators.cluster_scores import cluster_profile, silhouette
-from prevalens.operators.encoding import Codebook
 from prevalens.operators.features import FeatureEncoder
 from prevalens.operators.lookup import attach
 from prevalens.operators.regression_scores import actual_vs_predicted, regression_metrics
 from prevalens.operators.reshaping import concatenate
 from prevalens.operators.sampling import held_out_rows, random_split, scatter_points, train_rows
 from prevalens.plans.definitions import BANDS, GROUPS, SEED, TEST_SHARE, above_35, at_least_30, band_number
-from prevalens.plans.high_rate_classifier import PREDICTORS, HighRateClassifier, balancing_weight
+from prevalens.plans.high_rate_classifier import HighRateClassifier, balanced_cells
 from prevalens.plans.model_run import ModelRun, Report, score_report
 from prevalens.plans.recipes import clean_standard, drop_state_outliers
 from prevalens.session import run_together
@@ -54,8 +52,7 @@ def _classifier_reports(scored_cells: DataFrame) -> dict[str, Report]:
 def logistic_balanced(cleaned: DataFrame) -> ModelRun:
     """Flag rates above 35. The class weights come from all rows, everything else from the training rows."""
     rows = random_split(cleaned.withColumn("label", above_35()), "row_id", TEST_SHARE, SEED)
-    cells = checkpoint(count_cells(rows, [*PREDICTORS, "label", "split"]))
-    weight = balancing_weight(cells)
+    cells, weight = balanced_cells(rows, "split")
     model = HighRateClassifier.fit_cells(train_rows(cells), weight)
     return ModelRun(model, model.predict(rows.withColumn("weight", weight)), _classifier_reports(model.predict(cells)))
 
@@ -98,64 +95,26 @@ def linear_education_levels(cleaned: DataFrame) -> ModelRun:
     return ModelRun(model, predictions, reports)
 
 
-def score_education_levels_per_file(cleaned: DataFrame) -> DataFrame:
-    """The test errors of :func:`linear_education_levels` for every ``file_id``, each fitted on its own rows.
-
-    All files are fitted in one aggregation, not one job each. A file gets a row if it has both
-    training and test rows.
-    """
-    rows = random_split(cleaned, "row_id", LINEAR_TEST_SHARE, SEED)
-    keys = ["file_id", "education"]
-    levels = measure(train_rows(rows).groupBy(keys).agg(*level_aggregates("obesity_rate")))
-    intercepts = levels.table.groupBy("file_id").agg(baseline_level("education")["mean"].alias("intercept"))
-    tested = attach(attach(held_out_rows(rows), levels.select(*keys, "mean"), keys), intercepts, ["file_id"])
-    predictions = tested.withColumn("prediction", F.coalesce("mean", "intercept"))
-    scores = regression_metrics(predictions, "obesity_rate", "prediction", by=["file_id"])
-    return scores.withColumnRenamed("row_count", "test_rows")
-
-
-@dataclass(frozen=True)
-class BandForest:
-    """A forest that tells the rate bands apart by education, income and group, with the codes it was fitted on."""
-
-    codebook: Codebook
-    forest: Forest
-
-    CODES = {name: f"{name}_code" for name in GROUPS}
-
-    @classmethod
-    def fit(cls, cells: DataFrame) -> "BandForest":
-        """Fit on counted ``rows`` per combination of the groups and the band number in ``label``."""
-        codebook = Codebook.by_frequency(cells, GROUPS, "rows")
-        features = {code: codebook.sizes[name] for name, code in cls.CODES.items()}
-        coded = codebook.encode(cells, cls.CODES)
-        return cls(codebook, fit_forest_classifier(coded, features, "label", len(BANDS), FOREST, "rows"))
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add the number of the predicted band as ``prediction``."""
-        return self.forest.predict(self.codebook.encode(df, self.CODES)).drop(*self.CODES.values())
-
-    def importances(self) -> DataFrame:
-        return self.forest.ranked_importances(self.codebook.entries.table.sparkSession, GROUPS)
+def _band_forest(labelled: DataFrame) -> Forest:
+    return fit_forest_classifier(labelled, GROUPS, "label", "row_id", FOREST)
 
 
 def band_importances(cleaned: DataFrame) -> DataFrame:
     """Education, income and group, ranked by their worth to a forest fitted on all rows."""
-    cells = count_cells(cleaned.withColumn("label", band_number()), [*GROUPS, "label"])
-    return BandForest.fit(checkpoint(cells)).importances()
+    return _band_forest(cleaned.withColumn("label", band_number())).ranked_importances(cleaned.sparkSession)
 
 
 def forest_rate_band(cleaned: DataFrame) -> ModelRun:
     """The low, medium or high band, by a forest of 200 trees."""
     rows = random_split(cleaned.withColumn("label", band_number()), "row_id", TEST_SHARE, SEED)
     cell = [*GROUPS, "label", "split"]
-    cells = checkpoint(count_cells(rows, cell))
-    model = BandForest.fit(train_rows(cells))
-    scored = measure(model.predict(cells))
+    model = _band_forest(train_rows(rows))
+    scored = measure(model.predict(checkpoint(count_cells(rows, cell))))
     predictions = attach(rows, scored.select(*cell, "prediction"), cell).withColumns(
         {"band": level_name("label", BANDS), "prediction": level_name("prediction", BANDS)}
     )
-    reports = {**_classifier_reports(scored.table), "importances": Report(model.importances, ["feature"])}
+    importances = Report(partial(model.ranked_importances, cleaned.sparkSession), ["feature"])
+    reports = {**_classifier_reports(scored.table), "importances": importances}
     return ModelRun(model, predictions.drop("label"), reports)
 
 

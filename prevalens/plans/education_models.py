@@ -1,18 +1,18 @@
 """Six models of how education alone bears on the rate, fitted on rows of the basic recipe.
 
-Five of them take the table that :func:`encode_and_split` gives; the clustering takes that of
-:func:`standardise_rate`.
+Five of them take an :class:`EducationTable`; the clustering takes the rows of :func:`standardise_rate`.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import sql_array
 from prevalens.functions.labels import equal_width_label, threshold_label
-from prevalens.models.forest import ForestSettings, fit_forest_regressor
+from prevalens.models.forest import FULL_DEPTH, ForestSettings, fit_forest_regressor
 from prevalens.models.kmeans import fit_kmeans
 from prevalens.models.knn import with_votes
 from prevalens.models.linear import fit_least_squares
@@ -26,22 +26,14 @@ from prevalens.operators.neighbours import NeighbourIndex
 from prevalens.operators.quantiles import exact_quantiles
 from prevalens.operators.regression_scores import regression_metrics
 from prevalens.operators.reshaping import concatenate, to_long
-from prevalens.operators.sampling import (
-    TEST,
-    TRAIN,
-    fit_exact_split,
-    held_out_rows,
-    scatter_points,
-    train_rows,
-    with_split,
-)
+from prevalens.operators.sampling import TEST, TRAIN, exact_split, held_out_rows, scatter_points, train_rows
 from prevalens.operators.scaling import fit_standard
 from prevalens.plans.definitions import SEED, TEST_SHARE
 from prevalens.plans.model_run import ModelRun, Report, score_report
 from prevalens.plans.recipes import clean_basic
 from prevalens.session import run_together
 from prevalens.sources.csv_tables import hand_over
-from prevalens.sources.scratch import checkpoint, measure, stage
+from prevalens.sources.scratch import measure, stage
 from prevalens.sources.tables import small_table
 
 # The columns of the basic recipe that these models use.
@@ -53,32 +45,44 @@ CATEGORIES = 3
 CLUSTERS = 3
 STARTS = 10
 NEIGHBOURS = 5
-FOREST = ForestSettings(trees=100, max_depth=None, seed=SEED)
+FOREST = ForestSettings(trees=100, max_depth=FULL_DEPTH, seed=SEED)
 
 
-def encode_and_split(basic: DataFrame) -> DataFrame:
-    """Add the alphabetical ``education_code``, and a ``split`` that holds out exactly a fifth, rounded up."""
-    codebook, is_test = run_together(
-        basic.sparkSession,
-        lambda: Codebook.alphabetical(basic, ["education_level"]),
-        lambda: fit_exact_split(basic, "row_id", TEST_SHARE, SEED),
-    )
-    return with_split(codebook.encode(basic, {"education_level": "education_code"}), is_test)
+@dataclass(frozen=True)
+class EducationTable:
+    """``rows`` with the alphabetical ``education_code``, and a ``split`` that holds out exactly a fifth, rounded up.
 
+    ``points`` counts them by code, rate and split. That one count serves the codes, the ``rate_range``,
+    the median and every solver, none of which reads the rows again.
+    """
 
-def standardise_rate(basic: DataFrame) -> DataFrame:
-    """Add ``rate_z``: the rate's distance from the mean, in population standard deviations."""
-    scale = fit_standard(basic, ["obesity_rate"])["obesity_rate"]
-    return basic.withColumn("rate_z", scale("obesity_rate"))
+    rows: DataFrame
+    points: DataFrame
+    rate_range: tuple[float | None, float | None]
 
+    @classmethod
+    def of(cls, basic: DataFrame) -> "EducationTable":
+        rows = exact_split(basic, "row_id", TEST_SHARE, SEED)
+        counts = count_cells(rows, ["education_level", "obesity_rate", "split"])
+        points = measure(counts, low=F.min("obesity_rate"), high=F.max("obesity_rate"))
+        codebook = Codebook.alphabetical(points.table, ["education_level"])
+        coded = (codebook.encode(df, {"education_level": "education_code"}) for df in (rows, points.table))
+        return cls(*(df.drop("education_level") for df in coded), tuple(points.metrics.values()))
 
-def _with_rate_category(table: DataFrame) -> DataFrame:
-    low, high = table.agg(F.min("obesity_rate"), F.max("obesity_rate")).first()
-    return table.withColumn("label", equal_width_label("obesity_rate", low, high, CATEGORIES))
+    def rate_category(self) -> Column:
+        """The low, middle or high third of the rate's range."""
+        return equal_width_label("obesity_rate", *self.rate_range, CATEGORIES)
 
+    def labelled(self, label: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows with a ``label`` of their rate, and their number of ``rows`` by code, label and split."""
+        cells = self.points.groupBy(*FEATURES, label.alias("label"), "split").agg(F.sum("rows").alias("rows"))
+        return self.rows.withColumn("label", label), cells
 
-def _label_cells(labelled: DataFrame) -> DataFrame:
-    return checkpoint(count_cells(labelled, [*FEATURES, "label", "split"]))
+
+def standardise_rate(basic: DataFrame) -> DataFrame:
+    """Add ``rate_z``: the rate's distance from the mean, in population standard deviations."""
+    scale = fit_standard(basic, ["obesity_rate"])["obesity_rate"]
+    return basic.withColumn("rate_z", scale("obesity_rate"))
 
 
 def _held_out_counts(scored_cells: DataFrame) -> ClassCounts:
@@ -98,13 +102,13 @@ def _actual_and_predicted(predictions: DataFrame, actual: str) -> Report:
     return Report(build, ["series", "draw_no"])
 
 
-def linear_education_code(table: DataFrame) -> ModelRun:
+def linear_education_code(table: EducationTable) -> ModelRun:
     """A straight line of the rate on the education code."""
-    line = fit_least_squares(train_rows(table), FEATURES, "obesity_rate")
-    predictions = table.withColumn("prediction", line.score())
+    line = fit_least_squares(train_rows(table.rows), FEATURES, "obesity_rate")
+    predictions = table.rows.withColumn("prediction", line.score())
     reports = {
         "scores": _held_out_errors(predictions, ["rmse", "r2"]),
-        "coefficients": Report(partial(line.coefficients, table.sparkSession), ["term"]),
+        "coefficients": Report(partial(line.coefficients, predictions.sparkSession), ["term"]),
     }
     return ModelRun(line, predictions, reports, _actual_and_predicted(predictions, "obesity_rate"))
 
@@ -123,11 +127,10 @@ def kmeans_rate_restarts(table: DataFrame) -> ModelRun:
     return ModelRun(model, predictions, {"scores": report}, Report(scatter, ["cluster", "draw_no"]))
 
 
-def logistic_median_risk(table: DataFrame) -> ModelRun:
+def logistic_median_risk(table: EducationTable) -> ModelRun:
     """Above or below the median rate, by logistic regression with a unit penalty on the slope."""
-    median = exact_quantiles(table, ["obesity_rate"], [0.5])["obesity_rate"].quantile(0.5)
-    labelled = table.withColumn("label", threshold_label("obesity_rate", median))
-    cells = _label_cells(labelled)
+    median = exact_quantiles(table.points, ["obesity_rate"], [0.5], "rows")["obesity_rate"].quantile(0.5)
+    labelled, cells = table.labelled(threshold_label("obesity_rate", median))
     model = fit_logistic(train_rows(cells), FEATURES, "label", "rows", penalty=1.0)
     counts = _held_out_counts(predict_logistic(cells, model)).computed()
     reports = {
@@ -139,28 +142,24 @@ def logistic_median_risk(table: DataFrame) -> ModelRun:
     return ModelRun(model, predict_logistic(labelled, model), reports)
 
 
-def _neighbour_votes(labelled: DataFrame, ks: Sequence[int]) -> tuple[NeighbourIndex, DataFrame]:
-    index, cells = run_together(
-        labelled.sparkSession,
-        lambda: NeighbourIndex.fit(train_rows(labelled), FEATURES, "row_id", max(ks), "label"),
-        lambda: _label_cells(labelled),
-    )
-    return index, with_votes(cells, index, ks)
+def _neighbour_votes(table: EducationTable, ks: Sequence[int]) -> tuple[DataFrame, NeighbourIndex, DataFrame]:
+    labelled, cells = table.labelled(table.rate_category())
+    index = NeighbourIndex.fit(train_rows(labelled), FEATURES, "row_id", max(ks), "label")
+    return labelled, index, with_votes(cells, index, ks)
 
 
-def knn_rate_category(table: DataFrame) -> ModelRun:
+def knn_rate_category(table: EducationTable) -> ModelRun:
     """The low, middle or high third of the rate's range, by a vote of the five nearest training rows."""
-    labelled = _with_rate_category(table)
-    index, votes = _neighbour_votes(labelled, [NEIGHBOURS])
+    labelled, index, votes = _neighbour_votes(table, [NEIGHBOURS])
     cell = [*FEATURES, "label", "split"]
     scored = measure(votes.selectExpr(*cell, "rows", "votes[0] AS prediction"))
     predictions = attach(labelled, scored.select(*cell, "prediction"), cell)
     return ModelRun(index, predictions, {"scores": score_report(_held_out_counts(scored.table).metrics, ["accuracy"])})
 
 
-def knn_accuracy_sweep(table: DataFrame, ks: Sequence[int] = range(1, 10)) -> DataFrame:
+def knn_accuracy_sweep(table: EducationTable, ks: Sequence[int] = range(1, 10)) -> DataFrame:
     """Training and test accuracy of :func:`knn_rate_category` for each number of neighbours ``k``."""
-    _, votes = _neighbour_votes(_with_rate_category(table), ks)
+    *_, votes = _neighbour_votes(table, ks)
 
     def rows_in(side: str, condition: str = "true") -> str:
         return f"sum(rows * int({condition})) FILTER (WHERE split = '{side}')"
@@ -175,30 +174,44 @@ def knn_accuracy_sweep(table: DataFrame, ks: Sequence[int] = range(1, 10)) -> Da
     return votes.selectExpr(f"{lines} AS lines").select(F.inline("lines"))
 
 
-def svm_rate_category(table: DataFrame) -> ModelRun:
+def svm_rate_category(table: EducationTable) -> ModelRun:
     """The same three categories, by a vote of pairwise linear support vector machines."""
-    labelled = _with_rate_category(table)
-    cells = _label_cells(labelled)
+    labelled, cells = table.labelled(table.rate_category())
     model = PairwiseSvm.fit(train_rows(cells), FEATURES, "label", CATEGORIES, "rows")
     predictions = model.predict(labelled)
     scores = score_report(_held_out_counts(model.predict(cells)).metrics, ["accuracy"])
     return ModelRun(model, predictions, {"scores": scores}, _actual_and_predicted(predictions, "label"))
 
 
-def forest_rate_regression(table: DataFrame) -> ModelRun:
+def scatter_counts(table: EducationTable) -> DataFrame:
+    """Every distinct code and rate with its rows, and what the straight line and the pairwise machines predict."""
+    _, cells = table.labelled(table.rate_category())
+    line, machines = run_together(
+        cells.sparkSession,
+        lambda: fit_least_squares(train_rows(table.rows), FEATURES, "obesity_rate"),
+        lambda: PairwiseSvm.fit(train_rows(cells), FEATURES, "label", CATEGORIES, "rows"),
+    )
+    points = table.points.groupBy(*FEATURES, "obesity_rate", table.rate_category().alias("label")).agg(
+        F.sum("rows").alias("row_count"), F.expr(f"sum(IF(split = '{TEST}', rows, 0)) AS test_rows")
+    )
+    predicted = [line.score().alias("predicted_rate"), F.col("prediction").alias("predicted_label")]
+    return machines.predict(points).select(*points.columns, *predicted)
+
+
+def forest_rate_regression(table: EducationTable) -> ModelRun:
     """The rate, by a forest of 100 fully grown regression trees."""
-    forest = fit_forest_regressor(train_rows(table), dict.fromkeys(FEATURES), "obesity_rate", FOREST)
-    predictions = forest.predict(table)
+    forest = fit_forest_regressor(train_rows(table.rows), FEATURES, "obesity_rate", "row_id", FOREST)
+    predictions = forest.predict(table.rows)
     reports = {
         "scores": _held_out_errors(predictions, ["mae"]),
-        "importances": Report(partial(forest.ranked_importances, table.sparkSession), ["feature"]),
+        "importances": Report(partial(forest.ranked_importances, predictions.sparkSession), ["feature"]),
     }
     return ModelRun(forest, predictions, reports)
 
 
-MODELS: dict[str, Callable[[DataFrame], ModelRun]] = {
+MODELS: dict[str, Callable[[EducationTable], ModelRun]] = {
     "linear_education_code": linear_education_code,
-    "kmeans_rate_restarts": kmeans_rate_restarts,
+    "kmeans_rate_restarts": lambda table: kmeans_rate_restarts(standardise_rate(table.rows)),
     "logistic_median_risk": logistic_median_risk,
     "knn_rate_category": knn_rate_category,
     "svm_rate_category": svm_rate_category,
@@ -212,12 +225,13 @@ def run_education_suite(rows: DataFrame, output_dir: str, models: Sequence[str]
     Each model's reports go to ``<output_dir>/<model>``. The result has a row per model and metric.
     """
     cleaned = stage(hand_over(clean_basic(rows), f"{output_dir}/cleaned").select(*MODEL_COLUMNS))
-    table = stage(encode_and_split(standardise_rate(cleaned)).drop("education_level"))
-    sizes = dict(table.groupBy("split").count().collect())
+    table = EducationTable.of(cleaned)
+    table = replace(table, rows=stage(table.rows))
+    sizes = dict(table.points.groupBy("split").sum("rows").collect())
 
     def run(name: str) -> DataFrame:
         scores = MODELS[name](table).with_scatter().publish(f"{output_dir}/{name}")["scores"]
-        held_out = 0 if MODELS[name] is kmeans_rate_restarts else sizes.get(TEST, 0)
+        held_out = 0 if name == "kmeans_rate_restarts" else sizes.get(TEST, 0)
         fitted_on = sum(sizes.values()) - held_out
         return scores.selectExpr(
             f"'{name}' AS model", "metric", f"{fitted_on}L AS train_rows", f"{held_out}L AS test_rows", "value"

@@ -17,9 +17,10 @@ from prevalens.operators.profiling import missing_profile, schema_profile
 from prevalens.operators.sampling import TEST, TRAIN, held_out_rows, random_split, train_rows
 from prevalens.operators.scaling import apply_scales, fit_min_max
 from prevalens.plans.definitions import SEED, TEST_SHARE, has_keyword
-from prevalens.plans.demographic_models import MODEL_COLUMNS, MODELS
+from prevalens.plans.demographic_models import MODEL_COLUMNS
 from prevalens.plans.recipes import STANDARD_COLUMNS, clean_basic, clean_standard_with_keys, drop_state_outliers
 from prevalens.plans.summaries import rate_statistics
+from prevalens.plans.upload_models import FILE, MODELS
 from prevalens.session import run_together
 from prevalens.sources.csv_tables import hand_over, write_reports
 from prevalens.sources.scratch import stage
@@ -118,24 +119,27 @@ def read_cleaned_upload(spark: SparkSession, cleaning_dir: str, file_id: int | s
 
 
 def model_cleaned_rows(cleaned: DataFrame, model: str, output_dir: str) -> DataFrame:
-    """Fit one of the demographic models, and write its scores and chart data to ``<output_dir>/<model>``.
+    """Fit one of the demographic models to each file, and write the scores and chart data to ``<output_dir>/<model>``.
 
-    Returns them as one long table of ``model``, ``report``, ``item``, ``statistic`` and ``value``.
+    Returns them as one long table of ``file_id``, ``model``, ``report``, ``item``, ``statistic`` and ``value``.
     """
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}; choose from {', '.join(MODELS)}")
-    run = MODELS[model](stage(cleaned.select(*MODEL_COLUMNS))).with_scatter()
-    return run.as_one_table(run.publish(f"{output_dir}/{model}")).select(F.lit(model).alias("model"), "*")
+    run = MODELS[model](stage(cleaned.select(*FILE, *MODEL_COLUMNS))).with_scatter()
+    lines = run.as_one_table(run.publish(f"{output_dir}/{model}"), FILE)
+    return lines.select(*FILE, F.lit(model).alias("model"), "report", "item", "statistic", "value")
 
 
 def run_upload_model(
-    spark: SparkSession, input_path: str, model: str, output_dir: str, file_id: int | None = None
+    spark: SparkSession, input_path: str, model: str, output_dir: str, file_id: int | str | None = None
 ) -> DataFrame:
-    """From an upload to a fitted model: load, clean by the standard recipe, and :func:`model_cleaned_rows`.
+    """From uploads to a fitted model of each: load, clean by the standard recipe, and :func:`model_cleaned_rows`.
 
-    ``file_id`` picks one file from a table of uploads. Without it, all files at ``input_path`` are pooled.
+    ``file_id`` picks one file: by its number from a table of uploads, or by its name from a folder.
     """
     records = load_survey_files(spark, input_path, output_dir)
     if file_id is not None:
-        records = records.where(F.col("file_id") == file_id)
-    return model_cleaned_rows(clean_standard_with_keys(records), model, output_dir)
+        # A path is a URI, in which a plus sign stands for itself.
+        own = F.expr("'/' || url_decode(replace(string(file_id), '+', '%2B'))")
+        records = records.where(own.endswith(f"/{str(file_id).lstrip('/')}"))
+    return model_cleaned_rows(clean_standard_with_keys(records, within=FILE), model, output_dir)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from prevalens.models.linear import LinearModel
 from prevalens.models.logistic import fit_logistic, predict_logistic
 from prevalens.models.solver_input import count_cells
-from prevalens.operators.encoding import fit_class_weights
 from prevalens.operators.features import FeatureEncoder
 from prevalens.plans.definitions import above_35
 from prevalens.session import run_together
-from prevalens.sources.scratch import checkpoint
+from prevalens.sources.scratch import measure
 from prevalens.sources.tables import small_table, write_parquet
 
 PREDICTORS = ("education", "state", "income", "race_ethnicity")
@@ -22,9 +21,12 @@ THRESHOLD = 0.4
 _MODEL_SCHEMA = "intercept double, weights array<double>, threshold double"
 
 
-def balancing_weight(cells: DataFrame) -> Column:
-    """The row weight under which the labels 0 and 1 each make up half of the counted ``rows``."""
-    return fit_class_weights(cells, "label", (0, 1), "rows", count_absent=True)
+def balanced_cells(labelled: DataFrame, *more_keys: str) -> tuple[DataFrame, Column]:
+    """The counted ``rows`` per predictors and label, and the row weight under which each label makes up half."""
+    totals = {f"rows{label}": F.expr(f"sum(IF(label = {label}, rows, 0))") for label in (0, 1)}
+    cells = measure(count_cells(labelled, [*PREDICTORS, "label", *more_keys]), **totals)
+    low, high = (total or 0 for total in cells.metrics.values())
+    return cells.table, F.try_divide(F.lit((low + high) / 2), F.expr(f"IF(label = 1, {high}L, {low}L)"))
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,7 @@ class HighRateClassifier:
     @classmethod
     def fit(cls, cleaned: DataFrame) -> "HighRateClassifier":
         """Fit on all cleaned rows, weighted so that high and other rates count equally."""
-        cells = checkpoint(count_cells(cleaned.withColumn("label", above_35()), [*PREDICTORS, "label"]))
-        return cls.fit_cells(cells, balancing_weight(cells))
+        return cls.fit_cells(*balanced_cells(cleaned.withColumn("label", above_35())))
 
     @classmethod
     def fit_cells(cls, cells: DataFrame, class_weight: Column) -> "HighRateClassifier":

@@ -18,9 +18,9 @@ class Report(NamedTuple):
     keys: Sequence[str]
 
 
-def score_report(build: Callable[[], DataFrame], metrics: Sequence[str]) -> Report:
-    """The named columns of a one-row table, as a ``metric`` and a ``value`` per row."""
-    return Report(lambda: to_long(build(), metrics, "metric"), ["metric"])
+def score_report(build: Callable[[], DataFrame], metrics: Sequence[str], by: Sequence[str] = ()) -> Report:
+    """The named columns of a table with one row per run, as a ``metric`` and a ``value`` per row."""
+    return Report(lambda: to_long(build(), metrics, "metric", by), ["metric"])
 
 
 @dataclass(frozen=True)
@@ -46,11 +46,11 @@ class ModelRun:
         builders = {name: report.build for name, report in self.reports.items()}
         return write_reports(self.predictions.sparkSession, builders, folder)
 
-    def as_one_table(self, published: Mapping[str, DataFrame]) -> DataFrame:
-        """All published reports in one long table of ``report``, ``item``, ``statistic`` and ``value``."""
+    def as_one_table(self, published: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+        """All published reports in one long table: ``report``, the run, ``item``, ``statistic`` and ``value``."""
         tables = {}
         for name, table in published.items():
             keys = self.reports[name].keys
-            numbers = [column for column in table.columns if column not in keys]
-            tables[name] = to_long(table, numbers, "statistic", [F.concat_ws("/", *keys).alias("item")])
+            numbers = table.drop(*by, *keys).columns
+            tables[name] = to_long(table, numbers, "statistic", [*by, F.concat_ws("/", *keys).alias("item")])
         return concatenate_named(tables, "report")

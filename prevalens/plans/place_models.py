@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from prevalens.functions.columns import all_of
 from prevalens.functions.labels import level_name
 from prevalens.functions.numbers import finite, is_finite
-from prevalens.models.kmeans import KMeans, fit_kmeans, iterate_from
+from prevalens.models.kmeans import KMeans, fit_kmeans, iterate_from, weighted_points
 from prevalens.models.knn import gather_neighbours, vote
 from prevalens.models.linear import fit_least_squares
 from prevalens.operators.neighbours import NeighbourIndex
@@ -54,7 +54,7 @@ def predict_area_bands(areas: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 
 
 def similar_areas(areas: DataFrame, k: int = NEIGHBOURS, recall: float = 0.9) -> DataFrame:
-    """``k`` similar surveyed areas for every unsurveyed area: the very nearest for at least the share ``recall``."""
+    """``k`` similar surveyed areas for every unsurveyed area; at least the share ``recall`` are the very nearest."""
     index, unsurveyed = _surveyed_index(areas, k)
     return index.search(unsurveyed, "area_id", recall).drop("label")
 
@@ -65,8 +65,9 @@ def area_types(areas: DataFrame, iterations: int = AREA_TYPE_ITERATIONS) -> Data
     Starting from the bands' means needs no seed, and gives each cluster number a meaning.
     """
     banded = _banded(areas)
-    points = checkpoint(apply_scales(banded, fit_min_max(banded, AREA_PREDICTORS)).drop("area_id"))
-    starts = sorted(points.where("band IS NOT NULL").groupBy("band").avg(*AREA_PREDICTORS).collect())
+    scaled = apply_scales(banded, fit_min_max(banded, AREA_PREDICTORS))
+    points = weighted_points(scaled, AREA_PREDICTORS)
+    starts = sorted(scaled.where("band IS NOT NULL").groupBy("band").avg(*AREA_PREDICTORS).collect())
     clusters = []
     if starts:
         last = iterate_from(points, KMeans(AREA_PREDICTORS, np.array([row[1:] for row in starts])), iterations)

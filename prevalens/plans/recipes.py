@@ -102,9 +102,9 @@ def clean_standard(rows: DataFrame, key: str | None = "row_id", within: Sequence
     return finish_standard(deduplicate(standard_candidates(rows, [*filter(None, [key]), *within]), key))
 
 
-def clean_standard_with_keys(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def clean_standard_with_keys(rows: DataFrame, within: Sequence[str] = (), key: str | None = None) -> DataFrame:
     """:func:`clean_standard` for rows without ids, adding a ``row_id`` from the raw content to draw splits by."""
-    estimates = deduplicate(standard_candidates(rows, within))
+    estimates = deduplicate(standard_candidates(rows, [*filter(None, [key]), *within]), key)
     return finish_standard(estimates.withColumn("row_id", content_key(list(STANDARD_COLUMNS))))
 
 

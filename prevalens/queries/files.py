@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prevalens.plans import file_jobs
-from prevalens.plans.demographic_models import score_education_levels_per_file
+from prevalens.operators.profiling import content_profile
+from prevalens.plans import file_jobs, upload_models
+from prevalens.plans.demographic_models import MODEL_COLUMNS
 from prevalens.plans.recipes import clean_standard_with_keys
 from prevalens.queries.cleaning import (
     STANDARD_COLUMNS_SQL,
@@ -14,7 +15,7 @@ from prevalens.queries.cleaning import (
     table_fence_sql,
 )
 from prevalens.queries.profiles import rate_statistics_sql
-from prevalens.sources.csv_tables import hand_over
+from prevalens.sources.csv_tables import hand_over, scan_csv, write_csv
 from prevalens.sources.scratch import output_folder, stage
 from prevalens.sources.tables import SURVEY_FILES, SURVEY_ROWS
 from prevalens.sources.uploads import REQUIRED_COLUMNS, CsvFiles
@@ -102,6 +103,13 @@ def csv_round_trip(
 ROUND_TRIP_SQL = "SELECT * FROM survey_rows"
 
 
+def csv_inferred_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the raw survey as CSV, load that with no schema given, and report each column's type and contents."""
+    folder = f"{output_folder(spark, output_dir)}/survey_rows"
+    write_csv(SURVEY_ROWS.read(spark, data_dir), folder)
+    return content_profile(scan_csv(spark, folder, line_end="\n")).withColumnRenamed("data_type", "inferred_type")
+
+
 def state_statistics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the uploaded files to a cleaned CSV and a CSV of each state's mean, median and mode."""
     return file_jobs.run_state_statistics(spark, SURVEY_FILES.path(data_dir), output_folder(spark, output_dir))
@@ -139,14 +147,26 @@ def upload_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every uploaded file on its own, how well the education level predicts its held-out rates."""
     records = CsvFiles.from_uploads(SURVEY_FILES.read(spark, data_dir)).load()
     cleaned = clean_standard_with_keys(records, within=["file_id"])
-    return score_education_levels_per_file(stage(cleaned.select("file_id", "row_id", "education", "obesity_rate")))
+    return upload_models.linear_test_errors(stage(cleaned.select("file_id", "row_id", "education", "obesity_rate")))
 
 
 def upload_model_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "logistic_balanced"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = "logistic_balanced",
+    file_id: int | None = None,
 ) -> DataFrame:
-    """Clean the uploaded records, fit the named demographic model, and report its scores and chart data.
-
-    This query pools all uploads. For a single file, give its path or id to :func:`file_jobs.run_upload_model`.
-    """
-    return file_jobs.run_upload_model(spark, SURVEY_FILES.path(data_dir), model, output_folder(spark, output_dir))
+    """Clean each uploaded file, or only the given one, fit the named model to it, and report scores and chart data."""
+    folder = output_folder(spark, output_dir)
+    return file_jobs.run_upload_model(spark, SURVEY_FILES.path(data_dir), model, folder, file_id)
+
+
+def upload_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned record of every upload, with its predictions and cluster from five models of its own file."""
+    records = CsvFiles.from_uploads(SURVEY_FILES.read(spark, data_dir)).load("record_no")
+    cleaned = clean_standard_with_keys(records, within=["file_id"], key="record_no")
+    predicted = upload_models.with_all_predictions(stage(cleaned.select("file_id", "record_no", *MODEL_COLUMNS)))
+    classes = ["split", "probability", "logistic_prediction", "margin", "svm_prediction", "predicted_band"]
+    rates = ["linear_split", "predicted_rate"]
+    return predicted.select("file_id", "record_no", "obesity_rate", *classes, *rates, "cluster")

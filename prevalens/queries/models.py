@@ -14,9 +14,9 @@ from prevalens.sources.scratch import output_folder, stage
 from prevalens.sources.tables import AREA_FEATURES, SURVEY_FEED, SURVEY_ROWS
 
 
-def _education_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _education_table(spark: SparkSession, data_dir: str) -> education_models.EducationTable:
     cleaned = clean_basic(SURVEY_ROWS.read(spark, data_dir), columns=education_models.MODEL_COLUMNS)
-    return education_models.encode_and_split(cleaned)
+    return education_models.EducationTable.of(cleaned)
 
 
 def _standard_rates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -69,6 +69,11 @@ def svm_rate_category(spark: SparkSession, data_dir: str, output_dir: str | None
     return _deliver(run, output_dir, "education_code", "label", "split", *margins, "prediction")
 
 
+def education_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart data of the straight line and the pairwise machines: all actual and predicted points per code."""
+    return education_models.scatter_counts(_education_table(spark, data_dir))
+
+
 def forest_rate_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the rate from the education code by a random forest. Reports test MAE and the importance."""
     run = education_models.forest_rate_regression(_education_table(spark, data_dir))

@@ -52,16 +52,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, multiLine=True, nullValue=null_word, enforceSchema=False, mode="FAILFAST")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read any CSV file, or a folder of files with one header, taking words such as ``NA`` as missing.
 
     With ``schema``, its columns are picked by name and a value that does not fit its type is null.
     Without, one more pass over the data gives each column the narrowest type that holds all its values.
+    Given the ``line_end`` of the records, quoted fields may hold line breaks, but files cannot be split.
     """
-    raw = spark.read.options(**_DIALECT).csv(path, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT)
+    raw = reader.csv(path, enforceSchema=False, multiLine=line_end is not None, lineSep=line_end)
     texts = raw.selectExpr(*(f"{unless_missing(name)} AS {name}" for name in map(quoted, raw.columns)))
     if schema is None:
-        ranks = texts.selectExpr(*(f"max({type_rank(quoted(name))})" for name in raw.columns)).first()
+        finite = (f"IF({name} IN ('Infinity', '-Infinity'), '0.0', {name})" for name in map(quoted, raw.columns))
+        ranks = texts.selectExpr(*(f"max({type_rank(text)})" for text in finite)).first()
         types = {name: "string" if rank is None else FIELD_TYPES[rank] for name, rank in zip(raw.columns, ranks)}
     else:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

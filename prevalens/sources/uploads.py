@@ -4,9 +4,12 @@ Spark's CSV source reads a whole folder by the positions of one schema. Here eve
 its own header, whether it lies on disk or is held as text in a table of uploads.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from prevalens.functions.csv_fields import (
 )
 from prevalens.functions.labels import level_name
 from prevalens.operators.lookup import attach
+from prevalens.sources.filesystem import find, input_files
 from prevalens.sources.scratch import measure
 from prevalens.sources.tables import SURVEY_FILES, small_table
 
@@ -40,8 +44,13 @@ REQUIRED_COLUMNS = {
 _NUMBER_READERS = {"year_start": as_int, "year_end": as_int, "data_value": as_double}
 
 _REQUIRED_HEADERS = sql_array(map(sql_text, REQUIRED_COLUMNS))
-_IS_ACCEPTED = "NOT array_contains(positions, 0)"
-_MISSING_COLUMNS = f"array_join(filter({_REQUIRED_HEADERS}, (name, i) -> positions[i] = 0), ',')"
+_IS_ACCEPTED = "array_contains(positions, 0) <=> false"
+# Spark's readers pass over files whose names begin like those of its own markers, so these can only be reported.
+_HIDDEN_FILES = "[_.]*.[cC][sS][vV]*"
+_HIDDEN_NAME = re.compile(r"(^|/)[_.][^/]*\.csv[^/]*$", re.IGNORECASE)
+_HIDDEN_NOTE = sql_text("unknown: a file whose name begins with _ or . cannot be read")
+_MISSING_COLUMNS = f"""IF(positions[0] IS NULL, {_HIDDEN_NOTE},
+    array_join(filter({_REQUIRED_HEADERS}, (name, i) -> positions[i] = 0), ','))"""
 _CONTENT = sql_text(r"[^ \t\r]")
 # The start of a file up to the end of its header: a byte-order mark, blank lines and one more line.
 _FILE_START = r"^\x{FEFF}?((?:[ \t\r]*+(?:\n|\z))*+[^\n]*+)"
@@ -54,7 +63,8 @@ class CsvFiles:
 
     ``headers`` has a row per file, and ``lines`` a row per line, header included. Both carry the
     ``file_columns`` that name the file, the ``width`` of its header and the ``positions`` of the
-    required columns, counted from 1 with 0 for a column that is lacking.
+    required columns, counted from 1 with 0 for a column that is lacking. The lines of files in a table
+    also carry their ``record_no``, from 1 for the first record.
     """
 
     headers: DataFrame
@@ -76,46 +86,56 @@ class CsvFiles:
         layout = [*file_columns, "positions", "width"]
 
         # Block 0 is the header alone; every further block holds up to _BLOCK_LINES records.
-        starts = f"sequence(size(first_lines) + 1, size(lines) + 1, {_BLOCK_LINES})"
-        all_blocks = f"array(array(line)) || transform({starts}, start -> slice(lines, start, {_BLOCK_LINES}))"
-        blocks = files.withColumn("lines", F.split("csv_text", "\n")).selectExpr(
+        records = f"filter(split(csv_text, '\\n'), (text, i) -> i >= size(first_lines) AND text RLIKE {_CONTENT})"
+        starts = f"sequence(1, size(records) + 1, {_BLOCK_LINES})"
+        all_blocks = f"array(array(line)) || transform({starts}, start -> slice(records, start, {_BLOCK_LINES}))"
+        blocks = files.withColumn("records", F.expr(records)).selectExpr(
             *layout, f"posexplode({all_blocks}) AS (block_no, block)"
         )
         cores = uploads.sparkSession.sparkContext.defaultParallelism
         if uploads.rdd.getNumPartitions() < 2 * cores:
             # With so few splits the largest file would set the pace, so its blocks are dealt out.
             blocks = blocks.repartition(cores, *file_columns, "block_no")
-        lines = blocks.selectExpr(*layout, "block_no = 0 AS is_header", "explode_outer(block) AS line")
-        return cls(files.select(layout), lines.where(f"is_header OR line RLIKE {_CONTENT}"), file_columns)
+        lines = blocks.selectExpr(*layout, "block_no", "posexplode(block) AS (place, line)").selectExpr(
+            *layout, "block_no = 0 AS is_header", f"(block_no - 1) * {_BLOCK_LINES}L + place + 1 AS record_no", "line"
+        )
+        return cls(files.select(layout), lines, file_columns)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> "CsvFiles":
-        """A CSV file or a folder of them; ``file_id`` is the file's path. Large files are read in splits."""
+        """A CSV file or a folder of them; ``file_id`` is the file's path. Large files are read in splits.
+
+        Only a line feed ends a line. A file whose name begins with ``_`` or ``.`` is reported as unusable.
+        """
+        if _HIDDEN_NAME.search(path):
+            raise ValueError(f"Spark cannot read a file whose name begins with _ or .: rename {path}")
         file_id = F.input_file_name().alias("file_id")
-        text = spark.read.text(path)
+        text = spark.read.text(path, lineSep="\n")
+        starts = text.where(f"_metadata.file_block_start = 0 AND value RLIKE {_CONTENT}").select(file_id, "value")
+        hidden = [name for name in find(spark, path, _HIDDEN_FILES) if not name.endswith(".crc")]
         first_lines = (
-            text.where(f"_metadata.file_block_start = 0 AND value RLIKE {_CONTENT}")
-            .select(file_id, "value", F.monotonically_increasing_id().alias("line_no"))
+            _first_lines(starts)
             # No scan yields a row for an empty file, but it has to be reported.
-            .unionByName(small_table(spark, zip(text.inputFiles()), "file_id string"), allowMissingColumns=True)
+            .union(input_files(text).withColumn("line", F.lit("")))
+            .union(small_table(spark, ((name, None) for name in hidden), "file_id string, line string"))
             .groupBy("file_id")
-            .agg(F.expr("coalesce(min_by(value, line_no), '') AS line"))
+            .agg(F.max("line").alias("line"))
         )
         headers = measure(_with_layout(first_lines))
         # With the line break as separator, the CSV source yields whole lines without each file's
         # header. It logs a harmless warning that this header is not called "line".
-        records = spark.read.csv(path, "line string", header=True, sep="\n", quote="").select(file_id, "line")
-        records = attach(records, headers.select("file_id", "positions", "width"), ["file_id"])
+        records = spark.read.csv(path, "line string", header=True, sep="\n", lineSep="\n", quote="")
+        records = attach(records.select(file_id, "line"), headers.select("file_id", "positions", "width"), ["file_id"])
         lines = records.selectExpr("*", "false AS is_header").unionByName(
             headers.table.selectExpr("*", "true AS is_header")
         )
         return cls(headers.table.drop("line"), lines, ("file_id",))
 
-    def load(self) -> DataFrame:
+    def load(self, *line_columns: str) -> DataFrame:
         """The records of all usable files as typed rows. A value that is missing or unreadable is null."""
         texts = _with_required_texts(self._fields().where("accepted AND NOT is_header"))
         values = texts.withColumns({name: F.expr(read(name)) for name, read in _NUMBER_READERS.items()})
-        return values.select(*self.file_columns, *REQUIRED_COLUMNS.values())
+        return values.select(*self.file_columns, *line_columns, *REQUIRED_COLUMNS.values())
 
     def unusable(self) -> DataFrame:
         """The files that :meth:`load` skips, with the ``missing_columns`` that each lacks."""
@@ -164,6 +184,19 @@ class CsvFiles:
         return _computed_once(_without_returns(self.lines), fields=split_fields("line"), accepted=_IS_ACCEPTED)
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Keep the first row of each file as the scan passes by, so that no other line is sorted or shuffled."""
+
+    def keep_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = pa.array([""])
+        for batch in batches:
+            files = pa.concat_arrays([previous, batch["file_id"].cast(pa.string())])
+            previous = files[-1:]
+            yield batch.filter(pc.not_equal(files[1:], files[:-1]))
+
+    return lines.toDF("file_id", "line").mapInArrow(keep_first, "file_id string, line string")
+
+
 def _computed_once(df: DataFrame, **columns: str) -> DataFrame:
     """Add columns through a generator, which keeps Catalyst from copying them into every later filter."""
     values = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())

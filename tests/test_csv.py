@@ -8,10 +8,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from prevalens.functions.csv_fields import MISSING_WORDS
+from prevalens.queries.files import csv_inferred_load
 from prevalens.sources.csv_tables import hand_over, scan_csv, write_csv
 from prevalens.sources.tables import SURVEY_FILES, small_table
 from prevalens.sources.uploads import CsvFiles
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import HEADER, odd_rows
 
 TEXTS = st.one_of(st.none(), st.text(' \t\r\n",\\#\'Né\xa0\x00\ufeff😀', max_size=8))
@@ -65,7 +67,43 @@ def test_files_on_disk_read_like_the_same_files_in_a_table(spark, odd_dir, tmp_p
     assert_same_rows(numbered, view(CsvFiles.open(spark, SURVEY_FILES.path(odd_dir))))
 
 
-def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path, large_data_plans):
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir", "empty_dir"])
+def test_inferred_load_reports_the_survey_as_it_was_written(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = []
+    for position, (name, raw) in enumerate(run_sql("FROM survey_rows", data_dir).to_pydict().items(), start=1):
+        values = [value for value in raw if value is not None and value == value and value not in MISSING_WORDS]
+        kind = {int: "int", float: "double", str: "string"}[type(values[0]) if values else str]
+        if kind == "string":
+            figures = [None, None, None, sum(map(len, values))]
+        else:
+            numbers = list(filter(math.isfinite, values))
+            figures = [min(numbers), max(numbers), pytest.approx(sum(numbers) / len(numbers)), None]
+        expected.append((position, name, kind, len(raw), len(values), *figures))
+    assert sorted(csv_inferred_load(spark, data_dir).collect()) == expected
+
+
+def test_only_a_line_feed_ends_a_record_on_disk(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f'{HEADER}\r\n2011,2012,"A\rB",t,q,1.5,e,i,r\r\n'.encode())
+    files = CsvFiles.open(spark, str(tmp_path))
+    assert files.load().drop("file_id").collect() == [(2011, 2012, "A\rB", "t", "q", 1.5, "e", "i", "r")]
+    assert files.validate().drop("file_id").collect() == [(True, "", 1, 0, 0)]
+
+
+def test_a_file_that_spark_hides_is_reported(spark, tmp_path):
+    for name in ("plain.csv", "_under.csv", ".dot.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n2011,2012,A,t,q,1.5,e,i,r")
+    (tmp_path / "_SUCCESS").touch()
+    files = CsvFiles.open(spark, str(tmp_path))
+    assert files.load().count() == 1
+    reported = {path.rpartition("/")[2]: reason for path, reason in files.unusable().collect()}
+    assert set(reported) == {"_under.csv", ".dot.csv"} and all("cannot be read" in why for why in reported.values())
+    assert sorted(row.accepted for row in files.validate().collect()) == [False, False, True]
+    with pytest.raises(ValueError, match="rename"):
+        CsvFiles.open(spark, str(tmp_path / "_under.csv"))
+
+
+def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path, large_data_plans, many_tasks):
     path = tmp_path / "large.csv"
     path.write_text("\n".join([HEADER, *(f"{year},1,A,B,C,1.5,D,E,F" for year in range(2_000))]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 4_096)
@@ -88,6 +126,7 @@ def test_each_file_is_read_by_its_own_header(spark):
         (0, None, 2020, " A, b ", None, 'say "x"', None, None, "back\\", None),
         (1, 2011, 2012, "l", "t", "q", 30.5, "e", "i", "r"),
     ]
+    assert sorted(row[:2] for row in files.load("record_no").collect()) == [(0, 1), (1, 1)]
     lacking = "YearEnd,LocationDesc,Question,Data_Value,Education,Income,Race/Ethnicity"
     assert files.unusable().collect() == [(2, lacking)]
     assert sorted(files.validate().collect()) == [

@@ -130,6 +130,20 @@ def test_pairwise_machines_reach_the_least_cost_and_vote(fitted):
     assert read_scores(folder) == pytest.approx({"accuracy": accuracy(test)})
 
 
+def test_scatter_holds_every_point_with_the_predictions_of_both_models(spark, data_dir, fitted):
+    line, machines = fitted("linear_education_code")[0], fitted("svm_rate_category")[0]
+    rows = line.assign(label=machines.label, is_test=line.split == "test", predicted_label=machines.prediction)
+    keys = ["education_code", "obesity_rate", "label"]
+    expected = rows.groupby(keys, as_index=False).agg(
+        row_count=("split", "size"),
+        test_rows=("is_test", "sum"),
+        predicted_rate=("prediction", "first"),
+        predicted_label=("predicted_label", "first"),
+    )
+    found = frame(models.education_scatter(spark, data_dir)).sort_values(keys, ignore_index=True)
+    pd.testing.assert_frame_equal(found, expected)
+
+
 def test_forest_predicts_about_the_mean_of_each_code(fitted):
     rows, folder = fitted("forest_rate_regression")
     train, test = sides(rows)

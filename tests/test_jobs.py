@@ -86,12 +86,15 @@ def test_an_unknown_model_is_refused_with_the_choices(spark, tmp_path):
 @pytest.mark.parametrize("model", ["logistic_balanced", "svm_high_rate", "forest_rate_band"])
 def test_upload_classifiers_beat_chance_on_held_out_rows(spark, medium_dir, model):
     lines = frame(files.upload_model_job(spark, medium_dir, model=model))
-    report = lines.set_index(["report", "item"]).value.sort_index()
-    pairs = report["confusion_matrix"]
-    matrix = pairs.set_axis(pairs.index.str.split("/", expand=True)).unstack().to_numpy()
-    assert report["scores"]["accuracy"] == pytest.approx(matrix.trace() / matrix.sum())
+    pairs = lines[lines.report == "confusion_matrix"]
+    actual, predicted = (pairs["item"].str.split("/").str[side] for side in (0, 1))
+    correct = (pairs.value * (actual == predicted)).groupby(pairs.file_id).sum()
+    accuracies = correct / pairs.groupby("file_id").value.sum()
+    reported = lines[lines["item"] == "accuracy"].set_index("file_id").value
+    assert reported.to_dict() == pytest.approx(accuracies.to_dict())
+    matrix = pairs.groupby([actual, predicted]).value.sum().unstack().to_numpy()
     assert (matrix.diagonal() / matrix.sum(axis=1)).mean() > 1 / len(matrix)
-    cleaned = len(run_sql(cleaning.standard_sql(f"({files.SURVEY_CSV_LOAD_SQL})", "file_id"), medium_dir))
+    cleaned = len(run_sql(files.CLEANED_UPLOADS_SQL, medium_dir))
     assert abs(matrix.sum() - 0.2 * cleaned) <= 2 * cleaned**0.5
 
 
@@ -125,6 +128,7 @@ def test_quarantine_holds_the_raw_rows_that_cleaning_drops(spark, odd_dir, tmp_p
         ("clean-uploads {csv} {out}", "cleaned_uploads", "file_id"),
         ("explore {csv} {out}", "state_ranking", "std_value"),
         ("model {csv}/1.csv {out} --model linear_education_levels", "linear_education_levels/scores", "rmse"),
+        ("model {csv} {out} --model svm_high_rate --file-id 1.csv", "svm_high_rate/scores", "accuracy"),
         ("education-models {csv} {out} --models knn_rate_category", "knn_rate_category/scores", "accuracy"),
         ("demographic-models {csv} {out} --models linear_education_levels", "linear_education_levels/scores", "mae"),
         ("query rejected_rows {data} --output {out}", "quarantine", "duplicate_of"),

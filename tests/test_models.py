@@ -3,10 +3,8 @@
 import numpy as np
 import pytest
 
-from prevalens import limits
-from prevalens.kernels.trees import grow_tree, predict_tree
-from prevalens.models.forest import ForestSettings, fit_forest_classifier, fit_forest_regressor
-from prevalens.models.kmeans import KMeans, fit_kmeans, iterate_from
+from prevalens.models.forest import FULL_DEPTH, ForestSettings, fit_forest_classifier, fit_forest_regressor
+from prevalens.models.kmeans import KMeans, advance, cheapest_fit, fit_kmeans, iterate_from, weighted_points
 from prevalens.models.linear import LevelMeans, fit_least_squares
 from prevalens.models.logistic import fit_logistic
 from prevalens.models.solver_input import count_cells
@@ -74,6 +72,16 @@ def test_machine_on_several_features_is_near_the_least_cost(spark):
     assert cost <= 1.05 * brute_force.least_hinge_cost(scored[["a", "b"]], scored.label == 1, penalty=1.0)
 
 
+def test_machine_on_thousands_of_weighted_cells_reaches_the_least_cost(spark):
+    cells = spark.range(12_000).selectExpr("id div 2 AS x", "int(id % 2) AS label")
+    cells = cells.selectExpr("*", "IF(label = 1, 1 + x div 1500, 4 - x div 2000) AS rows")
+    model = fit_svm(cells, ["x"], "label", "rows")
+    scored = frame(cells.withColumn("margin", model.score()))
+    rows = scored.loc[scored.index.repeat(scored.rows)]
+    cost = brute_force.hinge_loss(rows.margin, rows.label == 1) + model.weights["x"] ** 2 / 2
+    assert cost <= 1.000001 * brute_force.least_hinge_cost(rows.x, rows.label == 1, penalty=1.0)
+
+
 def test_an_unseen_category_adds_nothing_to_the_margin(spark):
     rows = spark.range(60).selectExpr("IF(id % 3 = 0, 'rare', '') AS kind", "'x' AS other", "int(id % 3 > 0) AS label")
     model = CategorySvm.fit(rows, ["kind", "other"], "label")
@@ -82,39 +90,36 @@ def test_an_unseen_category_adds_nothing_to_the_margin(spark):
     assert model.predict(unseen).first().margin == model.intercept
 
 
-@pytest.mark.parametrize("model_cells", [5_000, 0], ids=["trees shared out", "rows shared out"])
-class TestForests:
-    def test_classifier_learns_sets_of_categories(self, spark, set_limit, model_cells):
-        set_limit(limits.MODEL_CELLS, model_cells)
-        rows = spark.range(3_000).selectExpr("id % 5 AS a", "id % 3 AS b", "id % 2 AS noise")
-        cells = count_cells(rows.selectExpr("*", "int(a IN (1, 3)) + int(b = 1) AS label"), [*rows.columns, "label"])
-        forest = fit_forest_classifier(cells, {"a": 5, "b": 3, "noise": 2}, "label", 3, SMALL_FOREST, "rows")
-        assert forest.predict(cells).where("NOT prediction <=> label").isEmpty()
-        assert sum(forest.importances.values()) == pytest.approx(1) and forest.importances["noise"] < 0.02
-        unseen = small_table(spark, [(5, 3, 2)], "a bigint, b bigint, noise bigint")
-        assert forest.predict(unseen).first().prediction in (0, 1, 2)
-
-    def test_regressor_learns_a_step_function(self, spark, set_limit, model_cells):
-        set_limit(limits.MODEL_CELLS, model_cells)
-        rows = spark.range(2_000).selectExpr("id % 4 AS x", "0 AS constant", "id % 4 % 3 * 10 + sin(id) AS y")
-        forest = fit_forest_regressor(rows, {"x": None, "constant": None}, "y", SMALL_FOREST)
-        predicted = dict(forest.predict(rows).select("x", "prediction").distinct().collect())
-        assert predicted == pytest.approx({0: 0, 1: 10, 2: 20, 3: 0}, abs=0.1)
-        assert forest.importances == {"x": 1.0, "constant": 0.0}
-
-
-@pytest.mark.parametrize("is_categorical", [[True, True], [False, False], [True, False]])
-def test_a_full_tree_reproduces_its_cells_and_accounts_for_all_impurity(is_categorical):
-    random = np.random.default_rng(5)
-    values = np.array([(a, b) for a in range(6) for b in range(5)])
-    totals = random.integers(1, 1_000, (len(values), 3))
-    counts = totals.sum(axis=1)
-    tree = grow_tree(values, counts, totals, is_categorical, 30, 1, random)
-    np.testing.assert_allclose(predict_tree(tree, values), totals / counts[:, None])
-    removable = (np.square(totals).sum(axis=1) / counts).sum() - np.square(totals.sum(axis=0)).sum() / counts.sum()
-    assert tree["importance"].sum() == pytest.approx(removable)
-    stump = grow_tree(values, counts, totals, is_categorical, 1, 2, random)
-    assert len(np.unique(predict_tree(stump, values), axis=0)) == 2
+def test_forest_classifier_learns_sets_of_categories(spark):
+    features = spark.range(3_000).selectExpr("id", "id % 5 AS a", "id % 3 AS b", "id % 2 AS noise")
+    rows = features.selectExpr("*", "int(a IN (1, 3)) + int(b = 1) AS label")
+    forest = fit_forest_classifier(rows, ["a", "b", "noise"], "label", "id", SMALL_FOREST)
+    assert forest.predict(rows).where("NOT prediction <=> label").isEmpty()
+    assert sum(forest.importances.values()) == pytest.approx(1) and forest.importances["noise"] < 0.02
+    unseen = small_table(spark, [(5, 3, 2)], "a bigint, b bigint, noise bigint")
+    assert forest.predict(unseen).first().prediction in (0, 1, 2)
+
+
+def test_a_forest_of_two_classes_can_be_applied(spark):
+    rows = spark.range(200).selectExpr("id", "id % 4 AS kind", "int(id % 4 = 1) AS label")
+    forest = fit_forest_classifier(rows, ["kind"], "label", "id", SMALL_FOREST)
+    assert forest.predict(rows).where("prediction = label").count() == 200
+
+
+def test_forest_regressor_learns_a_step_function_however_the_rows_are_partitioned(spark):
+    rows = spark.range(2_000).selectExpr("id", "id % 4 AS x", "0 AS constant", "id % 4 % 3 * 10 + sin(id) AS y")
+    forests = [fit_forest_regressor(rows.repartition(n), ["x", "constant"], "y", "id", SMALL_FOREST) for n in (1, 7)]
+    first, second = (dict(forest.predict(rows).select("x", "prediction").distinct().collect()) for forest in forests)
+    assert first == second == pytest.approx({0: 0, 1: 10, 2: 20, 3: 0}, abs=0.1)
+    assert forests[0].importances == {"x": 1.0, "constant": 0.0}
+
+
+def test_forest_predicts_the_mean_of_a_heavy_code_among_thousands(spark):
+    codes = spark.range(13_000).selectExpr("id", "IF(id < 12000, id div 2, 2500) AS code")
+    rows = codes.selectExpr("*", "IF(code = 2500, 40, 33 + 9 * sin(code)) + sin(id) AS rate")
+    forest = fit_forest_regressor(rows, ["code"], "rate", "id", ForestSettings(trees=2, max_depth=FULL_DEPTH, seed=1))
+    heavy = frame(forest.predict(rows.where("code = 2500")))
+    assert abs(heavy.prediction[0] - heavy.rate.mean()) <= 0.1 + heavy.rate.sem()
 
 
 @pytest.mark.parametrize(
@@ -131,7 +136,28 @@ def test_kmeans_finds_as_many_clusters_as_the_points_allow(spark, values, centre
     assert fit_kmeans(points(spark, values), ["x"], 3, seed=1).centres.ravel().tolist() == pytest.approx(centres)
 
 
+def test_a_slow_start_is_finished_and_can_win(spark, caplog):
+    # One start has settled beside an outlier. The other has a long way to go, and ends cheaper.
+    even = weighted_points(points(spark, [*np.linspace(0, 100, 1_001), 400.0]), ["x"])
+    settled, slow = (KMeans(["x"], np.array(centres)[:, None]) for centres in ([25, 75, 400.0], [0, 0.1, 0.2]))
+    settled_cost = advance(even, [settled])[0].cost
+    assert iterate_from(even, slow, 6).cost > settled_cost
+    winner = cheapest_fit(even, [settled, slow])
+    assert advance(even, [winner])[0].cost < settled_cost and winner.unsettled_starts == 0
+
+    cut_short = cheapest_fit(even, [settled, slow], max_iterations=2)
+    assert cut_short.unsettled_starts == 1 and "1 of 2 k-means starts did not settle" in caplog.text
+    assert cut_short.centres.ravel().tolist() == [25, 75, 400]
+
+
+def test_a_heavy_point_leaves_a_centre_that_it_holds_close(spark):
+    stalled = KMeans(["x"], np.array([[2.0], [7.0]]))
+    heavy = weighted_points(points(spark, [0.0, 4.0, 7.0] * 5), ["x"])
+    assert not advance(heavy, [stalled])[0].shifts.any()
+    assert cheapest_fit(heavy, [stalled]).centres.ravel().tolist() == [0, 5.5]
+
+
 def test_an_empty_cluster_keeps_its_centre_and_ties_go_to_the_lower(spark):
-    last = iterate_from(points(spark, [1.0, 1.0]), KMeans(["x"], np.array([[0.0], [2.0]])), 5)
+    last = iterate_from(weighted_points(points(spark, [1.0, 1.0]), ["x"]), KMeans(["x"], np.array([[0.0], [2.0]])), 5)
     assert last.sizes.tolist() == [2, 0]
     assert last.moved.centre_table(spark).collect() == [(0, 1.0), (1, 2.0)]
