@@ -4,10 +4,12 @@ A sequence of tokens is the BPE encoding of its bytes exactly if each adjacent p
 of its own bytes. So every prefix of a piece has at most one such sequence. The encoder tries the
 longest token first, then shorter ones, and takes a token back when none fits after it. A position
 from which it has retreated is never entered again, which makes the time linear in the piece's length.
+Words share their endings, so the encodings of short tails are remembered, and most searches end on one.
 
 Bytes are handled as Latin-1 strings, one character each, because the trie works on strings.
 """
 
+import string
 import sys
 from array import array
 from collections.abc import Callable, Mapping
@@ -19,15 +21,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from prevalens.llm.bytewise import ranges
-
 # The split pattern of the GPT-2 family of tokenizers. No token crosses the border of a match.
 # What is a letter or a number follows the Unicode version of the installed ``regex`` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The bytes with which no white-space character begins in UTF-8. A space before one always starts a match.
-_STARTS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+# A match is certain to start at a space before a visible character, and at a mark after an ASCII letter.
+# These tables mark such bytes; in UTF-8, white space beyond ASCII begins with one of four bytes.
+_VISIBLE = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
+_LETTERS = bytes(chr(byte) in string.ascii_letters for byte in range(256))
+_MARKS = bytes(chr(byte) in string.punctuation + string.whitespace for byte in range(256))
 
 _NO_RANK = sys.maxsize
+_TAIL_BYTES = 24
 # Bounds on what a task remembers.
 _MEMO_ENTRIES = 400_000
 _MEMO_KEY_LENGTH = 64
@@ -62,51 +66,60 @@ class Encoder:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._leading_tokens = _Memo(self._find_leading_tokens)
         self._compatible = _Memo(self._test_pair)
+        self._tails = _Memo(self._backtrack)
         self._packed = _Memo(self._pack_segment)
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
         """The ids of one match of the split pattern, given as Latin-1."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        walk, leading, compatible = self.trie.longest_prefix, self._leading_tokens, self._compatible
-        ids, dead_ends = [None], set()
-        start, limit = 0, self.longest
-        while start < len(piece):
-            ahead = piece[start : start + limit]
-            for token, size in leading[ahead[: walk(ahead)]]:
-                if start + size not in dead_ends and compatible[ids[-1], token]:
-                    ids.append(token)
-                    start, limit = start + size, self.longest
-                    break
-            else:
-                dead_ends.add(start)
-                size = len(self.tokens[ids.pop()])
-                start, limit = start - size, size - 1
-        return ids[1:]
+        return (self.ranks[piece],) if piece in self.ranks else self._backtrack(piece)
 
     def encode_texts(self, texts: list[bytes]) -> pa.ListArray:
-        """The ids of each text. Texts are first cut before their words, and each distinct segment is encoded once."""
+        """The ids of each text. Texts are first cut around their words, and each distinct segment is encoded once."""
         data = b"".join(texts)
         raw, borders = np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, texts)])
         is_cut = np.zeros(len(raw) + 1, bool)
-        spaces = np.flatnonzero(raw[:-1] == ord(" "))
-        is_cut[spaces[_STARTS_VISIBLE[raw[spaces + 1]]]] = is_cut[borders] = True
+        visible, letter, mark = (np.frombuffer(data.translate(table), bool) for table in (_VISIBLE, _LETTERS, _MARKS))
+        is_cut[:-2] = (raw[:-1] == ord(" ")) & visible[1:]
+        is_cut[1:-1] |= letter[:-1] & mark[1:]
+        is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        packed = list(map(self._packed.__getitem__, segments.dictionary.to_numpy(zero_copy_only=False)))
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        used = segments.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(counts[used], (np.cumsum(counts) - counts)[used])]
-        offsets = np.append(0, np.cumsum(counts[used]))[np.searchsorted(cuts, borders)]
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._packed.__getitem__, distinct)), pa.large_binary()).take(segments.indices)
+        _, places, content = packed.buffers()
+        offsets = np.frombuffer(places, np.int64)[np.searchsorted(cuts, borders)] // 4
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(content, np.int32, offsets[-1]))
+
+    def _backtrack(self, piece: str) -> tuple[int, ...]:
+        compatible = self._compatible
+        ids, dead_ends = [None], set()
+        start, limit = 0, self.longest
+        while piece:
+            ahead = piece[start : start + limit]
+            for token, size in self._leading_tokens[ahead[: self.trie.longest_prefix(ahead)]]:
+                end = start + size
+                if len(piece) - end <= _TAIL_BYTES:
+                    tail = self._tails[piece[end:]]
+                    if (not tail or compatible[token, tail[0]]) and compatible[ids[-1], token]:
+                        return *ids[1:], token, *tail
+                elif end not in dead_ends and compatible[ids[-1], token]:
+                    ids.append(token)
+                    start, limit = end, self.longest
+                    break
+            else:
+                dead_ends.add(start)
+                size = len(self.tokens[ids.pop()])
+                start, limit = start - size, size - 1
+        return ()
 
     def _pack_segment(self, segment: bytes) -> bytes:
+        if segment.removeprefix(b" ").isalpha():
+            return array("i", self.encode_piece(segment.decode())).tobytes()
         ids = array("i")
         for piece in self._split(segment.decode("utf-8", "surrogateescape")):
-            latin = piece if piece.isascii() else piece.encode("utf-8", "surrogateescape").decode("latin-1")
-            ids.fromlist(self.encode_piece(latin))
+            ids.extend(self.encode_piece(piece.encode("utf-8", "surrogateescape").decode("latin-1")))
         return ids.tobytes()
 
     def _find_leading_tokens(self, path: str) -> tuple[tuple[int, int], ...]:

@@ -36,7 +36,7 @@ def test_backtracking_reproduces_the_merges_of_any_vocabulary(seed):
     merging = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoder = Encoder(ranks)
     for piece in ("".join(rng.choices("abc", k=rng.randint(1, 60))) for _ in range(200)):
-        assert encoder.encode_piece(piece) == merging.encode_ordinary(piece)
+        assert list(encoder.encode_piece(piece)) == merging.encode_ordinary(piece)
 
 
 def test_a_piece_of_a_megabyte_and_bytes_that_are_not_utf8_come_back_unchanged(encoder, ranks):
