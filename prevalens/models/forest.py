@@ -94,7 +94,7 @@ def _fit(
         guess = without_rows.cast(result_type)
         return Forest(dict.fromkeys(features, 0.0), lambda cells: cells.withColumn("prediction", guess))
 
-    codebook = Codebook.by_frequency(rows.table, list(texts))
+    codebook = Codebook.by_frequency(rows, list(texts))
     assembler = VectorAssembler(inputCols=list(codes.values()), outputCol="features")
 
     def vectors(table: DataFrame) -> DataFrame:

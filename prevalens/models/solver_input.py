@@ -1,10 +1,10 @@
-"""Handing weighted cells to MLlib's iterative solvers."""
+"""Handing weighted cells to iterative solvers."""
 
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import column, quoted, sql_point, weight_of
@@ -30,10 +30,10 @@ def as_categories(df: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     return df
 
 
-def binary_cases(df: DataFrame, features: Sequence[str], label: str, weight: str | None) -> Measured:
+def binary_cases(df: DataFrame, features: Sequence[str], label: str, weight: str | None, **metrics: Column) -> Measured:
     """The features with a 0/1 ``label`` and a ``weight``.
 
-    The metrics are the ``total`` and the ``positive`` weight, and the ``lowest`` and ``highest`` label.
+    The metrics are the ``total`` and the ``positive`` weight, the ``lowest`` and ``highest`` label, and any given.
     """
     cases = df.select(
         *map(column, features), column(label).cast("int").alias("label"), weight_of(weight).alias("weight")
@@ -44,6 +44,7 @@ def binary_cases(df: DataFrame, features: Sequence[str], label: str, weight: str
         positive=F.expr("sum(weight * label)"),
         lowest=F.min("label"),
         highest=F.max("label"),
+        **metrics,
     )
 
 

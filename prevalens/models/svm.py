@@ -155,7 +155,7 @@ class CategorySvm:
     ) -> "CategorySvm":
         """Fit on labels 0 and 1. Each column's rarest category has no indicator and weighs 0."""
         cases = binary_cases(df, categories, label, weight)
-        codebook = Codebook.by_frequency(cases.table, categories, "weight")
+        codebook = Codebook.by_frequency(cases, categories, "weight")
         codes = {name: f"_code{i}" for i, name in enumerate(categories) if codebook.sizes[name] > 1}
         if not codes or cases.metrics["lowest"] == cases.metrics["highest"]:
             mostly_positive = 2 * (cases.metrics["positive"] or 0) > (cases.metrics["total"] or 0)

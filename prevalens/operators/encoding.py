@@ -4,6 +4,7 @@
 data, so a code book here is a table, and encoding is a join.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -39,12 +40,12 @@ class Codebook:
         return {name: summary.size for name, summary in self.summaries.items()}
 
     @classmethod
-    def by_frequency(cls, df: DataFrame, columns: Sequence[str], weight: str | None = None) -> "Codebook":
+    def by_frequency(cls, df: DataFrame | Measured, columns: Sequence[str], weight: str | None = None) -> "Codebook":
         """Number the commonest category first; ties go in code point order."""
         return cls._fit(df, columns, weight, [F.desc("row_count"), "category"])
 
     @classmethod
-    def alphabetical(cls, df: DataFrame, columns: Sequence[str]) -> "Codebook":
+    def alphabetical(cls, df: DataFrame | Measured, columns: Sequence[str]) -> "Codebook":
         """Number the categories in code point order."""
         return cls._fit(df, columns, None, ["category"])
 
@@ -65,9 +66,10 @@ class Codebook:
 
     @classmethod
     def _fit(
-        cls, df: DataFrame, columns: Sequence[str], weight: str | None, order: Sequence[ColumnOrName]
+        cls, df: DataFrame | Measured, columns: Sequence[str], weight: str | None, order: Sequence[ColumnOrName]
     ) -> "Codebook":
-        ranked = with_group_position(category_counts(df, columns, weight), ["column_name"], order)
+        table, rows = (df.table, df.rows) if isinstance(df, Measured) else (df, math.inf)
+        ranked = with_group_position(category_counts(table, columns, weight), ["column_name"], order, most_rows=rows)
         entries = ranked.selectExpr("column_name", "category", "row_count", "int(position - 1) AS code")
         return cls.from_table(entries, columns)
 

@@ -10,6 +10,7 @@ from prevalens.functions.columns import quoted
 from prevalens.operators.encoding import Codebook
 from prevalens.operators.scaling import Scale, fit_min_max
 from prevalens.session import run_together
+from prevalens.sources.scratch import Measured
 from prevalens.sources.tables import small_table, write_parquet
 
 _SCALE_SCHEMA = "position int, column_name string, is_category boolean, origin double, spread double, flat double"
@@ -25,12 +26,13 @@ class FeatureEncoder:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], weight: str | None = None
+        cls, df: DataFrame | Measured, numeric: Sequence[str], categorical: Sequence[str], weight: str | None = None
     ) -> "FeatureEncoder":
+        table = df.table if isinstance(df, Measured) else df
         codebook, scales = run_together(
-            df.sparkSession,
+            table.sparkSession,
             lambda: Codebook.by_frequency(df, categorical, weight),
-            lambda: fit_min_max(df, numeric) if numeric else {},
+            lambda: fit_min_max(table, numeric) if numeric else {},
         )
         code_scales = {name: Scale.min_max(0, max(size - 1, 0)) for name, size in codebook.sizes.items()}
         return cls(codebook, scales | code_scales)

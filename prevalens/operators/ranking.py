@@ -1,5 +1,6 @@
 """Positions and running totals that never send a whole table, or a whole large group, to one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -43,18 +44,27 @@ def top_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int, name: str
 
 def with_share(totals: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """Add each row's ``share`` of its group's ``amount``, to a table with one row per class or cluster."""
-    if keys:
-        return totals.withColumn("share", F.try_divide(amount, F.sum(amount).over(Window.partitionBy(*keys))))
-    measured = measure(totals, total=F.sum(amount))
-    return measured.table.withColumn("share", F.try_divide(amount, F.lit(measured.metrics["total"])))
+    lines = F.collect_list(F.struct(*map(quoted, totals.columns))).alias("_lines")
+    groups = totals.groupBy(*keys).agg(lines, F.sum(amount).alias("_total")).select(F.inline("_lines"), "_total")
+    return groups.withColumn("share", F.try_divide(amount, "_total")).drop("_total")
 
 
 def with_group_position(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str = "position",
+    most_rows: float = math.inf,
 ) -> DataFrame:
-    """Number the rows of each group from 1 in the given order, which must leave no ties in a group."""
+    """Number the rows of each group from 1 in the given order, which must leave no ties in a group.
+
+    If no group can have more than ``most_rows`` and that many fit one task, the groups need no measuring.
+    """
     if not keys:
         return with_position(df, order, name)
+    if most_rows <= GROUP_ROWS.of(df):
+        group = Window.partitionBy(*map(quoted, keys)).orderBy(*map(column, order))
+        return df.withColumn(name, F.row_number().over(group).cast("bigint"))
     return with_running_total(df, keys, order, F.lit(1)).withColumnRenamed("running_total", name).drop("group_total")
 
 

@@ -21,7 +21,7 @@ from prevalens.operators.features import FeatureEncoder
 from prevalens.operators.lookup import attach
 from prevalens.operators.regression_scores import actual_vs_predicted, regression_metrics
 from prevalens.operators.reshaping import concatenate
-from prevalens.operators.sampling import held_out_rows, random_split, scatter_points, train_rows
+from prevalens.operators.sampling import TRAIN, held_out_rows, random_split, scatter_points, train_rows
 from prevalens.plans.definitions import BANDS, GROUPS, SEED, TEST_SHARE, above_35, at_least_30, band_number
 from prevalens.plans.high_rate_classifier import HighRateClassifier, balanced_cells
 from prevalens.plans.model_run import ModelRun, Report, score_report
@@ -53,8 +53,9 @@ def logistic_balanced(cleaned: DataFrame) -> ModelRun:
     """Flag rates above 35. The class weights come from all rows, everything else from the training rows."""
     rows = random_split(cleaned.withColumn("label", above_35()), "row_id", TEST_SHARE, SEED)
     cells, weight = balanced_cells(rows, "split")
-    model = HighRateClassifier.fit_cells(train_rows(cells), weight)
-    return ModelRun(model, model.predict(rows.withColumn("weight", weight)), _classifier_reports(model.predict(cells)))
+    model = HighRateClassifier.fit_cells(cells.where(F.col("split") == TRAIN), weight)
+    reports = _classifier_reports(model.predict(cells.table))
+    return ModelRun(model, model.predict(rows.withColumn("weight", weight)), reports)
 
 
 def kmeans_mixed(cleaned: DataFrame) -> ModelRun:

@@ -65,7 +65,7 @@ class EducationTable:
         rows = exact_split(basic, "row_id", TEST_SHARE, SEED)
         counts = count_cells(rows, ["education_level", "obesity_rate", "split"])
         points = measure(counts, low=F.min("obesity_rate"), high=F.max("obesity_rate"))
-        codebook = Codebook.alphabetical(points.table, ["education_level"])
+        codebook = Codebook.alphabetical(points, ["education_level"])
         coded = (codebook.encode(df, {"education_level": "education_code"}) for df in (rows, points.table))
         return cls(*(df.drop("education_level") for df in coded), tuple(points.metrics.values()))
 

@@ -11,7 +11,7 @@ from prevalens.models.solver_input import count_cells
 from prevalens.operators.features import FeatureEncoder
 from prevalens.plans.definitions import above_35
 from prevalens.session import run_together
-from prevalens.sources.scratch import measure
+from prevalens.sources.scratch import Measured, measure
 from prevalens.sources.tables import small_table, write_parquet
 
 PREDICTORS = ("education", "state", "income", "race_ethnicity")
@@ -21,12 +21,12 @@ THRESHOLD = 0.4
 _MODEL_SCHEMA = "intercept double, weights array<double>, threshold double"
 
 
-def balanced_cells(labelled: DataFrame, *more_keys: str) -> tuple[DataFrame, Column]:
+def balanced_cells(labelled: DataFrame, *more_keys: str) -> tuple[Measured, Column]:
     """The counted ``rows`` per predictors and label, and the row weight under which each label makes up half."""
     totals = {f"rows{label}": F.expr(f"sum(IF(label = {label}, rows, 0))") for label in (0, 1)}
     cells = measure(count_cells(labelled, [*PREDICTORS, "label", *more_keys]), **totals)
     low, high = (total or 0 for total in cells.metrics.values())
-    return cells.table, F.try_divide(F.lit((low + high) / 2), F.expr(f"IF(label = 1, {high}L, {low}L)"))
+    return cells, F.try_divide(F.lit((low + high) / 2), F.expr(f"IF(label = 1, {high}L, {low}L)"))
 
 
 @dataclass(frozen=True)
@@ -43,10 +43,10 @@ class HighRateClassifier:
         return cls.fit_cells(*balanced_cells(cleaned.withColumn("label", above_35())))
 
     @classmethod
-    def fit_cells(cls, cells: DataFrame, class_weight: Column) -> "HighRateClassifier":
+    def fit_cells(cls, cells: Measured, class_weight: Column) -> "HighRateClassifier":
         """Fit on counted ``rows`` per combination of the predictors and the ``label``."""
         encoder = FeatureEncoder.fit(cells, [], PREDICTORS, "rows")
-        weighted = cells.withColumn("weight", class_weight * F.col("rows"))
+        weighted = cells.table.withColumn("weight", class_weight * F.col("rows"))
         return cls(encoder, fit_logistic(encoder.apply(weighted), encoder.features, "label", "weight"))
 
     def predict(self, cleaned: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from prevalens.sources.filesystem import create_temporary
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 # A table measured to be this small is kept in one partition, so that summarising it takes no shuffle.
-_ONE_PARTITION_BYTES = 1024 * 1024
+_ONE_PARTITION_BYTES = 2 * 1024 * 1024
 
 log = logging.getLogger(__name__)
 
