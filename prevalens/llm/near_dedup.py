@@ -77,19 +77,29 @@ def _grouped(
     texts = document_bytes(docs, id_col, text_col)
     schema = "doc_id long, text_hash long, n_shingles long, set_digest binary, bands array<long>"
     rows = store(texts.mapInArrow(hasher.sign_batches, schema).withColumn("row", F.monotonically_increasing_id()))
-    equal_sets = rows.where("n_shingles > 0").groupBy("set_digest")
-    repeated = equal_sets.agg(F.min("row").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = attach(rows, repeated, ["set_digest"]).withColumn("node", F.coalesce("node", "row"))
-
-    components = _components(texts, rows.where("node = row AND n_shingles > 0"), hasher, threshold, block_nodes)
-    rows = _labelled(rows.select(*DOCUMENT, "n_shingles", "row", "node"), components)
-    first_row = F.min_by("row", F.struct(F.isnull("doc_id"), *DOCUMENT, "row")).alias("first_row")
-    groups = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"), first_row, F.count("*").alias("n"))
-    return attach(rows, groups.where("n > 1").drop("n"), ["component"]).withColumns(
+    # A node is the first row with its set, and is named after that row.
+    first = F.min_by(F.struct(*DOCUMENT, F.col("row").alias("node"), "n_shingles", "bands"), _precedence("row"))
+    sets = rows.where("n_shingles > 0").groupBy("set_digest").agg(first.alias("first"), F.count("*").alias("rows"))
+    nodes = store(sets.select("set_digest", "rows", "first.*"))
+
+    nodes = store(_labelled(nodes.drop("bands"), _components(texts, nodes, hasher, threshold, block_nodes)))
+    groups = nodes.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"),
+        F.min_by("node", _precedence("node")).alias("first_row"),
+        F.sum("rows").alias("size"),
+    )
+    grouped = attach(nodes, groups.where("size > 1"), ["component"]).where("size > 1")
+    verdicts = attach(rows.drop("bands"), grouped.select("set_digest", "component_id", "first_row"), ["set_digest"])
+    return verdicts.withColumns(
         {"component_id": F.coalesce("component_id", "doc_id"), "first_row": F.coalesce("first_row", "row")}
     )
 
 
+def _precedence(row: str) -> Column:
+    """The order in which rows claim to stay: by id with nulls last, then by text."""
+    return F.struct(F.isnull("doc_id"), *DOCUMENT, row)
+
+
 def _components(texts: DataFrame, nodes: DataFrame, hasher: MinHasher, threshold: float, block_nodes: int) -> Measured:
     """Confirm links among the candidates, cell by cell, and connect them."""
     share_of_block = F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / BLOCK_SHINGLES)
@@ -114,7 +124,8 @@ def _stars(nodes: DataFrame) -> DataFrame:
     """Each ``node`` with every ``star`` that it belongs to, named after its centre. Lone nodes have no row."""
     bands = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("star"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return attach(bands, store(shared), ["band"]).where("star IS NOT NULL").drop("band").distinct()
+    # With both sides freshly shuffled, adaptive execution splits the rows of a very large band.
+    return bands.join(store(shared).hint("merge"), "band").drop("band").distinct()
 
 
 def _whole_sets(texts: DataFrame, candidates: DataFrame, hasher: MinHasher) -> DataFrame:
