@@ -57,13 +57,13 @@ def train_block_labeller(sample: Sequence[str]) -> BiLstm:
     plain = [([_without_hints(block) for block in blocks], labels) for blocks, labels in labelled]
     maker = PageMaker([block.text for blocks, _ in labelled for block in blocks])
     generated = [maker.page() for _ in range(_GENERATED_PAGES)]
-    return train([Example(_features(blocks), np.float32(labels)) for blocks, labels in labelled + plain + generated])
+    return train([Example(_features([blocks]), np.float32(labels)) for blocks, labels in labelled + plain + generated])
 
 
 def label_blocks(labeller: BiLstm, pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     """For each block of each page, whether it belongs to the article."""
     lengths = np.array([len(blocks) for blocks in pages])
-    logits = labeller.logits(_features(list(chain(*pages))), lengths) if lengths.any() else np.empty(0)
+    logits = labeller.logits(_features(pages), lengths) if lengths.any() else np.empty(0)
     return np.split(logits > 0, np.cumsum(lengths)[:-1])
 
 
@@ -124,8 +124,9 @@ def _path_vector(path: Path) -> np.ndarray:
     return np.append(vector, [2 * bool(path.roles - CONTENT_ROLES), min(path.depth, 8) / 8, 1])
 
 
-def _features(blocks: Sequence[Block]) -> np.ndarray:
-    """A row per block: its tag path, the shares of its hashed words, its length, links and place in the tree."""
+def _features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    """A row per block: its tag path, the shares of its hashed words, its size, links and place in the tree."""
+    blocks = list(chain(*pages))
     block_texts, paths, linked, climbs = zip(*blocks)
     numbers = {path: number for number, path in enumerate(set(paths))}
     path_vectors = np.float32([_path_vector(path) for path in numbers])[[numbers[path] for path in paths]]
@@ -138,5 +139,7 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
 
     ends_sentence = np.isin(texts.bytes[texts.ends - 1], list(b".!?"))
     length = np.log1p(np.minimum(words.counts(), 200)) / 4
-    measurements = [length, linked, ends_sentence, np.minimum(climbs, 4) / 2]
+    page = np.repeat(np.arange(len(pages)), list(map(len, pages)))
+    share_of_page = (texts.ends - texts.starts) / np.bincount(page, texts.ends - texts.starts)[page]
+    measurements = [length, 2 * share_of_page, linked, ends_sentence, np.minimum(climbs, 4) / 2]
     return np.hstack([path_vectors, word_vectors, np.transpose(measurements)], dtype=np.float32)

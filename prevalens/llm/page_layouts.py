@@ -23,6 +23,9 @@ _WORDING = {
 }
 _BEFORE = ["notice", "header", "menu", "advert", "sidebar"]
 _AFTER = ["comments", "advert", "sidebar", "form", "menu", "footer", "notice"]
+_WRAPPERS = ["<div>{}</div>"] * 3 + ["<section>{}</section>", "<table><tr><td>{}</table>"]
+# What an article holds besides paragraphs; the last is text without an element of its own.
+_OTHER_PARTS = ["h2", "h3", "h4", "h5", "ul", "ol", "table", "blockquote", "pre", "figcaption", "dd", "div", ""]
 # Put before the text of an article block, and taken off again once the page has been parsed.
 _MARK = "\ue000"
 
@@ -39,32 +42,40 @@ class PageMaker:
             self.words.append(word + self.random.choice(["", "", "", "", "", "", ",", "."]))
 
     def page(self) -> tuple[list[Block], list[bool]]:
-        """The blocks of a new page, and whether each belongs to its article."""
-        marked = self.random.choice([0.0, 0.7, 1.0, 1.0, 1.0])
+        """The blocks of a new page, and whether each belongs to its article. A few pages have none."""
+        marked = self.random.choice([0.0, 0.5, 0.7, 1.0, 1.0])
+        has_container = self._chance(0.8 * marked)
         share = self.random.choice([0.0, 0.3, 0.6, 0.6, 0.9])
-        before = "".join(self._furniture(role, marked) for role in _BEFORE if self._chance(share))
-        after = "".join(self._furniture(role, marked) for role in _AFTER if self._chance(share))
-        middle = self._article(marked)
-        if self._chance(0.3):
-            middle = self._wrapped("main", middle + self._furniture(self.random.choice(_AFTER), 1.0), marked)
+        before = "".join(self._furniture(role, marked, has_container) for role in _BEFORE if self._chance(share))
+        after = "".join(self._furniture(role, marked, has_container) for role in _AFTER if self._chance(share))
+        middle = self._contained_article(marked) if has_container else self._article(is_marked=False)
+        if self._chance(0.04):
+            before, middle, after = "", self._furniture(self.random.choice(_BEFORE + _AFTER), 1.0), ""
         blocks = leaf_blocks(self._nested(before + middle + after))
         labels = [block.text.startswith(_MARK) for block in blocks]
         return [block._replace(text=block.text.removeprefix(_MARK)) for block in blocks], labels
 
-    def _article(self, marked: float) -> str:
-        is_marked = self._chance(0.8 * marked)
+    def _contained_article(self, marked: float) -> str:
+        if self._chance(0.2):
+            return self._wrapped("main", self._article(is_marked=False))
+        article = self._wrapped("article", self._article(is_marked=True))
+        if self._chance(0.4):
+            return self._wrapped("main", article + self._furniture(self.random.choice(_AFTER), marked))
+        return article
+
+    def _article(self, is_marked: bool) -> str:
         parts = [f"<h1>{_MARK}{self._text(1, 12)}</h1>"] if self._chance(0.8) else []
         if parts and is_marked and self._chance(0.2):
-            parts = [self._wrapped("header", f"{parts[0]}<p>{self._text(2, 8)}</p>", 1.0)]
+            parts = [self._wrapped("header", f"{parts[0]}<p>{self._text(2, 8)}</p>")]
+        paragraph = self.random.choice(["p", "p", "p", "div"])
         for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 12, 20])):
-            parts.append(self._article_part(is_marked))
+            parts.append(self._article_part(paragraph, is_marked))
             if self._chance(0.1):
                 parts.append(self._furniture(self.random.choice(_AFTER), 1.0))
-        content = "".join(parts)
-        return self._wrapped("article", self._nested(content), 1.0) if is_marked else self._nested(content)
+        return self._nested("".join(parts))
 
-    def _article_part(self, is_marked: bool) -> str:
-        kind = self.random.choice(["p"] * 12 + ["h2", "h3", "h4", "ul", "ol", "table", "blockquote", "pre", "div", ""])
+    def _article_part(self, paragraph: str, is_marked: bool) -> str:
+        kind = self.random.choice([paragraph] * 16 + _OTHER_PARTS)
         if kind in ("ul", "ol"):
             return f"<{kind}>{''.join(f'<li>{_MARK}{self._text(1, 25)}' for _ in range(3))}</{kind}>"
         if kind == "table":
@@ -74,7 +85,8 @@ class PageMaker:
             text = f"<a>{text}</a>" if is_marked and self._chance(0.3) else f"{text} <a>{self._text(1, 3)}</a>"
         return f"<{kind}>{_MARK}{text}</{kind}>" if kind else f"<hr>{_MARK}{text}<hr>"
 
-    def _furniture(self, role: str, marked: float) -> str:
+    def _furniture(self, role: str, marked: float, beside_container: bool = False) -> str:
+        """Furniture is as wordy as an article only where markup, its own or the article's, tells them apart."""
         is_marked = self._chance(marked)
         parts = []
         if self._chance(0.5):
@@ -85,16 +97,15 @@ class PageMaker:
         if role == "header" and is_marked and self._chance(0.5):
             parts.append(self._leaf(self._text(1, 6), ["h1"]))
         if not parts or role == "comments" or self._chance(0.3):
-            longest = self.random.choice([12, 40, 150]) if is_marked else 15
+            longest = self.random.choice([12, 40, 150]) if is_marked or beside_container else 15
             for _ in range(self.random.randint(1, 4 if role == "comments" else 1)):
                 text = self._leaf(self._text(2, longest), ["", "", "div", "p", "p"])
                 is_teaser = is_marked and role != "form" and self._chance(0.1)
                 parts.append(f"<article>{text}</article>" if is_teaser else text)
-        return self._wrapped(role, self._nested("".join(parts)), float(is_marked))
+        content = self._nested("".join(parts))
+        return self._wrapped(role, content) if is_marked else self.random.choice(_WRAPPERS).format(content)
 
-    def _wrapped(self, role: str, content: str, marked: float) -> str:
-        if not self._chance(marked):
-            return f"<div>{content}</div>"
+    def _wrapped(self, role: str, content: str) -> str:
         if role in ROLE_TAGS and self._chance(0.5):
             return self._leaf(content, ROLE_TAGS[role].split())
         tag = self.random.choice(["div", "div", "section"])
@@ -102,7 +113,7 @@ class PageMaker:
 
     def _nested(self, content: str) -> str:
         while self._chance(0.3):
-            content = self._leaf(content, ["div", "div", "section"])
+            content = self.random.choice(_WRAPPERS).format(content)
         return content
 
     def _leaf(self, content: str, tags: Sequence[str]) -> str:

@@ -21,6 +21,8 @@ LAYOUTS = {
     f"<div class='post-content'>{BODY}<div class='ad slot'>{prose(6, 20)}</div></div>"
     f"<section class=comments><h2>Replies</h2><article><p>{prose(7, 80)}</p></article></section></div>",
     "anonymous": f"<div>{LINKS}</div><div>Buy now and save</div><div>{BODY}</div><div>{LINKS}</div><div>© Daily</div>",
+    "layout table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td><td>{LINKS}</td></tr></table>",
+    "prose around the article": f"<div>{prose(8, 60)}</div><article>{BODY}</article><div><p>{prose(9, 60)}</p></div>",
     "bare": BODY,
 }
 
