@@ -7,7 +7,7 @@ rank at a growing offset and reranks the pairs, which doubles the length. A suff
 can never match again and drops out; those left at the threshold are repeated.
 
 Positions travel through Spark's shuffle as packed arrays. Neighbouring positions of a repeat have
-neighbouring ranks, so after the first sort the arrays compress to almost nothing. Each block merges
+neighbouring ranks, so after the first sort the arrays compress well. Each block merges
 its own equal keys before it sends any, and the receiver streams, so a frequent string needs no more
 memory than a rare one.
 """
@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prevalens.llm.bytewise import GOLDEN, LANE_BYTES, Texts, mix, ranges, run_starts
+from prevalens.llm.corpus import store
 
 # A position is its block's number followed by this many bits of offset.
 OFFSET_BITS = 20
@@ -57,34 +57,36 @@ _Handler = Callable[[int, Iterable[_Parcel]], Iterable[_Parcel]]
 _Address = Callable[[np.ndarray], np.ndarray]
 
 
+def repeated_suffixes(blocks: DataFrame, threshold: int, seed_bytes: int, fan_out: int) -> DataFrame:
+    """The runs of offsets, from ``starts`` up to ``ends``, at which repeated strings begin in each ``block``.
+
+    A row of ``blocks`` has the ``block`` number, from 0 without gaps, and a list of ``pieces``, laid out
+    as by :class:`Texts`. No match crosses the end of a piece. The first sort ranks prefixes of
+    ``seed_bytes``. The ranks are stored after every sort, so a lost executor costs one at most.
+    """
+    network, length = _SortingNetwork(blocks.count(), fan_out), min(seed_bytes, threshold)
+    seeds = blocks.select("block", "pieces").mapInArrow(partial(network.seed, length), _PARCEL_SCHEMA)
+    ranks = store(network.sort(seeds))
+    while length < threshold:
+        offset = min(length, threshold - length)
+        ranks = store(network.sort(ranks.mapInArrow(partial(network.pair, offset), _PARCEL_SCHEMA)))
+        length += offset
+    return ranks.mapInArrow(_ranked_runs, "block long, starts array<long>, ends array<long>")
+
+
 @dataclass(frozen=True)
-class PrefixDoubler:
-    """Ranks the suffixes of ``blocks`` blocks, numbered from 0, with one sorting node for each block.
+class _SortingNetwork:
+    """One sorting node for each of the ``blocks``.
 
     A node sends to at most ``fan_out`` others; with more nodes than that, arrays are relayed over
     several shuffles, so that they stay long enough to be worth packing.
     """
 
     blocks: int
-    threshold: int
-    seed_bytes: int
-    fan_out: int = 512
-
-    def repeated(self, blocks: DataFrame) -> DataFrame:
-        """The runs of offsets, from ``starts`` up to ``ends``, at which repeated strings begin in each ``block``.
-
-        A row of ``blocks`` has the ``block`` number and a list of ``pieces``, laid out as by
-        :class:`Texts`. No match crosses the end of a piece.
-        """
-        length = min(self.seed_bytes, self.threshold)
-        ranks = self._sort(blocks.select("block", "pieces").mapInArrow(partial(self._seed, length), _PARCEL_SCHEMA))
-        while length < self.threshold:
-            offset = min(length, self.threshold - length)
-            ranks = self._sort(_shuffle(ranks, partial(self._pair, offset)))
-            length += offset
-        return _by_node(ranks).mapInArrow(_ranked_runs, "block long, starts array<long>, ends array<long>")
-
-    def _seed(self, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fan_out: int
+
+    def seed(self, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Key each suffix by a hash of its first ``length`` bytes."""
         for batch in batches:
             for block, pieces in zip(batch["block"].to_pylist(), batch["pieces"]):
                 texts = Texts(pieces.as_py())
@@ -92,11 +94,13 @@ class PrefixDoubler:
                 hashes = _prefix_hashes(texts, length)[offsets].view(np.int64)
                 yield from _to_batches(self._submit(block, np.stack([offsets + (block << OFFSET_BITS), hashes])))
 
-    def _pair(self, offset: int, block: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
+    def pair(self, offset: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pair each rank with the one ``offset`` further on, unless either is unique."""
-        ranks = _ranks(parcels)
-        live = np.flatnonzero((ranks[:-offset] != _UNIQUE) & (ranks[offset:] != _UNIQUE))
-        return self._submit(block, np.stack([live + (block << OFFSET_BITS), ranks[live], ranks[live + offset]]))
+        for parcel in _to_parcels(batches):
+            block, [ranks] = parcel.node, parcel.columns()
+            live = np.flatnonzero((ranks[:-offset] != _UNIQUE) & (ranks[offset:] != _UNIQUE))
+            pairs = np.stack([live + (block << OFFSET_BITS), ranks[live], ranks[live + offset]])
+            yield from _to_batches(self._submit(block, pairs))
 
     def _submit(self, block: int, entries: np.ndarray) -> Iterator[_Parcel]:
         """Send one entry for each distinct key, and note which of the block's positions it stands for."""
@@ -105,10 +109,10 @@ class PrefixDoubler:
             yield _Parcel.of(block, links, local=True)
             yield from self._send(block, firsts, self._sorter_of, self.fan_out)
 
-    def _sort(self, entries: DataFrame) -> DataFrame:
-        """Take entries to their sorters, rank them there, and start the new ranks on their way home."""
+    def sort(self, entries: DataFrame) -> DataFrame:
+        """Take entries to their sorters, rank them there, and bring each block its new ranks."""
         ranked = _shuffle(self._relayed(entries, self._sorter_of), self._rerank, skip_local=True)
-        return self._relayed(ranked, _block_of)
+        return _shuffle(self._relayed(ranked, _block_of), _gather)
 
     def _rerank(self, node: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
         known = []
@@ -174,8 +178,8 @@ def _merge_equal(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries.compress(is_first, axis=1), np.stack([entries[0][repeated], entries[0][first[repeated]]])
 
 
-def _ranks(parcels: Iterable[_Parcel]) -> np.ndarray:
-    """The rank at each offset of a block. The sorters' answers come first, then the block's own note."""
+def _gather(block: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
+    """The rank at each offset of a block that has repeats. The sorters' answers come first, then its own note."""
     ranks = np.full(BLOCK_BYTES, _UNIQUE)
     for parcel in parcels:
         positions, firsts = parcel.columns()
@@ -183,14 +187,15 @@ def _ranks(parcels: Iterable[_Parcel]) -> np.ndarray:
             answers = ranks[firsts & (BLOCK_BYTES - 1)]
             firsts = np.where(answers == _UNIQUE, firsts, answers)
         ranks[positions & (BLOCK_BYTES - 1)] = firsts
-    return ranks
+    live = np.flatnonzero(ranks != _UNIQUE)
+    if len(live):
+        yield _Parcel.of(block, ranks[None, : live[-1] + 1])
 
 
 def _ranked_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, parcels in groupby(_to_parcels(batches), attrgetter("node")):
-        edges = np.flatnonzero(np.diff(_ranks(parcels) != _UNIQUE, prepend=False, append=False))
-        if len(edges):
-            yield pa.record_batch({"block": [block], "starts": [edges[0::2]], "ends": [edges[1::2]]})
+    for parcel in _to_parcels(batches):
+        edges = np.flatnonzero(np.diff(parcel.columns()[0] != _UNIQUE, prepend=False, append=False))
+        yield pa.record_batch({"block": [parcel.node], "starts": [edges[0::2]], "ends": [edges[1::2]]})
 
 
 def _in_chunks(parcels: Iterable[_Parcel]) -> Iterator[np.ndarray]:
@@ -206,19 +211,17 @@ def _in_chunks(parcels: Iterable[_Parcel]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
-def _by_node(parcels: DataFrame) -> DataFrame:
-    """Bring each node's parcels together in a fixed order, so that a task that is run again ranks alike."""
-    return parcels.repartition("node").sortWithinPartitions("node", "local", "payload")
-
-
 def _shuffle(parcels: DataFrame, handle: _Handler, skip_local: bool = False) -> DataFrame:
-    """Have each node turn its parcels into new ones. With ``skip_local``, local parcels pass unopened."""
+    """Have each node turn its parcels into new ones. With ``skip_local``, local parcels pass unopened.
+
+    A node gets its parcels in a fixed order, so a task that is run again ranks alike.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (node, skip), group in groupby(_to_parcels(batches), lambda p: (p.node, skip_local and p.local)):
             yield from _to_batches(group if skip else handle(node, group))
 
-    return _by_node(parcels).mapInArrow(run, _PARCEL_SCHEMA)
+    return parcels.repartition("node").sortWithinPartitions(*_Parcel._fields).mapInArrow(run, _PARCEL_SCHEMA)
 
 
 def _to_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[_Parcel]:

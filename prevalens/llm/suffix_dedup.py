@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from prevalens.llm.bytewise import GOLDEN, LANE_BYTES, Texts, ranges, run_starts, sliding_min, small_batches
 from prevalens.llm.corpus import document_bytes, join_by_document, releasing_shuffles, store
-from prevalens.llm.prefix_doubling import BLOCK_BYTES, PrefixDoubler
+from prevalens.llm.prefix_doubling import BLOCK_BYTES, repeated_suffixes
 from prevalens.llm.spans import cut_spans, gaps, merge_spans, span_list
 from prevalens.operators.ranking import with_row_number
 
 # Two independent 64-bit hashes identify a text.
 _TEXT = ["text_hash", "check_hash"]
-_BLOCK_SCHEMA = "pieces array<binary>, text_hash array<long>, check_hash array<long>, origin array<long>, offset array<long>"
+# For each piece of a block: its bytes, its text, where it begins in that text and where in the block.
+_BLOCK_SCHEMA = (
+    "pieces array<binary>, text_hash array<long>, check_hash array<long>, origin array<long>, offset array<long>"
+)
 
 
 def remove_repeated_strings(
@@ -43,7 +46,7 @@ def remove_repeated_strings(
     ``n_removed``, the maximal ``removed`` ranges and the ``kept`` bytes, which may end inside a character.
 
     A null text is empty. The result depends on the texts alone: ids may be null or repeated, and
-    repeated rows are copies of each other. The last three arguments tune :class:`PrefixDoubler` and do
+    repeated rows are copies of each other. The last three arguments tune the prefix doubling and do
     not change the result.
     """
     if not (1 <= threshold <= block_bytes // 4 and block_bytes <= BLOCK_BYTES and seed_bytes >= 1 and fan_out >= 2):
@@ -62,7 +65,7 @@ def remove_repeated_strings(
     with releasing_shuffles(docs.sparkSession):
         blocks = with_row_number(packed, "block").withColumn("block", F.col("block") - 1)
 
-    repeated = PrefixDoubler(blocks.count(), threshold, seed_bytes, fan_out).repeated(blocks)
+    repeated = repeated_suffixes(blocks, threshold, seed_bytes, fan_out)
     found = repeated.join(blocks.drop("pieces").hint("merge"), "block").mapInArrow(
         partial(_locate, threshold), "text_hash long, check_hash long, start int, end int"
     )
