@@ -111,8 +111,8 @@ class _SortingNetwork:
 
     def sort(self, entries: DataFrame) -> DataFrame:
         """Take entries to their sorters, rank them there, and bring each block its new ranks."""
-        ranked = _shuffle(self._relayed(entries, self._sorter_of), self._rerank, skip_local=True)
-        return _shuffle(self._relayed(ranked, _block_of), _gather)
+        ranked = self._shuffle(self._relayed(entries, self._sorter_of), self._rerank, skip_local=True)
+        return self._shuffle(self._relayed(ranked, _block_of), _gather)
 
     def _rerank(self, node: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
         known = []
@@ -126,9 +126,24 @@ class _SortingNetwork:
         reach = self.fan_out
         while reach < self.blocks:
             reach *= self.fan_out
-            parcels = _shuffle(parcels, partial(self._relay, address, reach), skip_local=True)
+            parcels = self._shuffle(parcels, partial(self._relay, address, reach), skip_local=True)
         return parcels
 
+    def _shuffle(self, parcels: DataFrame, handle: _Handler, skip_local: bool = False) -> DataFrame:
+        """Have each node turn its parcels into new ones. With ``skip_local``, local parcels pass unopened.
+
+        Nodes are dealt to the tasks in turn, which is more even than hashing so few keys. A node gets
+        its parcels in a fixed order, so a task that is run again ranks alike.
+        """
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (node, skip), group in groupby(_to_parcels(batches), lambda p: (p.node, skip_local and p.local)):
+                yield from _to_batches(group if skip else handle(node, group))
+
+        tasks = min(self.blocks, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt = parcels.repartitionById(max(tasks, 1), F.col("node").cast("int"))
+        return dealt.sortWithinPartitions(*_Parcel._fields).mapInArrow(run, _PARCEL_SCHEMA)
+
     def _relay(self, address: _Address, reach: int, node: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
         for columns in _in_chunks(parcels):
             yield from self._send(node, columns, address, reach)
@@ -211,19 +226,6 @@ def _in_chunks(parcels: Iterable[_Parcel]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
-def _shuffle(parcels: DataFrame, handle: _Handler, skip_local: bool = False) -> DataFrame:
-    """Have each node turn its parcels into new ones. With ``skip_local``, local parcels pass unopened.
-
-    A node gets its parcels in a fixed order, so a task that is run again ranks alike.
-    """
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (node, skip), group in groupby(_to_parcels(batches), lambda p: (p.node, skip_local and p.local)):
-            yield from _to_batches(group if skip else handle(node, group))
-
-    return parcels.repartition("node").sortWithinPartitions(*_Parcel._fields).mapInArrow(run, _PARCEL_SCHEMA)
-
-
 def _to_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[_Parcel]:
     for batch in batches:
         for node, local, payload in zip(batch["node"].to_pylist(), batch["local"].to_pylist(), batch["payload"]):
