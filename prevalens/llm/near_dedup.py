@@ -8,7 +8,8 @@ connected. It returns only the links that join two groups, so pairs never become
 
 A star of several cells takes a second pass, in which the nodes outside its largest component meet
 all its nodes, block by block. No candidate is left out, and a large group of close copies costs
-time in proportion to its size.
+time in proportion to its size. The second pass costs the product of a star's size and its outsiders,
+so boilerplate that makes up much of very many texts should be removed first.
 """
 
 from fractions import Fraction
