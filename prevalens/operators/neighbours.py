@@ -66,7 +66,7 @@ class NeighbourIndex:
 
         last, in_doubt = F.col("position") == self.k, F.size(self.regions.others_within("distance")) > 0
         bounds = measure(
-            found.where(F.col("position") >= self.k - (recall < 1)).withColumn("in_doubt", in_doubt),
+            found.where(last if recall >= 1 else F.col("position") >= self.k - 1).withColumn("in_doubt", in_doubt),
             queries=F.count_if(last),
             doubts=F.count_if(last & F.col("in_doubt")),
             earlier_doubts=F.count_if(~last & F.col("in_doubt")),
@@ -74,7 +74,7 @@ class NeighbourIndex:
         count, doubts, earlier_doubts = bounds.metrics.values()
         spare_last = doubts - earlier_doubts <= (1 - recall) * self.k * count
         if earlier_doubts if spare_last else doubts:
-            doubtful = bounds.table.where(F.col("in_doubt") & (F.col("position") == self.k - spare_last))
+            doubtful = bounds.table.where(F.col("in_doubt") & (~last if spare_last else last))
             beyond = F.explode(self.regions.others_within("radius")).alias("region")
             more = self._search(doubtful.select("id", "point", "radius", beyond))
             found = self._merged(found.drop("radius").unionByName(more))

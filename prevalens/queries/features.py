@@ -133,7 +133,8 @@ def fit_apply_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's cleaned records as feature vectors, under codes and scaling fitted on the archive alone."""
     archive = stage(clean_standard(SURVEY_ROWS.read(spark, data_dir)).select("obesity_rate", *PREDICTORS))
     encoder = FeatureEncoder.fit(archive, ["obesity_rate"], PREDICTORS)
-    records = clean_standard(SURVEY_FEED.read(spark, data_dir), "record_id").where(F.lit(not encoder.is_empty))
+    feed = clean_standard(SURVEY_FEED.read(spark, data_dir), "record_id").where(F.lit(not encoder.is_empty))
+    records = stage(feed.select("record_id", "obesity_rate", *PREDICTORS))
     return encoder.apply(records).select("record_id", F.array(*encoder.features).alias("features"), "unseen_count")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prevalens.models.linear import LevelMeans
 from prevalens.plans import demographic_models, education_models, place_models
 from prevalens.plans.definitions import GROUPS, above_35
-from prevalens.plans.high_rate_classifier import HighRateClassifier
+from prevalens.plans.high_rate_classifier import PREDICTORS, HighRateClassifier
 from prevalens.plans.model_run import ModelRun
 from prevalens.plans.recipes import clean_basic, clean_robust, clean_standard
 from prevalens.queries.cleaning import CLEAN_STANDARD_SQL
@@ -148,7 +148,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     """Fit the high-rate classifier on the archive, save it to ``classifier``, and score the feed from that copy."""
     folder = f"{output_folder(spark, output_dir)}/classifier"
     HighRateClassifier.fit(clean_standard(SURVEY_ROWS.read(spark, data_dir))).save(spark, folder)
-    records = clean_standard(SURVEY_FEED.read(spark, data_dir), "record_id")
+    feed = clean_standard(SURVEY_FEED.read(spark, data_dir), "record_id")
+    records = stage(feed.select("record_id", "obesity_rate", *PREDICTORS))
     scored = HighRateClassifier.load(spark, folder).predict(records)
     return scored.select("record_id", above_35().alias("label"), "probability", "prediction")
 
