@@ -45,8 +45,9 @@ class _Parcel(NamedTuple):
 
     @classmethod
     def of(cls, node: int, columns: np.ndarray, local: bool = False) -> "_Parcel":
-        steps = np.diff(columns, prepend=0).reshape(-1, 1).view(np.uint8)
-        return cls(node, local, bytes([len(columns)]) + zstandard.compress(steps.T.tobytes(), 1))
+        """Pack the differences between neighbours, their first bytes first, then their second bytes, and so on."""
+        planes = np.ascontiguousarray(np.diff(columns, prepend=0).reshape(-1, 1).view(np.uint8).T)
+        return cls(node, local, bytes([len(columns)]) + zstandard.compress(planes.ravel(), 1))
 
     def columns(self) -> np.ndarray:
         planes = np.frombuffer(zstandard.decompress(self.payload[1:]), np.uint8).reshape(8, -1)
