@@ -4,6 +4,7 @@ The vocabulary is read once where the job is started and goes with the tasks. No
 """
 
 import base64
+import gc
 from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
@@ -41,13 +42,16 @@ def encode(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = decoder = None
-        for batch in small_batches(batches, 1 << 21):
+        for batch in small_batches(batches, 1 << 20):
             encoder = encoder or Encoder(ranks)
             result = {"doc_id": batch["doc_id"], "ids": encoder.encode_texts(batch["data"].to_pylist())}
             if with_decoded:
                 decoder = decoder or Decoder(ranks)
                 result["decoded"] = decoder.decode_texts(result["ids"])
             yield pa.record_batch(result)
+        # The worker outlives the task, and an encoder's memos refer back to it, so only a collection frees them.
+        del encoder
+        gc.collect()
 
     schema = "doc_id long, ids array<int>" + (", decoded binary" if with_decoded else "")
     return document_bytes(docs, id_col, text_col).drop("text_hash").mapInArrow(run, schema)

@@ -31,14 +31,14 @@ _LETTERS = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 _MARKS = bytes(chr(byte) in string.punctuation + string.whitespace for byte in range(256))
 
 _NO_RANK = sys.maxsize
-_TAIL_BYTES = 24
+_TAIL_BYTES = 11
 # Bounds on what a task remembers.
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 170_000
 _MEMO_KEY_LENGTH = 64
 
 
 class _Memo(dict):
-    """The results of a function for short keys, forgotten all at once when there are too many."""
+    """The results of a function for short keys. Frequent keys come early, so a full memo forgets its newest."""
 
     def __init__(self, function: Callable):
         super().__init__()
@@ -47,7 +47,8 @@ class _Memo(dict):
     def __missing__(self, key):
         value = self.function(key)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            for _ in range(_MEMO_ENTRIES // 4):
+                self.popitem()
         if len(key) <= _MEMO_KEY_LENGTH:
             self[key] = value
         return value

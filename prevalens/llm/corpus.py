@@ -13,6 +13,7 @@ from prevalens.sources.scratch import Measured, measure, stage
 # Ids may be null or repeated, so a document is identified by its id together with a hash of its text.
 DOCUMENT = ("doc_id", "text_hash")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -38,7 +39,13 @@ def identity_of(id_col: str, text_col: str) -> list[Column]:
 
 
 def document_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The ``DOCUMENT`` columns and the text's UTF-8 bytes as ``data``."""
+    """The ``DOCUMENT`` columns and the text's UTF-8 bytes as ``data``, to be handed to Python workers.
+
+    By default a batch may hold 64 MB, and the JVM and the worker each keep more than one. So unless
+    the session has chosen a size of its own, this sets a small one.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "4m")
     return docs.select(*identity_of(id_col, text_col), bytes_of(text_col).alias("data"))
 
 
