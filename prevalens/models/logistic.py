@@ -1,14 +1,15 @@
 """Binary logistic regression on a few features, by Newton's method.
 
 One aggregation gives the loss, its slope and its curvature. A fit takes three to six such passes,
-where MLlib's quasi-Newton solver takes two or three times as many to be as exact.
+where MLlib's quasi-Newton solver takes two or three times as many to be as exact. The first is the
+pass that stores the cases.
 """
 
 import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import quoted, sql_array, sql_number
@@ -34,7 +35,7 @@ def fit_logistic(
     A constant feature weighs 0.
     """
     varies = F.expr(sql_array(f"min({name}) < max({name})" for name in map(quoted, features)))
-    cases = binary_cases(df, features, label, weight, varies=varies)
+    cases = binary_cases(df, features, label, weight, varies=varies, at_zero=_sums(features, "0D", "0.5D"))
     lowest, highest = cases.metrics["lowest"], cases.metrics["highest"]
     if lowest == highest:
         certainty = 0.0 if lowest is None else math.copysign(math.inf, lowest - 0.5)
@@ -42,10 +43,13 @@ def fit_logistic(
 
     used = [name for name, is_used in zip(features, cases.metrics["varies"]) if is_used]
     ridge = np.diag([0.0] + [penalty] * len(used))
+    loss, slope, curvature = map(np.array, cases.metrics["at_zero"])
+    terms = np.array([True, *cases.metrics["varies"]], bool)
+    at_zero = loss, slope[terms], curvature[terms][:, terms]
     solution, step, least_loss = np.zeros(len(ridge)), np.zeros(len(ridge)), math.inf
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         trial = solution + step
-        loss, slope, curvature = _derivatives(cases.table, used, trial)
+        loss, slope, curvature = _derivatives(cases.table, used, trial) if iteration else at_zero
         loss, slope = loss + trial @ ridge @ trial / 2, slope + ridge @ trial
         if loss > least_loss:
             step /= 2
@@ -68,12 +72,18 @@ def _derivatives(cases: DataFrame, features: Sequence[str], at: np.ndarray) -> t
         .selectExpr("*", f"{' + '.join(f'_w{i} * {term}' for i, term in enumerate(terms))} AS _odds")
         .selectExpr("*", "1 / (1 + exp(-_odds)) AS _chance")
     )
-    [(loss, slope, curvature)] = scored.selectExpr(
-        "sum(weight * (greatest(_odds, 0) + log1p(exp(-abs(_odds))) - label * _odds))",
-        sql_array(f"sum(weight * (_chance - label) * {term})" for term in terms),
-        sql_array(f"sum(weight * _chance * (1 - _chance) * {term} * {other})" for term in terms for other in terms),
-    ).collect()
-    return loss, np.array(slope), np.reshape(curvature, (len(terms), len(terms)))
+    [[(loss, slope, curvature)]] = scored.select(_sums(features, "_odds", "_chance")).collect()
+    return loss, np.array(slope), np.array(curvature)
+
+
+def _sums(features: Sequence[str], odds: str, chance: str) -> Column:
+    """The aggregate behind :func:`_derivatives`, given SQL for a case's log odds and its chance of label 1."""
+    terms = ["1D", *map(quoted, features)]
+    loss = f"sum(weight * (greatest({odds}, 0) + log1p(exp(-abs({odds}))) - label * {odds}))"
+    slope = sql_array(f"sum(weight * ({chance} - label) * {term})" for term in terms)
+    spread = f"weight * {chance} * (1 - {chance})"
+    curvature = sql_array(sql_array(f"sum({spread} * {term} * {other})" for other in terms) for term in terms)
+    return F.expr(f"struct({loss}, {slope}, {curvature})")
 
 
 def predict_logistic(df: DataFrame, model: LinearModel, threshold: float = 0.5) -> DataFrame:

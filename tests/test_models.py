@@ -50,6 +50,13 @@ def test_logistic_fit_on_cells_equals_the_fit_on_rows(spark):
     assert (model.intercept, model.weights["x"]) == pytest.approx(expected, abs=1e-4)
 
 
+def test_a_constant_feature_weighs_nothing_in_a_logistic_fit(spark):
+    cells = [(7.0, 0.0, 0, 3), (7.0, 0.0, 1, 1), (7.0, 1.0, 0, 1), (7.0, 1.0, 1, 3)]
+    model = fit_logistic(small_table(spark, cells, "c double, x double, y int, n long"), ["c", "x"], "y", "n")
+    assert model.intercept == pytest.approx(-np.log(3))
+    assert model.weights == pytest.approx({"c": 0, "x": np.log(9)})
+
+
 def test_pairwise_machines_separate_separable_classes(spark):
     rows = spark.range(90).selectExpr("id % 3 * 2 AS x", "int(id % 3) AS label")
     assert PairwiseSvm.fit(rows, ["x"], "label", 3).predict(rows).where("prediction <> label").isEmpty()
