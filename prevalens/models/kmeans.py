@@ -153,7 +153,9 @@ def _draw_starts(points: DataFrame, features: Sequence[str], k: int, seed: int,
     for drawn in range(k):
         paired = _paired(points, starts) if drawn else unseeded
         wait = -F.log1p(-uniform(F.struct("_start", F.lit(drawn), point), seed)) / F.expr("rows * _distance")
-        for number, winner in paired.where("_distance > 0").groupBy("_start").agg(F.min_by(point, wait)).collect():
+        racing = paired.where("_distance > 0").withColumn("_wait", wait).groupBy("_start")
+        # Taken number by number the winner fits a hash aggregate; as one array it would need a sort.
+        for number, *winner in racing.agg(*(F.min_by(quoted(name), "_wait") for name in features)).collect():
             starts[number] = KMeans(features, np.vstack([starts[number].centres, winner]))
         if len(starts[0].centres) == drawn:
             break
