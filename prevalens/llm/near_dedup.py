@@ -7,9 +7,10 @@ the XOR of their odd sketches, confirms the survivors on their sets, and skips p
 connected. It returns only the links that join two groups, so pairs never become rows.
 
 A star of several cells takes a second pass, in which the nodes outside its largest component meet
-all its nodes, block by block. No candidate is left out, and a large group of close copies costs
-time in proportion to its size. The second pass costs the product of a star's size and its outsiders,
-so boilerplate that makes up much of very many texts should be removed first.
+all its nodes, block by block. A count of shingles first rules out the nodes that have too much text
+of their own to reach the threshold. No link is lost that way, and a large group of close copies, or
+of different texts in one template, costs time in proportion to its size. The nodes that remain cost
+the product of their number and their outsiders.
 """
 
 from fractions import Fraction
@@ -106,7 +107,8 @@ def _components(texts: DataFrame, nodes: DataFrame, hasher: MinHasher, threshold
     share_of_block = F.greatest(F.lit(1 / block_nodes), F.col("n_shingles") / BLOCK_SHINGLES)
     members = store(_stars(nodes).withColumn("weight", share_of_block))
     sets = store(_whole_sets(texts, nodes.join(members, "node", "semi"), hasher))
-    link = partial(_link_cell, hasher.sketch_cutoff(threshold), Fraction(threshold).limit_denominator(10**6))
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    link = partial(_link_cell, hasher.sketch_cutoff(threshold), ratio)
 
     def links_in(cells: DataFrame) -> DataFrame:
         blocks = cells.join(sets.hint("merge"), "node").groupBy("star", "left_block", "right_block")
@@ -116,7 +118,8 @@ def _components(texts: DataFrame, nodes: DataFrame, hasher: MinHasher, threshold
     members = attach(members, large, ["star"]).fillna({"blocks": 1})
     components = connected_components(links_in(_blocks_with_centre(members)))
     if large.rows:
-        more = links_in(_outsiders_against_all(_labelled(members.where("blocks > 1"), components)))
+        undecided = _able_to_link(members.where("blocks > 1"), sets, ratio)
+        more = links_in(_outsiders_against_all(_labelled(undecided, components)))
         components = connected_components(more.union(components.table))
     return components
 
@@ -156,6 +159,22 @@ def _blocks_with_centre(members: DataFrame) -> DataFrame:
     )
 
 
+def _able_to_link(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that may reach the threshold in their star despite their private shingles, which no other has.
+
+    The private shingles of both nodes of a pair lie in its union and outside its intersection.
+    """
+    own_sets = sets.join(join_side(measure(members.select("node").distinct())), "node", "semi")
+    shingles = own_sets.select("node", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    members = attach(members, owners.groupBy("node").agg(F.count("*").alias("private")), ["node"])
+    members = members.fillna({"private": 0})
+    members = attach(members, members.groupBy("star").agg(F.min("private").alias("fewest")), ["star"])
+    most_shared, least_union = F.expr("n_shingles - private"), F.expr("n_shingles + fewest")
+    within_reach = most_shared * threshold.denominator >= least_union * threshold.numerator
+    return members.where(within_reach).drop("private", "fewest")
+
+
 def _outsiders_against_all(members: DataFrame) -> DataFrame:
     """Cells for the second pass. Two nodes of a star's largest component need not meet."""
     weights = members.groupBy("star", "component").agg(F.sum("weight").alias("weight"))

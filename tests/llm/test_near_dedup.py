@@ -1,10 +1,12 @@
 """Sketches, connected components and near-duplicate groups, against comparing all pairs."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from prevalens.llm import near_dedup
 from prevalens.llm.components import connected_components
 from prevalens.llm.minhash import MinHasher
 from prevalens.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -60,6 +62,36 @@ def test_a_large_loose_group_is_cut_into_blocks_and_loses_no_link(spark):
     assert 10 < sum(group[3] for group in groups) < 60
 
 
+def in_template(number: int, own_words: int) -> str:
+    """Eighty shingles that all such texts have, and one more for each word of its own."""
+    return " ".join([*(f"w{i}" for i in range(81)), *(f"own{number}x{i}" for i in range(own_words))])
+
+
+def test_different_texts_in_one_template_are_spared_the_second_pass(spark, monkeypatch):
+    compared, second_pass = set(), near_dedup._outsiders_against_all
+
+    def watched(members):
+        compared.update(rows_of(members, "node"))
+        return second_pass(members)
+
+    monkeypatch.setattr(near_dedup, "_outsiders_against_all", watched)
+    texts = [in_template(i, 25) for i in range(200)] + [in_template(i, 26) for i in range(5)]
+    groups = check(spark, list(enumerate(texts)), block_nodes=8)
+    assert sum(group[3] for group in groups) == 200 and len(compared) <= 10
+
+
+def test_private_shingles_rule_out_no_pair_at_the_threshold(spark):
+    own = {0: 0, 1: 20, 2: 21, 3: 10, 4: 10, 5: 11}
+    sets = [(node, [*range(80), *range(100 * node, 100 * node + count)]) for node, count in own.items()]
+    members = [(node // 3, node, len(shingles)) for node, shingles in sets]
+    able = near_dedup._able_to_link(
+        small_table(spark, members, "star long, node long, n_shingles long"),
+        small_table(spark, sets, "node long, shingles array<long>"),
+        Fraction(4, 5),
+    )
+    assert rows_of(able, "node") == [(0,), (1,), (3,), (4,)]
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (9, edited(prose(6, 120_000), 0, 99))], []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     check(spark, rows)
