@@ -7,13 +7,16 @@ of each phrase's rarest term, moves the positions back by that term's offset in
 intersects them with the lists of the second rarest term and then of the others.
 """
 
+import math
 import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from prevalens.limits import BROADCAST_BYTES
 from prevalens.llm.corpus import DOCUMENT, fits_broadcast, identity_of, join_by_document, join_side, store, text_of
+from prevalens.operators.reshaping import concatenate
 from prevalens.sources.scratch import Measured, measure
 
 # The ASCII characters that are neither letters nor digits separate words; everything else belongs to them.
@@ -40,6 +43,7 @@ class PhraseIndex:
     """Stored ``postings``: ``term``, ``doc_id``, ``text_hash`` and the ``position`` of the word, from 0.
 
     After its last word each document has a posting of the empty word, whose position is its length.
+    All postings of a row lie in one ``file``, given as a hash of its name; a filter on it skips whole files.
     """
 
     postings: DataFrame
@@ -50,12 +54,14 @@ class PhraseIndex:
         texts = docs.select(*identity_of(id_col, text_col), text_of(text_col).alias("text"))
         words = texts.select(*DOCUMENT, F.posexplode(F.array_append(words_of("text"), "")).alias("position", "word"))
         postings = words.select(_term("word"), *DOCUMENT, "position")
-        postings.sortWithinPartitions("term").write.mode("append").parquet(path, compression="zstd")
+        writer = postings.sortWithinPartitions("term").write.option("maxRecordsPerFile", 0)
+        writer.mode("append").parquet(path, compression="zstd")
         return cls.load(docs.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PhraseIndex":
-        return cls(spark.read.schema("term long, doc_id long, text_hash long, position int").parquet(path))
+        postings = spark.read.schema("term long, doc_id long, text_hash long, position int").parquet(path)
+        return cls(postings.withColumn("file", F.xxhash64("_metadata.file_name")))
 
     def documents(self) -> DataFrame:
         """Every indexed row with its ``n_words``."""
@@ -73,7 +79,7 @@ class PhraseIndex:
         terms = self._by_rarity(phrases)
         rarest = terms.where(F.col("rarity") == 0).select("term", "phrase_id", "offset")
         candidates = self.postings.join(join_side(rarest), "term").select(
-            *DOCUMENT, "phrase_id", (F.col("position") - F.col("offset")).alias("start")
+            *DOCUMENT, "file", "phrase_id", (F.col("position") - F.col("offset")).alias("start")
         )
         second = terms.where(F.col("rarity") == F.least(F.lit(1), F.col("length") - 1))
         candidates = store(_intersect(_expected(candidates, second, slop), self._lists(second)).distinct())
@@ -111,7 +117,29 @@ def _intersect(expected: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _near(postings: DataFrame, expected: DataFrame) -> DataFrame:
-    """Spare the shuffle the postings far from any expected position, if those places are few enough to broadcast."""
-    place = F.xxhash64(*DOCUMENT, F.shiftright("position", _NEIGHBOURHOOD_BITS))
-    places = measure(expected.select(place.alias("place")).distinct())
-    return postings.join(join_side(places), place == F.col("place"), "semi") if fits_broadcast(places) else postings
+    """Spare the shuffle the postings far from any expected position, which are most of those of frequent terms.
+
+    If the places are too many for one broadcast, the files are taken in groups, each with its own places.
+    Every file is still read once.
+    """
+    places = measure(expected.select("file", _place().alias("place")).distinct(), files=F.approx_count_distinct("file"))
+    if fits_broadcast(places):
+        return _at(postings, places.select("place"))
+    count = min(places.metrics["files"], math.ceil(places.bytes / max(BROADCAST_BYTES.of(postings), 1)))
+    group = F.pmod("file", F.lit(count))
+    grouped = store(places.table.select(group.alias("group"), "place").orderBy("group", "place"))
+
+    def in_group(number: int) -> DataFrame:
+        own = measure(grouped.where(F.col("group") == number).select("place"))
+        return store(_at(postings.where(group == number), own).drop("file"))
+
+    return concatenate([in_group(number) for number in range(count)])
+
+
+def _at(postings: DataFrame, places: Measured) -> DataFrame:
+    """The postings in these neighbourhoods; all of them, if telling which would itself take a shuffle."""
+    return postings.join(join_side(places), _place() == F.col("place"), "semi") if fits_broadcast(places) else postings
+
+
+def _place() -> Column:
+    return F.xxhash64(*DOCUMENT, F.shiftright("position", _NEIGHBOURHOOD_BITS))

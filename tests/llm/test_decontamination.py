@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from prevalens import limits
+from prevalens.llm import phrase_index
 from prevalens.llm.decontamination import benchmark_windows, contamination_report, drop_contaminated
 from prevalens.llm.phrase_index import PhraseIndex
 from prevalens.sources.tables import small_table
@@ -46,6 +48,21 @@ def test_texts_of_two_frequent_words_are_searched_exactly_without_broadcasts(spa
     check(spark, tmp_path, rows, [item for item in items if len(item[1]) > 6], size=6)
 
 
+def test_places_too_many_for_one_broadcast_are_searched_by_groups_of_files(spark, tmp_path, set_limit, monkeypatch):
+    limit, sizes, at = 8_000, [], phrase_index._at
+    set_limit(limits.BROADCAST_BYTES, limit)
+    monkeypatch.setattr(phrase_index, "_at", lambda lists, places: sizes.append(places.bytes) or at(lists, places))
+    items = [(1, prose(0, 12))]
+    rows = [(i, f"{prose(i, i % 70)} {prose(0, 9 + i % 4)} {prose(-i, 40)}") for i in range(1, 1_200)]
+    rows += rows[:50]
+    index = PhraseIndex.build(documents(spark, rows, partitions=64), str(tmp_path))
+    report = contamination_report(index, windows(spark, items))
+    assert rows_of(report, "*") == in_order((*row, row[2] > 0) for row in brute_force.contamination(rows, items))
+    assert len(sizes) > 1 and max(sizes) <= limit < sum(sizes)
+    one_file = index.postings.where(f"pmod(file, {2**40}) = {index.postings.first().file % 2**40}")
+    assert one_file.rdd.getNumPartitions() == 1 < index.postings.rdd.getNumPartitions()
+
+
 def test_proximity_allows_each_word_to_stray_and_an_index_can_grow(spark, tmp_path):
     PhraseIndex.build(documents(spark, [(0, "so the quick fox"), (1, "the quick brown fox")]), str(tmp_path))
     more = [(2, "the quick and very brown fox"), (3, "the quick dog")]
