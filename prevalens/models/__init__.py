@@ -2,6 +2,6 @@
 
 Survey features are mostly categories, so rows repeat heavily. Iterative solvers therefore run on
 *cells*: the distinct combinations of features and label, with the number of rows as ``weight``.
-The fit is the same as on the rows, which are read only once. Forests resample single rows, and so
-run on the rows themselves.
+The fit is the same as on the rows, which are read only once. Forests draw each tree's sample of
+the rows from the same counts.
 """

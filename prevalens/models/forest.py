@@ -1,34 +1,35 @@
-"""Random forests on categorical features, grown by MLlib on the training rows where they lie.
+"""Random forests on categorical features, at a cost that does not multiply the rows by the trees.
 
-Every category has a bin of its own, however many there are. The rows are partitioned and sorted by
-their key first, so the bootstrap draws the same rows on every run and on every cluster.
+Every tree takes each training row a Poisson(1) number of times. Spark counts equal rows first, since n such
+draws add up to one Poisson(n) draw, and sums each tree's sample by cell, a combination of categories. A tree
+is then grown in a task from those sums, so the task holds about as many lines as the full tree has leaves.
+The trees stay in a table. Draws and sums follow a fixed order, and are the same on every run and cluster.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import column
-from prevalens.models.solver_input import as_categories
+from prevalens.kernels import trees
 from prevalens.operators.encoding import Codebook
 from prevalens.operators.lookup import attach
-from prevalens.sources.scratch import measure
+from prevalens.sources.scratch import Measured, measure
 from prevalens.sources.tables import small_table
 
-# MLlib's deepest tree, which has room for a billion leaves.
+# A tree of this depth has room for a billion leaves.
 FULL_DEPTH = 30
-# With this many bins MLlib tries every subset of up to five categories; larger sets are ordered first.
-_LEAST_BINS = 32
-# A task passes each of its rows down every tree at every level, and is given about this many such passes.
-_PASSES_PER_TASK = 2_000_000
-# Each task reports statistics for all open nodes, so beyond this number tasks grow instead of multiplying.
-_MOST_TASKS = 20_000
+# The distinct rows are resampled in batches of about this many draws.
+_DRAWS_PER_BATCH = 1_000_000
+_TREE_SCHEMA = (
+    "_tree int, feature array<bigint>, child array<bigint>, apart array<bigint>, "
+    "means array<double>, gains array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -64,58 +65,113 @@ def fit_forest_classifier(
 
     A tied vote, and so a forest without rows, gives the lowest label.
     """
-    estimator = RandomForestClassifier(featureSubsetStrategy="sqrt")
-    return _fit(estimator, df, features, label, key, settings, "int", F.lit(0))
+    return _fit(df, features, label, key, settings, classify=True)
 
 
 def fit_forest_regressor(
     df: DataFrame, features: Sequence[str], label: str, key: str, settings: ForestSettings
 ) -> Forest:
     """Predict a number, or null if there were no rows; each split chooses among all features."""
-    estimator = RandomForestRegressor(featureSubsetStrategy="all")
-    return _fit(estimator, df, features, label, key, settings, "double", F.lit(None))
+    return _fit(df, features, label, key, settings, classify=False)
 
 
 def _fit(
-    estimator: RandomForestClassifier | RandomForestRegressor,
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    key: str,
-    settings: ForestSettings,
-    result_type: str,
-    without_rows: Column,
+    df: DataFrame, features: Sequence[str], label: str, key: str, settings: ForestSettings, classify: bool
 ) -> Forest:
     texts = {f"_category{i}": column(name).cast("string") for i, name in enumerate(features)}
     codes = {name: f"{name}_code" for name in texts}
-    chosen = df.withColumns(texts).select(column(key).alias("_key"), column(label).alias("_label"), *texts)
-    rows = measure(chosen)
-    if rows.rows == 0:
-        guess = without_rows.cast(result_type)
+    cell = list(codes.values())
+    equal_rows = df.withColumns(texts).groupBy(*texts, column(label).cast("double").alias("_label"))
+    is_label = "abs(_label) < double('inf')" + (" AND _label = abs(rint(_label))" if classify else "")
+    cases = measure(
+        equal_rows.agg(F.count("*").alias("_rows"), F.min(column(key)).alias("_key")),
+        highest=F.max("_label"),
+        invalid=F.expr(f"count_if(({is_label}) IS NOT TRUE)"),
+    )
+    if cases.metrics["invalid"]:
+        raise ValueError(f"{label} must hold only {'whole numbers from 0' if classify else 'finite numbers'}")
+    if cases.rows == 0:
+        guess = F.lit(0) if classify else F.lit(None).cast("double")
         return Forest(dict.fromkeys(features, 0.0), lambda cells: cells.withColumn("prediction", guess))
 
-    codebook = Codebook.by_frequency(rows, list(texts))
-    assembler = VectorAssembler(inputCols=list(codes.values()), outputCol="features")
-
-    def vectors(table: DataFrame) -> DataFrame:
-        sizes = {code: codebook.sizes[name] for name, code in codes.items()}
-        return assembler.transform(as_categories(codebook.encode(table, codes), sizes))
-
-    tasks = min(math.ceil(rows.rows * settings.trees / _PASSES_PER_TASK), _MOST_TASKS)
-    training = vectors(rows.table).repartition(tasks, "_key").sortWithinPartitions("_key", "_label", *codes.values())
-    model = estimator.setParams(
-        labelCol="_label",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=max(_LEAST_BINS, *codebook.sizes.values()),
-        seed=settings.seed,
-        cacheNodeIds=True,
-    ).fit(training)
-    # With two classes the training summary holds the session, which cannot be sent to tasks. A copy has none.
-    model = model.copy()
+    codebook = Codebook.by_frequency(cases, list(texts), "_rows")
+    classes = int(cases.metrics["highest"]) + 1 if classify else 0
+    outcomes = classes or 1
+    samples = _bootstrap_sums(codebook.encode(cases.table, codes), cases.rows, cell, classes, settings)
+    grown = _grow(samples, cell, math.ceil(math.sqrt(len(cell))) if classify else len(cell), settings)
+    prediction = "int(array_position(_votes, array_max(_votes)) - 1)" if classify else f"_votes[0] / {grown.rows}"
 
     def predict_cells(cells: DataFrame) -> DataFrame:
-        predicted = model.transform(vectors(cells.withColumns(texts)))
-        return predicted.select(*map(column, features), F.col("prediction").cast(result_type))
+        coded = codebook.encode(measure(cells).table.withColumns(texts), codes)
+        votes = _votes(grown.table, coded.select(cell).distinct(), outcomes, settings)
+        return attach(coded, votes, cell).select(*map(column, features), F.expr(prediction).alias("prediction"))
 
-    return Forest(dict(zip(features, model.featureImportances.toArray().tolist())), predict_cells)
+    shares = sum((np.divide(gains, sum(gains) or 1) for gains in sorted(grown.metrics["gains"])), np.zeros(len(cell)))
+    return Forest(dict(zip(features, (shares / (shares.sum() or 1)).tolist())), predict_cells)
+
+
+def _bootstrap_sums(cases: DataFrame, count: int, cell: list[str], classes: int, settings: ForestSettings) -> DataFrame:
+    """The ``_sums`` of the rows that each tree draws from each cell. Without ``classes`` the label is a number."""
+    tree_count, seed = settings.trees, settings.seed % 2**64
+
+    def resample(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values(["_key", "_label", *cell])
+        random = np.random.default_rng([seed, 0, batch["_batch"].iloc[0]])
+        cells, index = np.unique(batch[cell].to_numpy(), axis=0, return_inverse=True)
+        labels, rows = batch["_label"].to_numpy()[:, None], batch["_rows"].to_numpy()[:, None]
+        amounts = np.hstack([np.ones_like(labels), labels == np.arange(classes) if classes else labels])
+        sums = np.stack([trees.sums_by(index.ravel(), amounts * random.poisson(rows)) for _ in range(tree_count)])
+        tree, drawn = np.nonzero(sums[:, :, 0])
+        return pd.DataFrame({"_tree": tree, **dict(zip(cell, cells[drawn].T)), "_sums": list(sums[tree, drawn])})
+
+    batches = math.ceil(count * tree_count / _DRAWS_PER_BATCH)
+    batch = F.pmod(F.xxhash64("_label", *cell), F.lit(batches)).alias("_batch")
+    dealt = cases.select(batch, "_key", "_label", "_rows", *cell).repartition(batches, "_batch")
+    parts = dealt.groupBy("_batch").applyInPandas(resample, f"_tree int, {_sums_schema(cell)}")
+    return parts.groupBy("_tree", *cell).agg(_total(1 + (classes or 1)).alias("_sums"))
+
+
+def _grow(samples: DataFrame, cell: list[str], choices: int, settings: ForestSettings) -> Measured:
+    """A row for every tree that drew any rows, and as a metric their ``gains``."""
+    max_depth, seed = settings.max_depth, settings.seed % 2**64
+
+    def grow(sample: pd.DataFrame) -> pd.DataFrame:
+        sample, number = sample.sort_values(cell), sample["_tree"].iloc[0]
+        random = np.random.default_rng([seed, 1, number])
+        tree = trees.grow(sample[cell].to_numpy(), np.stack(sample["_sums"].to_numpy()), choices, max_depth, random)
+        return pd.DataFrame([{"_tree": number, **{name: values.ravel() for name, values in tree.items()}}])
+
+    grown = _deal_trees(samples, settings).groupBy("_tree").applyInPandas(grow, _TREE_SCHEMA)
+    return measure(grown, gains=F.collect_list("gains"))
+
+
+def _votes(grown: DataFrame, cells: DataFrame, outcomes: int, settings: ForestSettings) -> DataFrame:
+    """Each cell's ``_votes``: the mean outcomes of its leaves, added over the trees."""
+    cell = cells.columns
+
+    def walk(tree: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if tree.empty or asked.empty:
+            return pd.DataFrame()
+        feature, child, apart, means = tree.iloc[0][["feature", "child", "apart", "means"]]
+        leaves = trees.leaves(asked[cell].to_numpy(), feature, child, apart)
+        return asked[cell].assign(_sums=list(means.reshape(-1, outcomes)[leaves]))
+
+    asked = cells.selectExpr(f"explode(sequence(0, {settings.trees - 1})) AS _tree", *cell)
+    by_tree, asked_by_tree = (_deal_trees(table, settings).groupBy("_tree") for table in (grown, asked))
+    leaves = by_tree.cogroup(asked_by_tree).applyInPandas(walk, _sums_schema(cell))
+    return leaves.groupBy(cell).agg(_total(outcomes).alias("_votes"))
+
+
+def _deal_trees(df: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Trees cost far more than their few bytes suggest, so the tasks must not be coalesced by size."""
+    return df.repartition(min(settings.trees, df.sparkSession.sparkContext.defaultParallelism), "_tree")
+
+
+def _sums_schema(cell: Sequence[str]) -> str:
+    return ", ".join([*(f"{name} int" for name in cell), "_sums array<double>"])
+
+
+def _total(width: int) -> Column:
+    """The element-wise sum of ``_sums``, in sorted order so that its rounding does not depend on the partitioning."""
+    add = "(total, part) -> zip_with(total, part, (a, b) -> a + b)"
+    return F.expr(f"aggregate(sort_array(collect_list(_sums)), array_repeat(0D, {width}), {add})")

@@ -1,8 +1,10 @@
 """The general models on small made-up problems whose answers are known."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from prevalens.kernels import trees
 from prevalens.models.forest import FULL_DEPTH, ForestSettings, fit_forest_classifier, fit_forest_regressor
 from prevalens.models.kmeans import KMeans, advance, cheapest_fit, fit_kmeans, iterate_from, weighted_points
 from prevalens.models.linear import LevelMeans, fit_least_squares
@@ -12,6 +14,7 @@ from prevalens.models.svm import CategorySvm, PairwiseSvm, fit_svm
 from prevalens.sources.tables import small_table
 from tests import brute_force
 from tests.comparison import frame
+from tests.costs import checkpointed_bytes
 
 SMALL_FOREST = ForestSettings(trees=15, max_depth=8, seed=3)
 
@@ -129,6 +132,26 @@ def test_forest_predicts_the_mean_of_a_heavy_code_among_thousands(spark):
     assert abs(heavy.prediction[0] - heavy.rate.mean()) <= 0.1 + heavy.rate.sem()
 
 
+def test_what_a_forest_stores_does_not_grow_with_its_rows(spark):
+    rows = spark.range(200_000).selectExpr("id", "id % 5 AS kind", "int(id % 5 = 1) AS label")
+    forest, size = checkpointed_bytes(spark, lambda: fit_forest_classifier(rows, ["kind"], "label", "id", SMALL_FOREST))
+    assert forest.importances == {"kind": 1.0}
+    assert 0 < size < 200_000
+
+
+def test_a_tree_of_summed_cells_is_the_greedy_tree_of_their_rows():
+    random = np.random.default_rng(5)
+    codes, labels = random.integers(0, [6, 4, 3], (20_000, 3)), random.integers(0, 3, 20_000)
+    counts = pd.crosstab(list(codes.T), labels)
+    cells, sums = np.column_stack(counts.index.codes), np.column_stack([counts.sum(axis=1), counts])
+    tree = trees.grow(cells, sums, 3, FULL_DEPTH, random)
+    of_rows = trees.grow(codes, np.column_stack([np.ones(len(codes)), np.eye(3)[labels]]), 3, FULL_DEPTH, random)
+    np.testing.assert_equal(tree, of_rows)
+    np.testing.assert_allclose(tree["gains"] / tree["gains"].sum(), brute_force.greedy_tree_importances(counts))
+    leaves = trees.leaves(cells, tree["feature"], tree["child"], tree["apart"])
+    np.testing.assert_allclose(tree["means"][leaves], sums[:, 1:] / sums[:, :1])
+
+
 @pytest.mark.parametrize(
     ("values", "centres"),
     [
