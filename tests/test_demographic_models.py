@@ -5,12 +5,12 @@ import pandas as pd
 import pytest
 
 from prevalens.plans.definitions import BANDS, GROUPS
-from prevalens.plans.demographic_models import FENCED_MODELS, MODELS, run_demographic_suite
+from prevalens.plans.demographic_models import FENCED_MODELS, MODELS, band_importances, run_demographic_suite
 from prevalens.plans.high_rate_classifier import PREDICTORS
 from prevalens.queries import models
 from prevalens.queries.cleaning import CLEAN_ROBUST_SQL, CLEAN_STANDARD_SQL, standard_sql
 from prevalens.sources.tables import SURVEY_ROWS
-from tests import brute_force
+from tests import brute_force, costs
 from tests.brute_force import read_report, read_scores
 from tests.comparison import frame, sql_frame
 from tests.odd_tables import estimate, write_tables
@@ -192,3 +192,15 @@ def test_suite_survives_too_few_rows(spark, tmp_path, count):
     suite = frame(models.demographic_model_suite(spark, data_dir))
     assert len(suite) == 16 and set(suite.input_rows) == {count}
     assert suite.value[suite.metric.isin(["r2", "silhouette"])].isna().all()
+
+
+def many_rates(spark, count: int):
+    """Rows whose band follows from their education alone."""
+    groups = (f"string(id % {size}) AS {name}" for name, size in zip(GROUPS, (3, 2, 1)))
+    return spark.range(count, numPartitions=2).selectExpr("id AS row_id", "27D + id % 3 * 5 AS obesity_rate", *groups)
+
+
+def test_importances_store_less_than_a_byte_for_each_row(spark):
+    ranked, stored = costs.checkpointed_bytes(spark, lambda: band_importances(many_rates(spark, 1_000_000)))
+    assert tuple(ranked.first()) == ("education", pytest.approx(1, abs=1e-3), 1)
+    assert 0 < stored < 1_000_000
