@@ -204,3 +204,9 @@ def test_importances_store_less_than_a_byte_for_each_row(spark):
     ranked, stored = costs.checkpointed_bytes(spark, lambda: band_importances(many_rates(spark, 1_000_000)))
     assert tuple(ranked.first()) == ("education", pytest.approx(1, abs=1e-3), 1)
     assert 0 < stored < 1_000_000
+
+
+def test_more_rows_of_the_same_groups_give_the_forest_no_more_tasks(spark):
+    run, tasks = costs.most_tasks_in_a_stage(spark, lambda: MODELS["forest_rate_band"](many_rates(spark, 1_000_000)))
+    assert tasks <= max(8, spark.sparkContext.defaultParallelism)
+    assert run.predictions.where("prediction = band").count() == 1_000_000
