@@ -9,6 +9,8 @@ import math
 import numpy as np
 
 _TREE_CELLS_AT_ONCE = 200_000
+# Keys are numbered through a table instead of a sort if it has no more slots than this for each.
+_SLOTS_PER_KEY = 16
 
 
 def frequency_codes(categories: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -33,13 +35,14 @@ def logistic_probabilities(features: np.ndarray, labels: np.ndarray, weights: np
     def loss(scores: np.ndarray) -> float:
         return weights @ np.logaddexp(0, np.where(labels, -scores, scores))
 
+    cost = loss(odds)
     for _ in range(steps):
         chance = 0.5 + np.tanh(odds / 2) / 2
         curvature = (design.T * (weights * chance * (1 - chance))) @ design
         move = design @ np.linalg.lstsq(curvature, design.T @ (weights * (labels - chance)))[0]
-        while (gain := loss(odds) - loss(odds + move)) < 0:
+        while (lower := loss(odds + move)) > cost:
             move /= 2
-        odds += move
+        odds, gain, cost = odds + move, cost - lower, lower
         if gain < 1e-12 * weights.sum():
             break
     return 0.5 + np.tanh(odds / 2) / 2
@@ -58,25 +61,31 @@ def hinge_margins(codes: np.ndarray, labels: np.ndarray, weights: np.ndarray, st
 
 def kmeans_clusters(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
     """The clusters of the cheapest of several k-means++ starts, each iterated for as long as its cost falls."""
-    random, fits = np.random.default_rng(seed), []
+    random, coordinates, seeds = np.random.default_rng(seed), np.ascontiguousarray(points.T), []
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None] - centres).sum(axis=2)
+        return np.square(coordinates - centres[..., None]).sum(axis=-2)
 
     for _ in range(starts):
         chosen, odds = [], weights
-        while len(chosen) < k and odds.any():
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[chosen]).min(axis=1)
-        centres, fit = points[chosen], (math.inf, None)
-        while True:
-            nearest = (gaps := distances(centres)).argmin(axis=1)
-            members = (nearest == np.arange(len(centres))[:, None]) * weights
-            if (cost := weights @ gaps.min(axis=1)) >= fit[0] or not members.any(axis=1).all():
-                break
-            centres, fit = members @ points / members.sum(axis=1, keepdims=True), (cost, nearest)
-        fits.append(fit)
-    return min(fits, key=lambda fit: fit[0])[1]
+        while len(chosen) < k and (total := odds.sum()):
+            running = (odds / total).cumsum()
+            chosen.append((running / running[-1]).searchsorted(random.random(), side="right"))
+            if len(chosen) < k:
+                odds = weights * distances(points[chosen]).min(axis=0)
+        seeds.append(chosen)
+
+    # All starts advance together, and each leaves when it has settled.
+    centres, active = points[np.array(seeds)], np.arange(starts)
+    costs, clusters = np.full(starts, math.inf), np.zeros((starts, len(points)), int)
+    while len(active):
+        nearest = (gaps := distances(centres)).argmin(axis=1)
+        members = (nearest[:, None] == np.arange(centres.shape[1])[:, None]) * weights
+        cost, sizes = np.vecdot(weights, gaps.min(axis=1)), members.sum(axis=2, keepdims=True)
+        falls = (cost < costs[active]) & sizes.all(axis=(1, 2))
+        active, centres = active[falls], members[falls] @ points / sizes[falls]
+        costs[active], clusters[active] = cost[falls], nearest[falls]
+    return clusters[costs.argmin()]
 
 
 def forest_votes(
@@ -85,55 +94,112 @@ def forest_votes(
     """The label that a random forest gives each cell, and each feature's importance.
 
     Drawing the cells' counts from a multinomial is the same as drawing their rows with replacement.
+    Cells with equal codes always share a leaf, so each combination of codes passes down a tree once.
     """
-    random = np.random.default_rng(seed)
-    votes, importances = np.zeros((len(codes), labels.max() + 1)), np.zeros(codes.shape[1])
+    random, classes = np.random.default_rng(seed), labels.max() + 1
+    combinations, combination = np.unique(codes, axis=0, return_inverse=True)
+    combination, size = combination.ravel(), len(combinations)
+    votes, importances = np.zeros((size, classes)), np.zeros(codes.shape[1])
     at_once = max(1, _TREE_CELLS_AT_ONCE // len(codes))
     for first in range(0, trees, at_once):
         drawn = random.multinomial(int(weights.sum()), weights / weights.sum(), min(at_once, trees - first))
-        shares, gains = _grow_trees(codes, drawn[:, :, None] * np.eye(votes.shape[1])[labels], max_depth, random)
+        slots = (labels * len(drawn) + np.arange(len(drawn))[:, None]) * size + combination
+        counts = np.bincount(slots.ravel(), drawn.ravel(), classes * len(drawn) * size).reshape(classes, -1)
+        shares, gains = _grow_trees(combinations, counts, max_depth, random)
         votes += shares.sum(axis=0)
         importances += _shares(gains).sum(axis=0)
-    return votes.argmax(axis=1), _shares(importances)
+    return votes.argmax(axis=1)[combination], _shares(importances)
 
 
 def _grow_trees(
     codes: np.ndarray, counts: np.ndarray, max_depth: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow all trees level by level from counts per tree, cell and class. A split parts one category from the rest.
+    """Grow all trees level by level. A split parts one category from the rest.
 
-    Returns the class shares of each cell's leaf in each tree, and each tree's Gini gain by feature.
+    ``counts`` has a row per class and a column per entry, which is a cell in a tree. Returns the class
+    shares of each cell's leaf in each tree, and each tree's Gini gain by feature.
     """
-    trees, cells, classes = counts.shape
-    features, levels = codes.shape[1], codes.max() + 1
-    counts, entries = counts.reshape(-1, classes), np.arange(trees * cells)
-    node, shares, gains = entries // cells, np.zeros(counts.shape), np.zeros((trees, features))
+    (cells, features), classes, levels = codes.shape, len(counts), codes.max() + 1
+    trees = counts.shape[1] // cells
+    flat_codes, slots = codes.ravel(), (codes + levels * np.arange(features)).T.copy()
+    tree, entries = np.arange(trees), np.arange(trees * cells)
+    node, cell = np.divmod(entries, cells)
+    # The sample: how often each class was drawn at a place in ``entries``.
+    label, place = np.nonzero(counts)
+    amount = counts[label, place]
+    leaf, first, all_totals, gains = np.zeros(trees * cells, int), 0, [], np.zeros((trees, features))
     for depth in range(max_depth + 1):
-        _, members, node = np.unique(node, return_index=True, return_inverse=True)
-        totals = _sums(node, counts[entries])
-        shares[entries] = _shares(totals)[node]
-        if depth == max_depth or not len(entries):
+        nodes, at = len(tree), node[place]
+        totals = np.bincount(label * nodes + at, amount, classes * nodes).reshape(classes, nodes)
+        all_totals.append(totals)
+        leaf[entries], first = first + node, first + nodes
+        if depth == max_depth:
             break
-        best, category = np.zeros((len(totals), features)), np.zeros((len(totals), features), int)
-        for feature in range(features):
-            options, option = np.unique(node * levels + codes[entries % cells, feature], return_inverse=True)
-            owner, side = options // levels, _sums(option, counts[entries])
-            gain = (_purity(side) + _purity(totals[owner] - side) - _purity(totals)[owner]).round(9)
-            np.maximum.at(best[:, feature], owner, gain)
-            wins = gain == best[owner, feature]
-            category[owner[wins], feature] = options[wins] % levels
+        draws = random.random((nodes, features))
+
+        # Only a node with several classes can gain by a split.
+        is_mixed = totals.max(axis=0) < totals.sum(axis=0)
+        mixed, kept = np.flatnonzero(is_mixed), np.flatnonzero(is_mixed[at])
+        if not len(mixed):
+            break
+        label, place, amount, at = label[kept], place[kept], amount[kept], at[kept]
+        keys = ((is_mixed.cumsum() - 1) * features * levels)[at] + slots.take(cell[place], axis=1)
+        best, winner = _best_categories(keys, label, amount, totals.take(mixed, axis=1), levels)
+
         # Each node chooses among a random square root of the features, those that can split it first.
-        turn = np.argsort(np.argsort(random.random(best.shape) + (best <= 0), axis=1), axis=1)
-        chosen = (best * (turn < math.ceil(math.sqrt(features)))).argmax(axis=1)
-        gain = best[np.arange(len(best)), chosen]
-        np.add.at(gains, (entries[members] // cells, chosen), gain)
-        goes_apart = codes[entries % cells, chosen[node]] == category[node, chosen[node]]
-        entries, node = entries[gain[node] > 0], (2 * node + goes_apart)[gain[node] > 0]
-    return shares.reshape(trees, cells, classes), gains
+        turn = _ranks(draws.T.take(mixed, axis=1) + (best <= 0))
+        chosen = (best * (turn < math.ceil(math.sqrt(features)))).argmax(axis=0)
+        picks = chosen * len(mixed) + np.arange(len(mixed))
+        gain = best.take(picks)
+        np.add.at(gains.ravel(), tree[mixed] * features + chosen, gain)
+        feature, category, splits = np.zeros(nodes, int), np.zeros(nodes, int), np.zeros(nodes, bool)
+        feature[mixed], category[mixed], splits[mixed] = chosen, winner.take(picks), gain > 0
+        if not splits.any():
+            break
 
+        going, kept, moved = np.flatnonzero(splits[node]), np.flatnonzero(splits[at]), np.empty(len(node), int)
+        moved[going] = np.arange(len(going))
+        label, place, amount = label[kept], moved[place[kept]], amount[kept]
+        entries, cell, node = entries[going], cell[going], node[going]
+        goes_apart = flat_codes[cell * features + feature[node]] == category[node]
+        node, tree = (2 * splits.cumsum() - 2)[node] + goes_apart, tree[splits].repeat(2)
+    shares = _shares(np.hstack(all_totals).T)
+    return np.ascontiguousarray(shares).take(leaf, axis=0).reshape(trees, cells, classes), gains
 
-def _sums(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column) for column in counts.T])
+
+def _best_categories(
+    keys: np.ndarray, label: np.ndarray, amount: np.ndarray, totals: np.ndarray, levels: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """By feature and node, the highest gain from parting one category from the rest, and the last one to reach it.
+
+    ``keys`` has a row per feature, and holds ``(node * features + feature) * levels + category``.
+    """
+    (classes, nodes), features = totals.shape, len(keys)
+    options, option = _numbered(keys.ravel(), nodes * features * levels)
+    slots = (label * len(options) + option.reshape(keys.shape)).ravel()
+    side = np.bincount(slots, np.concatenate([amount] * features), classes * len(options)).reshape(classes, -1)
+    contest = options // levels
+    owner = contest // features
+    gain = (_purity(side) + _purity(totals.take(owner, axis=1) - side) - _purity(totals)[owner]).round(9)
+    best, winner = np.zeros(nodes * features), np.zeros(nodes * features, int)
+    np.maximum.at(best, contest, gain)
+    np.maximum.at(winner, contest, (options - contest * levels) * (gain == best[contest]))
+    return best.reshape(nodes, features).T.copy(), winner.reshape(nodes, features).T.copy()
+
+
+def _numbered(keys: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys``, which lie below ``bound``, in order, and each key's place among them."""
+    if bound > _SLOTS_PER_KEY * len(keys):
+        return np.unique(keys, return_inverse=True)
+    occurs, places = np.zeros(bound, bool), np.empty(bound, int)
+    occurs[keys] = True
+    distinct = np.flatnonzero(occurs)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[keys]
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return (values[:, None] < values).sum(axis=0)
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:
@@ -141,4 +207,4 @@ def _shares(amounts: np.ndarray) -> np.ndarray:
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
-    return (counts * _shares(counts)).sum(axis=1)
+    return np.square(counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)

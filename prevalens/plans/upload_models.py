@@ -6,6 +6,7 @@ out, so a task's load depends on a file's distinct combinations, not on its rows
 aggregation by file. Splits are drawn from a row's content, so no file bears on another's results.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -34,24 +35,37 @@ FILE = ["file_id"]
 _LOGISTIC_ITERATIONS = 100
 _CLUSTER_STARTS = 10
 _SCALED = ["obesity_rate_scaled", "education_scaled", "state_scaled"]
+# Handing a group to Python costs as much as a small file's fit, so files travel in bundles of about this many rows.
+_BUNDLE_ROWS = 5_000
+_BUNDLES_PER_TASK = 16
 
-# Takes a file's cells and the training rows behind each, and gives the new columns.
-_Fit = Callable[[pd.DataFrame, np.ndarray], dict]
+# Takes the columns of a file's cells and the training rows behind each cell, and gives the new columns.
+_Cells = dict[str, np.ndarray]
+_Fit = Callable[[_Cells, np.ndarray], dict]
 
 
 def _fit_each_file(rows: DataFrame, cell: Sequence[str], fit: _Fit, results: str) -> tuple[Measured, DataFrame]:
     """The cells with their ``rows`` and the ``results`` of their file's fit, and the rows with those results."""
     keys = [*FILE, *cell]
 
-    def run(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(keys)
-        weights = (cells["rows"] * (cells.get("split", TRAIN) == TRAIN)).to_numpy(float)
-        return cells.assign(**fit(cells, weights)) if weights.any() else pd.DataFrame()
+    def run(bundle: pd.DataFrame) -> pd.DataFrame:
+        bundle = bundle.drop(columns="_bundle").sort_values(keys)
+        weights = (bundle["rows"] * (bundle.get("split", TRAIN) == TRAIN)).to_numpy(float)
+        columns = {name: bundle[name].to_numpy() for name in (*cell, "rows")}
+        files = [own for own in bundle.groupby(FILE, dropna=False).indices.values() if weights[own].any()]
+        if not files:
+            return pd.DataFrame()
+        fits = [fit({name: values[own] for name, values in columns.items()}, weights[own]) for own in files]
+        fitted = {name: np.concatenate([result[name] for result in fits]) for name in fits[0]}
+        return bundle.iloc[np.concatenate(files)].assign(**fitted)
 
     # Fits cost far more than their few bytes suggest, so the tasks must not be coalesced by size.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    counted = count_cells(rows, keys).repartition(tasks, *FILE)
-    scored = measure(counted.groupBy(FILE).applyInPandas(run, f"{counted.schema.toDDL()}, {results}"))
+    needed = math.ceil(rows.count() / (_BUNDLE_ROWS * _BUNDLES_PER_TASK))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, needed)
+    counted = count_cells(rows, keys)
+    bundled = counted.withColumn("_bundle", F.pmod(F.hash(*FILE), F.lit(tasks * _BUNDLES_PER_TASK)))
+    bundles = bundled.repartitionById(tasks, "_bundle").groupBy("_bundle")
+    scored = measure(bundles.applyInPandas(run, f"{counted.schema.toDDL()}, {results}"))
     return scored, attach(rows, scored.select(*(name for name in scored.table.columns if name != "rows")), keys)
 
 
@@ -69,9 +83,9 @@ def _classifier(labelled: DataFrame, features: Sequence[str], fit: _Fit, results
 def logistic_balanced(cleaned: DataFrame) -> ModelRun:
     """Flag rates above 35. The class weights come from all rows of the file, the rest from its training rows."""
 
-    def fit(cells: pd.DataFrame, weights: np.ndarray) -> dict:
-        codes = small_fits.frequency_codes(cells[list(PREDICTORS)].to_numpy(), weights)
-        labels = cells["label"].to_numpy()
+    def fit(cells: _Cells, weights: np.ndarray) -> dict:
+        codes = small_fits.frequency_codes(np.column_stack([cells[name] for name in PREDICTORS]), weights)
+        labels = cells["label"]
         balance = cells["rows"].sum() / (2 * np.bincount(labels, cells["rows"])[labels])
         features = small_fits.min_max_scaled(codes, weights)
         chance = small_fits.logistic_probabilities(features, labels, weights * balance, _LOGISTIC_ITERATIONS)
@@ -83,9 +97,9 @@ def logistic_balanced(cleaned: DataFrame) -> ModelRun:
 def svm_high_rate(cleaned: DataFrame) -> ModelRun:
     """Flag rates of 30 or more from education, income and group, by a linear support vector machine."""
 
-    def fit(cells: pd.DataFrame, weights: np.ndarray) -> dict:
-        codes = small_fits.frequency_codes(cells[list(GROUPS)].to_numpy(), weights)
-        margins = small_fits.hinge_margins(codes, cells["label"].to_numpy(), weights, SVM_ITERATIONS)
+    def fit(cells: _Cells, weights: np.ndarray) -> dict:
+        codes = small_fits.frequency_codes(np.column_stack([cells[name] for name in GROUPS]), weights)
+        margins = small_fits.hinge_margins(codes, cells["label"], weights, SVM_ITERATIONS)
         return {"margin": margins, "prediction": (margins > 0).astype(int)}
 
     return _classifier(cleaned.withColumn("label", at_least_30()), GROUPS, fit, "margin double")
@@ -95,10 +109,10 @@ def forest_rate_band(cleaned: DataFrame) -> ModelRun:
     """The number of the low, medium or high band, by a forest of 200 trees."""
     settings = (FOREST.trees, FOREST.max_depth, FOREST.seed)
 
-    def fit(cells: pd.DataFrame, weights: np.ndarray) -> dict:
-        codes = small_fits.frequency_codes(cells[list(GROUPS)].to_numpy(), weights)
-        bands, importances = small_fits.forest_votes(codes, cells["label"].to_numpy(), weights, *settings)
-        return {"importances": [dict(zip(GROUPS, importances))] * len(cells), "prediction": bands}
+    def fit(cells: _Cells, weights: np.ndarray) -> dict:
+        codes = small_fits.frequency_codes(np.column_stack([cells[name] for name in GROUPS]), weights)
+        bands, importances = small_fits.forest_votes(codes, cells["label"], weights, *settings)
+        return {"importances": [dict(zip(GROUPS, importances))] * len(bands), "prediction": bands}
 
     run = _classifier(cleaned.withColumn("label", band_number()), GROUPS, fit, "importances map<string, double>")
     importances = run.model.select(*FILE, F.explode("importances").alias("feature", "importance")).distinct
@@ -108,8 +122,8 @@ def forest_rate_band(cleaned: DataFrame) -> ModelRun:
 def kmeans_mixed(cleaned: DataFrame) -> ModelRun:
     """Three clusters of each file's rows by rate, education code and state code, each scaled to 0..1."""
 
-    def fit(cells: pd.DataFrame, weights: np.ndarray) -> dict:
-        codes = small_fits.frequency_codes(cells[["education", "state"]].to_numpy(), weights)
+    def fit(cells: _Cells, weights: np.ndarray) -> dict:
+        codes = small_fits.frequency_codes(np.column_stack([cells["education"], cells["state"]]), weights)
         points = small_fits.min_max_scaled(np.column_stack([cells["obesity_rate"], codes]), weights)
         clusters = small_fits.kmeans_clusters(points, weights, CLUSTERS, _CLUSTER_STARTS, CLUSTER_SEED)
         return dict(zip(_SCALED, points.T), edu_index=codes[:, 0], state_index=codes[:, 1], cluster=clusters)

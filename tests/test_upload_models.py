@@ -1,5 +1,7 @@
 """The models that are fitted to every upload separately, against NumPy fits of each file alone."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -111,3 +113,23 @@ def test_small_forest_learns_sets_of_categories_and_ignores_noise():
     votes, importances = small_fits.forest_votes(codes, labels, np.full(len(codes), 100.0), 20, 20, seed=3)
     assert votes.tolist() == labels.tolist()
     assert importances.sum() == pytest.approx(1) and importances[2] < 0.02
+
+
+def test_small_forest_passes_each_combination_of_categories_down_once(monkeypatch):
+    codes = np.array([(a, b) for a in range(4) for b in range(2)]).repeat(6, axis=0)
+    labels = np.arange(len(codes)) % 3
+    weights = np.where(labels == codes[:, 0] % 3, 50.0, 1.0) * (np.arange(len(codes)) % 2)
+    monkeypatch.setattr(small_fits, "_grow_trees", grow := Mock(wraps=small_fits._grow_trees))
+    votes, _ = small_fits.forest_votes(codes, labels, weights, 20, 20, seed=3)
+    assert votes.tolist() == (codes[:, 0] % 3).tolist()
+    assert [len(call.args[0]) for call in grow.call_args_list] == [8]
+
+
+def test_small_forest_is_the_same_whether_categories_are_sorted_or_tabled(monkeypatch):
+    random = np.random.default_rng(1)
+    cells = random.integers(0, [40, 4, 3], (150, 3)), random.integers(0, 3, 150), random.integers(0, 4, 150) * 1.0
+    fits = []
+    for slots in (0, 10**6):
+        monkeypatch.setattr(small_fits, "_SLOTS_PER_KEY", slots)
+        fits.append(small_fits.forest_votes(*cells, 20, 20, seed=3))
+    np.testing.assert_equal(*fits)
