@@ -23,5 +23,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.prevalens.broadcastBytes", 32 * 1024 * 1024)
 # The most rows of a single key that one task is given; larger groups are split.
 GROUP_ROWS = Limit("spark.prevalens.groupRows", 250_000)
+# The number of rows aimed at for a task that collapses repeats.
+COLLAPSE_ROWS = Limit("spark.prevalens.collapseRows", 250_000)
 # The number of training points aimed at for one region of a neighbour search.
 REGION_ROWS = Limit("spark.prevalens.regionRows", 32_000)

@@ -10,7 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import all_of, column, is_true, quoted
+from prevalens.functions.columns import all_of, column, is_true
+from prevalens.operators.grouping import collapse
 
 Rules = Mapping[str, Column]
 
@@ -33,15 +34,13 @@ def first_broken_rule(rules: Rules) -> Column:
 def deduplicate(df: DataFrame, key: str | None = None, copies: str | None = None) -> DataFrame:
     """Collapse rows that are equal in all columns but ``key``, keeping the smallest key. Nulls are equal.
 
-    ``copies`` names a column for the number of rows collapsed. Each task collapses its own rows
-    before the shuffle, so a row repeated a billion times crosses the network once per task.
+    ``copies`` names a column for the number of rows collapsed. A task holds a bounded share of the
+    distinct rows, and a row repeated a billion times crosses the network once per task.
     """
     kept = [F.min(column(key)).alias(key)] if key else []
     if copies:
         kept.append(F.count("*").alias(copies))
-    if not kept:
-        return df.distinct()
-    return df.groupBy(*(quoted(name) for name in df.columns if name != key)).agg(*kept)
+    return collapse(df, [name for name in df.columns if name != key], *kept)
 
 
 def normalise_text(df: DataFrame, form: Callable[[str], Column], columns: Sequence[str] | None = None) -> DataFrame:

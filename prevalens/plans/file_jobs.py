@@ -51,7 +51,7 @@ def run_state_statistics(spark: SparkSession, input_path: str, output_dir: str)
     Writes the CSV folders ``cleaned``, ``cleaned_columns`` (types and non-null counts) and
     ``state_statistics``, and returns the last.
     """
-    cleaned = clean_basic(load_survey_files(spark, input_path, output_dir), key=None)
+    cleaned = clean_basic(stage(load_survey_files(spark, input_path, output_dir)), key=None)
     outputs = {
         "cleaned": lambda: cleaned,
         "cleaned_columns": partial(schema_profile, cleaned),
@@ -108,7 +108,7 @@ def run_upload_cleaning(spark: SparkSession, input_path: str, output_dir: str) -
 
     The Parquet table ``cleaned_uploads`` is what :func:`read_cleaned_upload` serves the models from.
     """
-    cleaned = clean_standard_with_keys(load_survey_files(spark, input_path, output_dir), within=["file_id"])
+    cleaned = clean_standard_with_keys(stage(load_survey_files(spark, input_path, output_dir)), within=["file_id"])
     # Sorted files let a reader of one upload skip the row groups of all others.
     return write_parquet(cleaned.sortWithinPartitions("file_id"), f"{output_dir}/cleaned_uploads").drop("row_id")
 
@@ -142,4 +142,4 @@ def run_upload_model(
         # A path is a URI, in which a plus sign stands for itself.
         own = F.expr("'/' || url_decode(replace(string(file_id), '+', '%2B'))")
         records = records.where(own.endswith(f"/{str(file_id).lstrip('/')}"))
-    return model_cleaned_rows(clean_standard_with_keys(records, within=FILE), model, output_dir)
+    return model_cleaned_rows(clean_standard_with_keys(stage(records), within=FILE), model, output_dir)

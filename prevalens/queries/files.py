@@ -146,7 +146,7 @@ FROM (SELECT DISTINCT * FROM ({candidates_sql(f"({SURVEY_CSV_LOAD_SQL})", "file_
 def upload_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every uploaded file on its own, how well the education level predicts its held-out rates."""
     records = CsvFiles.from_uploads(SURVEY_FILES.read(spark, data_dir)).load()
-    cleaned = clean_standard_with_keys(records, within=["file_id"])
+    cleaned = clean_standard_with_keys(stage(records), within=["file_id"])
     return upload_models.linear_test_errors(stage(cleaned.select("file_id", "row_id", "education", "obesity_rate")))
 
 
@@ -165,7 +165,7 @@ def upload_model_job(
 def upload_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned record of every upload, with its predictions and cluster from five models of its own file."""
     records = CsvFiles.from_uploads(SURVEY_FILES.read(spark, data_dir)).load("record_no")
-    cleaned = clean_standard_with_keys(records, within=["file_id"], key="record_no")
+    cleaned = clean_standard_with_keys(stage(records), within=["file_id"], key="record_no")
     predicted = upload_models.with_all_predictions(stage(cleaned.select("file_id", "record_no", *MODEL_COLUMNS)))
     classes = ["split", "probability", "logistic_prediction", "margin", "svm_prediction", "predicted_band"]
     rates = ["linear_split", "predicted_rate"]

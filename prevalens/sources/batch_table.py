@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from prevalens.operators.grouping import collapse
 from prevalens.sources.filesystem import escape_glob, exists, find, publish_text, read_text
 
 _VERSION = "_version"
@@ -124,9 +125,8 @@ class BatchTable:
     def _merged(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         if self.keys and _need_merging(parts):
             values = [name for name in self.schema.names if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(
-                *(self.merge.get(name, F.max_by(name, _VERSION)).alias(name) for name in values)
-            )
+            merges = (self.merge.get(name, F.max_by(name, _VERSION)).alias(name) for name in values)
+            rows = collapse(rows, self.keys, *merges)
         return rows.select(*self.schema.names)
 
     def _merge_last(self, parts: list[_Part], count: int) -> list[_Part]:

@@ -3,6 +3,8 @@
 import re
 import uuid
 from contextlib import closing
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,13 @@ def input_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listing.toDF(), spark).toDF("path")
 
 
+def reads_more_than(df: DataFrame, limit: int) -> bool:
+    """Whether the files behind a table hold more than ``limit`` bytes. It looks at no more of them than it must."""
+    files = (_open(df.sparkSession, unquote(uri)) for uri in df._jdf.inputFiles())
+    sizes = (filesystem.getFileStatus(location).getLen() for filesystem, location in files)
+    return any(total > limit for total in accumulate(sizes))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _open(spark, path)
     return filesystem.exists(location)

@@ -3,13 +3,15 @@
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from prevalens.limits import COLLAPSE_ROWS
 from prevalens.plans.estimate_store import EstimateStore
-from prevalens.queries.cleaning import INCREMENTAL_CLEAN_MERGE_SQL
+from prevalens.queries.cleaning import INCREMENTAL_CLEAN_MERGE_SQL, incremental_clean_merge
 from prevalens.sources import batch_table
 from prevalens.sources.batch_table import BatchTable
 from prevalens.sources.scratch import measure, session_folder, shared_root, stage
@@ -132,3 +134,12 @@ def test_a_stopped_merge_leaves_the_table_readable_and_resumes(spark, odd_dir, t
     store.load_archive(SURVEY_ROWS.read(spark, odd_dir))
     store.merge_feed(feed)
     assert_same_rows(store.read(), run_sql(INCREMENTAL_CLEAN_MERGE_SQL, odd_dir))
+
+
+def test_estimates_are_stored_and_merged_by_tasks_of_bounded_size(spark, small_dir, tmp_path, set_limit):
+    set_limit(COLLAPSE_ROWS, 300)
+    merged = incremental_clean_merge(spark, small_dir, str(tmp_path))
+    assert_same_rows(merged, run_sql(INCREMENTAL_CLEAN_MERGE_SQL, small_dir))
+    for place in ("batches/archive", "merged"):
+        sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"estimates/{place}/*/*.parquet")]
+        assert max(sizes) <= 450 < sum(sizes) / 3
