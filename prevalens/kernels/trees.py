@@ -14,7 +14,7 @@ _NOISE = 1e-22
 
 
 def grow(codes: np.ndarray, sums: np.ndarray, choices: int, max_depth: int, random: np.random.Generator) -> dict:
-    """Grow level by level; a node takes the best split among ``choices`` random features that can split it.
+    """Grow level by level; a node takes the best split among ``choices`` random features, if they offer any.
 
     Node n has the mean outcomes ``means[n]``, and is a leaf if ``child[n]`` is 0. Otherwise a cell goes to
     that child, or to the next node if its code of ``feature[n]`` is listed in ``apart``.
@@ -26,7 +26,7 @@ def grow(codes: np.ndarray, sums: np.ndarray, choices: int, max_depth: int, rand
         totals = sums_by(node, sums)
         best, sides = map(np.column_stack, zip(*(_best_subsets(node, column, sums, totals) for column in codes.T)))
         best[(best <= noise) | (len(levels) == max_depth)] = 0
-        best *= np.argsort(np.argsort(random.random(best.shape) + (best == 0), axis=1), axis=1) < choices
+        best *= np.argsort(np.argsort(random.random(best.shape), axis=1), axis=1) < choices
         feature, gain = best.argmax(axis=1), best.max(axis=1)
         gains += np.bincount(feature, gain, len(gains))
         goes_on, goes_apart = gain[node] > 0, sides[np.arange(len(node)), feature[node]]

@@ -196,13 +196,13 @@ def test_suite_survives_too_few_rows(spark, tmp_path, count):
 
 def many_rates(spark, count: int):
     """Rows whose band follows from their education alone."""
-    groups = (f"string(id % {size}) AS {name}" for name, size in zip(GROUPS, (3, 2, 1)))
+    groups = (f"string(id % {size}) AS {name}" for name, size in zip(GROUPS, (3, 1, 1)))
     return spark.range(count, numPartitions=2).selectExpr("id AS row_id", "27D + id % 3 * 5 AS obesity_rate", *groups)
 
 
 def test_importances_store_less_than_a_byte_for_each_row(spark):
     ranked, stored = costs.checkpointed_bytes(spark, lambda: band_importances(many_rates(spark, 1_000_000)))
-    assert tuple(ranked.first()) == ("education", pytest.approx(1, abs=1e-3), 1)
+    assert tuple(ranked.first()) == ("education", 1.0, 1)
     assert 0 < stored < 1_000_000
 
 
