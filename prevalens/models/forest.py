@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prevalens.functions.columns import column
+from prevalens.functions.columns import column, weight_of
 from prevalens.kernels import trees
 from prevalens.operators.encoding import Codebook
 from prevalens.operators.lookup import attach
@@ -59,13 +59,14 @@ class Forest:
 
 
 def fit_forest_classifier(
-    df: DataFrame, features: Sequence[str], label: str, key: str, settings: ForestSettings
+    df: DataFrame, features: Sequence[str], label: str, key: str, settings: ForestSettings, weight: str | None = None
 ) -> Forest:
     """Predict labels that count from 0; each split chooses among the square root of the features.
 
-    A tied vote, and so a forest without rows, gives the lowest label.
+    A tied vote, and so a forest without rows, gives the lowest label. Equal rows may come counted, with their
+    number as ``weight`` and their smallest ``key``; the forest is the same.
     """
-    return _fit(df, features, label, key, settings, classify=True)
+    return _fit(df, features, label, key, settings, classify=True, weight=weight)
 
 
 def fit_forest_regressor(
@@ -76,7 +77,13 @@ def fit_forest_regressor(
 
 
 def _fit(
-    df: DataFrame, features: Sequence[str], label: str, key: str, settings: ForestSettings, classify: bool
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    key: str,
+    settings: ForestSettings,
+    classify: bool,
+    weight: str | None = None,
 ) -> Forest:
     texts = {f"_category{i}": column(name).cast("string") for i, name in enumerate(features)}
     codes = {name: f"{name}_code" for name in texts}
@@ -84,7 +91,7 @@ def _fit(
     equal_rows = df.withColumns(texts).groupBy(*texts, column(label).cast("double").alias("_label"))
     is_label = "abs(_label) < double('inf')" + (" AND _label = abs(rint(_label))" if classify else "")
     cases = measure(
-        equal_rows.agg(F.count("*").alias("_rows"), F.min(column(key)).alias("_key")),
+        equal_rows.agg(F.sum(weight_of(weight)).alias("_rows"), F.min(column(key)).alias("_key")),
         highest=F.max("_label"),
         invalid=F.expr(f"count_if(({is_label}) IS NOT TRUE)"),
     )

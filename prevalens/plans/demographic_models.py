@@ -28,7 +28,7 @@ from prevalens.plans.model_run import ModelRun, Report, score_report
 from prevalens.plans.recipes import clean_standard, drop_state_outliers
 from prevalens.session import run_together
 from prevalens.sources.csv_tables import hand_over
-from prevalens.sources.scratch import checkpoint, measure, stage
+from prevalens.sources.scratch import checkpoint, stage
 
 # The columns of the standard recipe that these models use.
 MODEL_COLUMNS = ("row_id", "state", "obesity_rate", *GROUPS)
@@ -96,8 +96,8 @@ def linear_education_levels(cleaned: DataFrame) -> ModelRun:
     return ModelRun(model, predictions, reports)
 
 
-def _band_forest(labelled: DataFrame) -> Forest:
-    return fit_forest_classifier(labelled, GROUPS, "label", "row_id", FOREST)
+def _band_forest(labelled: DataFrame, weight: str | None = None) -> Forest:
+    return fit_forest_classifier(labelled, GROUPS, "label", "row_id", FOREST, weight)
 
 
 def band_importances(cleaned: DataFrame) -> DataFrame:
@@ -106,16 +106,17 @@ def band_importances(cleaned: DataFrame) -> DataFrame:
 
 
 def forest_rate_band(cleaned: DataFrame) -> ModelRun:
-    """The low, medium or high band, by a forest of 200 trees."""
+    """The low, medium or high band, by a forest of 200 trees. One count of the rows serves the fit and the scores."""
     rows = random_split(cleaned.withColumn("label", band_number()), "row_id", TEST_SHARE, SEED)
-    cell = [*GROUPS, "label", "split"]
-    model = _band_forest(train_rows(rows))
-    scored = measure(model.predict(checkpoint(count_cells(rows, cell))))
-    predictions = attach(rows, scored.select(*cell, "prediction"), cell).withColumns(
+    equal_rows = rows.groupBy(*GROUPS, "label", "split")
+    cells = checkpoint(equal_rows.agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id")))
+    model = _band_forest(train_rows(cells), "rows")
+    scored = checkpoint(model.predict(cells))
+    predictions = attach(rows, scored.select(*GROUPS, "prediction").distinct(), GROUPS).withColumns(
         {"band": level_name("label", BANDS), "prediction": level_name("prediction", BANDS)}
     )
     importances = Report(partial(model.ranked_importances, cleaned.sparkSession), ["feature"])
-    reports = {**_classifier_reports(scored.table), "importances": importances}
+    reports = {**_classifier_reports(scored), "importances": importances}
     return ModelRun(model, predictions.drop("label"), reports)
 
 

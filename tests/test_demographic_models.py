@@ -210,3 +210,16 @@ def test_more_rows_of_the_same_groups_give_the_forest_no_more_tasks(spark):
     run, tasks = costs.most_tasks_in_a_stage(spark, lambda: MODELS["forest_rate_band"](many_rates(spark, 1_000_000)))
     assert tasks <= max(8, spark.sparkContext.defaultParallelism)
     assert run.predictions.where("prediction = band").count() == 1_000_000
+
+
+def test_the_forest_is_fitted_and_scored_in_one_pass_over_the_rows(spark, tmp_path):
+    rates, rows_read = many_rates(spark, 3_000), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    MODELS["forest_rate_band"](rates.mapInArrow(counted, rates.schema)).publish(str(tmp_path))
+    assert rows_read.value == 3_000
+    assert read_scores(tmp_path)["accuracy"] == 1

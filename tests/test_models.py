@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from prevalens.kernels import trees
 from prevalens.models.forest import FULL_DEPTH, ForestSettings, fit_forest_classifier, fit_forest_regressor
@@ -139,6 +140,15 @@ def test_what_a_forest_stores_does_not_grow_with_its_rows(spark):
     assert 0 < size < 200_000
 
 
+def test_counted_rows_give_the_same_forest(spark):
+    rows = spark.range(500).selectExpr("id", "nullif(id % 7, 0) AS a", "id % 4 AS b", "pmod(hash(id), 3) AS label")
+    cells = rows.groupBy("a", "b", "label").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
+    plain = fit_forest_classifier(rows, ["a", "b"], "label", "id", SMALL_FOREST)
+    counted = fit_forest_classifier(cells, ["a", "b"], "label", "id", SMALL_FOREST, "rows")
+    assert counted.importances == plain.importances
+    assert set(counted.predict(rows).collect()) == set(plain.predict(rows).collect())
+
+
 def test_a_tree_of_summed_cells_is_the_greedy_tree_of_their_rows():
     random = np.random.default_rng(5)
     codes, labels = random.integers(0, [6, 4, 3], (20_000, 3)), random.integers(0, 3, 20_000)
