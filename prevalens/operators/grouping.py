@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prevalens.functions.columns import quoted
-from prevalens.limits import COLLAPSE_ROWS
+from prevalens.limits import COLLAPSE_ROWS, Limit
 from prevalens.sources.filesystem import reads_more_than
 
 # Files with no more bytes than this for each row that a task may collapse are too small to need dealing out.
@@ -15,6 +15,8 @@ _FILE_BYTES_PER_ROW = 32
 _SIGHTINGS = 200
 # Rows are dealt in lots, and a task gets about this many, which evens out the tasks.
 _LOTS_PER_TASK = 256
+# A shuffle to at most this many tasks writes rows as they come. For more, each sender first gathers all its rows.
+_UNBUFFERED_TASKS = Limit("spark.shuffle.sort.bypassMergeThreshold", 200)
 
 
 def collapse(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -23,8 +25,11 @@ def collapse(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFra
     A plain ``groupBy`` holds all keys of a file split in one hash table, where texts take dozens of times
     their size on disk. So the rows of large files are first dealt out by key, to as many tasks as their
     number calls for. A key with more rows than a task's share is instead collapsed where its rows lie, and
-    crosses the network once per task. Estimating both takes one more pass; the estimate picks a row's
-    route, not its result.
+    crosses the network once per task.
+
+    A shuffle to very many tasks would again hold a whole split in memory, on the sending side. Where that is
+    the larger load, the rows go to fewer, fuller tasks. Estimating all this takes one more pass; the estimate
+    picks a row's route, not its result.
     """
     columns = [F.col(quoted(name)) for name in keys]
 
@@ -37,11 +42,26 @@ def collapse(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFra
     if df.isStreaming or not reads_more_than(df, limit * _FILE_BYTES_PER_ROW):
         return grouped(df)
 
-    digest, share = F.xxhash64(*columns), min(1.0, _SIGHTINGS / limit)
-    loads = df.sample(share, seed=0).groupBy(digest.alias("digest")).agg((F.count("*") / (limit * share)).alias("load"))
-    needed, hot = loads.selectExpr("ceil(sum(load))", "collect_list(IF(load > 1, digest, NULL))").first()
-    tasks = max(needed or 0, df.sparkSession.sparkContext.defaultParallelism)
+    digest = F.xxhash64(*columns)
+    tasks, hot = _tasks_and_hot_keys(df, digest, limit)
     others = df.where(~digest.isin(hot)) if hot else df
     dealt = others.withColumn("_lot", F.pmod(digest, F.lit(tasks * _LOTS_PER_TASK))).repartition(tasks, "_lot")
     collapsed = grouped(dealt, "_lot").drop("_lot")
     return collapsed.union(grouped(df.where(digest.isin(hot)))) if hot else collapsed
+
+
+def _tasks_and_hot_keys(df: DataFrame, digest: Column, limit: int) -> tuple[int, list[int]]:
+    """The number of tasks to deal the rows to, and the digests of the keys with more than ``limit`` rows."""
+    share = min(1.0, _SIGHTINGS / limit)
+    seen = df.sample(share, seed=0).select(digest.alias("digest"), F.spark_partition_id().alias("split"))
+    by_key_and_by_split = seen.groupingSets([["digest"], ["split"]], "digest", "split")
+    loads = by_key_and_by_split.agg((F.count("*") / (limit * share)).alias("load"))
+    needed, fullest_split, hot = loads.selectExpr(
+        "coalesce(ceil(sum(load) FILTER (WHERE split IS NOT NULL)), 0)",
+        "coalesce(max(load) FILTER (WHERE split IS NOT NULL), 0)",
+        "collect_list(IF(load > 1, digest, NULL))",
+    ).first()
+    tasks, unbuffered = max(needed, df.sparkSession.sparkContext.defaultParallelism), _UNBUFFERED_TASKS.of(df)
+    if needed < fullest_split * unbuffered:
+        tasks = min(tasks, unbuffered)
+    return tasks, hot

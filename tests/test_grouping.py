@@ -31,3 +31,20 @@ def test_dealing_rows_out_changes_no_group_and_spares_a_hot_one(spark, tmp_path,
     dealt = deduplicate(stored, *arguments)
     assert "Union" in plan_of(dealt)
     assert sorted(map(repr, dealt.collect())) == expected and len(expected) == 76
+
+
+@pytest.mark.parametrize(("splits", "tasks"), [(2, 200), (256, 250)])
+def test_only_splits_smaller_than_a_receiving_task_are_buffered_for_the_shuffle(
+    spark, tmp_path, set_limit, splits, tasks
+):
+    stored = write_parquet(spark.range(4_000).selectExpr("id", "string(id % 2000) AS text"), str(tmp_path / "rows"))
+    set_limit(COLLAPSE_ROWS, 16)
+    dealt = deduplicate(stored.repartitionByRange(splits, "id"), "id", "copies")
+    assert sorted(dealt.select("id", "copies").collect()) == [(first, 2) for first in range(2_000)]
+    assert dealt.rdd.getNumPartitions() == tasks
+
+
+def test_a_large_file_without_wanted_rows_collapses_to_nothing(spark, tmp_path, set_limit):
+    stored = write_parquet(spark.range(1_000), str(tmp_path / "rows"))
+    set_limit(COLLAPSE_ROWS, 16)
+    assert deduplicate(stored.where("id < 0")).collect() == []
