@@ -6,12 +6,14 @@ first sort ranks short prefixes by their hashes. Each further sort pairs a posit
 rank at a growing offset and reranks the pairs, which doubles the length. A suffix with a unique rank
 can never match again and drops out; those left at the threshold are repeated.
 
-Positions travel through Spark's shuffle as packed arrays. Neighbouring positions of a repeat have
-neighbouring ranks, so after the first sort the arrays compress well. Each block merges
-its own equal keys before it sends any, and the receiver streams, so a frequent string needs no more
-memory than a rare one.
+Positions travel through Spark's shuffle as packed arrays. The earliest suffix stands for its equals,
+so neighbouring positions of a repeat have neighbouring ranks. After the first sort they are therefore
+stored, paired and sorted as runs: a position, its ranks, and a size over which all of them count up
+by one. Each block merges its own equal keys before it sends any, and the receiver streams, so a
+frequent string needs no more memory than a rare one.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,30 +26,38 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.llm.bytewise import GOLDEN, LANE_BYTES, Texts, mix, ranges, run_starts
+from prevalens.llm.bytewise import GOLDEN, LANE_BYTES, Texts, distinct, mix, ranges, run_starts
 from prevalens.llm.corpus import store
 
 # A position is its block's number followed by this many bits of offset.
 OFFSET_BITS = 20
 BLOCK_BYTES = 1 << OFFSET_BITS
 _UNIQUE = -1
-# Pairs whose ranks agree in all but these low bits are sorted by the same task, which keeps runs together.
+# A run of pairs goes to one sorter for as long as its first rank changes only in these low bits.
 _RUN_BITS = 7
-_PARCEL_SCHEMA = "node long, local boolean, payload binary"
+# Prefixes are hashed so many at a time that the work arrays stay in the processor's cache.
+_HASHED_AT_ONCE = 1 << 14
+_PARCEL_SCHEMA = "node long, local boolean, position long, payload binary"
 
 
 class _Parcel(NamedTuple):
-    """Columns of numbers on their way to a ``node``. A ``local`` parcel is a block's note to itself."""
+    """Columns of numbers, from ``position`` on, on their way to a ``node``.
+
+    A ``local`` parcel is a block's note to itself.
+    """
 
     node: int
     local: bool
+    position: int
     payload: bytes
 
     @classmethod
     def of(cls, node: int, columns: np.ndarray, local: bool = False) -> "_Parcel":
         """Pack the differences between neighbours, their first bytes first, then their second bytes, and so on."""
-        planes = np.ascontiguousarray(np.diff(columns, prepend=0).reshape(-1, 1).view(np.uint8).T)
-        return cls(node, local, bytes([len(columns)]) + zstandard.compress(planes.ravel(), 1))
+        steps = columns.copy()
+        steps[:, 1:] -= columns[:, :-1]
+        planes = np.ascontiguousarray(steps.reshape(-1, 1).view(np.uint8).T)
+        return cls(node, local, int(columns[0, 0]), bytes([len(columns)]) + zstandard.compress(planes.ravel(), 1))
 
     def columns(self) -> np.ndarray:
         planes = np.frombuffer(zstandard.decompress(self.payload[1:]), np.uint8).reshape(8, -1)
@@ -65,18 +75,19 @@ def repeated_suffixes(blocks: DataFrame, threshold: int, seed_bytes: int, fan_ou
     as by :class:`Texts`. No match crosses the end of a piece. The first sort ranks prefixes of
     ``seed_bytes``. The ranks are stored after every sort, so a lost executor costs one at most.
     """
-    network, length = _SortingNetwork(blocks.count(), fan_out), min(seed_bytes, threshold)
-    seeds = blocks.select("block", "pieces").mapInArrow(partial(network.seed, length), _PARCEL_SCHEMA)
-    ranks = store(network.sort(seeds))
+    count, length = blocks.count(), min(seed_bytes, threshold)
+    by_hash, by_pair = _HashSort(count, fan_out), _PairSort(count, fan_out)
+    seeds = blocks.select("block", "pieces").mapInArrow(partial(by_hash.seed, length), _PARCEL_SCHEMA)
+    ranks = store(by_hash.sort(seeds))
     while length < threshold:
         offset = min(length, threshold - length)
-        ranks = store(network.sort(ranks.mapInArrow(partial(network.pair, offset), _PARCEL_SCHEMA)))
+        ranks = store(by_pair.sort(ranks.mapInArrow(partial(by_pair.pair, offset), _PARCEL_SCHEMA)))
         length += offset
     return ranks.mapInArrow(_ranked_runs, "block long, starts array<long>, ends array<long>")
 
 
 @dataclass(frozen=True)
-class _SortingNetwork:
+class _SortingNetwork(ABC):
     """One sorting node for each of the ``blocks``.
 
     A node sends to at most ``fan_out`` others; with more nodes than that, arrays are relayed over
@@ -86,42 +97,73 @@ class _SortingNetwork:
     blocks: int
     fan_out: int
 
-    def seed(self, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Key each suffix by a hash of its first ``length`` bytes."""
-        for batch in batches:
-            for block, pieces in zip(batch["block"].to_pylist(), batch["pieces"]):
-                texts = Texts(pieces.as_py())
-                offsets = ranges(texts.ends - texts.starts - length + 1, texts.starts)
-                hashes = _prefix_hashes(texts, length)[offsets].view(np.int64)
-                yield from _to_batches(self._submit(block, np.stack([offsets + (block << OFFSET_BITS), hashes])))
+    @abstractmethod
+    def _merge_equal(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sort entries, a row of positions above their keys, and rank equal keys by their first entry.
 
-    def pair(self, offset: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pair each rank with the one ``offset`` further on, unless either is unique."""
-        for parcel in _to_parcels(batches):
-            block, [ranks] = parcel.node, parcel.columns()
-            live = np.flatnonzero((ranks[:-offset] != _UNIQUE) & (ranks[offset:] != _UNIQUE))
-            pairs = np.stack([live + (block << OFFSET_BITS), ranks[live], ranks[live + offset]])
-            yield from _to_batches(self._submit(block, pairs))
+        Returns those first entries, and links that give every position that is not alone its new rank.
+        """
+
+    @abstractmethod
+    def _sorter_of(self, entries: np.ndarray) -> np.ndarray:
+        """The node that sorts each entry's key."""
+
+    @abstractmethod
+    def _positions_in(self, columns: np.ndarray) -> int:
+        """How many positions some entries or links stand for."""
+
+    @abstractmethod
+    def _by_position(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every position that the links cover, and its rank."""
 
     def _submit(self, block: int, entries: np.ndarray) -> Iterator[_Parcel]:
         """Send one entry for each distinct key, and note which of the block's positions it stands for."""
         if entries.size:
-            firsts, links = _merge_equal(entries)
-            yield _Parcel.of(block, links, local=True)
+            firsts, links = self._merge_equal(entries)
+            if links.size:
+                yield _Parcel.of(block, links, local=True)
             yield from self._send(block, firsts, self._sorter_of, self.fan_out)
 
     def sort(self, entries: DataFrame) -> DataFrame:
         """Take entries to their sorters, rank them there, and bring each block its new ranks."""
         ranked = self._shuffle(self._relayed(entries, self._sorter_of), self._rerank, skip_local=True)
-        return self._shuffle(self._relayed(ranked, _block_of), _gather)
+        return self._shuffle(self._relayed(ranked, _block_of), self._gather)
 
     def _rerank(self, node: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
         known = []
-        for entries in _in_chunks(parcels):
-            firsts, links = _merge_equal(np.hstack([*known, entries]))
+        for entries in self._in_chunks(parcels):
+            firsts, links = self._merge_equal(np.hstack([*known, entries]))
             known = [firsts]
             yield from self._send(node, links, _block_of, self.fan_out)
 
+    def _gather(self, block: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
+        """The runs of ranks of a block that has repeats. The sorters' answers come first, then its own note."""
+        ranks = np.full(BLOCK_BYTES, _UNIQUE)
+        for local, group in groupby(parcels, lambda p: p.local):
+            for positions, firsts in map(self._by_position, self._in_chunks(group)):
+                if local:
+                    answers = ranks[firsts & (BLOCK_BYTES - 1)]
+                    firsts = np.where(answers == _UNIQUE, firsts, answers)
+                ranks[positions & (BLOCK_BYTES - 1)] = firsts
+        live = ranks != _UNIQUE
+        follows = live[:-1] & (np.diff(ranks) == 1)
+        starts = np.flatnonzero(live & ~np.append(False, follows))
+        lasts = np.flatnonzero(live & ~np.append(follows, False))
+        if len(starts):
+            yield _Parcel.of(block, np.stack([starts + (block << OFFSET_BITS), ranks[starts], lasts - starts + 1]))
+
+    def _in_chunks(self, parcels: Iterable[_Parcel]) -> Iterator[np.ndarray]:
+        """The parcels' columns, joined until they stand for about as many positions as a block has."""
+        held, size = [], 0
+        for parcel in parcels:
+            held.append(parcel.columns())
+            size += self._positions_in(held[-1])
+            if size >= BLOCK_BYTES:
+                yield np.hstack(held)
+                held, size = [], 0
+        if held:
+            yield np.hstack(held)
+
     def _relayed(self, parcels: DataFrame, address: _Address) -> DataFrame:
         """Pass parcels on until the next shuffle delivers them. Each hop settles one more digit of the address."""
         reach = self.fan_out
@@ -134,7 +176,7 @@ class _SortingNetwork:
         """Have each node turn its parcels into new ones. With ``skip_local``, local parcels pass unopened.
 
         Nodes are dealt to the tasks in turn, which is more even than hashing so few keys. A node gets
-        its parcels in a fixed order, so a task that is run again ranks alike.
+        its parcels by position, so the first entry of a key is its earliest, also in a task that is run again.
         """
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +188,7 @@ class _SortingNetwork:
         return dealt.sortWithinPartitions(*_Parcel._fields).mapInArrow(run, _PARCEL_SCHEMA)
 
     def _relay(self, address: _Address, reach: int, node: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
-        for columns in _in_chunks(parcels):
+        for columns in self._in_chunks(parcels):
             yield from self._send(node, columns, address, reach)
 
     def _send(self, node: int, columns: np.ndarray, address: _Address, reach: int) -> Iterator[_Parcel]:
@@ -157,80 +199,188 @@ class _SortingNetwork:
         for digit, part in zip(digits[order[cuts]].tolist(), np.split(columns.take(order, axis=1), cuts[1:], axis=1)):
             yield _Parcel.of(node - node % reach + digit * stride + node % stride, part)
 
+
+class _HashSort(_SortingNetwork):
+    """The first sort. An entry is a position and a hash; a link is a position and how far back its rank lies."""
+
+    def seed(self, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Key each suffix by a hash of its first ``length`` bytes."""
+        for batch in batches:
+            for block, pieces in zip(batch["block"].to_pylist(), batch["pieces"]):
+                texts = Texts(pieces.as_py())
+                offsets = ranges(texts.ends - texts.starts - length + 1, texts.starts)
+                parts = range(0, len(texts.lanes), _HASHED_AT_ONCE)
+                hashes = np.concatenate([_prefix_hashes(texts, start, length) for start in parts])[offsets]
+                yield from _to_batches(self._submit(block, np.stack([offsets + (block << OFFSET_BITS), hashes])))
+
+    def _merge_equal(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        positions, hashes = entries
+        first = _first_equal(hashes)
+        is_first, repeated = _firsts_and_repeats(first)
+        linked = positions[repeated]
+        return entries.compress(is_first, axis=1), np.stack([linked, linked - positions[first[repeated]]])
+
     def _sorter_of(self, entries: np.ndarray) -> np.ndarray:
-        runs = entries[1:].view(np.uint64) >> np.uint64(_RUN_BITS)
-        return (mix(runs[0] * GOLDEN + runs[-1]) % np.uint64(self.blocks)).view(np.int64)
+        return _spread(entries[1].view(np.uint64), self.blocks)
+
+    def _positions_in(self, columns: np.ndarray) -> int:
+        return columns.shape[1]
+
+    def _by_position(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        positions, distances = links
+        return positions, positions - distances
+
+
+class _PairSort(_SortingNetwork):
+    """A doubling sort. An entry is a run with two ranks; a link is a run with one."""
+
+    def pair(self, offset: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pair each rank with the one ``offset`` further on, unless either is unique."""
+        for parcel in _to_parcels(batches):
+            runs = parcel.columns()
+            edges = np.append(runs[0], runs[0] + runs[-1])
+            cuts = distinct(np.append(edges, edges - offset))
+            left, right = _ranks_at(runs, cuts[:-1]), _ranks_at(runs, cuts[:-1] + offset)
+            live = (left != _UNIQUE) & (right != _UNIQUE)
+            pairs = np.stack([cuts[:-1], left, right, np.diff(cuts)]).compress(live, axis=1)
+            yield from _to_batches(self._submit(parcel.node, pairs))
+
+    def _merge_equal(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        runs, keys = _align(entries)
+        positions, sizes = runs[0], runs[-1]
+        first = _first_equal(keys)
+        is_first, repeated = _firsts_and_repeats(first)
+        links = np.stack([positions[repeated], positions[first[repeated]], sizes[repeated]])
+        return _cut_for_sorters(_join_runs(runs.compress(is_first, axis=1))), _join_runs(links)
+
+    def _sorter_of(self, entries: np.ndarray) -> np.ndarray:
+        left, right = entries[1:3].view(np.uint64)
+        return _spread((left >> np.uint64(_RUN_BITS)) * GOLDEN + (right - left), self.blocks)
+
+    def _positions_in(self, columns: np.ndarray) -> int:
+        return int(columns[-1].sum())
+
+    def _by_position(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        positions, ranks, sizes = links
+        return ranges(sizes, positions), ranges(sizes, ranks)
 
 
 def _block_of(links: np.ndarray) -> np.ndarray:
     return links[0] >> OFFSET_BITS
 
 
-def _prefix_hashes(texts: Texts, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each position on."""
+def _spread(keys: np.ndarray, nodes: int) -> np.ndarray:
+    """Deal keys evenly to the nodes, by scaling the high half of a hash, which is cheaper than dividing it."""
+    scaled = mix(keys)
+    scaled >>= np.uint64(32)
+    scaled *= np.uint64(nodes)
+    scaled >>= np.uint64(32)
+    return scaled.view(np.int64)
+
+
+def _prefix_hashes(texts: Texts, start: int, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes at each of up to ``_HASHED_AT_ONCE`` positions from ``start`` on."""
     covered = min(length, LANE_BYTES)
-    hashes = texts.lanes << np.uint64(8 * (LANE_BYTES - covered))
+    hashes = texts.lanes[start : start + _HASHED_AT_ONCE + length - covered] << np.uint64(8 * (LANE_BYTES - covered))
     while covered < length:
         step = min(covered, length - covered)
         hashes = mix(hashes[:-step] + np.uint64(covered)) + hashes[step:]
         covered += step
-    return hashes
+    return hashes.view(np.int64)
 
 
-def _merge_equal(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort entries, a row of positions above rows of keys, and rank equal keys by their first entry.
+def _first_equal(keys: np.ndarray) -> np.ndarray:
+    """For each key, the index at which it first occurs.
 
-    Returns those first entries, and for every entry that is not alone its position above its new rank.
+    Sorting numbers is several times faster than ``argsort``, so each index rides in the low bits of its
+    scrambled key. The few keys that differ only in those bits are told apart afterwards.
     """
-    keys = entries[1:]
-    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
-    starts = np.flatnonzero(np.append(True, np.diff(keys.take(order, axis=1)).any(axis=0)))
-    sizes = np.diff(starts, append=len(order))
-    first = np.empty_like(order)
-    first[order] = np.repeat(np.minimum.reduceat(order, starts), sizes)
+    low = (1 << len(keys).bit_length()) - 1
+    packed = (keys.view(np.uint64) * GOLDEN).view(np.int64)
+    first = np.arange(len(keys))
+    packed &= ~low
+    packed |= first
+    packed.sort()
+    order = packed & low
+    packed &= ~low
+    starts = run_starts(packed)
+    first[order] = np.repeat(order[starts], np.diff(starts, append=len(keys)))
+    mistaken = np.flatnonzero(keys[first] != keys)
+    _, earliest, group = np.unique(keys[mistaken], return_index=True, return_inverse=True)
+    first[mistaken] = mistaken[earliest[group]]
+    return first
+
+
+def _firsts_and_repeats(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each entry is the first of its key, and the indexes of the entries that are not alone."""
     is_first = first == np.arange(len(first))
     repeated = ~is_first
-    repeated[first[repeated]] = True
-    return entries.compress(is_first, axis=1), np.stack([entries[0][repeated], entries[0][first[repeated]]])
+    repeated[first.compress(repeated)] = True
+    return is_first, np.flatnonzero(repeated)
 
 
-def _gather(block: int, parcels: Iterable[_Parcel]) -> Iterator[_Parcel]:
-    """The rank at each offset of a block that has repeats. The sorters' answers come first, then its own note."""
-    ranks = np.full(BLOCK_BYTES, _UNIQUE)
-    for parcel in parcels:
-        positions, firsts = parcel.columns()
-        if parcel.local:
-            answers = ranks[firsts & (BLOCK_BYTES - 1)]
-            firsts = np.where(answers == _UNIQUE, firsts, answers)
-        ranks[positions & (BLOCK_BYTES - 1)] = firsts
-    live = np.flatnonzero(ranks != _UNIQUE)
-    if len(live):
-        yield _Parcel.of(block, ranks[None, : live[-1] + 1])
+def _ranks_at(runs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Look positions up in a block's runs of ranks."""
+    starts, ranks, sizes = runs
+    run = np.searchsorted(starts, positions, "right") - 1
+    skipped = positions - starts[run]
+    return np.where((run >= 0) & (skipped < sizes[run]), ranks[run] + skipped, _UNIQUE)
 
 
-def _ranked_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parcel in _to_parcels(batches):
-        edges = np.flatnonzero(np.diff(parcel.columns()[0] != _UNIQUE, prepend=False, append=False))
-        yield pa.record_batch({"block": [parcel.node], "starts": [edges[0::2]], "ends": [edges[1::2]]})
+def _align(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut runs of pairs so that any two share all their pairs or none, and give equal runs equal keys.
 
+    The gap between its two ranks is the same all along a run, so only runs of one gap can share pairs.
+    Each is cut wherever another of its gap begins or ends.
+    """
+    _, left, right, sizes = runs
+    edges = np.stack([np.append(left, left + sizes), np.tile(right - left, 2)])
+    order = np.lexsort(edges)
+    is_new = np.append(True, np.diff(edges.take(order, axis=1)).any(axis=0))
+    cuts = edges[0][order[is_new]]
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    begins, ends = numbers.reshape(2, -1)
+    keys = ranges(ends - begins, begins)
+    return _narrow(runs.repeat(ends - begins, axis=1), cuts[keys], cuts[keys + 1]), keys
+
+
+def _cut_for_sorters(runs: np.ndarray) -> np.ndarray:
+    """Cut runs of pairs so that all pairs of a run have the same sorter."""
+    begins, lasts = runs[1] >> _RUN_BITS, (runs[1] + runs[-1] - 1) >> _RUN_BITS
+    lows = ranges(lasts - begins + 1, begins) << _RUN_BITS
+    return _narrow(runs.repeat(lasts - begins + 1, axis=1), lows, lows + (1 << _RUN_BITS))
+
+
+def _narrow(runs: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Shorten each run, in place, to where its first rank lies from ``lows`` up to ``highs``."""
+    lows = np.maximum(lows, runs[1])
+    runs[-1] = np.minimum(highs, runs[1] + runs[-1]) - lows
+    runs[:-1] += lows - runs[1]
+    return runs
+
+
+def _join_runs(runs: np.ndarray) -> np.ndarray:
+    """Join each run to the one before it if its position and its ranks carry on from there."""
+    is_new = np.ones(runs.shape[1], bool)
+    is_new[1:] = (np.diff(runs[:-1]) != runs[-1, :-1]).any(axis=0)
+    joined = runs.compress(is_new, axis=1)
+    joined[-1] = np.add.reduceat(runs[-1], np.flatnonzero(is_new))
+    return joined
 
-def _in_chunks(parcels: Iterable[_Parcel]) -> Iterator[np.ndarray]:
-    """The parcels' columns, joined up to about the size of a block."""
-    held, size = [], 0
-    for parcel in parcels:
-        held.append(parcel.columns())
-        size += held[-1].shape[1]
-        if size >= BLOCK_BYTES:
-            yield np.hstack(held)
-            held, size = [], 0
-    if held:
-        yield np.hstack(held)
+
+def _ranked_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in _to_parcels(batches):
+        positions, _, sizes = parcel.columns()
+        starts, sizes = _join_runs(np.stack([positions & (BLOCK_BYTES - 1), sizes]))
+        yield pa.record_batch({"block": [parcel.node], "starts": [starts], "ends": [starts + sizes]})
 
 
 def _to_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[_Parcel]:
     for batch in batches:
-        for node, local, payload in zip(batch["node"].to_pylist(), batch["local"].to_pylist(), batch["payload"]):
-            yield _Parcel(node, local, payload.as_py())
+        labels = (batch[name].to_pylist() for name in ("node", "local", "position"))
+        for *label, payload in zip(*labels, batch["payload"]):
+            yield _Parcel(*label, payload.as_py())
 
 
 def _to_batches(parcels: Iterable[_Parcel]) -> Iterator[pa.RecordBatch]:

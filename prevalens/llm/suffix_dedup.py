@@ -13,10 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prevalens.llm.bytewise import GOLDEN, LANE_BYTES, Texts, ranges, run_starts, sliding_min, small_batches
+from prevalens.llm.bytewise import GOLDEN, LANE_BYTES, Spans, Texts, sliding_min, small_batches
 from prevalens.llm.corpus import document_bytes, join_by_document, releasing_shuffles, store
 from prevalens.llm.prefix_doubling import BLOCK_BYTES, repeated_suffixes
 from prevalens.llm.spans import cut_spans, gaps, merge_spans, span_list
@@ -102,14 +103,7 @@ def _minimizer_runs(threshold: int, batches: Iterable[pa.RecordBatch]) -> Iterat
     size = threshold // 2 + 1
     for batch in small_batches(batches, 1 << 17):
         texts = Texts(batch["data"].to_pylist())
-        # Substrings compete by a hash of their first bytes in the high half; the low half holds their position.
-        heads = (texts.lanes << np.uint64(8 * max(0, LANE_BYTES - size))) * GOLDEN
-        heads = heads & np.uint64(0xFFFFFFFF00000000) | np.arange(len(heads), dtype=np.uint64)
-        starts = ranges(texts.ends - texts.starts - threshold + 1, texts.starts)
-        winners = sliding_min(heads, threshold - size + 1)[starts].astype(np.uint32)
-        firsts = run_starts(winners)
-        places = winners[firsts].astype(np.int64)
-        runs = texts.spans(starts[firsts], starts[firsts] + np.diff(firsts, append=len(starts)))
+        runs, places = _minimizers(texts, threshold, size)
         owners = runs.owners()
         yield pa.record_batch(
             {
@@ -121,6 +115,26 @@ def _minimizer_runs(threshold: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
+def _minimizers(texts: Texts, threshold: int, size: int) -> tuple[Spans, np.ndarray]:
+    """The runs of starts whose strings choose the same substring of ``size`` bytes, and where each lies.
+
+    Substrings compete by a hash of their first bytes; the lowest wins, and the first of equals.
+    """
+    width = threshold - size + 1
+    heads = texts.lanes * (GOLDEN << np.uint64(8 * max(0, LANE_BYTES - size)))
+    heads >>= np.uint64(32)
+    heads = heads.astype(np.uint32)
+    lowest = sliding_min(heads, width)
+    # The winner changes only when it drops out or a lower one comes in, so it is looked for only there.
+    stops = texts.ends - threshold + 1
+    changes = np.append(True, (heads[: len(lowest) - 1] == lowest[:-1]) | (lowest[1:] < lowest[:-1]))
+    changes[texts.starts] = changes[stops] = True
+    cuts = np.flatnonzero(changes)
+    inside = np.flatnonzero(cuts < stops[np.searchsorted(texts.starts, cuts, "right") - 1])
+    starts = cuts[inside]
+    return texts.spans(starts, cuts[inside + 1]), starts + sliding_window_view(heads, width)[starts].argmin(axis=1)
+
+
 def _pieces(threshold: int, longest: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, int, int, int]]:
     """The stretches of text that hold the undecided strings, each with its text's hashes and its offset there.
 

@@ -2,8 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from prevalens.llm import prefix_doubling
+from prevalens.llm.bytewise import GOLDEN
+from prevalens.llm.corpus import store
 from prevalens.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.brute_force import without_repeats
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose, rows_of
@@ -49,6 +53,35 @@ def test_a_passage_in_a_third_of_the_documents_and_a_repeat_longer_than_a_block(
     check(spark, [*rows, (600, f"a{long_text}"), (601, f"b{long_text}c")], block_bytes=1 << 18)
 
 
+@pytest.mark.parametrize("fan_out", [512, 3], ids=["direct", "relayed"])
+def test_the_ranks_of_a_long_repeat_take_no_room_per_byte(spark, monkeypatch, fan_out):
+    sizes = []
+
+    def weighing_store(ranks):
+        stored = store(ranks)
+        sizes.append(stored.selectExpr("sum(length(payload))").first()[0])
+        return stored
+
+    monkeypatch.setattr(prefix_doubling, "store", weighing_store)
+    passage = "".join(random.Random(2).choices("abcdefgh", k=30_000))
+    check(spark, [(i, f"{i}{passage}{i}") for i in range(10)], block_bytes=1 << 16, fan_out=fan_out)
+    assert len(sizes) == 3
+    assert max(sizes) < 2_000
+
+
+def test_periodic_texts_whose_ranks_form_only_short_runs(spark):
+    rng = random.Random(3)
+    units = ["".join(rng.choices("abc", k=size)) for size in (1, 2, 7, 49, 50, 127, 128, 129, 201)]
+    texts = [(unit * 900)[rng.randrange(50) : rng.randrange(200, 900)] + "d" for unit in units * 3]
+    check(spark, list(enumerate(texts)), block_bytes=2_048)
+
+
+def test_keys_that_are_scrambled_to_nearly_the_same_number_stay_apart():
+    unscramble = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+    keys = (np.array([2, 1, 2, 3, 1, 0, 3], np.uint64) * unscramble).view(np.int64)
+    assert prefix_doubling._first_equal(keys).tolist() == [0, 1, 0, 3, 1, 5, 3]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     check(spark, rows)
