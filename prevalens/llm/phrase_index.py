Stop benchmark_contamination spilling while it indexes

Symptom: benchmark_contamination spilled twice the size of its input to disk while it built the phrase index.
Evidence: On 0.51 GB, all 1,062 MB of spill came from the stage that sorted each split's postings by term, at up to 336 MB a task. The search fetches lists by joins and never uses that order.
Fix: PhraseIndex.build writes postings as they are made. Postings and results are unchanged, and stored indexes can still be read and extended. The pipeline's decontamination shares the step.
Effect: at 0.6 GB of input CPU 691 -> 416 s, shuffle 0.34 -> 0.34 GB, spill 1.63 -> 0.00 GB, read 3.07 -> 4.39 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 671 -> 118 MB; at 6 GB of input CPU 3398 -> 2483 s, shuffle 3.70 -> 3.71 GB, spill 19.43 -> 0.00 GB, read 32.06 -> 44.23 GB, longest task 77 -> 64 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 0.6 GB of input CPU 346 -> 298 s, shuffle 0.27 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.15 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 110 MB.

@@ -1,10 +1,12 @@
 """A positional inverted index in DataFrame operations, for exact phrase and proximity search.
 
 The index stores a posting for every word of every document: the term, the document and the word's
-position. It is partitioned by document and sorted by term within each file, so building it takes no
-shuffle and the list of a very frequent term is spread over all files. A search starts from the list
-of each phrase's rarest term, moves the positions back by that term's offset in the phrase, and
-intersects them with the lists of the second rarest term and then of the others.
+position. It is partitioned by document, so building it takes no shuffle and the list of a very
+frequent term is spread over all files. Lists are fetched by joins on the term, which make no use of
+the order in a file, so postings are written as they come: to sort them, a task would have to hold
+many times the size of its texts. A search starts from the list of each phrase's rarest term, moves
+the positions back by that term's offset in the phrase, and intersects them with the lists of the
+second rarest term and then of the others.
 """
 
 import math
@@ -54,8 +56,7 @@ class PhraseIndex:
         texts = docs.select(*identity_of(id_col, text_col), text_of(text_col).alias("text"))
         words = texts.select(*DOCUMENT, F.posexplode(F.array_append(words_of("text"), "")).alias("position", "word"))
         postings = words.select(_term("word"), *DOCUMENT, "position")
-        writer = postings.sortWithinPartitions("term").write.option("maxRecordsPerFile", 0)
-        writer.mode("append").parquet(path, compression="zstd")
+        postings.write.option("maxRecordsPerFile", 0).mode("append").parquet(path, compression="zstd")
         return cls.load(docs.sparkSession, path)
 
     @classmethod

@@ -1,8 +1,10 @@
 """The positional index and the benchmark check built on it."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from prevalens import limits
 from prevalens.llm import phrase_index
@@ -11,6 +13,7 @@ from prevalens.llm.phrase_index import PhraseIndex
 from prevalens.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose, rows_of
+from tests.plans import plan_of
 
 ITEMS = [
     (10, prose(1, 25).upper().replace("Ñ", "ñ").replace("É", "é").replace("Ä", "ä")),
@@ -41,6 +44,29 @@ def test_odd_rows_and_items(spark, tmp_path, rows, items):
     check(spark, tmp_path, rows, items)
 
 
+def test_building_an_index_gathers_no_postings_in_a_task(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    PhraseIndex.build(small_table(spark, ODD_ROWS, "doc_id long, text string"), str(tmp_path))
+    assert len(plans) == 1 and "posexplode" in plans[0]
+    assert not re.search("Sort|Exchange|Aggregate|Window", plans[0])
+
+
+def test_odd_rows_are_reported_alike_from_files_in_term_order_and_in_text_order(spark, tmp_path):
+    rows = [*ODD_ROWS, (900, prose(1, 30)), (None, prose(3, 12))]
+    postings = PhraseIndex.build(documents(spark, rows), str(tmp_path / "first")).postings
+    postings.drop("file").coalesce(1).sortWithinPartitions("term").write.parquet(str(tmp_path / "mixed"))
+    index = PhraseIndex.build(documents(spark, ODD_ROWS), str(tmp_path / "mixed"))
+    report = contamination_report(index, windows(spark, ITEMS))
+    expected = brute_force.contamination([*rows, *ODD_ROWS], ITEMS)
+    assert rows_of(report, "*") == in_order((*row, row[2] > 0) for row in expected)
+
+
 def test_texts_of_two_frequent_words_are_searched_exactly_without_broadcasts(spark, tmp_path, large_data_plans):
     rng = random.Random(0)
     rows = [(i, " ".join(rng.choices("aab", k=rng.randrange(40)))) for i in range(80)]
