Type and profile the CSV of csv_inferred_load in one pass

Symptom: csv_inferred_load parsed all of its CSV twice, once to infer the column types and once to profile them.
Evidence: For 4 million survey rows it read 12,000,001. The two CSV scans took 19 and 12 CPU seconds, beside 12 for the export.
Fix: scan_csv accepts a summary to take of the typed table. It tries the types of the first records, finds those of all records in the same pass, and summarises again only if they differ. Types and figures are unchanged.
Effect: at 1 GB of input CPU 935 -> 852 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.03 -> 7.26 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4423 -> 4266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 85.65 -> 44.25 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 839 -> 734 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 7.24 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -107,7 +107,8 @@ def csv_inferred_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """Export the raw survey as CSV, load that with no schema given, and report each column's type and contents."""
     folder = f"{output_folder(spark, output_dir)}/survey_rows"
     write_csv(SURVEY_ROWS.read(spark, data_dir), folder)
-    return content_profile(scan_csv(spark, folder, line_end="\n")).withColumnRenamed("data_type", "inferred_type")
+    profile = scan_csv(spark, folder, line_end="\n", summary=content_profile)
+    return profile.withColumnRenamed("data_type", "inferred_type")
 
 
 def state_statistics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

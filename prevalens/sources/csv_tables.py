@@ -8,14 +8,15 @@ import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from prevalens.functions.columns import column, quoted
 from prevalens.functions.csv_fields import FIELD_TYPES, type_rank, unless_missing
 from prevalens.session import run_together
 from prevalens.sources.filesystem import require_replaceable
+from prevalens.sources.scratch import measure
 
 _DIALECT = {
     "header": True,
@@ -27,6 +28,8 @@ _DIALECT = {
 _EXACT = {**_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # A file whose fields may hold line breaks cannot be split between readers, so files are kept moderate.
 _RECORDS_PER_FILE = 1_000_000
+# This many records suggest which types to try first. All records decide.
+_FIRST_RECORDS = 1_000
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -53,24 +56,72 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_end: str | None = None,
+    summary: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Read any CSV file, or a folder of files with one header, taking words such as ``NA`` as missing.
 
     With ``schema``, its columns are picked by name and a value that does not fit its type is null.
     Without, one more pass over the data gives each column the narrowest type that holds all its values.
     Given the ``line_end`` of the records, quoted fields may hold line breaks, but files cannot be split.
+
+    With ``summary``, the result is that function of the typed table, and the types are found in the
+    summary's own pass. It must be a single aggregation that reads every row, and start no job itself.
     """
     reader = spark.read.options(**_DIALECT)
     raw = reader.csv(path, enforceSchema=False, multiLine=line_end is not None, lineSep=line_end)
     texts = raw.selectExpr(*(f"{unless_missing(name)} AS {name}" for name in map(quoted, raw.columns)))
-    if schema is None:
-        finite = (f"IF({name} IN ('Infinity', '-Infinity'), '0.0', {name})" for name in map(quoted, raw.columns))
-        ranks = texts.selectExpr(*(f"max({type_rank(text)})" for text in finite)).first()
-        types = {name: "string" if rank is None else FIELD_TYPES[rank] for name, rank in zip(raw.columns, ranks)}
-    else:
+    if schema is not None:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         types = {item.name: item.dataType for item in declared}
+    elif summary is None:
+        types = _infer_types(texts)
+    else:
+        return _summarise_while_inferring(texts, summary)
+    table = _typed(texts, types)
+    return table if summary is None else summary(table)
+
+
+def _summarise_while_inferring(texts: DataFrame, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summarise with the types of the first records, and again if that pass shows the whole table to need others."""
+    first = texts.select(*map(_rank, texts.columns)).take(_FIRST_RECORDS)
+    expected = {
+        name: max({record[position] for record in first} - {None}, default=None)
+        for position, name in enumerate(texts.columns)
+    }
+    # No later value can change the type of a column that already holds text. The others get a column of ranks.
+    ranks = {name: f"rank_{uuid.uuid4().hex}" for name in expected if expected[name] != FIELD_TYPES.index("string")}
+    if not ranks:
+        return summary(texts)
+    observation = Observation()
+    ranked = texts.withColumns({rank: _rank(name) for name, rank in ranks.items()})
+    observed = ranked.observe(observation, *(F.max(rank).alias(name) for name, rank in ranks.items()))
+    # A value too wide for its type makes this attempt void. It is not cast, as a cast that fails is very slow.
+    numbers = [name for name in ranks if expected[name] is not None]
+    fitting = {name: F.when(F.col(ranks[name]) <= expected[name], column(name)) for name in numbers}
+    result = measure(summary(_typed(observed.withColumns(fitting), _types_of(expected))))
+    # Spark drops a stage that gave no rows from the plan, and with it what was observed there.
+    types = _types_of(expected | observation.get) if result.rows else _infer_types(texts)
+    return result.table if types == _types_of(expected) else summary(_typed(texts, types))
+
+
+def _infer_types(texts: DataFrame) -> dict[str, str]:
+    return _types_of(texts.select(*(F.max(_rank(name)).alias(name) for name in texts.columns)).first().asDict())
+
+
+def _rank(name: str) -> Column:
+    """The :func:`type_rank` of a column's values, with the infinities counted as decimal numbers."""
+    return F.expr(type_rank(f"IF({quoted(name)} IN ('Infinity', '-Infinity'), '0.0', {quoted(name)})"))
+
+
+def _types_of(ranks: Mapping[str, int | None]) -> dict[str, str]:
+    return {name: "string" if rank is None else FIELD_TYPES[rank] for name, rank in ranks.items()}
+
+
+def _typed(texts: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
     return texts.select(*(column(name).try_cast(kind).alias(name) for name, kind in types.items()))
 
 

@@ -1,4 +1,4 @@
-"""What a piece of work costs in stored bytes and in tasks."""
+"""What a piece of work costs in bytes stored or read, and in tasks."""
 
 import uuid
 from collections.abc import Callable
@@ -26,6 +26,14 @@ def checkpointed_bytes[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T
     return result, total
 
 
+def bytes_read[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, int]:
+    """The result of ``work``, and the bytes that a local session read from files for it."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+    earlier = sum(item.getBytesRead() for item in statistics())
+    result = work()
+    return result, sum(item.getBytesRead() for item in statistics()) - earlier
+
+
 def most_tasks_in_a_stage[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, int]:
     """The result of ``work``, and the number of tasks of its widest stage."""
     context, group = spark.sparkContext, uuid.uuid4().hex

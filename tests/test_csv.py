@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from prevalens.functions.csv_fields import MISSING_WORDS
+from prevalens.operators.profiling import content_profile
 from prevalens.queries.files import csv_inferred_load
 from prevalens.sources.csv_tables import hand_over, scan_csv, write_csv
 from prevalens.sources.tables import SURVEY_FILES, small_table
 from prevalens.sources.uploads import CsvFiles
 from tests.comparison import assert_same_rows, run_sql
+from tests.costs import bytes_read
 from tests.odd_tables import HEADER, odd_rows
 
 TEXTS = st.one_of(st.none(), st.text(' \t\r\n",\\#\'Né\xa0\x00\ufeff😀', max_size=8))
@@ -83,6 +85,49 @@ def test_inferred_load_reports_the_survey_as_it_was_written(spark, request, fold
     assert sorted(csv_inferred_load(spark, data_dir).collect()) == expected
 
 
+def test_inferred_load_reads_its_csv_files_once(spark, medium_dir, tmp_path):
+    _, read = bytes_read(spark, lambda: csv_inferred_load(spark, medium_dir, str(tmp_path)).collect())
+    written = sum(part.stat().st_size for part in tmp_path.glob("survey_rows/*.csv"))
+    assert written <= read < 2 * written
+
+
+@pytest.mark.parametrize(
+    ("usual", "last", "kind"),
+    [
+        ("1", "NA", "int"),
+        ("1", "3000000000", "bigint"),
+        ("1", "30.0", "double"),
+        ("1", "-Infinity", "double"),
+        ("1", "\t2", "string"),
+        ("1.5", "1f", "string"),
+        ("", "7", "int"),
+        ("", "note", "string"),
+        ("note", "7", "string"),
+    ],
+)
+def test_the_last_record_counts_for_the_types_of_a_summary(spark, tmp_path, usual, last, kind):
+    (tmp_path / "a.csv").write_text("id,No. of `cases`\n" + f"1,{usual}\n" * 5_000 + f"2,{last}\n")
+    found = scan_csv(spark, str(tmp_path), summary=content_profile).collect()
+    assert [row.data_type for row in found] == ["int", kind]
+    assert found == content_profile(scan_csv(spark, str(tmp_path))).collect()
+
+
+@pytest.mark.parametrize("schema", [None, "text int, id double"])
+@pytest.mark.parametrize(
+    "records",
+    ["", ",\nNA,None\n", "a,b\n", '1,"a\n b"\n1,"a\n b"\n,7\n2,\n3\n4,x,surplus\n'],
+    ids=["empty", "missing", "text", "odd"],
+)
+def test_a_summary_is_that_of_the_loaded_table(spark, tmp_path, records, schema):
+    for name, lines in (("a.csv", ""), ("b.csv", records), ("c.csv", records)):
+        (tmp_path / name).write_text(f"id,text\n{lines}")
+    table = scan_csv(spark, str(tmp_path), schema, line_end="\n")
+    for summary in (content_profile, lambda rows: rows.groupBy("id").count()):
+        found = scan_csv(spark, str(tmp_path), schema, line_end="\n", summary=summary)
+        assert found.schema == summary(table).schema
+        assert sorted(found.collect(), key=repr) == sorted(summary(table).collect(), key=repr)
+
+
 def test_only_a_line_feed_ends_a_record_on_disk(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f'{HEADER}\r\n2011,2012,"A\rB",t,q,1.5,e,i,r\r\n'.encode())
     files = CsvFiles.open(spark, str(tmp_path))
